@@ -14,16 +14,16 @@ def complete_json(text: str, data_type: str) -> str:
     """The text as ``data_type`` if it is exactly one JSON value of that shape, else null.
 
     ``from_json`` alone keeps the readable start of a cut-off document, ignores whatever follows the first value
-    and takes an object for an array of one. So the text is parsed as a member of an outer object, followed by its
-    own hash: the parser reaches that seal only if the value was complete and nothing came after it.
+    and takes an object for an array of one. So the text is parsed as a member of an outer object whose only other
+    member is named after the text's hash. Just those two are found only if the value was complete and stood alone.
     """
-    seal = f"xxhash64({text})"
-    sealed = f"""concat('{{"document":', {text}, ',"seal":', string({seal}), '}}')"""
-    schema = literal(f"document {data_type}, seal BIGINT, corrupt STRING")
+    seal = f"string(xxhash64({text}))"
+    sealed = f"""concat('{{"members":{{"document":', {text}, ',"', {seal}, '":null}}}}')"""
+    schema = literal(f"members MAP<STRING, {data_type}>, corrupt STRING")
+    intact = f"parsed.corrupt IS NULL AND map_keys(parsed.members) = array('document', {seal})"
     return f"""
         transform(
-            array(from_json({sealed}, {schema}, {_STRICT})),
-            parsed -> if(parsed.corrupt IS NULL AND parsed.seal = {seal}, parsed.document, NULL)
+            array(from_json({sealed}, {schema}, {_STRICT})), parsed -> if({intact}, parsed.members['document'], NULL)
         )[0]"""
 
 

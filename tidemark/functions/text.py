@@ -19,7 +19,7 @@ INDEX_PREFIX = "Unnamed"
 _INTEGER = r"\A-?[0-9]{1,18}\z"
 _DECIMAL = r"\A-?[0-9]{1,18}(\.[0-9]+)?\z"
 _FIELD_AFTER_COMMA = r',((?:"(?:[^"]++|"")*+"?)?[^,]*+)'
-_QUOTED_FIELD = r'\A"((?:[^"]++|"")*+)"?'
+_QUOTED_PART = r'\A"((?:[^"]++|"")*+)"?'
 
 
 def csv_fields(line: str) -> str:
@@ -28,7 +28,8 @@ def csv_fields(line: str) -> str:
     A quote that is never closed runs to the end of the line.
     """
     raw_fields = f"regexp_extract_all(concat(',', {line}), {literal(_FIELD_AFTER_COMMA)}, 1)"
-    unquoted = f"""replace(regexp_replace(field, {literal(_QUOTED_FIELD)}, '$1'), '""', '"')"""
+    inside_quotes = f"""replace(regexp_extract(field, {literal(_QUOTED_PART)}), '""', '"')"""
+    unquoted = f"concat({inside_quotes}, regexp_replace(field, {literal(_QUOTED_PART)}, ''))"
     return f"""
         CASE WHEN contains({line}, '"')
              THEN transform({raw_fields}, field -> if(startswith(field, '"'), {unquoted}, field))

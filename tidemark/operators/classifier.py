@@ -1,99 +1,74 @@
-"""Fitting the class-balanced, L2-regularised logistic classifier with Spark ML."""
+"""Fitting the class-balanced, L2-regularised logistic classifier."""
 
 from dataclasses import dataclass
+from typing import Any
 
-import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from tidemark.errors import TrainingError
 from tidemark.functions.sql import literal_rows
 from tidemark.operators.labels import is_positive
 from tidemark.operators.preprocess import MOST_FREQUENT, Preprocessor
 from tidemark.operators.scoring import INTERCEPT, Model, load_model
-from tidemark.session import materialize, scratch_path
+from tidemark.operators.solvers import MAX_ITERATIONS, Solution, solve_by_lbfgs, solve_by_newton
+from tidemark.session import NEWTON_WIDTH, Staged, materialize, size_limit
 from tidemark.spec import DatasetSpec
 
-MAX_ITERATIONS = 1000
-TOLERANCE = 1e-6
-
 
 @dataclass
 class Classifier:
-    """A fitted model: ``terms`` in the form that ``scoring`` reads, and how the solver fared."""
+    """A fitted model: ``terms`` in the form that ``scoring`` reads, and ``facts`` about the fit for its report."""
 
     model_id: int
     terms: DataFrame
-    c: float
-    n_rows: int
-    iterations: int
+    facts: dict[str, Any]
 
     def model(self, spec: DatasetSpec) -> Model:
         return load_model(self.terms, self.model_id, spec)
 
-    def facts(self) -> dict[str, float]:
-        """What a training report should say about the fit."""
-        converged = self.iterations < MAX_ITERATIONS
-        return {"c": self.c, "n_train_samples": self.n_rows, "iterations": self.iterations, "converged": converged}
-
 
 class TrainingSet:
-    """Labelled rows, encoded once as sparse vectors for any number of fits.
+    """Labelled rows, encoded once for any number of fits.
 
-    The vectors are written to the shared folder, so an executor that is lost during the solver's many passes costs
-    a re-read and no joins. They are written as plain structs in the storage layout of ML vectors and read back as
-    vectors, which needs no UDF.
+    They are materialized, so an executor that is lost during a solver's passes costs a re-read and no joins.
     """
 
     def __init__(self, rows: DataFrame, preprocessor: Preprocessor, spec: DatasetSpec):
         self._preprocessor, self._spec = preprocessor, spec
-        spark, n_numeric = rows.sparkSession, len(preprocessor.scalings)
-        vector = f"""struct(
-            0Y AS type,
-            width AS size,
-            concat(slice(sequence(0, {n_numeric}), 1, {n_numeric}), hot_positions) AS indices,
-            concat(numeric_values, array_repeat(1D, size(hot_positions))) AS values)"""
-        path = scratch_path(spark, "vectors")
-        encoded = preprocessor.assemble(rows).selectExpr(f"double({is_positive(spec)}) AS label", f"{vector} AS features")
-        encoded.write.parquet(path)
-        self._vectors = spark.read.schema(StructType().add("label", "double").add("features", VectorUDT())).parquet(path)
-        self.n_rows, self.n_positive = self._vectors.selectExpr("count(*)", "count_if(label = 1)").first()
+        label = f"double({is_positive(spec)}) AS label"
+        self._encoded = materialize(preprocessor.assemble(rows).selectExpr(label, "numeric_values", "hot_positions"))
+        self.n_rows, self.n_positive = self._encoded.selectExpr("count(*)", "count_if(label = 1)").first()
 
     @property
     def has_both_classes(self) -> bool:
         return 0 < self.n_positive < self.n_rows
 
     def fit(self, c: float = 1.0, model_id: int = 0) -> Classifier:
-        """Minimise ||coefficients||^2 / 2 + c * sum(weight * log loss), each class holding half of all weight."""
+        """Fit with inverse regularisation strength ``c``, each class holding half of all weight."""
         if not self.has_both_classes:
             absent = self._spec.negative if self.n_positive else self._spec.positive
             raise TrainingError(f"Cannot train: no training row has the class {absent}.")
-        if not self._preprocessor.width:
-            raise TrainingError("Cannot train: no feature has a value.")
         class_rows = f"if(label = 1, {self.n_positive}L, {self.n_rows - self.n_positive}L)"
-        # Spark averages the loss over the weights, which add up to n_rows; hence this regParam.
-        solver = LogisticRegression(
-            family="binomial",
-            weightCol="weight",
-            regParam=1 / (c * self.n_rows),
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
-        )
-        solved = solver.fit(self._vectors.selectExpr("*", f"{self.n_rows} / (2 * {class_rows}) AS weight"))
-        terms = self._as_terms(solved.coefficients.toArray(), solved.intercept, model_id)
-        return Classifier(model_id, materialize(terms), c, self.n_rows, solved.summary.totalIterations)
-
-    def _as_terms(self, coefficients: np.ndarray, intercept: float, model_id: int) -> DataFrame:
-        spark = self._vectors.sparkSession
-        weights = spark.createDataFrame(pa.table({"position": range(len(coefficients)), "weight": coefficients}))
+        weighted = Staged(self._encoded.selectExpr("*", f"{self.n_rows} / (2 * {class_rows}) AS weight"), self.n_rows)
+        narrow = self._preprocessor.width <= size_limit(self._encoded.sparkSession, NEWTON_WIDTH)
+        solution = (solve_by_newton if narrow else solve_by_lbfgs)(weighted, self._preprocessor, c)
+        facts = {
+            "c": c,
+            "n_train_samples": self.n_rows,
+            "solver": solution.solver,
+            "iterations": solution.iterations,
+            "converged": solution.iterations < MAX_ITERATIONS,
+        }
+        return Classifier(model_id, materialize(self._as_terms(solution, model_id)), facts)
+
+    def _as_terms(self, solution: Solution, model_id: int) -> DataFrame:
+        spark = self._encoded.sparkSession
+        weights = pa.table({"position": range(len(solution.coefficients)), "weight": solution.coefficients})
         set_by_null = "is_mode" if self._preprocessor.null_policy == MOST_FREQUENT else "category IS NULL"
         terms = (
             self._preprocessor.slots()
-            .join(weights, "position")
+            .join(spark.createDataFrame(weights, "position BIGINT, weight DOUBLE"), "position")
             .selectExpr(
                 f"{model_id}L AS model_id",
                 "feature",
@@ -104,5 +79,5 @@ class TrainingSet:
                 "weight",
             )
         )
-        constant = {"model_id": model_id, "feature": INTERCEPT, "fill": 1, "center": 0, "scale": 1, "weight": intercept}
-        return terms.unionByName(literal_rows(spark, [constant], terms.schema))
+        constant = {"model_id": model_id, "feature": INTERCEPT, "fill": 1, "center": 0, "scale": 1}
+        return terms.unionByName(literal_rows(spark, [constant | {"weight": solution.intercept}], terms.schema))

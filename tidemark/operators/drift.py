@@ -58,7 +58,7 @@ def _largest_gaps(steps: DataFrame, key: Sequence[str]) -> DataFrame:
     before = _gap("below_before", "below_total", "own_before", "own_total")
     after = _gap("up_to_before", "below_total", "own_before + own", "own_total")
     return steps.groupBy(*quoted(key)).agg(
-        *exprs("max(below_total) AS n1", "max(own_total) AS n2", f"max(greatest({before}, {after})) AS ks_stat")
+        *exprs("nvl(max(below_total), 0) AS n1", "max(own_total) AS n2", f"max(greatest({before}, {after})) AS ks_stat")
     )
 
 

@@ -111,12 +111,13 @@ class Preprocessor:
         )
 
     def scale(self, rows: DataFrame) -> DataFrame:
-        """Fill the missing values and standardise the numeric features, in place."""
-        scaled = {
-            name: f"({quote(name)} - {literal(scaling.mean)}) / {literal(scaling.scale)} AS {quote(name)}"
+        """Fill the missing values and standardise the numeric features in place. One without a scaling is null."""
+        scaled = dict.fromkeys(self.numeric, "double(NULL)") | {
+            name: f"({quote(name)} - {literal(scaling.mean)}) / {literal(scaling.scale)}"
             for name, scaling in self.scalings.items()
         }
-        return self.impute(rows).selectExpr(*(scaled.get(name, quote(name)) for name in rows.columns))
+        columns = (f"{scaled.get(name, quote(name))} AS {quote(name)}" for name in rows.columns)
+        return self.impute(rows).selectExpr(*columns)
 
     def encode(self, rows: DataFrame, first_position: int = 0) -> DataFrame:
         """``scale``, and add the ascending ``hot_positions`` of the text slots that are 1.

@@ -1,0 +1,89 @@
+"""Two ways to minimise ||coefficients||^2 / 2 + c * sum(weight * log loss), with an unpenalised intercept.
+
+Both take materialized rows (label, weight, numeric_values, hot_positions). Newton's method needs about seven
+passes over them but a matrix of width squared per task. Spark ML's L-BFGS needs about a hundred, and only vectors.
+"""
+
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from tidemark.functions.log_loss import SUMS_SCHEMA, loss_derivatives, split_sums
+from tidemark.operators.preprocess import Preprocessor
+from tidemark.session import Staged, scratch_path
+
+MAX_ITERATIONS = 1000
+
+# A solver stops when a step lowers the objective by less than this share of it.
+TOLERANCE = 1e-6
+
+
+class Solution(NamedTuple):
+    coefficients: np.ndarray
+    intercept: float
+    iterations: int
+    solver: str
+
+
+def solve_by_newton(table: Staged, layout: Preprocessor, c: float) -> Solution:
+    """Iteratively reweighted least squares: tasks sum up their rows, Spark adds the sums, and one step is solved."""
+    n_numeric, size = len(layout.scalings), layout.width + 1
+    # The intercept is one more number, placed between the numeric and the one-hot inputs.
+    flat = table.rows.selectExpr(
+        "label",
+        "weight",
+        *(f"numeric_values[{i}] AS number{i}" for i in range(n_numeric)),
+        "1D AS constant",
+        *(f"nvl(get(hot_positions, {i}) + 1, {size}) AS slot{i}" for i in range(len(layout.codings))),
+    )
+    penalty = np.where(np.arange(size) == n_numeric, 0.0, 1 / c)
+
+    def evaluate(point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        of_tasks = flat.mapInArrow(partial(loss_derivatives, point, n_numeric + 1), SUMS_SCHEMA)
+        cells, totals = of_tasks.groupBy("cell").sum("total").toArrow().columns
+        sums = np.zeros(1 + (size + 1) + (size + 1) ** 2)
+        sums[cells.to_numpy()] = totals.to_numpy()
+        (loss,), gradient, hessian = split_sums(sums, size + 1)
+        upper = np.triu(hessian[:size, :size])
+        return loss + penalty @ point**2 / 2, gradient[:size] + penalty * point, upper + np.triu(upper, 1).T
+
+    point, step, lowest = np.zeros(size), np.zeros(size), np.inf
+    for iteration in range(1, MAX_ITERATIONS + 1):
+        objective, gradient, hessian = evaluate(point + step)
+        if objective > lowest:
+            step /= 2
+            continue
+        point, lowest = point + step, objective
+        step = -np.linalg.solve(hessian + np.diag(penalty), gradient)
+        if -gradient @ step / 2 <= TOLERANCE * objective:
+            point += step
+            break
+    return Solution(np.delete(point, n_numeric), float(point[n_numeric]), iteration, "newton")
+
+
+def solve_by_lbfgs(table: Staged, layout: Preprocessor, c: float) -> Solution:
+    """Spark ML's logistic regression. The weights must add up to the number of rows."""
+    spark, n_numeric = table.rows.sparkSession, len(layout.scalings)
+    # Structs written in the storage layout of sparse ML vectors can be read back as vectors, without any UDF.
+    sparse_vector = f"""struct(
+        0Y AS type,
+        {layout.width} AS size,
+        concat(slice(sequence(0, {n_numeric}), 1, {n_numeric}), hot_positions) AS indices,
+        concat(numeric_values, array_repeat(1D, size(hot_positions))) AS values)"""
+    path = scratch_path(spark, "vectors")
+    table.rows.selectExpr("label", "weight", f"{sparse_vector} AS features").write.parquet(path)
+    schema = StructType().add("label", "double").add("weight", "double").add("features", VectorUDT())
+    model = LogisticRegression(
+        family="binomial",
+        weightCol="weight",
+        regParam=1 / (c * table.size),
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
+    ).fit(spark.read.schema(schema).parquet(path))
+    return Solution(model.coefficients.toArray(), model.intercept, model.summary.totalIterations, "l-bfgs")

@@ -54,7 +54,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str, output_dir: str |
     if not training_set.has_both_classes:
         return literal_rows(spark, [], "feature STRING, category STRING, coefficient DOUBLE")
     classifier = training_set.fit()
-    output_folder(spark, output_dir).write_report("solver_report", classifier.facts())
+    output_folder(spark, output_dir).write_report("solver_report", classifier.facts)
     return classifier.terms.selectExpr("feature", "category", "weight AS coefficient")
 
 

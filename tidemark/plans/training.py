@@ -23,7 +23,7 @@ def save_classifier(classifier: Classifier, version: ModelVersion, **metadata: f
     version.terms.overwrite(classifier.terms)
     version.folder.write_report(
         "training_metadata",
-        {"model_type": "LogisticRegression", "target_classes": INCOME.classes, **classifier.facts(), **metadata},
+        {"model_type": "LogisticRegression", "target_classes": INCOME.classes, **classifier.facts, **metadata},
     )
 
 

@@ -18,7 +18,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 WINDOW_ROWS = "spark.tidemark.windowRows"
 BROADCAST_BYTES = "spark.tidemark.broadcastBytes"
 INLINE_CATEGORIES = "spark.tidemark.inlineCategories"
-DEFAULT_LIMITS = {WINDOW_ROWS: 500_000, BROADCAST_BYTES: 32 * 1024 * 1024, INLINE_CATEGORIES: 256}
+NEWTON_WIDTH = "spark.tidemark.newtonWidth"
+DEFAULT_LIMITS = {WINDOW_ROWS: 500_000, BROADCAST_BYTES: 32 * 1024 * 1024, INLINE_CATEGORIES: 256, NEWTON_WIDTH: 2048}
 
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -50,7 +51,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(configured or _temporary_folder(context.master))
+        folder = configured or _temporary_folder(context.master)
+        context.setCheckpointDir(folder)
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
