@@ -13,7 +13,10 @@ from tidemark.sources.folders import Folder
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "4g",
+        # Tests run many plans over few rows, on which the optimising JIT compiler never earns its cost.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("checkpoints")),
     }
     session = build_session("tidemark-tests", "local[*]", settings)

@@ -33,7 +33,7 @@ ALL_SCHEMAS = SCHEMAS | {
 }
 
 # Text that is easily mistaken for null, for other text or for syntax. The last two sort differently in UTF-16.
-AWKWARD_TEXT = ["", "?", "None", " a", "A", "é", "é", "it's \\ ${x} `y`", 'say "a", b', "x" * 2500, "Ｖ", "𝕍"]
+AWKWARD_TEXT = ["", "?", "None", " a", "A", "é", "e\u0301", "it's \\ ${x} `y`", 'say "a", b', "x" * 2500, "Ｖ", "𝕍"]
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
@@ -142,7 +142,7 @@ def outcome(request_id: int, hours: float, income: str | None) -> dict:
 
 def model(model_id: int) -> list[dict]:
     """Terms with a zero scale, an uncentred category, a term for null and a feature without terms."""
-    rng = random.Random(model_id)
+    rng, categories = random.Random(model_id), ["a", "b", *AWKWARD_TEXT[model_id:]]
 
     def term(feature: str, category: str | None, fill: float, center: float = 0, scale: float = 1) -> dict:
         values = (model_id, feature, category, fill, center, scale, rng.uniform(-1, 1))
@@ -155,14 +155,15 @@ def model(model_id: int) -> list[dict]:
         term("education_num", None, 9, 9, 0),
         term("capital_gain", None, 0, 400, 3000),
         term("hours_per_week", None, 40, 40, 10),
-        *(term(name, value, value == "a") for name in INCOME.text[1:] for value in ["a", "b", *AWKWARD_TEXT[model_id:]]),
+        *(term(name, value, value == "a") for name in INCOME.text[1:] for value in categories),
         term("race", "c", 0, 0.25, 2),
         term("sex", None, 1),
     ]
 
 
 def artifact(model_name: str, run_id: int, name: str, payload: str | None, hours: float = 0) -> dict:
-    return {"run_id": run_id, "model_name": model_name, "artifact": name, "written_at": after(hours), "payload": payload}
+    run = {"run_id": run_id, "model_name": model_name}
+    return run | {"artifact": name, "written_at": after(hours), "payload": payload}
 
 
 def training_run(model_name: str, run_id: int, without: str = "", **payloads: str | None) -> list[dict]:
@@ -181,7 +182,7 @@ def training_run(model_name: str, run_id: int, without: str = "", **payloads: st
 
 def _awkward_deliveries() -> dict[str, list[dict]]:
     changes = [
-        {"age": "  41\t", "workclass": " a　", "occupation": 'Fitter "B", senior'},
+        {"age": "\u2003 41\t", "workclass": "\u00a0a\u3000", "occupation": 'Fitter "B", senior'},
         *({"age": token, "race": token} for token in ("", "NA", "N/A", "NaN", "None", "NULL", "null", " NA", " ", "?")),
         *({"fnlwgt": number} for number in ("-5", "+5", "007", "7", "1.0", "1e3", "9" * 18, "9" * 19, "٣", "1 2")),
         {"capital_gain": "x", "hours_per_week": "y"},

@@ -5,8 +5,11 @@ import json
 import pytest
 
 from tests import made_up
+from tests.support import stored
 from tidemark.cli import EXIT_FAILED, EXIT_RETRAIN, build_parser, main
 from tidemark.jobs import JOBS
+from tidemark.sources.folders import Folder
+from tidemark.sources.models import ModelStore
 
 
 def run(*arguments) -> int:
@@ -38,16 +41,25 @@ def test_a_failed_gate_writes_its_report_and_then_exits_with_an_error(spark, awk
     assert run("validate_dataset", sound_dir, "--output-dir", output) == 0
 
 
-def test_from_csv_files_to_a_drift_verdict(spark, tmp_path):
+def test_stage_by_stage_from_csv_files_to_a_retrained_model(spark, tmp_path):
     raw, queue, trained, served = (tmp_path / name for name in ("raw", "queue", "trained", "served"))
-    made_up.write_csv_files(raw, made_up.delivery(0, 150))
-    assert run("run_lifecycle", raw, "--output-dir", trained) == 0
+    files = made_up.delivery(0, 150)
+    files["feature_lines"][9]["line_text"] = "too,short"
+    made_up.write_csv_files(raw, files)
+    assert run("ingest_deliveries", raw, "--output-dir", trained) == 0
+    for stage in ("validate_dataset", "fit_preprocessor", "train_classifier", "evaluate_model", "register_runs"):
+        assert run(stage, trained, "--output-dir", trained) == 0
+    assert json.loads((trained / "ingestion_report.json").read_text())["rows"] == 149
+    assert json.loads((trained / "evaluation_metrics.json").read_text())["roc_auc"] > 0.85
+    assert stored(spark, trained / "registry").count() == 7
 
     def serve_and_monitor(requests):
         made_up.write_tables(queue, api_requests=requests)
         assert run("score_requests", queue, "--output-dir", served, "--model-dir", trained) == 0
-        return run("monitor_drift", queue, "--output-dir", served, "--model-dir", trained, "--log-dir", served, "--exact")
+        return run("monitor_drift", trained, "--output-dir", served, "--log-dir", served, "--exact")
 
     assert serve_and_monitor([made_up.valid_request(i) for i in range(100)]) == 0
     older = [made_up.request(100 + i, json.dumps(made_up.person(i, age=88))) for i in range(100)]
     assert serve_and_monitor(older) == EXIT_RETRAIN
+    assert run("retrain_on_drift", trained, "--output-dir", trained, "--log-dir", served) == 0
+    assert ModelStore(Folder(spark, trained)).current().model_id == 2

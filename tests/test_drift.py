@@ -1,7 +1,6 @@
 """Drift tests that SQL cannot state, and the properties of the statistic."""
 
 import itertools
-import random
 from collections import defaultdict
 from fractions import Fraction
 
@@ -9,7 +8,8 @@ import pytest
 
 from tests import brute_force, made_up
 from tests.brute_force import values_of
-from tests.support import by_key, rows_of, stored
+from tests.support import assert_same_rows, by_key, rows_of, run_sql, stored
+from tests.test_jobs_against_sql import STATED_RESULTS
 from tidemark.functions.exact_ks import share_reaching_gap
 from tidemark.functions.sql import literal_rows
 from tidemark.operators import drift
@@ -42,7 +42,8 @@ def test_exact_p_value_is_the_share_of_all_interleavings(n1, n2):
 
 @pytest.mark.parametrize("gap", [Fraction(1, 50), Fraction(1, 10), Fraction(1, 2), Fraction(1)])
 def test_exact_p_value_keeps_its_precision_far_in_the_tail(gap):
-    assert share_reaching_gap(float(gap), 450, 300) == pytest.approx(brute_force.exact_p(gap, 450, 300), rel=1e-9, abs=0)
+    counted = brute_force.exact_p(gap, 450, 300)
+    assert share_reaching_gap(float(gap), 450, 300) == pytest.approx(counted, rel=1e-9, abs=0)
 
 
 def test_drift_by_country(spark, awkward_dir, large_data_plans):
@@ -78,17 +79,14 @@ def test_the_statistic_is_symmetric_and_spans_zero_to_one(spark):
     assert verdict([1, 2, 2, 5, 9], [2, 6, 7]) == verdict([2, 6, 7], [1, 2, 2, 5, 9])
 
 
-@pytest.mark.parametrize("n_batches", [1, 2, 16, 37])
-def test_each_batch_against_all_its_predecessors(spark, n_batches):
-    rng = random.Random(n_batches)
-    batches = [[rng.randint(0, 12 + i) for _ in range(rng.randint(1, 15))] for i in range(n_batches)]
-    rows = literal_rows(spark, ({"b": 3 * i, "x": x} for i, batch in enumerate(batches) for x in batch), "b INT, x INT")
-    found = by_key(drift.gaps_to_predecessors(value_counts(rows, ["x"], ["b"]), "b"), "b")
-    expected = {3 * i: float(brute_force.ks_stat(sum(batches[:i], []), batches[i])) for i in range(1, n_batches)}
-    assert {batch: row["ks_stat"] for batch, row in found.items()} == pytest.approx(expected)
+@pytest.mark.parametrize("job", [monitoring.daily_drift, monitoring.load_drift])
+def test_more_periods_than_fit_in_one_pass(spark, job, awkward_dir, monkeypatch):
+    monkeypatch.setattr(drift, "PERIODS_PER_PASS", 12 if job is monitoring.daily_drift else 3)
+    assert_same_rows(job(spark, awkward_dir), run_sql(STATED_RESULTS[job], awkward_dir))
 
 
-def test_a_rolling_baseline_resumes_after_its_last_finished_day(spark, tmp_path, output):
+def test_a_rolling_baseline_resumes_after_its_last_finished_day(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(drift, "PERIODS_PER_PASS", 7)
     baseline, baseline_day, expected = TABLES["person_features"], None, {}
     for day, rows in sorted(grouped(REQUESTS, lambda row: row["predicted_at"].date()).items()):
         samples = {name: (values_of(baseline, name), values_of(rows, name)) for name in INCOME.numeric}
@@ -100,7 +98,8 @@ def test_a_rolling_baseline_resumes_after_its_last_finished_day(spark, tmp_path,
             baseline, baseline_day = rows, day
     assert 1 < sum(verdict[-1] for verdict in expected.values()) < len(expected)
 
-    early, late = ([r for r in TABLES["prediction_log"] if (r["predicted_at"] < made_up.after(24 * 6)) == e] for e in (1, 0))
+    early = [row for row in TABLES["prediction_log"] if row["predicted_at"] < made_up.after(24 * 6)]
+    late = [row for row in TABLES["prediction_log"] if row["predicted_at"] >= made_up.after(24 * 6)]
     data_dir = made_up.write_tables(tmp_path, person_features=TABLES["person_features"], prediction_log=early)
     assert monitoring.rolling_baseline_drift(spark, data_dir, output).count() == 5
     made_up.write_tables(tmp_path, prediction_log=late)
@@ -118,5 +117,6 @@ def test_an_absent_log_means_no_data(spark, tmp_path):
 
 def test_a_new_baseline_leaves_the_earlier_ones_intact(spark, tmp_path, output):
     for n in (10, 25):
-        monitoring.snapshot_baseline(spark, made_up.write_tables(tmp_path / str(n), **made_up.labelled_tables(n)), output)
+        data_dir = made_up.write_tables(tmp_path / str(n), **made_up.labelled_tables(n))
+        monitoring.snapshot_baseline(spark, data_dir, output)
     assert [stored(spark, output / "baselines" / f"run-{i}" / "features").count() for i in (1, 2)] == [10, 25]

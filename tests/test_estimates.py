@@ -70,12 +70,13 @@ def test_frequent_values(spark, data_dir, requests):
     found = by_key(estimates.approx_frequent_values(spark, data_dir), "feature", "value")
     for name in INCOME.text:
         counts = Counter(values_of(requests, name))
+        total = counts.total()
         for value, count in counts.items():
             if row := found.pop((name, value), None):
-                assert row["n_values"] == counts.total() and count >= 0.005 * row["n_values"]
-                assert abs(row["estimate"] - count) <= 0.005 * row["n_values"]
-            elif count > 1 or len(counts) < 200:
-                assert count < 0.01 * counts.total()
+                assert row["n_values"] == total and count >= 0.005 * total
+                assert abs(row["estimate"] - count) <= 0.005 * total
+            else:
+                assert count < 0.01 * total
     assert not found
 
 
@@ -98,14 +99,12 @@ def test_roc_auc(spark, data_dir):
         assert row["auc_estimate"] == pytest.approx(exact[week]["roc_auc"], abs=0.003)
 
 
-@pytest.mark.parametrize("job", [estimates.approx_numeric_profile, estimates.approx_cardinality])
-def test_stored_days_need_not_be_read_again(spark, job, tmp_path, output):
+@pytest.mark.parametrize(
+    ("job", "period"), [(estimates.approx_numeric_profile, "week_start"), (estimates.approx_cardinality, "day")]
+)
+def test_stored_days_need_not_be_read_again(spark, job, period, tmp_path, output):
     log = [made_up.logged(i, i, made_up.person(i)) for i in range(96)]
-    whole = by_key(job(spark, made_up.write_tables(tmp_path / "all", prediction_log=log)), *job_key(job))
+    whole = by_key(job(spark, made_up.write_tables(tmp_path / "all", prediction_log=log)), period, "feature")
     job(spark, made_up.write_tables(tmp_path / "old", prediction_log=log[:60]), output)
     recent_dir = made_up.write_tables(tmp_path / "recent", prediction_log=log[40:])
-    assert by_key(job(spark, recent_dir, output, since="2025-03-05"), *job_key(job)) == whole
-
-
-def job_key(job):
-    return "day" if job is estimates.approx_cardinality else "week_start", "feature"
+    assert by_key(job(spark, recent_dir, output, since="2025-03-05"), period, "feature") == whole

@@ -19,7 +19,8 @@ def evaluate(spark, expression: str, values: list, data_type: str = "STRING") ->
 
 
 def test_literals_and_names_survive_the_sql_parser(spark):
-    values = [*AWKWARD_TEXT, "${env:HOME}", "\\u0041\\%\n\0", None, True, -(2**63), 0.1 + 0.2, -1e-310, date(2025, 3, 1)]
+    values = [*AWKWARD_TEXT, "${env:HOME}", "\\u0041\\%\n\0"]
+    values += [None, True, -(2**63), 0.1 + 0.2, -1e-310, date(2025, 3, 1)]
     name = "a.b `c`-d"
     row = spark.range(1).selectExpr(*(f"{literal(value)} AS {quote(name)}" for value in values)).first()
     assert list(row) == values and row.__fields__[0] == name
@@ -27,27 +28,30 @@ def test_literals_and_names_survive_the_sql_parser(spark):
 
 def test_csv_fields_agree_with_the_csv_module_even_on_stray_quotes(spark):
     rng = random.Random(0)
-    lines = ["".join(rng.choices('ab ,,""\\', k=rng.randint(1, 9))) for _ in range(3000)] + ['"' + '""x' * 50_000 + '",b']
+    lines = ["".join(rng.choices('ab ,,""\\', k=rng.randint(1, 9))) for _ in range(3000)]
+    lines += ['"' + '""x' * 50_000 + '",b']
     assert evaluate(spark, text.csv_fields("x"), lines) == [next(csv.reader([line])) for line in lines]
 
 
 def test_missing_tokens_are_matched_before_stripping(spark):
-    fields = ["NA", " NA", "na", "", " ", "?", "\t a b 　"]
+    fields = ["NA", " NA", "na", "", " ", "?", "\t a b \u3000"]
     assert evaluate(spark, text.clean_field("x"), fields) == [None, "NA", "na", None, "", "?", "a b"]
     assert evaluate(spark, text.clean_label("x"), [" >50K.", "1.0", ". a ."]) == [">50K", "10", " a "]
 
 
 def test_only_one_complete_json_value_is_accepted(spark):
     good = ['{"a": 1}', ' {"a": 1, "b": [2]}\n', '{"a": 0, "a": 1}']
-    bad = ['{"a": 1', '{"a": 1} x', '{"a": 1}}', '{"a": 1}, "seal": 0}', '[{"a": 1}]', "{'a': 1}", '{"a": 1,}', "", None]
-    bad += ['{"a": 1}, "more": 2', '{"a": 1}, "document": {"a": 1}', '{"a": 1}, "0": null}}', '{"a": 1, "b": NaN}']
+    bad = ['{"a": 1', '{"a": 1} x', '{"a": 1}}', '{"a": 1}, "seal": 0}', '[{"a": 1}]', "{'a': 1}", '{"a": 1,}']
+    bad += ["", None, '{"a": 1}, "more": 2', '{"a": 1}, "document": {"a": 1}', '{"a": 1}, "0": null}}']
+    bad += ['{"a": 1, "b": NaN}']
     found = evaluate(spark, documents.complete_json("x", "STRUCT<a INT>") + ".a", good + bad)
     assert found == [1] * len(good) + [None] * len(bad)
 
 
 def test_whole_numbers(spark):
     cases = {"37": 37, "-37.00": -37, "3.7e1": 37, "1.0E10": 10**10, str(2**63 - 1): 2**63 - 1}
-    cases |= dict.fromkeys(["37.5", "3.75e1", "1e-1", "1e99", str(2**63), "", " 37", "37\n", "+37", "0x1", "true", None])
+    cases |= dict.fromkeys(["37.5", "3.75e1", "1e-1", "1e99", str(2**63)])
+    cases |= dict.fromkeys(["", " 37", "37\n", "+37", "0x1", "true", None])
     assert evaluate(spark, documents.whole_number("x"), list(cases)) == list(cases.values())
 
 

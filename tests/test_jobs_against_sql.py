@@ -90,8 +90,10 @@ STATED_RESULTS = {
     serving.rejections_by_caller: serving_sql.REJECTIONS_BY_CALLER,
     serving.rescore_logged_inputs: serving_sql.REPLAYED_DECISIONS,
     serving.explain_predictions: serving_sql.TOP_REASONS,
+    serving.export_json_logs: serving_sql.EXPORTED_RECORDS,
     serving.compact_prediction_log: serving_sql.COMPACTED_DAYS,
     validation.validate_dataset: validation_sql.VALIDATION_FIGURES,
+    validation.validate_deliveries: validation_sql.DELIVERY_VERDICTS,
     validation.load_quality_gate: validation_sql.LOAD_VERDICTS,
 }
 

@@ -50,7 +50,8 @@ def test_running_totals_spread_one_group_with_a_tied_value_over_all_tasks(spark,
 @pytest.mark.parametrize("broadcast_bytes", [10**6, 0])
 def test_lookups_match_null_keys_and_spread_a_hot_key(spark, configure, fixed_tasks, broadcast_bytes):
     configure({BROADCAST_BYTES: broadcast_bytes})
-    rows = spark.range(0, 4000, 1, 8).selectExpr("id", "CASE WHEN id = 0 THEN 'unknown' WHEN id > 1 THEN 'hot' END AS k")
+    key = "CASE WHEN id = 0 THEN 'unknown' WHEN id > 1 THEN 'hot' END AS k"
+    rows = spark.range(0, 4000, 1, 8).selectExpr("id", key)
     facts = [{"k": "hot", "fact": 1}, {"k": None, "fact": 2}, {"k": "unused", "fact": 3}]
     joined = Lookup(literal_rows(spark, facts, "k STRING, fact INT"), ["k"]).attach(rows, "left")
     assert [row["fact"] for _, row in sorted(by_key(joined, "id").items())] == [None, 2] + [1] * 3998
@@ -67,13 +68,15 @@ def test_lookups_match_null_keys_and_spread_a_hot_key(spark, configure, fixed_ta
 )
 def test_rates_of_known_confusion_matrices(spark, cells, rates):
     confusion = literal_rows(spark, [dict(zip(metrics.CELLS, cells))], "tn LONG, fp LONG, fn LONG, tp LONG")
-    assert tuple(metrics.with_rates(confusion).select(metrics.STANDARD_RATES).first()) == pytest.approx(rates, rel=1e-15)
+    measured = metrics.with_rates(confusion).select(metrics.STANDARD_RATES).first()
+    assert tuple(measured) == pytest.approx(rates, rel=1e-15)
 
 
 def test_balance_of_known_class_counts(spark):
     counts = [{"income": "<=50K", "n": 37155}, {"income": ">50K", "n": 11687}]
     balance = rules.class_balance(literal_rows(spark, counts, "income STRING, n LONG"), INCOME).first()
-    assert (balance.imbalance_ratio, balance.entropy) == pytest.approx((3.1791734405749983, 0.5502506190603338), rel=1e-13)
+    assert balance.imbalance_ratio == pytest.approx(3.1791734405749983, rel=1e-13)
+    assert balance.entropy == pytest.approx(0.5502506190603338, rel=1e-13)
     assert balance.classes_as_expected
 
 
@@ -95,7 +98,7 @@ def test_rules_fire_only_beyond_their_limits(spark, changes, score, passed):
 
 def test_a_score_equal_to_a_threshold_does_not_exceed_it(spark):
     scores = [np.nextafter(pct / 100, towards) for pct in range(101) for towards in (0, pct / 100, 1)]
-    rows = literal_rows(spark, ({"score": score, "positive": True} for score in scores), "score DOUBLE, positive BOOLEAN")
+    rows = literal_rows(spark, ({"score": p, "positive": True} for p in scores), "score DOUBLE, positive BOOLEAN")
     found = {pct: row["tp"] for pct, row in by_key(metrics.metrics_by_threshold(rows), "threshold_pct").items()}
     assert found == {pct: sum(score > pct / 100 for score in scores) for pct in range(1, 100)}
 

@@ -62,7 +62,8 @@ def test_a_repaired_delivery_replaces_only_its_own_output(spark, tmp_path, outpu
 
 def test_a_repaired_load_moves_out_of_quarantine(spark, tmp_path, output):
     def counts():
-        return [stored(spark, output / name).count() for name in ("validated_rows", "quarantined_rows", "load_verdicts")]
+        names = "validated_rows", "quarantined_rows", "load_verdicts"
+        return [stored(spark, output / name).count() for name in names]
 
     tables = made_up.labelled_tables(100, n_loads=2)
     unpaired = tables | {"person_targets": tables["person_targets"][1:]}
@@ -133,7 +134,7 @@ def test_registered_runs_never_change_and_refused_ones_can_follow(spark, tmp_pat
         (2, "training_metadata")
     ]
 
-    later = [made_up.artifact("m", 1, "preprocessor", "changed", 5), made_up.artifact("m", 2, "training_metadata", "{}")]
+    later = [made_up.artifact("m", 1, "preprocessor", "new", 5), made_up.artifact("m", 2, "training_metadata", "{}")]
     made_up.write_tables(tmp_path, run_artifacts=later)
     with stop_before_commit("registry"):
         registry.register_runs(spark, data_dir, output)
@@ -142,5 +143,6 @@ def test_registered_runs_never_change_and_refused_ones_can_follow(spark, tmp_pat
     second = by_key(registry.register_runs(spark, data_dir, output), "run_id", "artifact")
     assert len(first) == 6 and len(second) == 12 and all(second[key] == row for key, row in first.items())
     assert stored(spark, output / "refused_runs").count() == 0
-    metadata = json.loads(by_key(stored(spark, output / "registry"), "run_id", "artifact")[2, "run_metadata"]["payload"])
+    entries = by_key(stored(spark, output / "registry"), "run_id", "artifact")
+    metadata = json.loads(entries[2, "run_metadata"]["payload"])
     assert metadata["run_id"] == 2 and len(metadata["registered_artifacts"]) == 6 and metadata["timestamp_utc"]

@@ -99,7 +99,7 @@ def test_csv_files_ingest_like_the_tables_of_their_lines(spark, tmp_path, output
     reports = {file.parent.name.split("=")[1]: json.loads(file.read_text()) for file in files}
     statuses = {delivery: report["status"] for delivery, report in reports.items()}
     assert statuses == {"3": "success", "12": "success", "13": "no_targets_file", "14": "no_features_file"}
-    assert (reports["3"]["rows"], reports["3"]["columns"], reports["3"]["target_classes"]) == (20, 14, ["<=50K", ">50K"])
+    assert [reports["3"][name] for name in ("rows", "columns", "target_classes")] == [20, 14, ["<=50K", ">50K"]]
 
 
 def test_json_log_files_are_imported_or_quarantined(spark, tmp_path, output):

@@ -6,9 +6,11 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
 _WHOLE_NUMBER = r"\A-?[0-9]+(\.0+)?\z"
 _NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 _EXPONENT_FORM = r"\A-?[0-9]{1,19}(\.[0-9]{1,18})?[eE]\+?[0-9]{1,2}\z"
-_LIKE_OTHER_VALUES = r"\A([-0-9\[{]|true|false|Infinity)"
 _TIME_WITH_OFFSET = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[-+]\d\d(:?\d\d)?)\z"
 
+# Read as text, a number too large for a double starts with a quotation mark.
+_START_OF_NON_STRING = r'\A([-0-9\[{"]|true|false)'
+
 
 def complete_json(text: str, data_type: str) -> str:
     """The text as ``data_type`` if it is exactly one JSON value of that shape, else null.
@@ -51,9 +53,6 @@ def json_number(variant: str) -> str:
     return f"if({is_number}, try_cast({variant} AS DOUBLE), NULL)"
 
 
-def is_json_string(variant: str, text: str) -> str:
-    """Whether a variant, whose cast to a string is ``text``, is a JSON string.
-
-    Asking for the type is slow, so it is left out for text that no other kind of value could print as.
-    """
-    return f"(NOT {text} RLIKE {literal(_LIKE_OTHER_VALUES)} OR schema_of_variant({variant}) = 'STRING')"
+def may_be_non_string(text: str) -> str:
+    """Whether a value that was read as text could have been a JSON number, boolean, array or object."""
+    return f"({text} RLIKE {literal(_START_OF_NON_STRING)})"

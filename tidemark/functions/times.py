@@ -18,6 +18,12 @@ def utc_week(timestamp: str) -> str:
     return week_of(utc_day(timestamp))
 
 
+def iso_utc(timestamp: str) -> str:
+    """A timestamp as ISO 8601 text in UTC, to the microsecond."""
+    wall_clock = f"timestampadd(MICROSECOND, unix_micros({timestamp}), TIMESTAMP_NTZ'1970-01-01')"
+    return f"concat(replace(string({wall_clock}), ' ', 'T'), '+00:00')"
+
+
 def utc_now() -> str:
     """The present moment as ISO 8601 text, for stamping reports."""
     return datetime.now(UTC).isoformat()

@@ -35,6 +35,7 @@ JOBS = {
     ),
     "profile and validate": (
         validation.validate_dataset,
+        validation.validate_deliveries,
         validation.load_quality_gate,
         profiling.null_profile,
         profiling.numeric_profile,
@@ -91,6 +92,7 @@ JOBS = {
         serving.rescore_logged_inputs,
         serving.explain_predictions,
         serving.compact_prediction_log,
+        serving.export_json_logs,
     ),
     "monitor": (
         monitoring.monitor_drift,

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 
 from tidemark.functions import text
 from tidemark.functions.sql import exprs, literal, literals, once, quote, quoted
+from tidemark.functions.times import utc_day
 from tidemark.operators.lookups import Lookup
 from tidemark.spec import DatasetSpec
 
+BY_DELIVERY = ["delivery_id"]
 LINE_KEY = ["delivery_id", "line_no"]
 GOOD_LINE = "line_no > 0 AND reason IS NULL"
 
@@ -58,8 +60,9 @@ def parse_feature_lines(
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:
-    """The data lines that can be ingested, as typed rows."""
-    return parsed.where(GOOD_LINE).drop("reason", "feature", "line_text")
+    """The data lines that can be ingested, as typed rows with today as their ``load_date``."""
+    load_date = f"{utc_day('current_timestamp()')} AS load_date"
+    return parsed.where(GOOD_LINE).selectExpr("* EXCEPT (reason, feature, line_text)", load_date)
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:

@@ -1,31 +1,46 @@
 """Exact two-sample Kolmogorov-Smirnov tests, and their counterpart for text features.
 
 Everything starts from value counts (..., feature, value, n). A ``gaps_*`` function gives the sample sizes n1 and n2
-and ``ks_stat``, the largest gap between the two distribution functions, which is null if a sample is empty.
+and ``ks_stat``, the largest gap between the two distribution functions, which is null if a sample is empty. There
+is one for each way in which samples are compared, so that no sample is ever copied once per partner:
+
+- ``gaps_between``: any number of groups, each with its own two samples;
+- ``gaps_to_baseline``: any number of groups against one shared sample;
+- ``gaps_of_pairs``: periods of the calendar, which may overlap, paired in any way.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
+from functools import reduce
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame
 
 from tidemark.functions.exact_ks import exact_p_value
-from tidemark.functions.sql import exprs, literals, quoted
+from tidemark.functions.sql import exprs, literal, literal_rows, quoted
 from tidemark.functions.stats import flush_to_zero, kolmogorov_tail
 from tidemark.operators.lookups import Lookup
 from tidemark.operators.profile import with_shares
 from tidemark.operators.running import running_sums
-from tidemark.session import concurrently, materialize, stage
+from tidemark.session import concurrently, materialize, materialize_columns, stage
 
 # A p-value below SIGNIFICANCE means drift. It can be computed exactly for samples of up to EXACT_LIMIT values.
 SIGNIFICANCE = 0.05
 EXACT_LIMIT = 10_000
 
+# How many periods are laid side by side as columns in one pass.
+PERIODS_PER_PASS = 48
+
+# Two samples of one table of counts, each chosen by a SQL condition.
+Pair = tuple[str, str]
+IS_BASELINE = "day IS NULL"
+
 
 def _gap(first: str, first_total: str, second: str, second_total: str) -> str:
     return f"abs(try_divide({first}, {first_total}) - try_divide({second}, {second_total}))"
 
 
-def side_by_side(first: DataFrame, second: DataFrame) -> DataFrame:
+def _side_by_side(first: DataFrame, second: DataFrame) -> DataFrame:
     """Two tables of value counts as one, with n1 from the first and n2 from the second."""
     key = quoted(name for name in first.columns if name != "n")
     both = first.selectExpr(*key, "n AS n1", "0 AS n2").unionByName(second.selectExpr(*key, "0 AS n1", "n AS n2"))
@@ -36,7 +51,7 @@ def gaps_between(first: DataFrame, second: DataFrame, by: Sequence[str] = ()) ->
     """Compare two samples within each group and feature. Also gives their means, mean1 and mean2."""
     key = [*by, "feature"]
     return (
-        running_sums(stage(side_by_side(first, second)), key, ["value"], ["n1", "n2"])
+        running_sums(stage(_side_by_side(first, second)), key, ["value"], ["n1", "n2"])
         .groupBy(*quoted(key))
         .agg(
             *exprs(
@@ -50,72 +65,69 @@ def gaps_between(first: DataFrame, second: DataFrame, by: Sequence[str] = ()) ->
     )
 
 
-def _largest_gaps(steps: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The statistic from the second sample's steps alone, given the first sample's counts below and up to each.
+def gaps_to_baseline(baseline: DataFrame, samples: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Compare every group of ``samples`` with one baseline.
 
-    Between two steps one function is flat and the other only rises, so the gap peaks just before or after a step.
+    All groups' values are sorted in among the baseline's once, so the work is the sum of the two sizes however many
+    groups there are. Between two values of a group its function is flat and the baseline's only rises, so the gap
+    peaks just before or just after one of them.
     """
+    key = [*by, "feature"]
+    steps = samples.selectExpr(*quoted(key), "value", "0 AS side", "n AS own")
+    # A baseline count is sorted both ahead of the steps at its own value and behind them.
+    ahead, behind = "struct(-1 AS side, n AS up_to, 0L AS below)", "struct(1 AS side, 0L AS up_to, n AS below)"
+    around_steps = baseline.selectExpr("feature", "value", f"inline(array({ahead}, {behind}))")
+    merged = stage(steps.unionByName(around_steps, allowMissingColumns=True))
+    ranked = running_sums(merged, ["feature"], ["value", "side", *quoted(by)], ["up_to", "below"]).where("side = 0")
     before = _gap("below_before", "below_total", "own_before", "own_total")
     after = _gap("up_to_before", "below_total", "own_before + own", "own_total")
-    return steps.groupBy(*quoted(key)).agg(
-        *exprs("nvl(max(below_total), 0) AS n1", "max(own_total) AS n2", f"max(greatest({before}, {after})) AS ks_stat")
-    )
+    largest = "nvl(max(below_total), 0) AS n1", "max(own_total) AS n2", f"max(greatest({before}, {after})) AS ks_stat"
+    own_steps = merged._replace(rows=merged.rows.where("side = 0"))
+    return running_sums(own_steps, key, ["value"], ["own"], onto=ranked).groupBy(*quoted(key)).agg(*exprs(*largest))
 
 
-def _around_steps(counts: DataFrame, *columns: str) -> DataFrame:
-    """Each count twice: sorted ahead of steps at its own value as ``up_to``, and behind them as ``below``."""
-    both_sides = "inline(array(struct(-1 AS side, n AS up_to, 0L AS below), struct(1 AS side, 0L AS up_to, n AS below)))"
-    return counts.selectExpr(*columns, "feature", "value", both_sides)
+class Distributions:
+    """The distribution functions of a few dozen samples at every value, one column each, from a single sort."""
 
+    def __init__(self, counts: DataFrame, samples: Iterable[str], reusable: bool = False):
+        self._columns = {sample: f"n{i}" for i, sample in enumerate(dict.fromkeys(samples))}
+        sums = (f"sum(if({sample}, n, 0)) AS {column}" for sample, column in self._columns.items())
+        side_by_side = stage(without_null_counts(counts).groupBy("feature", "value").agg(*exprs(*sums)))
+        columns = list(self._columns.values())
+        functions = running_sums(side_by_side, ["feature"], ["value"], columns).drop("value", *columns)
+        self._functions = materialize_columns(functions) if reusable else functions
 
-def gaps_to_baseline(baseline: DataFrame, samples: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Compare every group of ``samples`` with one baseline, which is not copied per group.
+    def gaps(self, pairs: Mapping[date, Pair], name: str) -> DataFrame:
+        """One row per pair and feature, with the pair's date in the column ``name``."""
 
-    All groups' values are sorted in among the baseline's once, so the work is the sum of the two sizes however many
-    groups there are. A count of 0 with a null value keeps a group without values in the result.
-    """
-    steps = samples.selectExpr(*quoted(by), "feature", "value", "0 AS side", "n AS own")
-    merged = stage(steps.unionByName(_around_steps(baseline), allowMissingColumns=True))
-    ranked = running_sums(merged, ["feature"], ["value", "side", *quoted(by)], ["up_to", "below"]).where("side = 0")
-    own_steps = merged._replace(rows=merged.rows.where("side = 0"))
-    key = [*by, "feature"]
-    return _largest_gaps(running_sums(own_steps, key, ["value"], ["own"], onto=ranked), key)
+        def test(label: date, first: str, second: str) -> str:
+            gap = _gap(f"{first}_before", f"{first}_total", f"{second}_before", f"{second}_total")
+            sizes = f"max({first}_total) AS n1, max({second}_total) AS n2"
+            return f"struct({literal(label)} AS {name}, feature, {sizes}, max({gap}) AS ks_stat)"
 
+        tests = ", ".join(test(label, *map(self._columns.get, pair)) for label, pair in pairs.items())
+        return self._functions.groupBy("feature").agg(*exprs(f"array({tests}) AS tests")).selectExpr("inline(tests)")
 
-def gaps_to_predecessors(counts: DataFrame, batch: str) -> DataFrame:
-    """Compare every batch but the first with all earlier batches together. Null values keep a batch in the result.
 
-    The batches before number k are one block for each binary digit 1 in k. At each digit a batch either belongs to
-    such a block or looks its values up in one, so a count is copied once per digit and not once per later batch.
-    """
-    counts = materialize(counts.selectExpr(batch, "feature", "value", "if(value IS NULL, 0, n) AS n"))
-    batches = stage(counts.selectExpr(batch, "1 AS batches").distinct())
-    numbers = running_sums(batches, [], [batch], ["batches"]).selectExpr(batch, "batches_before AS number")
-    # Digit -1 stands for the batch on its own.
-    digits = (
-        Lookup(numbers, [batch])
-        .attach(counts)
-        .selectExpr("*", f"explode(sequence(-1, {max(batches.size - 1, 1).bit_length() - 1})) AS digit")
-        .selectExpr("*", "shiftright(number, digit + 1) AS block", "digit < 0 OR getbit(number, digit) = 1 AS is_step")
-    )
-    steps = digits.where("is_step AND number > 0").selectExpr(
-        batch, "digit", "block", "feature", "value", "0 AS side", "if(digit < 0, n, 0) AS own"
-    )
-    earlier = digits.where("NOT is_step").groupBy("digit", "block", "feature", "value").agg(*exprs("sum(n) AS n"))
-    merged = stage(steps.unionByName(_around_steps(earlier, "digit", "block"), allowMissingColumns=True))
-    ranked = running_sums(merged, ["feature", "digit", "block"], ["value", "side", batch], ["up_to", "below", "own"])
-    parts = ["up_to_before", "below_before", "below_total", "own", "own_before", "own_total"]
-    whole = (
-        ranked.where("side = 0")
-        .groupBy(batch, "feature", "value")
-        .agg(*exprs(*(f"nvl(sum({name}), 0) AS {name}" for name in parts)))
-    )
-    return _largest_gaps(whole, [batch, "feature"])
+def gaps_of_pairs(counts: DataFrame, pairs: Mapping[date, Pair], name: str) -> DataFrame:
+    """Compare any number of pairs of samples, ``PERIODS_PER_PASS`` at a time."""
+    if not pairs:
+        return literal_rows(counts.sparkSession, [], f"{name} DATE, feature STRING, n1 LONG, n2 LONG, ks_stat DOUBLE")
+    passes = [dict(some) for some in batched(pairs.items(), PERIODS_PER_PASS)]
+    if len(passes) > 1:
+        counts = materialize(counts.groupBy(*quoted(counts.drop("n").columns)).agg(*exprs("sum(n) AS n")))
+
+    def compare(some: dict[date, Pair]) -> DataFrame:
+        samples = list(dict.fromkeys(chain(*some.values())))
+        needed = counts.where(" OR ".join(samples)) if len(passes) > 1 else counts
+        return Distributions(needed, samples).gaps(some, name)
+
+    return reduce(DataFrame.unionByName, map(compare, passes))
 
 
-def empty_samples(groups: DataFrame, features: Sequence[str]) -> DataFrame:
-    """A zero count for each group and feature, which makes sure that it gets a verdict."""
-    return groups.selectExpr("*", f"explode(array({literals(features)})) AS feature", "NULL AS value", "0L AS n")
+def with_baseline(daily_counts: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Counts that have a ``day`` together with a baseline's, which ``IS_BASELINE`` then tells apart."""
+    return daily_counts.unionByName(baseline, allowMissingColumns=True)
 
 
 def without_null_counts(counts: DataFrame) -> DataFrame:

@@ -25,8 +25,8 @@ def labelled_rows(features: DataFrame, targets: DataFrame, key: str, spec: Datas
     return features.join(targets.where(has_class(spec)), key)
 
 
-def pair_rows(features: DataFrame, targets: DataFrame, key: str, spec: DatasetSpec) -> DataFrame:
-    """Every key of either side, with the ``problem`` that keeps it from being a labelled row, if any."""
+def unpaired_rows(features: DataFrame, targets: DataFrame, key: str, spec: DatasetSpec) -> DataFrame:
+    """The keys of either side that make no labelled row, with the ``problem``."""
     paired = features.selectExpr("*", "true AS _has_features").join(
         targets.selectExpr("*", "true AS _has_target"), key, "full"
     )
@@ -34,7 +34,7 @@ def pair_rows(features: DataFrame, targets: DataFrame, key: str, spec: DatasetSp
         CASE WHEN _has_target IS NULL THEN 'no_target'
              WHEN _has_features IS NULL THEN 'no_features'
              WHEN {quote(spec.target)} IS NULL THEN 'null_target' END AS problem"""
-    return paired.selectExpr("*", problem).drop("_has_features", "_has_target")
+    return paired.selectExpr("* EXCEPT (_has_features, _has_target)", problem).where("problem IS NOT NULL")
 
 
 def repeated_rows(features: DataFrame, targets: DataFrame, key: str, load: str, spec: DatasetSpec) -> DataFrame:

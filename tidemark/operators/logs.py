@@ -1,10 +1,12 @@
 """Reading prediction logs: the nested table, in which a request may be repeated, and whole-file JSON."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 
 from tidemark.functions import documents
-from tidemark.functions.sql import literal, once, quote
-from tidemark.functions.times import utc_day, utc_week
+from tidemark.functions.sql import literal, once, quote, quoted
+from tidemark.functions.times import iso_utc, utc_day, utc_week
 from tidemark.spec import DatasetSpec, hyphenated
 
 DAY = f"{utc_day('predicted_at')} AS day"
@@ -13,6 +15,16 @@ LATE = "unix_micros(logged_at) - unix_micros(predicted_at) > 3600 * 1000000L AS
 VALID_PROBABILITY = "probability BETWEEN 0 AND 1"
 
 
+def between(log: DataFrame, first: date, last: date | None = None) -> DataFrame:
+    """The predictions made from the UTC day ``first`` up to and including ``last``, as a filter that scans can use."""
+
+    def start_of(day: date) -> str:
+        return f"TIMESTAMP'{day.isoformat()}T00:00:00Z'"
+
+    later = log.where(f"predicted_at >= {start_of(first)}")
+    return later.where(f"predicted_at < {start_of(last + timedelta(1))}") if last else later
+
+
 def logged_requests(log: DataFrame, *columns: str) -> DataFrame:
     """Each request once, with the given expressions over the log's columns and input features.
 
@@ -28,6 +40,17 @@ def scored_requests(log: DataFrame, spec: DatasetSpec, *columns: str) -> DataFra
     return logged_requests(log.where(VALID_PROBABILITY), score, *columns)
 
 
+def as_json_records(log: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Each request once, with its day, and with ``input`` and ``output`` as the records of JSON logs have them."""
+    inputs = ", ".join(f"{quote(name)} AS {quote(hyphenated(name))}" for name in spec.features)
+    return logged_requests(log, "predicted_at", "prediction", "probability", *quoted(spec.features)).selectExpr(
+        "request_id",
+        f"struct({inputs}) AS input",
+        f"struct(prediction, probability, {iso_utc('predicted_at')} AS timestamp_utc) AS output",
+        DAY,
+    )
+
+
 def parse_log_files(files: DataFrame, spec: DatasetSpec) -> DataFrame:
     """One typed row per record of each (file_id, json_text); an unreadable file gives one row with a ``problem``.
 

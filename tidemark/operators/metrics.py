@@ -98,9 +98,10 @@ def metrics_by_threshold(rows: DataFrame) -> DataFrame:
         .groupBy("threshold_pct")
         .agg(*exprs(*_cells("exceeded >= threshold_pct")))
     )
+    winner = "min_by(threshold_pct, (-f1_score, threshold_pct)) AS winner"
     return (
-        sweep.selectExpr("collect_list(struct(*)) AS all", "min_by(threshold_pct, (-f1_score, threshold_pct)) AS winner")
-        .selectExpr("inline(all)", "winner")
+        sweep.selectExpr("collect_list(struct(*)) AS thresholds", winner)
+        .selectExpr("inline(thresholds)", "winner")
         .selectExpr("* EXCEPT (winner)", "threshold_pct = winner AS best")
     )
 
@@ -119,6 +120,5 @@ def calibration(rows: DataFrame, n_bins: int) -> DataFrame:
 
 def metrics_report(metrics: Row) -> dict[str, Any]:
     """One result row as a report. The matrix has the truth in its rows, the negative class first."""
-    values = metrics.asDict()
-    matrix = [[metrics.tn, metrics.fp], [metrics.fn, metrics.tp]]
-    return {name: values[name] for name in (*STANDARD_RATES, "roc_auc") if name in values} | {"confusion_matrix": matrix}
+    rates = {name: value for name, value in metrics.asDict().items() if name in (*STANDARD_RATES, "roc_auc")}
+    return rates | {"confusion_matrix": [[metrics.tn, metrics.fp], [metrics.fn, metrics.tp]]}

@@ -200,10 +200,11 @@ def _fit_codings(
 ) -> tuple[dict[tuple[int, str], Coding], DataFrame]:
     if not columns:
         return {}, literal_rows(members.sparkSession, [], f"{_SET} INT, feature STRING, category STRING, slot INT")
-    counts = value_counts(members, columns, [_SET], nulls=null_policy == OWN_CATEGORY)
-    counts = stage(counts.selectExpr("*", f"array_position(array({literals(columns)}), feature) AS block", "1 AS slots"))
-    numbered = running_sums(counts, [_SET], ["block", "value IS NULL", "value"], ["slots"])
-    categories = materialize(numbered.selectExpr(_SET, "feature", "value AS category", "int(slots_before) AS slot", "n"))
+    counts = value_counts(members, columns, [_SET], nulls=null_policy == OWN_CATEGORY).selectExpr(
+        "*", f"array_position(array({literals(columns)}), feature) AS block", "1 AS slot"
+    )
+    numbered = running_sums(stage(counts), [_SET], ["block", "value IS NULL", "value"], ["slot"])
+    categories = materialize(numbered.selectExpr(_SET, "feature", "value AS category", "int(slot_before) AS slot", "n"))
     fitted = categories.groupBy(_SET, "feature").agg(
         *exprs(
             "count(*)",

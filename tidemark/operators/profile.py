@@ -42,6 +42,11 @@ def long_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
     return wide.unpivot(quoted(keep), quoted(columns), "feature", "value")
 
 
+def occurrences(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``value_counts`` with nulls, not added up yet, for an operator that groups them in its own way."""
+    return long_values(rows, columns, by).selectExpr("*", "1L AS n")
+
+
 def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), nulls: bool = False) -> DataFrame:
     """(``by``..., feature, value, n) for every distinct value; with ``nulls``, also for the missing ones."""
     values = long_values(rows, columns, by)
@@ -50,7 +55,7 @@ def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     return values.groupBy(*quoted(by), "feature", "value").agg(*exprs("count(*) AS n"))
 
 
-def _for_every_column(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+def for_every_column(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add a zero count per column, so that an empty table still gives each column its result row."""
     zeros = literal_rows(counts.sparkSession, ({"feature": name, "n": 0} for name in columns), "feature STRING, n LONG")
     return counts.unionByName(zeros, allowMissingColumns=True)
@@ -133,7 +138,7 @@ def numeric_profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] =
     """``summarize_numbers`` together with n_below and n_above, the values strictly outside the fences."""
     key = [*by, "feature"]
     counts = value_counts(rows, columns, by, nulls=True)
-    counts = stage(counts if by else _for_every_column(counts, columns))
+    counts = stage(counts if by else for_every_column(counts, columns))
     summary = Lookup(summarize_numbers(counts, by), key)
     return (
         summary.attach(counts.rows.withColumnRenamed("n", "copies"))
@@ -157,7 +162,7 @@ def with_shares(counts: DataFrame) -> DataFrame:
 
 def text_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column: n, n_null, cardinality and the number of rare values."""
-    counts = materialize(_for_every_column(value_counts(rows, columns, nulls=True), columns))
+    counts = materialize(for_every_column(value_counts(rows, columns, nulls=True), columns))
     return (
         with_shares(counts)
         .groupBy("feature")

@@ -12,46 +12,51 @@ ENVELOPE = ["request_id", "caller_id", "received_at"]
 def check_requests(requests: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Parse each JSON body into typed features, and add ``accepted``, ``malformed`` and ``violations``.
 
-    A violation is a (field, rule) pair. Only rejected requests keep their body. Fields are read as variants, which
-    tell an absent key from a null and a number from a string. No body can fail the job.
-    """
-    body_type = "STRUCT<" + ", ".join(f"{name} VARIANT" for name in quoted(spec.features)) + ">"
-    parsed = requests.selectExpr(*ENVELOPE, "body", f"{once(documents.complete_json('body', body_type))} AS sent")
-
-    def each_feature(expression) -> str:
-        return once("struct(" + ", ".join(f"{expression(name)} AS {quote(name)}" for name in spec.features) + ")")
+    A violation is a (field, rule) pair. Only rejected requests keep their body. No body can fail the job.
 
-    def as_text(name: str) -> str:
-        return f"string(sent.{quote(name)})"
+    Fields are read as text, which is quick but tells neither an absent key from a null nor 5 from "5". The few
+    bodies for which that matters are read again as variants.
+    """
+    in_range = {name: f"{quote(name)} BETWEEN {low} AND {high}" for name, (low, high) in spec.ranges.items()}
 
-    def as_typed(name: str) -> str:
-        sent, text = f"sent.{quote(name)}", f"text.{quote(name)}"
-        if name in spec.numeric:
-            return documents.whole_number(text)
-        return f"if({documents.is_json_string(sent, text)}, {text}, NULL)"
+    def parsed_as(field_type: str) -> str:
+        fields = ", ".join(f"{name} {field_type}" for name in quoted(spec.features))
+        return documents.complete_json("body", f"STRUCT<{fields}>")
 
     def broken_rule(name: str) -> str:
         field = quote(name)
-        in_range = "typed.{} BETWEEN {} AND {}".format(field, *spec.ranges[name]) if name in spec.ranges else "true"
+        wrong_type = f"{field} IS NULL" if name in spec.numeric else f"schema_of_variant(sent.{field}) != 'STRING'"
         return f"""
-            CASE WHEN sent.{field} IS NULL THEN 'missing'
-                 WHEN text.{field} IS NULL THEN 'null'
-                 WHEN typed.{field} IS NULL THEN 'type'
-                 WHEN NOT {in_range} THEN 'range' END"""
-
-    by_field = ", ".join(f"struct({literal(name)} AS field, broken.{quote(name)} AS rule)" for name in spec.features)
+            CASE WHEN text.{field} IS NULL THEN if(sent.{field} IS NULL, 'missing', 'null')
+                 WHEN {wrong_type} THEN 'type'
+                 WHEN NOT {in_range.get(name, "true")} THEN 'range' END"""
+
+    as_text = {name: f"text.{quote(name)}" for name in spec.features}
+    typed = as_text | {name: documents.whole_number(as_text[name]) for name in spec.numeric}
+    plainly_valid = " AND ".join(
+        [
+            *(f"{name} IS NOT NULL" for name in quoted(spec.features)),
+            *(f"NOT {documents.may_be_non_string(name)}" for name in quoted(spec.text)),
+            *in_range.values(),
+        ]
+    )
+    features = ", ".join(f"{typed[name]} AS {quote(name)}" for name in spec.features)
+    checks = ", ".join(f"struct({literal(name)} AS field, {broken_rule(name)} AS rule)" for name in spec.features)
+    malformed = "array(struct('body' AS field, 'malformed' AS rule))"
+    looked_closer = f"""
+        transform(array({parsed_as("VARIANT")}), sent ->
+            if(sent IS NULL, {malformed}, filter(array({checks}), check -> check.rule IS NOT NULL)))[0]"""
     return (
-        parsed.selectExpr("*", f"{each_feature(as_text)} AS text")
-        .selectExpr("*", f"{each_feature(as_typed)} AS typed")
-        .selectExpr("*", f"{each_feature(broken_rule)} AS broken")
+        requests.selectExpr(*ENVELOPE, "body", f"{once(parsed_as('STRING'))} AS text")
+        .selectExpr("*", f"inline(array(struct({features})))")
+        .selectExpr("*", f"{once(plainly_valid)} AS plainly_valid")
+        .selectExpr("*", f"{once(f'if(plainly_valid, array(), {looked_closer})')} AS violations")
         .selectExpr(
             *ENVELOPE,
-            "typed.*",
-            " AND ".join(f"broken.{name} IS NULL" for name in quoted(spec.features)) + " AS accepted",
-            "sent IS NULL AS malformed",
-            f"""CASE WHEN accepted THEN array()
-                     WHEN malformed THEN array(struct('body' AS field, 'malformed' AS rule))
-                     ELSE filter(array({by_field}), check -> check.rule IS NOT NULL) END AS violations""",
+            *quoted(spec.features),
+            "size(violations) = 0 AS accepted",
+            "get(violations, 0).rule <=> 'malformed' AS malformed",
+            "violations",
             "if(accepted, NULL, body) AS body",
         )
     )

@@ -18,6 +18,9 @@ MIN_CLASS_SHARE = 0.15
 FULL_SCORE = 100
 PENALTIES = {"warnings": 5, "errors": 20}
 
+# A report names this many of the commonest labels and counts all; a wrong target column could hold any number.
+CLASSES_NAMED = 100
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -92,7 +95,7 @@ def apply_rules(facts: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     )
 
 
-def judge_batches(
+def batch_verdicts(
     batches: DataFrame, features: DataFrame, counts: DataFrame, spec: DatasetSpec, batch: str
 ) -> DataFrame:
     """Apply the rules to each batch alone.

@@ -5,19 +5,23 @@ its group. A plain window sorts each group in one task. Here a large table is cu
 each range is sorted on its own, headed by one carry row that sums up the group's earlier ranges.
 """
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tidemark.functions.sql import exprs, literal, literals, quoted
+from tidemark.functions.sql import exprs, literal, once, quoted
 from tidemark.session import WINDOW_ROWS, Staged, size_limit
 
 # Ranges are several times smaller than a task could sort, so that hashing spreads them evenly.
 _RANGES_PER_WINDOW = 8
-_MAX_RANGES = 16_384
+_MAX_BISECTIONS = 15
 _SAMPLES_PER_RANGE = 16
 
+# Carrying this many running columns costs about as much as sorting the row.
+_COLUMNS_PER_SORT = 8
+
 
 def running_sums(
     table: Staged, by: Sequence[str], order: Sequence[str], columns: Sequence[str], onto: DataFrame | None = None
@@ -46,7 +50,7 @@ def _running(
     combine: str, table: Staged, by: Sequence[str], order: Sequence[str], columns: Sequence[str], onto: DataFrame | None
 ) -> DataFrame:
     rows = table.rows if onto is None else onto
-    windows = table.size / size_limit(rows.sparkSession, WINDOW_ROWS)
+    windows = table.size * max(1, len(columns) / _COLUMNS_PER_SORT) / size_limit(rows.sparkSession, WINDOW_ROWS)
     if windows <= 1:
         return rows.selectExpr(
             "*",
@@ -54,11 +58,12 @@ def _running(
             *(f"{combine}({name}) {_over(by, order, 'UNBOUNDED FOLLOWING')} AS {name}_total" for name in columns),
         )
 
-    n_ranges = min(math.ceil(windows * _RANGES_PER_WINDOW), _MAX_RANGES)
-    range_number = f"{_range_number(table, [*quoted(by), *order], n_ranges)} AS _range"
+    bisections = min(math.ceil(math.log2(windows * _RANGES_PER_WINDOW)), _MAX_BISECTIONS)
+    with_range = _range_numbering(table, [*quoted(by), *order], bisections)
     earlier_ranges, all_ranges = _over(by, ["_range"], "1 PRECEDING"), _over(by, ["_range"], "UNBOUNDED FOLLOWING")
     carry_rows = (
-        table.rows.groupBy(*quoted(by), *exprs(range_number))
+        with_range(table.rows)
+        .groupBy(*quoted(by), "_range")
         .agg(*exprs(*(f"{combine}({name}) AS _{name}" for name in columns)))
         .selectExpr(
             *quoted(by),
@@ -68,9 +73,10 @@ def _running(
             *(f"{combine}(_{name}) {all_ranges} AS {name}_total" for name in columns),
         )
     )
-    earlier_rows = _over([*by, "_range"], ["_is_data", *order], "1 PRECEDING")
+    earlier_rows = _over(["_range", *by], ["_is_data", *order], "1 PRECEDING")
     return (
-        rows.selectExpr("*", range_number, "true AS _is_data")
+        with_range(rows)
+        .selectExpr("*", "true AS _is_data")
         .unionByName(carry_rows, allowMissingColumns=True)
         .selectExpr(
             *quoted(rows.columns),
@@ -83,20 +89,30 @@ def _running(
     )
 
 
-def _range_number(table: Staged, sort_key: Sequence[str], n_ranges: int) -> str:
-    """An expression that never falls as the sort key rises, and takes each of its values about equally often.
+def _range_numbering(table: Staged, sort_key: Sequence[str], bisections: int) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds ``_range``, which never falls as the sort key rises and takes each value about as often.
 
     It bisects cut points drawn from a sample. The sample decides only the balance, never the result, and because
     the cut points are constants, a task that is run again puts every row in the same range.
     """
-    key = "struct(" + ", ".join(f"{part} AS k{i}" for i, part in enumerate(sort_key)) + ")"
-    fraction = min(1.0, n_ranges * _SAMPLES_PER_RANGE / table.size)
-    stride = max(1, round(fraction * table.size / n_ranges))
-    sample = table.rows.sample(fraction, seed=0).selectExpr(f"{key} AS key")
-    cut_points = sample.selectExpr(f"filter(sort_array(collect_list(key)), (key, i) -> (i + 1) % {stride} = 0) AS cuts")
-    cuts_json, n_cuts = cut_points.selectExpr("to_json(cuts)", "size(cuts)").first()
-    cuts = f"from_json({literal(cuts_json)}, {literal(cut_points.schema['cuts'].dataType.simpleString())})"
-    steps = literals(2**bit for bit in reversed(range(max(n_cuts.bit_length(), 1))))
-    return f"""
-        aggregate(array({steps}), 0, (passed, step) ->
-            if(get({cuts}, passed + step - 1) < {key}, passed + step, passed))"""
+    n_ranges = 2**bisections
+    key = "struct(" + ", ".join(f"{part} AS k{i}" for i, part in enumerate(sort_key)) + ") AS _key"
+    evenly_spaced = f"transform(sequence(0L, {n_ranges - 1}), i -> get(keys, int(i * size(keys) DIV {n_ranges})))"
+    cut_points = (
+        table.rows.sample(min(1.0, n_ranges * _SAMPLES_PER_RANGE / table.size), seed=0)
+        .selectExpr(key)
+        .selectExpr(f"{once('sort_array(collect_list(_key))')} AS keys")
+        .selectExpr(f"{evenly_spaced} AS cuts")
+    )
+    cuts, cuts_type = json.loads(cut_points.selectExpr("to_json(cuts)").first()[0]), dict(cut_points.dtypes)["cuts"]
+
+    def with_range(rows: DataFrame) -> DataFrame:
+        # One projection per bisection keeps the search in generated code; a loop in SQL would be interpreted.
+        rows = rows.selectExpr("*", key, "0 AS _range")
+        for done in range(bisections):
+            span = n_ranges >> done
+            middles = f"from_json({literal(json.dumps(cuts[span // 2 :: span]))}, {literal(cuts_type)})"
+            rows = rows.withColumn("_range", *exprs(f"2 * _range + if(get({middles}, _range) < _key, 1, 0)"))
+        return rows.drop("_key")
+
+    return with_range

@@ -20,6 +20,7 @@ REQUIRED_ARTIFACTS = (
     "validation_report",
     "ingestion_report",
 )
+OPTIONAL_ARTIFACTS = ("evaluation_metrics",)
 RUN_METADATA = "run_metadata"
 
 TRACKED_METRICS = ("accuracy", "precision", "recall", "f1_score")
@@ -63,22 +64,16 @@ def registry_entries(artifacts: DataFrame, registered_at: str, optional: Sequenc
     """The required and ``optional`` artifacts of every complete run, and a metadata document for each such run."""
     wanted = artifacts.where(f"artifact IN ({literals([*REQUIRED_ARTIFACTS, *optional])})")
     run = f"OVER (PARTITION BY {', '.join(RUN_KEY)})"
-    metadata = f"""
-        to_json(struct(model_name, run_id, {literal(registered_at)} AS timestamp_utc, present AS registered_artifacts))"""
+    now = literal(registered_at)
+    document = f"to_json(struct(model_name, run_id, {now} AS timestamp_utc, present AS registered_artifacts))"
+    metadata = f"struct({literal(RUN_METADATA)} AS artifact, timestamp({now}) AS written_at, {document} AS payload)"
+    itself = "struct(artifact, written_at, payload)"
     return (
         latest_artifacts(wanted)
         .where("payload IS NOT NULL")
         .selectExpr("*", f"sort_array(collect_list(artifact) {run}) AS present", f"count_if({_REQUIRED}) {run} AS n")
         .where(f"n = {len(REQUIRED_ARTIFACTS)}")
-        .selectExpr(
-            *RUN_KEY,
-            f"""inline(array_compact(array(
-                struct(artifact, written_at, payload),
-                if(artifact = present[0], struct(
-                    {literal(RUN_METADATA)} AS artifact,
-                    timestamp({literal(registered_at)}) AS written_at,
-                    {metadata} AS payload), NULL))))""",
-        )
+        .selectExpr(*RUN_KEY, f"inline(if(artifact = present[0], array({itself}, {metadata}), array({itself})))")
     )
 
 

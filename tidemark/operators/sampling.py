@@ -75,7 +75,8 @@ def stratified_split(
     quotas = running_sums(stage(shares), [], ["-remainder", quote(label)], ["places", "classes"]).selectExpr(
         quote(label), f"places + int(classes_before < {n_validation} - places_total) AS _quota"
     )
-    return deck.deal(deck.cells.join(quotas, label), lambda rank: f"if({rank} < _quota, 'validation', 'train')", "split")
+    cells = deck.cells.join(quotas, label)
+    return deck.deal(cells, lambda rank: f"if({rank} < _quota, 'validation', 'train')", "split")
 
 
 def stratified_folds(rows: DataFrame, label: str, key: Sequence[str], n_folds: int, seed: int = SEED) -> DataFrame:

@@ -22,11 +22,12 @@ TRACKED_VALUES = 3000
 
 def _per_column(rows: DataFrame, columns: Sequence[str], by: Sequence[str], **aggregates: str) -> DataFrame:
     """One row per group and column. In the aggregates, ``{}`` stands for the column."""
-    summaries = (
-        ", ".join([f"{literal(name)} AS feature", *(f"{a.format(quote(name))} AS {to}" for to, a in aggregates.items())])
-        for name in columns
-    )
-    wide = rows.groupBy(*quoted(by)).agg(*exprs(f"array({', '.join(f'struct({s})' for s in summaries)}) AS summaries"))
+
+    def summary(name: str) -> str:
+        fields = ", ".join(f"{aggregate.format(quote(name))} AS {alias}" for alias, aggregate in aggregates.items())
+        return f"struct({literal(name)} AS feature, {fields})"
+
+    wide = rows.groupBy(*quoted(by)).agg(*exprs(f"array({', '.join(map(summary, columns))}) AS summaries"))
     return wide.selectExpr(*quoted(by), "inline(summaries)")
 
 

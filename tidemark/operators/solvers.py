@@ -10,7 +10,6 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tidemark.functions.log_loss import SUMS_SCHEMA, loss_derivatives, split_sums

@@ -1,4 +1,4 @@
-"""DuckDB fragments shared by the ``*_sql`` modules. They favour plainness over speed and share no code with the jobs."""
+"""DuckDB fragments shared by the ``*_sql`` modules. They are plain, slow, and share no logic with the jobs."""
 
 from collections.abc import Sequence
 
@@ -104,7 +104,8 @@ def ks_tests(first: str, second: str, key: str) -> str:
             SELECT *, abs(sum(a) OVER so_far / nullif(sum(a) OVER whole, 0)
                           - sum(b) OVER so_far / nullif(sum(b) OVER whole, 0)) AS gap
             FROM pooled WINDOW whole AS (PARTITION BY {key}), so_far AS (PARTITION BY {key} ORDER BY value)),
-        largest AS (SELECT {key}, sum(a)::BIGINT AS n1, sum(b)::BIGINT AS n2, max(gap) AS ks_stat FROM gaps GROUP BY ALL),
+        largest AS (
+            SELECT {key}, sum(a)::BIGINT AS n1, sum(b)::BIGINT AS n2, max(gap) AS ks_stat FROM gaps GROUP BY ALL),
         scaled AS (SELECT *, ks_stat * sqrt(n1 * n2 / nullif(n1 + n2, 0)) AS x FROM largest),
         tails AS (SELECT *, 2 * list_sum([(-1) ** (k - 1) * exp(-2 * k * k * x * x) FOR k IN range(1, 101)]) AS tail
                   FROM scaled)

@@ -1,5 +1,7 @@
 """Cheap screening jobs over production traffic, built on small summaries with a stated error."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ GAP_MARGIN = 0.01
 
 def _log_since(spark: SparkSession, data_dir: str, since: str | None) -> DataFrame:
     log = read_table(spark, data_dir, "prediction_log")
-    return log.where(F.col("predicted_at") >= F.lit(f"{since}T00:00:00Z").cast("timestamp")) if since else log
+    return logs.between(log, date.fromisoformat(since)) if since else log
 
 
 def approx_numeric_profile(

@@ -34,7 +34,7 @@ def stratified_split(
     """Split the labelled rows at random but repeatably, with exact sizes per class, and store both parts."""
     folder, targets = output_folder(spark, output_dir), read_table(spark, data_dir, "person_targets")
     split = sampling.stratified_split(targets, INCOME.target, ["row_id"], test_size, seed)
-    stored = Table(folder / "splits", ["split"]).overwrite(split).read()
+    stored = Table(folder / "splits", ["split"], gather=False).overwrite(split).read()
     sizes = class_counts(stored, INCOME.target, ["split"])
     Table(folder / "split_sizes", file_format="json").overwrite(
         sizes.selectExpr(f"{literal(test_size)} AS test_size", f"{seed} AS seed", "*")

@@ -61,7 +61,8 @@ FEATURE_VECTORS = f"""{_FITTED}
 ENCODED_LOGGED_INPUTS = f"""{_FITTED}, logged AS {LOGGED}
     SELECT request_id, {each(_SCALED + " AS {0}", INCOME.numeric)}, coalesce(slots, []) AS hot_positions,
            ((SELECT count(DISTINCT feature) FROM categories) - len(hot_positions))::INT AS n_unseen
-    FROM logged LEFT JOIN {_hot_slots(long_form("logged", INCOME.text, "request_id"), "request_id")} USING (request_id)"""
+    FROM logged
+    LEFT JOIN {_hot_slots(long_form("logged", INCOME.text, "request_id"), "request_id")} USING (request_id)"""
 
 _IS_RARE = "coalesce(f.{0} IN (SELECT value FROM rare WHERE feature = '{0}'), false)"
 

@@ -1,6 +1,7 @@
 """Jobs that bring delivered CSV files and old JSON logs into typed tables."""
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,54 +9,65 @@ from tidemark.functions.sql import exprs, literal
 from tidemark.functions.text import MISSING_TOKENS
 from tidemark.functions.times import utc_now
 from tidemark.operators import deliveries, logs
-from tidemark.operators.deliveries import LINE_KEY
-from tidemark.operators.rules import class_counts
+from tidemark.operators.deliveries import BY_DELIVERY, LINE_KEY
+from tidemark.operators.lookups import Lookup
+from tidemark.operators.rules import CLASSES_NAMED, class_counts
 from tidemark.session import concurrently, materialize
 from tidemark.sources.files import read_lines, read_log_files
 from tidemark.sources.folders import Folder, output_folder
+from tidemark.sources.ingested import IngestedTables
 from tidemark.sources.tables import Table
 from tidemark.spec import INCOME
 
-BY_DELIVERY = ["delivery_id"]
 
-# A report names this many of the commonest labels and counts all; the targets table has every one.
-CLASSES_NAMED = 100
+def ingest_into(folder: Folder, data_dir: str, missing_tokens: Sequence[str] = MISSING_TOKENS) -> IngestedTables:
+    """Ingest the deliveries in ``data_dir``, replacing whatever the folder held for them before."""
+    spark, tables = folder.spark, IngestedTables(folder)
+    feature_lines = read_lines(spark, data_dir, "feature_lines")
+    target_lines = read_lines(spark, data_dir, "target_lines", required=False)
 
+    def parse_targets() -> tuple[Lookup, DataFrame]:
+        columns = deliveries.find_target_columns(target_lines, INCOME)
+        lines = deliveries.parse_target_lines(target_lines, columns, INCOME, missing_tokens)
+        return columns, materialize(lines.where("target_column IS NOT NULL").select(*LINE_KEY, INCOME.target))
 
-class IngestedTables:
-    """The outputs of ingestion, each laid out by delivery."""
+    parsed, (target_columns, labels) = concurrently(
+        spark, lambda: materialize(deliveries.parse_feature_lines(feature_lines, INCOME, missing_tokens)), parse_targets
+    )
+    features = target_columns.attach(deliveries.good_rows(parsed), "semi")
+    delivered = feature_lines.select(BY_DELIVERY).union(target_lines.select(BY_DELIVERY))
+
+    def report() -> None:
+        reports = materialize(_delivery_reports(parsed, target_lines, target_columns.facts, labels))
+        summary, _ = concurrently(
+            spark, lambda: _overall_report(reports), lambda: tables.reports.upsert(reports, BY_DELIVERY, reports)
+        )
+        folder.write_report("ingestion_report", summary)
 
-    def __init__(self, folder: Folder):
-        self.features = Table(folder / "features", BY_DELIVERY)
-        self.targets = Table(folder / "targets", BY_DELIVERY)
-        self.quarantine = Table(folder / "quarantined_lines", BY_DELIVERY)
-        self.reports = Table(folder / "delivery_reports", BY_DELIVERY, "json")
+    concurrently(
+        spark,
+        lambda: tables.features.upsert(features, BY_DELIVERY, delivered),
+        lambda: tables.targets.upsert(labels, BY_DELIVERY, delivered),
+        lambda: tables.quarantine.upsert(deliveries.bad_lines(parsed), BY_DELIVERY, delivered),
+        report,
+    )
+    return tables
 
-    def rows(self) -> DataFrame:
-        """Every ingested feature row, with the label at the same position if there is one."""
-        return self.features.read().join(self.targets.read(), LINE_KEY, "left")
 
-    def ingest(self, spark: SparkSession, data_dir: str, missing_tokens: Sequence[str] = MISSING_TOKENS) -> None:
-        """Ingest the deliveries in a folder, replacing whatever was stored for them before."""
-        feature_lines = read_lines(spark, data_dir, "feature_lines")
-        target_lines = read_lines(spark, data_dir, "target_lines", required=False)
-        parsed, target_columns = concurrently(
-            spark,
-            lambda: materialize(deliveries.parse_feature_lines(feature_lines, INCOME, missing_tokens)),
-            lambda: deliveries.find_target_columns(target_lines, INCOME),
-        )
-        labels = deliveries.parse_target_lines(target_lines, target_columns, INCOME, missing_tokens)
-        labels = materialize(labels.where("target_column IS NOT NULL").select(*LINE_KEY, INCOME.target))
-        features = target_columns.attach(deliveries.good_rows(parsed), "semi")
-        reports = _delivery_reports(parsed, target_lines, target_columns.facts, labels)
-        delivered = feature_lines.select(BY_DELIVERY).union(target_lines.select(BY_DELIVERY))
-        concurrently(
-            spark,
-            lambda: self.features.upsert(features, BY_DELIVERY, delivered),
-            lambda: self.targets.upsert(labels, BY_DELIVERY, delivered),
-            lambda: self.quarantine.upsert(deliveries.bad_lines(parsed), BY_DELIVERY, delivered),
-            lambda: self.reports.upsert(reports, BY_DELIVERY, delivered),
-        )
+def _overall_report(reports: DataFrame) -> dict[str, Any]:
+    figures = ("rows", "duplicates_detected", "quarantined_lines")
+    sums = [f"sum({name}) AS {name}" for name in figures]
+    sums += [f"sum(null_values_per_column[{literal(name)}]) AS {name}" for name in INCOME.features]
+    added_up = reports.groupBy("status").agg(*exprs("count(*) AS n", *sums))
+    by_status = {row.status: row.asDict() for row in added_up.collect()}
+    ingested = by_status.get("success", {})
+    return {
+        "status": "success" if ingested else "failed",
+        "deliveries": {status: totals["n"] for status, totals in by_status.items()},
+        "columns": len(INCOME.features),
+        **{name: ingested.get(name, 0) for name in figures},
+        "null_values_per_column": {name: ingested[name] for name in INCOME.features if ingested.get(name)},
+    }
 
 
 def _delivery_reports(
@@ -103,9 +115,7 @@ def ingest_deliveries(
     delivery that lacks a file or a target column gives no rows, and its report says why. ``also_missing`` names
     further tokens, such as '?', to be read as null.
     """
-    tables = IngestedTables(output_folder(spark, output_dir))
-    tables.ingest(spark, data_dir, (*MISSING_TOKENS, *also_missing))
-    return tables.rows()
+    return ingest_into(output_folder(spark, output_dir), data_dir, (*MISSING_TOKENS, *also_missing)).rows()
 
 
 def ingestion_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -42,16 +42,18 @@ def feedback_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.as_training_rows(labelled, "feedback", "request_id", INCOME, "week_start AS period")
 
 
+def _pairing_problems(features: DataFrame, targets: DataFrame) -> DataFrame:
+    return labels.unpaired_rows(features, targets, "row_id", INCOME).select("row_id", "problem", "load_date", "income")
+
+
 def align_features_targets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pair features with labels by row_id and publish one labelled table by load, and the rows left out beside it."""
-    folder = output_folder(spark, output_dir)
-    paired = materialize(labels.pair_rows(*features_and_targets(spark, data_dir), "row_id", INCOME))
-    is_high = f"int({labels.is_positive(INCOME)}) AS is_high"
-    kept = paired.where("problem IS NULL").selectExpr("* EXCEPT (problem)", is_high)
+    folder, (features, targets) = output_folder(spark, output_dir), features_and_targets(spark, data_dir)
+    flagged = targets.where("income IS NOT NULL").selectExpr("*", f"int({labels.is_positive(INCOME)}) AS is_high")
     labelled, _ = concurrently(
         spark,
-        lambda: Table(folder / "labelled_rows", ["load_date"]).overwrite(kept),
-        lambda: Table(folder / "rows_left_out").overwrite(paired.where("problem IS NOT NULL")),
+        lambda: Table(folder / "labelled_rows", ["load_date"]).overwrite(features.join(flagged, "row_id")),
+        lambda: Table(folder / "rows_left_out").overwrite(_pairing_problems(features, targets)),
     )
     return labelled.read()
 
@@ -60,11 +62,7 @@ def unmatched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the rows that lack features, a target row or a label, which equal row counts would not reveal."""
     features, targets = features_and_targets(spark, data_dir)
     n_features, n_targets = concurrently(spark, features.count, targets.count)
-    return (
-        labels.pair_rows(features, targets, "row_id", INCOME)
-        .where("problem IS NOT NULL")
-        .selectExpr("row_id", "problem", "load_date", "income", f"{literal(n_features == n_targets)} AS counts_equal")
-    )
+    return _pairing_problems(features, targets).selectExpr("*", f"{literal(n_features == n_targets)} AS counts_equal")
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +85,11 @@ class LabelStore:
         week = f"{utc_week('reported_at')} AS week"
         reports = materialize(labels.counting_reports(outcomes, INCOME))
         self._reports.insert_new(reports.selectExpr("*", week), reports.columns)
-        history = self._reports.read().join(reports.select("request_id").distinct(), "request_id", "semi")
-        self._labels.upsert(labels.current_labels(history, INCOME).selectExpr("*", week), ["request_id"])
+        # Joining after the aggregation keeps a request with very many reports out of a single task. Where the batch
+        # is small enough to broadcast, Spark moves the join ahead by itself.
+        reported = reports.select("request_id").distinct()
+        changed = labels.current_labels(self._reports.read(), INCOME).join(reported, "request_id", "semi")
+        self._labels.upsert(changed.selectExpr("*", week), ["request_id"])
 
     def read(self) -> DataFrame:
         return self._labels.read().drop("week")

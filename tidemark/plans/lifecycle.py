@@ -1,6 +1,5 @@
 """The whole chain from delivered CSV files to a registered model, as one job that can be resumed."""
 
-import json
 import logging
 from collections.abc import Callable
 from itertools import count
@@ -9,20 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.errors import MissingInputError
 from tidemark.functions.sql import exprs, literal_rows
-from tidemark.operators import labels, rules
-from tidemark.operators.deliveries import LINE_KEY
+from tidemark.operators import labels
+from tidemark.operators.deliveries import BY_DELIVERY, LINE_KEY
 from tidemark.operators.lookups import Lookup
-from tidemark.operators.runs import REQUIRED_ARTIFACTS
+from tidemark.operators.runs import OPTIONAL_ARTIFACTS, REQUIRED_ARTIFACTS
 from tidemark.operators.sampling import stratified_split
 from tidemark.plans.evaluation import record_evaluation
 from tidemark.plans.features import fit_and_save_preprocessor
-from tidemark.plans.ingestion import BY_DELIVERY, IngestedTables
+from tidemark.plans.ingestion import ingest_into
 from tidemark.plans.labelling import IS_POSITIVE
 from tidemark.plans.registry import Registry
 from tidemark.plans.training import train_on_split
-from tidemark.session import concurrently, materialize
-from tidemark.sources.catalog import SCHEMAS
+from tidemark.plans.validation import delivery_verdicts
+from tidemark.session import concurrently
 from tidemark.sources.folders import Folder, output_folder
+from tidemark.sources.ingested import IngestedTables
 from tidemark.sources.models import ModelStore, load_preprocessor
 from tidemark.sources.tables import Table
 from tidemark.spec import INCOME
@@ -69,31 +69,16 @@ class Run:
         return Table(self._folder / name)
 
     def ingest(self) -> None:
-        tables = IngestedTables(self._folder)
-        tables.ingest(self._spark, self._data_dir)
-        figures = ("rows", "duplicates_detected", "quarantined_lines")
-        by_status = tables.reports.read().groupBy("status")
-        totals = by_status.agg(*exprs("count(*) AS n", *(f"sum({name}) AS {name}" for name in figures))).collect()
-        report = {
-            "status": "success",
-            "columns": len(INCOME.features),
-            **{name: sum(total[name] for total in totals if total.status == "success") for name in figures},
-            "deliveries": {total.status: total.n for total in totals},
-        }
-        self._folder.write_report("ingestion_report", report)
+        ingest_into(self._folder, self._data_dir)
 
     def validate(self) -> None:
         """Gate each delivery alone and pool the rows of those that pass."""
-        tables = IngestedTables(self._folder)
-        rows = materialize(tables.rows())
-        files = tables.reports.read().selectExpr("delivery_id", "rows", "feature_lines != target_lines AS row_mismatch")
-        counts = rules.class_counts(rows, INCOME.target, BY_DELIVERY)
-        verdicts = materialize(rules.judge_batches(files, rows, counts, INCOME, "delivery_id"))
+        verdicts, rows = delivery_verdicts(self._folder), IngestedTables(self._folder).rows()
         passing = verdicts.where("passed").select(BY_DELIVERY)
-        outcomes, *_ = concurrently(
+        alike = verdicts.groupBy("passed", "warnings", "errors")
+        outcomes, _ = concurrently(
             self._spark,
-            verdicts.groupBy("passed", "warnings", "errors").agg(*exprs("count(*) AS n", "sum(rows) AS rows")).collect,
-            lambda: self._table("delivery_verdicts").overwrite(verdicts),
+            alike.agg(*exprs("count(*) AS deliveries", "sum(n_rows) AS rows")).collect,
             lambda: self._table("pooled_rows").overwrite(Lookup(passing, BY_DELIVERY).attach(rows, "semi")),
         )
         passed = [outcome for outcome in outcomes if outcome.passed]
@@ -102,7 +87,7 @@ class Run:
             "errors": [] if passed else ["No delivery passed the quality rules."],
             "warnings": sorted({warning for outcome in passed for warning in outcome.warnings}),
             "structure": {"rows": sum(outcome.rows for outcome in passed), "columns": len(INCOME.features)},
-            "deliveries": [outcome.asDict() for outcome in outcomes],
+            "verdicts": [outcome.asDict() for outcome in outcomes],
         }
         self._folder.write_report("validation_report", report)
 
@@ -128,16 +113,10 @@ class Run:
 
     def register(self) -> None:
         """Enter the run in the registry and put its model in force, provided that no artifact is missing."""
-        run, optional = {"run_id": self._version.model_id, "model_name": self._model_name}, ["evaluation_metrics"]
-        artifacts = []
-        for name in (*REQUIRED_ARTIFACTS, *optional):
+        for name in REQUIRED_ARTIFACTS:
             if not self._folder.has(f"{name}.json"):
                 raise MissingInputError(f"Run {self._version.model_id} cannot be registered without its {name}.")
-            document = self._folder.read_json(f"{name}.json")
-            artifacts.append(
-                {**run, "artifact": name, "written_at": document["timestamp_utc"], "payload": json.dumps(document)}
-            )
-        Registry(self._root).register(literal_rows(self._spark, artifacts, SCHEMAS["run_artifacts"]), optional)
+        Registry(self._root).register(self._version.artifacts(self._model_name), OPTIONAL_ARTIFACTS)
         ModelStore(self._root).publish(self._version)
 
 

@@ -1,6 +1,8 @@
 """Jobs that look for drift between the training data and what reaches the model in production."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +10,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.sql import exprs, literal, literal_rows, quote
 from tidemark.functions.times import utc_now
 from tidemark.operators import drift, logs
-from tidemark.operators.drift import SIGNIFICANCE
+from tidemark.operators.drift import IS_BASELINE, SIGNIFICANCE
 from tidemark.operators.lookups import Lookup
-from tidemark.operators.profile import long_values, null_counts, value_counts
+from tidemark.operators.profile import for_every_column, long_values, null_counts, occurrences, value_counts
 from tidemark.operators.running import running_sums
 from tidemark.plans.serving import ScoringService
 from tidemark.session import materialize, stage
@@ -33,16 +35,25 @@ def _production_log(spark: SparkSession, data_dir: str, log_dir: str | None = No
     return ScoringService(Folder(spark, log_dir)).predictions()
 
 
-def _logged_counts(log: DataFrame, *groups: str, nulls: bool = False) -> DataFrame:
+def _logged_counts(log: DataFrame, *groups: str) -> DataFrame:
     """Value counts of the numeric inputs, each request once, within the groups that the expressions define."""
     requests = logs.logged_requests(log, *groups, *INCOME.numeric)
-    return value_counts(requests, INCOME.numeric, requests.columns[1 : 1 + len(groups)], nulls)
+    return value_counts(requests, INCOME.numeric, requests.columns[1 : 1 + len(groups)])
 
 
 def _baseline_counts(spark: SparkSession, data_dir: str, model_dir: str | None, *by: str) -> DataFrame:
     return value_counts(baseline_in_force(spark, data_dir, model_dir), INCOME.numeric, by)
 
 
+def _daily_inputs_with_baseline(log: DataFrame, baseline: DataFrame) -> DataFrame:
+    inputs = occurrences(logs.logged_requests(log, logs.DAY, *INCOME.numeric), INCOME.numeric, ["day"])
+    return drift.with_baseline(inputs, value_counts(baseline, INCOME.numeric))
+
+
+def _is_day(day: date) -> str:
+    return f"day = {literal(day)}"
+
+
 def monitor_drift(
     spark: SparkSession,
     data_dir: str,
@@ -57,9 +68,7 @@ def monitor_drift(
     ``retrain`` is true if any feature drifted; the command line then exits with status 3. The results are appended
     to the drift history. With ``exact``, small samples get exact p-values.
     """
-    baseline = _baseline_counts(spark, data_dir, model_dir).unionByName(
-        drift.empty_samples(spark.range(0, 1, 1, 1).drop("id"), INCOME.numeric)
-    )
+    baseline = for_every_column(_baseline_counts(spark, data_dir, model_dir), INCOME.numeric)
     gaps = drift.gaps_between(baseline, _logged_counts(_production_log(spark, data_dir, log_dir)))
     tested = drift.with_verdicts(gaps, exact, significance).selectExpr(
         "feature", *TEST_RESULT, "status", "drifted AS retrain"
@@ -95,9 +104,10 @@ def daily_drift(
     Every day from the log's first to its last gets rows; a rerun replaces the stored rows of those days.
     """
     log = _production_log(spark, data_dir)
-    calendar = log.selectExpr(logs.DAY).selectExpr("explode(sequence(min(day), max(day))) AS day")
-    samples = _logged_counts(log, logs.DAY).unionByName(drift.empty_samples(calendar, INCOME.numeric))
-    gaps = drift.gaps_to_baseline(_baseline_counts(spark, data_dir, model_dir), samples, ["day"])
+    first, n_days = log.selectExpr(logs.DAY).selectExpr("min(day)", "nvl(datediff(max(day), min(day)) + 1, 0)").first()
+    pairs = {day: (IS_BASELINE, _is_day(day)) for day in (first + timedelta(i) for i in range(n_days))}
+    counts = _daily_inputs_with_baseline(log, baseline_in_force(spark, data_dir, model_dir))
+    gaps = drift.gaps_of_pairs(counts, pairs, "day")
     verdicts = drift.with_verdicts(gaps).selectExpr(
         "day", "feature", *TEST_RESULT, "status", "bool_or(drifted) OVER (PARTITION BY day) AS day_drifted"
     )
@@ -123,12 +133,15 @@ def segment_drift_exact(
 
 def load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each training load against all loads before it, to catch a shifted delivery before it is trained on."""
-    counts = value_counts(read_table(spark, data_dir, "person_features"), INCOME.numeric, ["load_date"], nulls=True)
-    verdicts = drift.with_verdicts(drift.gaps_to_predecessors(counts, "load_date"))
+    rows = read_table(spark, data_dir, "person_features")
+    loads = sorted(load for (load,) in rows.select("load_date").distinct().collect())
+    pairs = {load: (f"load_date < {literal(load)}", f"load_date = {literal(load)}") for load in loads[1:]}
+    counts = occurrences(rows, INCOME.numeric, ["load_date"])
+    verdicts = drift.with_verdicts(drift.gaps_of_pairs(counts, pairs, "load_date"))
     return verdicts.select("load_date", "feature", *TEST_RESULT, "status")
 
 
-def _verdicts_until_drift(days: list[date], tests: list[Row], baseline_day: date | None) -> list[dict]:
+def _verdicts_until_drift(days: Sequence[date], tests: list[Row], baseline_day: date | None) -> list[dict]:
     """The verdict of each day up to the first that drifted; the tests of later days used an outdated baseline."""
     verdicts = []
     for day in days:
@@ -150,30 +163,32 @@ def _verdicts_until_drift(days: list[date], tests: list[Row], baseline_day: date
 
 
 def rolling_baseline_drift(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, look_ahead: int = 7
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, look_ahead: int = 14
 ) -> DataFrame:
     """Backfill a daily monitor whose every drift verdict makes that day's inputs the new baseline.
 
-    Each day depends on the verdicts before it. So the next ``look_ahead`` days are tested together, and their
-    verdicts stand up to the first drift. They are recorded step by step; a rerun goes on after the last one.
+    Each day depends on the verdicts before it. The days' distribution functions are worked out once; a step then
+    compares the next ``look_ahead`` of them with the baseline in force, and its verdicts stand up to the first
+    drift. Every step is recorded, and a rerun goes on after the last one.
     """
-    history = Table(output_folder(spark, output_dir) / "rolling_drift")
+    history, log = Table(output_folder(spark, output_dir) / "rolling_drift"), _production_log(spark, data_dir)
     finished, baseline_day = (day and date.fromisoformat(day) for day in history.progress or (None, None))
-    counts = _logged_counts(_production_log(spark, data_dir), logs.DAY, nulls=True)
-    counts = materialize(drift.without_null_counts(counts))
-    pending = sorted(day for (day,) in counts.select("day").distinct().collect() if not finished or day > finished)
-    while pending:
-        days = pending[:look_ahead]
+    days = sorted(day for (day,) in log.selectExpr(logs.DAY).distinct().collect() if not finished or day > finished)
+    for pending in batched(days, drift.PERIODS_PER_PASS):
         if baseline_day:
-            baseline = counts.where(f"day = {literal(baseline_day)} AND value IS NOT NULL")
+            baseline = logs.logged_requests(logs.between(log, baseline_day, baseline_day), *INCOME.numeric)
         else:
-            baseline = _baseline_counts(spark, data_dir, None)
-        samples = counts.where(f"day BETWEEN {literal(days[0])} AND {literal(days[-1])}")
-        tests = drift.with_verdicts(drift.gaps_to_baseline(baseline, samples, ["day"])).collect()
-        verdicts = _verdicts_until_drift(days, tests, baseline_day)
-        last, pending = verdicts[-1], pending[len(verdicts) :]
-        baseline_day = last["day"] if last["retrain"] else baseline_day
-        history.write(literal_rows(spark, verdicts, _DAY_VERDICT), progress=(last["day"], baseline_day))
+            baseline = read_table(spark, data_dir, "person_features")
+        counts = _daily_inputs_with_baseline(logs.between(log, pending[0], pending[-1]), baseline)
+        functions = drift.Distributions(counts, [IS_BASELINE, *map(_is_day, pending)], reusable=True)
+        in_force = IS_BASELINE
+        while pending:
+            gaps = functions.gaps({day: (in_force, _is_day(day)) for day in pending[:look_ahead]}, "day")
+            verdicts = _verdicts_until_drift(pending[:look_ahead], drift.with_verdicts(gaps).collect(), baseline_day)
+            last, pending = verdicts[-1], pending[len(verdicts) :]
+            if last["retrain"]:
+                baseline_day, in_force = last["day"], _is_day(last["day"])
+            history.write(literal_rows(spark, verdicts, _DAY_VERDICT), progress=(last["day"], baseline_day))
     return history.read_as(_DAY_VERDICT)
 
 

@@ -8,8 +8,9 @@ from tidemark.functions.times import utc_now
 from tidemark.operators import runs
 from tidemark.operators.runs import RUN_KEY
 from tidemark.session import concurrently, materialize
-from tidemark.sources.catalog import read_table
+from tidemark.sources.catalog import has_table, read_table
 from tidemark.sources.folders import Folder, output_folder
+from tidemark.sources.models import ModelStore
 from tidemark.sources.tables import Table
 
 
@@ -35,14 +36,22 @@ class Registry:
 
 
 def register_runs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, optional: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    optional: Sequence[str] = (),
+    model_name: str = "income",
 ) -> DataFrame:
     """Copy every complete run into the registry, refuse the others, and return the registered artifacts.
 
-    ``optional`` names artifacts to keep besides the required ones.
+    ``optional`` names artifacts to keep besides the required ones. If ``data_dir`` has no run_artifacts but is the
+    output folder of the single stages, its published model and its reports are one run of ``model_name``.
     """
+    workspace = Folder(spark, data_dir)
+    version = None if has_table(spark, data_dir, "run_artifacts") else ModelStore(workspace).current()
+    artifacts = version.artifacts(model_name, workspace) if version else read_table(spark, data_dir, "run_artifacts")
     registry = Registry(output_folder(spark, output_dir))
-    registry.register(read_table(spark, data_dir, "run_artifacts"), optional)
+    registry.register(artifacts, optional)
     return registry.entries.read().where(f"artifact != '{runs.RUN_METADATA}'")
 
 

@@ -16,7 +16,8 @@ _LATEST = f"""
 
 _NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 
-REGISTERED_ARTIFACTS = f"{_LATEST} SELECT model_name, run_id, artifact, written_at, payload FROM required WHERE complete"
+REGISTERED_ARTIFACTS = f"""{_LATEST}
+    SELECT model_name, run_id, artifact, written_at, payload FROM required WHERE complete"""
 
 MISSING_ARTIFACTS = f"""{_LATEST}
     SELECT model_name, run_id, artifact, if(written_at IS NULL, 'absent', 'null_payload') AS reason,
@@ -39,7 +40,8 @@ REPORTED_NUMBERS = f"""{_LATEST},
     FROM matrices WHERE list_bool_and([json_type(cell) IN {_NUMBER_TYPES} FOR cell IN cells])"""
 
 METRIC_TRENDS = f"""
-    SELECT model_name, run_id, metric, value, lag(run_id) OVER w AS previous_run_id, lag(value) OVER w AS previous_value,
+    SELECT model_name, run_id, metric, value,
+           lag(run_id) OVER w AS previous_run_id, lag(value) OVER w AS previous_value,
            max(value) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best_before,
            value < previous_value AS regressed
     FROM ({REPORTED_NUMBERS})

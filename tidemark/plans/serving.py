@@ -146,3 +146,15 @@ def compact_prediction_log(spark: SparkSession, data_dir: str, output_dir: str |
     return described.join(log.groupBy("day").agg(*exprs("count(*) AS n_logged")), "day", "left").selectExpr(
         "* EXCEPT (n_logged)", "greatest(n_logged - n_requests, 0) AS n_dropped"
     )
+
+
+def export_json_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the log as JSON Lines by day, for tools that read input and output records; a rerun replaces its days.
+
+    Returns the records as read back, flattened.
+    """
+    records = logs.as_json_records(read_table(spark, data_dir, "prediction_log"), INCOME)
+    exported = Table(output_folder(spark, output_dir) / "json_log", ["day"], "json").upsert(records, ["day"])
+    flat = exported.read().selectExpr("request_id", "input.*", "output.*")
+    named = flat.toDF("request_id", *INCOME.features, "prediction", "probability", "predicted_at")
+    return named.selectExpr("* EXCEPT (predicted_at)", "timestamp(predicted_at) AS predicted_at")

@@ -1,6 +1,6 @@
 """What the serving jobs return, in DuckDB SQL."""
 
-from tidemark.plans.common_sql import CONTRIBUTION, LOGGED, NEWEST_TERMS, each, listed, scored, utc
+from tidemark.plans.common_sql import CONTRIBUTION, FEATURES, LOGGED, NEWEST_TERMS, each, listed, scored, utc
 from tidemark.spec import INCOME
 
 _CHECKED = f"""
@@ -68,3 +68,5 @@ COMPACTED_DAYS = f"""
            count(DISTINCT caller_id) AS n_callers, min(predicted_at) AS first_at, max(predicted_at) AS last_at,
            sum(copies - 1)::BIGINT AS n_dropped
     FROM {LOGGED} GROUP BY day"""
+
+EXPORTED_RECORDS = f"SELECT request_id, {FEATURES}, prediction, probability, predicted_at FROM {LOGGED}"

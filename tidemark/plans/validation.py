@@ -8,22 +8,25 @@ from tidemark.errors import QualityGateError
 from tidemark.functions.sql import exprs, literal_rows
 from tidemark.functions.stats import percent, rounded_ratio
 from tidemark.operators import profile, rules
+from tidemark.operators.deliveries import BY_DELIVERY
 from tidemark.operators.lookups import Lookup
-from tidemark.plans.ingestion import CLASSES_NAMED
+from tidemark.plans.ingestion import ingest_into
 from tidemark.plans.labelling import features_and_targets
 from tidemark.session import concurrently, materialize
-from tidemark.sources.folders import output_folder
+from tidemark.sources.folders import Folder, output_folder
+from tidemark.sources.ingested import IngestedTables
 from tidemark.sources.tables import Table
 from tidemark.spec import INCOME, DatasetSpec
 
 _FACTS = "row_mismatch BOOLEAN, max_null_pct DOUBLE, min_share DOUBLE, classes_as_expected BOOLEAN"
+_VERDICT = ["n_rows", "warnings", "errors", "score", "passed"]
 
 
 def _describe_target(targets: DataFrame, spec: DatasetSpec) -> tuple[Row, dict[str, float]]:
     """The balance of all classes, and the shares of the commonest ones."""
     counts = materialize(rules.class_counts(targets, spec.target))
     balance = rules.class_balance(counts, spec).first()
-    commonest = counts.orderBy(*exprs("-n"), spec.target).limit(CLASSES_NAMED)
+    commonest = counts.orderBy(*exprs("-n"), spec.target).limit(rules.CLASSES_NAMED)
     shares = commonest.select(spec.target, *exprs(rounded_ratio("n", f"{balance.n_labelled or 0}L", 4)))
     return balance, dict(shares.collect())
 
@@ -113,21 +116,40 @@ def validate_dataset(
     return literal_rows(spark, rows, "subject STRING, metric STRING, value DOUBLE")
 
 
+def delivery_verdicts(folder: Folder) -> DataFrame:
+    """Apply the rules to each delivery that has been ingested into the folder, and store the verdicts there."""
+    tables = IngestedTables(folder)
+    files = tables.reports.read().selectExpr(
+        "delivery_id", "if(status = 'success', rows, 0) AS n_rows", "feature_lines != target_lines AS row_mismatch"
+    )
+    counts = rules.class_counts(tables.rows(), INCOME.target, BY_DELIVERY)
+    rated = rules.batch_verdicts(files, tables.features.read(), counts, INCOME, "delivery_id")
+    return Table(folder / "delivery_verdicts").overwrite(rated.select("delivery_id", *_VERDICT)).read()
+
+
+def validate_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingest the delivered files and rate each delivery alone, to tell its sender whether it will be trained on."""
+    folder = output_folder(spark, output_dir)
+    ingest_into(folder, data_dir)
+    return delivery_verdicts(folder)
+
+
 def load_quality_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Judge each load alone, then promote the loads that pass and hold the others in quarantine.
+    """Rate each load alone, then promote the loads that pass and hold the others in quarantine.
 
     The verdicts are stored before any row moves. A rerun replaces a load's verdict and its rows in both tables.
     """
     folder, by_load = output_folder(spark, output_dir), ["load_date"]
     features, targets = features_and_targets(spark, data_dir)
-    rows = materialize(features.join(targets.selectExpr("*", "true AS paired"), "row_id", "left"))
-    loads = rows.groupBy(by_load).agg(*exprs("count(*) AS n_rows", "count(paired) < count(*) AS row_mismatch"))
-    judged = rules.judge_batches(loads, features, rules.class_counts(rows, INCOME.target, by_load), INCOME, "load_date")
-    verdicts = Lookup(judged.select("load_date", "n_rows", "warnings", "errors", "score", "passed"), by_load)
+    paired = features.join(targets.selectExpr("*", "true AS paired"), "row_id", "left")
+    counts = materialize(paired.groupBy("load_date", INCOME.target, "paired").agg(*exprs("count(*) AS n")))
+    loads = counts.groupBy(by_load).agg(*exprs("sum(n) AS n_rows", "bool_or(paired IS NULL) AS row_mismatch"))
+    rated = rules.batch_verdicts(loads, features, counts.where("income IS NOT NULL"), INCOME, "load_date")
+    verdicts = Lookup(rated.select("load_date", *_VERDICT), by_load)
     Table(folder / "load_verdicts").upsert(verdicts.facts, by_load)
 
     def move(condition: str, table: str) -> None:
-        chosen = verdicts.attach(rows).where(condition).select(*features.columns, INCOME.target)
+        chosen = verdicts.attach(features).where(condition).select(features.columns).join(targets, "row_id", "left")
         Table(folder / table, by_load).upsert(chosen, by_load, verdicts.facts)
 
     concurrently(spark, lambda: move("passed", "validated_rows"), lambda: move("NOT passed", "quarantined_rows"))

@@ -1,7 +1,8 @@
 """What the validation jobs return, in DuckDB SQL."""
 
 from tidemark.plans.common_sql import FEATURES, NULL_PCT, each, listed, long_form, shares
-from tidemark.plans.profiling_sql import CLASS_BALANCE_BY_LOAD, NULLS_BY_LOAD, NUMERIC_PROFILE, VALUE_SHARES
+from tidemark.plans.ingestion_sql import INGESTED_ROWS
+from tidemark.plans.profiling_sql import NUMERIC_PROFILE, VALUE_SHARES
 from tidemark.spec import INCOME
 
 
@@ -40,17 +41,39 @@ VALIDATION_FIGURES = f"""
     UNION ALL {_figures("classes", "imbalance_ratio", "entropy")}
     UNION ALL {_figures("verdict", "rows", "duplicates", "warnings", "errors", "score", "passed")}"""
 
-LOAD_VERDICTS = f"""
-    WITH loads AS (
-        SELECT load_date, count(*) AS n_rows, bool_or(row_id NOT IN (SELECT row_id FROM person_targets)) AS unpaired
-        FROM person_features GROUP BY load_date),
-    null_rates AS (SELECT load_date, max(null_pct) AS worst FROM ({NULLS_BY_LOAD}) GROUP BY ALL),
-    classes AS (
-        SELECT load_date, bool_or(strong_imbalance) AS imbalanced, list(income ORDER BY income) AS names
-        FROM ({CLASS_BALANCE_BY_LOAD}) GROUP BY ALL)
-    SELECT load_date, n_rows,
-           if(worst > 5, ['nulls_over_5'], []) || if(imbalanced, ['strong_imbalance'], []) AS warnings,
-           if(unpaired, ['row_mismatch'], []) || if(worst > 20, ['nulls_over_20'], [])
-               || if(names = ['<=50K', '>50K'], [], ['unexpected_classes']) AS errors,
-           greatest(0, 100 - 5 * len(warnings) - 20 * len(errors))::INT AS score, len(errors) = 0 AS passed
-    FROM loads LEFT JOIN null_rates USING (load_date) LEFT JOIN classes USING (load_date)"""
+
+def _verdicts(batch: str, mismatches: str, rows: str) -> str:
+    """The verdict per batch, from a table (``batch``, unpaired) and the batches' rows with their incomes."""
+    return f"""
+        WITH batch_rows AS ({rows}),
+        null_rates AS (
+            SELECT {batch}, max(n_rows) AS size, max({NULL_PCT}) AS worst
+            FROM (SELECT {batch}, count(*) AS n_rows, count(*) - count(value) AS n_null
+                  FROM {long_form("batch_rows", INCOME.features, batch)} GROUP BY {batch}, feature)
+            GROUP BY ALL),
+        classes AS (
+            SELECT {batch}, min(n) / sum(n) AS smallest, list(income ORDER BY income) AS names
+            FROM (SELECT {batch}, income, count(*) AS n FROM batch_rows WHERE income IS NOT NULL GROUP BY ALL)
+            GROUP BY ALL)
+        SELECT {batch}, coalesce(size, 0) AS n_rows,
+               if(worst > 5, ['nulls_over_5'], []) || if(smallest < 0.15, ['strong_imbalance'], []) AS warnings,
+               if(unpaired, ['row_mismatch'], []) || if(worst > 20, ['nulls_over_20'], [])
+                   || if(names = ['<=50K', '>50K'], [], ['unexpected_classes']) AS errors,
+               greatest(0, 100 - 5 * len(warnings) - 20 * len(errors))::INT AS score, len(errors) = 0 AS passed
+        FROM ({mismatches}) LEFT JOIN null_rates USING ({batch}) LEFT JOIN classes USING ({batch})"""
+
+
+LOAD_VERDICTS = _verdicts(
+    "load_date",
+    """SELECT load_date, bool_or(row_id NOT IN (SELECT row_id FROM person_targets)) AS unpaired
+       FROM person_features GROUP BY load_date""",
+    "FROM person_features LEFT JOIN person_targets USING (row_id)",
+)
+
+DELIVERY_VERDICTS = _verdicts(
+    "delivery_id",
+    """SELECT delivery_id, sum(side) != 0 AS unpaired
+       FROM (SELECT delivery_id, 1 AS side FROM feature_lines UNION ALL SELECT delivery_id, -1 FROM target_lines)
+       GROUP BY delivery_id""",
+    INGESTED_ROWS,
+)

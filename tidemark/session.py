@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, NamedTuple
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ WINDOW_ROWS = "spark.tidemark.windowRows"
 BROADCAST_BYTES = "spark.tidemark.broadcastBytes"
 INLINE_CATEGORIES = "spark.tidemark.inlineCategories"
 NEWTON_WIDTH = "spark.tidemark.newtonWidth"
-DEFAULT_LIMITS = {WINDOW_ROWS: 500_000, BROADCAST_BYTES: 32 * 1024 * 1024, INLINE_CATEGORIES: 256, NEWTON_WIDTH: 2048}
+DEFAULT_LIMITS = {WINDOW_ROWS: 250_000, BROADCAST_BYTES: 32 * 1024 * 1024, INLINE_CATEGORIES: 256, NEWTON_WIDTH: 2048}
 
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -49,8 +50,8 @@ def size_limit(spark: SparkSession, setting: str) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``, or a temporary one in local mode."""
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_DIR, None)
-    if context.getCheckpointDir() is None:
+    configured, in_use = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir()
+    if in_use is None or (configured and urlsplit(configured).path not in in_use):
         folder = configured or _temporary_folder(context.master)
         context.setCheckpointDir(folder)
     return (configured or context.getCheckpointDir()).rstrip("/")
@@ -75,6 +76,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: slower to write, and quicker for readers that each want a few columns."""
+    path = scratch_path(rows.sparkSession, "columns")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class Staged(NamedTuple):
     """Materialized rows and their number, from which an operator can choose its plan."""
 

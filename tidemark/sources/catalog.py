@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.errors import MissingInputError
 from tidemark.functions.sql import literal_rows
 from tidemark.sources.folders import Folder
+from tidemark.sources.ingested import IngestedTables
 from tidemark.spec import INCOME
 
 FEATURE_COLUMNS = ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in INCOME.schema)
@@ -28,6 +29,8 @@ SCHEMAS = {
     "run_artifacts": "run_id BIGINT, model_name STRING, artifact STRING, written_at TIMESTAMP, payload STRING",
 }
 
+_FROM_INGESTION = {"person_features": IngestedTables.person_features, "person_targets": IngestedTables.person_targets}
+
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return Folder(spark, data_dir).has(f"{name}.parquet")
@@ -39,7 +42,14 @@ def _require(spark: SparkSession, data_dir: str, name: str) -> None:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, or with the files' own if it is not a known one."""
+    """Read a table with its declared schema, or with the files' own if it is not a known one.
+
+    An ingestion job's output folder serves as person_features and person_targets too.
+    """
+    if name in _FROM_INGESTION and not has_table(spark, data_dir, name):
+        ingested = IngestedTables(Folder(spark, data_dir))
+        if ingested.features.exists:
+            return _FROM_INGESTION[name](ingested)
     _require(spark, data_dir, name)
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")

@@ -1,5 +1,6 @@
 """Saved preprocessors, and the store in which a model, its preprocessor and its baseline are published together."""
 
+import json
 import uuid
 from dataclasses import dataclass
 from typing import Any
@@ -7,10 +8,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.errors import MissingInputError
+from tidemark.functions.sql import literal_rows
 from tidemark.functions.times import utc_now
 from tidemark.operators.preprocess import Coding, Preprocessor, Scaling
+from tidemark.operators.runs import OPTIONAL_ARTIFACTS, REQUIRED_ARTIFACTS
 from tidemark.operators.scoring import Model, load_model, newest_model
-from tidemark.sources.catalog import read_table
+from tidemark.sources.catalog import SCHEMAS, read_table
 from tidemark.sources.folders import CommitLog, Folder
 from tidemark.sources.tables import Table
 from tidemark.spec import DatasetSpec
@@ -61,6 +64,16 @@ class ModelVersion:
     def load(self, spec: DatasetSpec) -> Model:
         return load_model(self.terms.read(), self.model_id, spec)
 
+    def artifacts(self, model_name: str, *also_in: Folder) -> DataFrame:
+        """This version's JSON documents as the run_artifacts of one run. Those it lacks are sought in ``also_in``."""
+        run, rows = {"run_id": self.model_id, "model_name": model_name}, []
+        for name in (*REQUIRED_ARTIFACTS, *OPTIONAL_ARTIFACTS):
+            if folder := next((folder for folder in (self.folder, *also_in) if folder.has(f"{name}.json")), None):
+                document = folder.read_json(f"{name}.json")
+                content = {"artifact": name, "written_at": document["timestamp_utc"], "payload": json.dumps(document)}
+                rows.append(run | content)
+        return literal_rows(self.folder.spark, rows, SCHEMAS["run_artifacts"])
+
 
 class ModelStore:
     """Model versions under ``<folder>/models``. Readers see a version only once it is whole and published."""
@@ -96,22 +109,20 @@ class ModelStore:
             self._log.add(number + 1, {"model_id": version.model_id, "name": name, "timestamp_utc": utc_now(), **notes})
 
 
-def _published(spark: SparkSession, model_dir: str) -> ModelVersion:
-    version = ModelStore(Folder(spark, model_dir)).current()
-    if version is None:
+def _published(spark: SparkSession, data_dir: str, model_dir: str | None) -> ModelVersion | None:
+    version = ModelStore(Folder(spark, model_dir or data_dir)).current()
+    if model_dir and version is None:
         raise MissingInputError(f"No model has been published in {model_dir}.")
     return version
 
 
 def model_in_force(spark: SparkSession, data_dir: str, model_dir: str | None, spec: DatasetSpec) -> Model:
-    """The model published in a training job's output folder, or without one the newest of model_terms."""
-    if model_dir:
-        return _published(spark, model_dir).load(spec)
-    return newest_model(read_table(spark, data_dir, "model_terms"), spec)
+    """The model that a training job published in ``model_dir`` or in ``data_dir``, else the newest of model_terms."""
+    version = _published(spark, data_dir, model_dir)
+    return version.load(spec) if version else newest_model(read_table(spark, data_dir, "model_terms"), spec)
 
 
 def baseline_in_force(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
-    """The baseline published in a training job's output folder, or without one person_features."""
-    if model_dir:
-        return _published(spark, model_dir).baseline.read()
-    return read_table(spark, data_dir, "person_features")
+    """The baseline that a training job published in ``model_dir`` or in ``data_dir``, else person_features."""
+    version = _published(spark, data_dir, model_dir)
+    return version.baseline.read() if version else read_table(spark, data_dir, "person_features")

@@ -33,10 +33,14 @@ class Table:
     """Parquet or JSON rows under ``<folder>/write_id=<id>/<partition column>=<value>/``.
 
     An instance sees the commit in force when it was made, and its own changes. Key columns must not be null.
+    With ``gather``, rows are shuffled so that each partition gets few files and a very large one several tasks; a
+    table with only a handful of partitions can do without.
     """
 
-    def __init__(self, folder: Folder, partition_by: Sequence[str] = (), file_format: str = "parquet"):
-        self.folder = folder
+    def __init__(
+        self, folder: Folder, partition_by: Sequence[str] = (), file_format: str = "parquet", gather: bool = True
+    ):
+        self.folder, self._gather = folder, gather
         self._log = CommitLog(folder)
         self.version, self._state = self._log.latest()
         self._partition_by = self._state.get("partition_by", list(partition_by))
@@ -120,8 +124,7 @@ class Table:
         """Add rows and, in the same commit, retire what the partitions ``instead_of`` held before."""
         version = self.version + 1
         written = [f"{_WRITE}={version}-{uuid.uuid4().hex[:12]}"]
-        # Rebalancing gives each partition few files, and splits a very large one over several tasks.
-        laid_out = rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
+        laid_out = rows.hint("rebalance", *self._partition_by) if self._partition_by and self._gather else rows
         laid_out.write.format(self._format).partitionBy(self._partition_by).save((self.folder / written[0]).path)
         for _ in self._partition_by:
             written = [f"{parent}/{child}" for parent in written for child in (self.folder / parent).subfolders()]

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.times import utc_day
 from tidemark.operators import deliveries, labels, logs
-from tidemark.plans.ingestion import IngestedTables
 from tidemark.plans.serving import ScoringService
 from tidemark.session import concurrently, materialize
 from tidemark.sources.catalog import FEATURE_COLUMNS, spread, stream_table
 from tidemark.sources.folders import Folder, output_folder
+from tidemark.sources.ingested import IngestedTables
 from tidemark.sources.models import model_in_force
 from tidemark.sources.tables import Table
 from tidemark.spec import INCOME

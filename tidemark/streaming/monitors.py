@@ -1,10 +1,10 @@
 """Streams that watch the prediction feed and keep daily figures up to date; late rows revise their days."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.functions.sql import exprs, literal, literals
+from tidemark.functions.sql import exprs, literal
 from tidemark.functions.stats import percent
 from tidemark.operators import drift, logs, profile
 from tidemark.operators.lookups import CategoryLookup
@@ -89,14 +89,12 @@ def stream_drift(
         starts = shifted_days(counts.add(batch.distinct()), -reach, 0)
         if not starts:
             return
-        windows = (
-            counts.totals.read(shifted_days(starts, 0, reach))
-            .selectExpr("*", f"explode(sequence(date_sub(day, {reach}), day)) AS window_start")
-            .where(f"window_start IN ({literals(date.fromisoformat(day) for (day,) in starts)})")
-            .groupBy("window_start", "feature", "value")
-            .agg(*exprs("sum(n) AS n"))
-        )
-        tested = drift.with_verdicts(drift.gaps_to_baseline(baseline, windows, by_window))
+        pairs = {
+            start: (drift.IS_BASELINE, f"day BETWEEN {literal(start)} AND {literal(start + timedelta(reach))}")
+            for start in sorted(date.fromisoformat(day) for (day,) in starts)
+        }
+        days = drift.with_baseline(counts.totals.read(shifted_days(starts, 0, reach)), baseline)
+        tested = drift.with_verdicts(drift.gaps_of_pairs(days, pairs, "window_start"))
         verdicts = materialize(tested.select("window_start", "feature", *TEST_RESULT, "status"))
         drifted = verdicts.where("status = 'drift'").groupBy(by_window)
         to_retrain = drifted.agg(*exprs("sort_array(collect_list(feature)) AS drifted_features"))
