@@ -8,6 +8,14 @@ from tests import made_up
 from tidemark.session import BROADCAST_BYTES, CHECKPOINT_DIR, INLINE_CATEGORIES, WINDOW_ROWS, build_session
 from tidemark.sources.folders import Folder
 
+# Tests run many plans over few rows, so starting things cheaply matters more than peak speed.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-Djdk.lang.Process.launchMechanism=VFORK",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,8 +23,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "4g",
-        # Tests run many plans over few rows, on which the optimising JIT compiler never earns its cost.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("checkpoints")),
     }
     session = build_session("tidemark-tests", "local[*]", settings)

@@ -68,6 +68,7 @@ STATED_RESULTS = {
     monitoring.categorical_drift: monitoring_sql.CATEGORY_SHIFTS_BY_WEEK,
     monitoring.drift_any_table: monitoring_sql.EVENT_DRIFT,
     monitors.stream_prediction_monitor: monitors_sql.DAILY_PREDICTIONS,
+    monitors.stream_hourly_traffic: monitors_sql.HOURLY_TRAFFIC,
     monitors.stream_drift: monitors_sql.DRIFT_BY_WINDOW,
     monitors.stream_input_quality: monitors_sql.DAILY_INPUT_QUALITY,
     profiling.null_profile: profiling_sql.NULLS_BY_LOAD,

@@ -49,6 +49,16 @@ def test_inserts_skip_known_keys_and_can_be_read_by_version(spark, output):
     assert (content(table.read(since=1)), table.partitions(since=1)) == ([(2, "b", "second")], {("b",)})
 
 
+def test_compaction_merges_crowded_partitions_once(spark, output, monkeypatch):
+    monkeypatch.setattr("tidemark.sources.tables.PIECES_PER_MERGE", 2)
+    table = Table(Folder(spark, output), ["p"]).write(rows(spark, (9, "quiet", "x")), progress="kept")
+    for k in range(5):
+        table.write(rows(spark, (k, "busy", "x"))).compact()
+    assert [row[0] for row in content(stored(spark, output))] == [0, 1, 2, 3, 4, 9]
+    assert (len(table.read().inputFiles()), table.progress) == (4, "kept")
+    assert content(table.read(since=1)) == [(4, "busy", "x")]
+
+
 def test_readers_keep_their_version_and_nothing_is_deleted(spark, output):
     table = Table(Folder(spark, output)).overwrite(rows(spark, (1, "a", "old")))
     reader = table.read()

@@ -18,6 +18,11 @@ TABLES = made_up.awkward_tables()
 FEEDS = ["feature_lines", "api_requests", "prediction_log", "outcomes"]
 
 
+@pytest.fixture(autouse=True)
+def frequent_compaction(monkeypatch):
+    monkeypatch.setattr("tidemark.sources.tables.PIECES_PER_MERGE", 2)
+
+
 def arrivals(n: int) -> list[dict]:
     """The feeds, shuffled and cut into ``n`` parts, so that copies and partners land in different ones."""
     shuffled = {name: random.Random(0).sample(TABLES[name], len(TABLES[name])) for name in FEEDS}
@@ -59,6 +64,16 @@ def test_three_batches_with_a_stop_in_the_second(spark, job, interrupted_table,
         assert drifted and by_key(stored(spark, output / "retrain_windows"), "window_start").keys() == drifted
 
 
+def test_hourly_traffic_remembers_requests_for_the_allowed_lateness(spark, tmp_path, output):
+    def deliver(*ids_and_hours):
+        log = [made_up.logged(i, hours, None, prediction=made_up.LOW) for i, hours in ids_and_hours]
+        hours = monitors.stream_hourly_traffic(spark, made_up.write_tables(tmp_path, prediction_log=log), output)
+        return [row["n"] for _, row in sorted(by_key(hours, "hour").items())]
+
+    assert deliver((1, 0), (2, 200), (3, 300)) == [1, 1, 1]
+    assert deliver((1, 0), (4, 0.5), (2, 200), (5, 200.5)) == [1, 2, 1]
+
+
 def test_a_feed_without_files_gives_no_rows(spark, tmp_path):
     (tmp_path / "prediction_log.parquet").mkdir()
     assert feeds.stream_dedup_log(spark, str(tmp_path)).count() == 0

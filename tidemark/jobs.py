@@ -120,6 +120,7 @@ JOBS = {
         feeds.stream_dedup_log,
         feeds.stream_outcome_join,
         monitors.stream_prediction_monitor,
+        monitors.stream_hourly_traffic,
         monitors.stream_drift,
         monitors.stream_input_quality,
         retraining.stream_retrain_and_swap,

@@ -42,8 +42,8 @@ def _join(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str) -> Da
 class CategoryLookup:
     """Maps the categories of several text columns to one number each, such as a slot or a weight.
 
-    ``entries`` has the columns feature, category and value; ``sizes`` counts each feature's entries. A feature
-    with few of them becomes a constant map in the plan; any other is joined.
+    ``entries`` has the columns feature, category, value and n; ``sizes`` counts each feature's entries. A feature
+    with few of them becomes a constant map in the plan, searched from the highest n down; any other is joined.
     """
 
     def __init__(self, entries: DataFrame, sizes: Mapping[str, int]):
@@ -55,7 +55,8 @@ class CategoryLookup:
     @cached_property
     def _maps(self) -> dict[str, str]:
         values = {feature: {} for feature in self._narrow}
-        for entry in self._entries.where(F.col("feature").isin(self._narrow)).collect():
+        few = self._entries.where(F.col("feature").isin(self._narrow)).collect()
+        for entry in sorted(few, key=lambda entry: -entry.n):
             values[entry.feature][entry.category] = entry.value
         map_type = literal(f"MAP<STRING, {self._entries.schema['value'].dataType.simpleString()}>")
         return {feature: f"from_json({literal(json.dumps(values[feature]))}, {map_type})" for feature in values}

@@ -52,7 +52,7 @@ class Coding(NamedTuple):
 class Preprocessor:
     """The fitted state. A feature that had nothing to learn from is in neither ``scalings`` nor ``codings``.
 
-    ``categories`` (feature, category, slot) stays a DataFrame, because its size depends on the data. Its slots
+    ``categories`` (feature, category, slot, n) stays a DataFrame, because its size depends on the data. Its slots
     count from 0 over all text features; in the full encoding they follow the numeric features.
     """
 
@@ -199,7 +199,8 @@ def _fit_codings(
     members: DataFrame, columns: Sequence[str], null_policy: str
 ) -> tuple[dict[tuple[int, str], Coding], DataFrame]:
     if not columns:
-        return {}, literal_rows(members.sparkSession, [], f"{_SET} INT, feature STRING, category STRING, slot INT")
+        schema = f"{_SET} INT, feature STRING, category STRING, slot INT, n BIGINT"
+        return {}, literal_rows(members.sparkSession, [], schema)
     counts = value_counts(members, columns, [_SET], nulls=null_policy == OWN_CATEGORY).selectExpr(
         "*", f"array_position(array({literals(columns)}), feature) AS block", "1 AS slot"
     )
@@ -213,7 +214,7 @@ def _fit_codings(
             "max(if(category IS NULL, slot, NULL))",
         )
     )
-    return {(i, name): Coding(*coding) for i, name, *coding in fitted.collect()}, categories.drop("n")
+    return {(i, name): Coding(*coding) for i, name, *coding in fitted.collect()}, categories
 
 
 def common_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

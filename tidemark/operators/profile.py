@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
-from tidemark.functions.sql import exprs, literal, literal_rows, quote, quoted
+from tidemark.functions.sql import exprs, literal, literal_rows, literals, quote, quoted
 from tidemark.functions.stats import percent
 from tidemark.operators.lookups import Lookup
 from tidemark.operators.running import running_sums
@@ -34,25 +34,26 @@ def usable(rows: DataFrame, column: str) -> str:
     return name
 
 
-def long_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row (``keep``..., feature, value) per row and column. The columns are all numbers or all text."""
-    if not columns:
-        return rows.limit(0).selectExpr(*quoted(keep), "'' AS feature", "NULL AS value")
-    wide = rows.selectExpr(*quoted(keep), *(f"{usable(rows, name)} AS {quote(name)}" for name in columns))
-    return wide.unpivot(quoted(keep), quoted(columns), "feature", "value")
+def _numbered_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    values = ", ".join(usable(rows, name) for name in columns)
+    return rows.selectExpr(*quoted(keep), f"posexplode(array({values})) AS (feature, value)")
+
 
+def _with_feature_names(numbered: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return numbered.withColumn("feature", F.expr(f"array({literals(columns)})[feature]"))
 
-def occurrences(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``value_counts`` with nulls, not added up yet, for an operator that groups them in its own way."""
-    return long_values(rows, columns, by).selectExpr("*", "1L AS n")
+
+def long_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row (``keep``..., feature, value) per row and column. The columns are all numbers or all text."""
+    return _with_feature_names(_numbered_values(rows, columns, keep), columns)
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), nulls: bool = False) -> DataFrame:
     """(``by``..., feature, value, n) for every distinct value; with ``nulls``, also for the missing ones."""
-    values = long_values(rows, columns, by)
+    values = _numbered_values(rows, columns, by)
     if not nulls:
         values = values.where("value IS NOT NULL")
-    return values.groupBy(*quoted(by), "feature", "value").agg(*exprs("count(*) AS n"))
+    return _with_feature_names(values.groupBy(*quoted(by), "feature", "value").agg(*exprs("count(*) AS n")), columns)
 
 
 def for_every_column(counts: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -59,7 +59,9 @@ def _running(
         )
 
     bisections = min(math.ceil(math.log2(windows * _RANGES_PER_WINDOW)), _MAX_BISECTIONS)
-    with_range = _range_numbering(table, [*quoted(by), *order], bisections)
+    # Groups may follow each other in any order, and a hash is quicker to compare than text.
+    group = [f"xxhash64({', '.join(quoted(by))})"] if by else []
+    with_range = _range_numbering(table, [*group, *order], bisections)
     earlier_ranges, all_ranges = _over(by, ["_range"], "1 PRECEDING"), _over(by, ["_range"], "UNBOUNDED FOLLOWING")
     carry_rows = (
         with_range(table.rows)

@@ -54,7 +54,8 @@ class _Deck:
         cell = f"PARTITION BY {quote(self._label)}, _cell ORDER BY _draw, {self._key}"
         rank = f"(_start + row_number() OVER ({cell}) - 1)"
         whole = placed.where(f"NOT ({straddles})").selectExpr(*self._columns, f"{part_at('_start')} AS {name}")
-        return whole.unionByName(placed.where(straddles).selectExpr(*self._columns, f"{part_at(rank)} AS {name}"))
+        divided = placed.where(straddles).selectExpr(*self._columns, f"{part_at(rank)} AS {name}")
+        return whole.unionByName(materialize(divided))
 
 
 def stratified_split(

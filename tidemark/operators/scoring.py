@@ -100,7 +100,8 @@ def load_model(terms: DataFrame, model_id: int, spec: DatasetSpec) -> Model:
     )
     sums = {row.feature: row for row in added_up.collect()}
     sizes = {name: sums[name].n_categories for name in spec.text if name in sums}
-    return Model(model_id, spec, sums, CategoryLookup(own.select("feature", "category", "value"), sizes))
+    # The category that stands in for null is the commonest one.
+    return Model(model_id, spec, sums, CategoryLookup(own.withColumnRenamed("fill", "n"), sizes))
 
 
 def newest_model(terms: DataFrame, spec: DatasetSpec) -> Model:

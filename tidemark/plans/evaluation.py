@@ -64,6 +64,9 @@ def compare_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
         for i, model_id in enumerate(ids)
     )
     scored = _with_truth(spark, data_dir, rows).selectExpr("positive", f"inline(array({decisions}))")
+    # A row without a truth counts for nothing, but gives its model a result even if no row is labelled.
+    every_model = literal_rows(spark, ({"model_id": i, "n_disagree": 0} for i in ids), scored.schema)
+    scored = scored.unionByName(every_model)
     measured = metrics.score_metrics(scored, ["model_id"], ["n_disagree"]).selectExpr(
         "model_id", *CELLS, "accuracy", "f1_score", "roc_auc", "n_disagree", "0 AS f1_rank"
     )

@@ -50,7 +50,9 @@ METRICS_BY_MODEL = f"""
         GROUP BY ALL)
     SELECT *, row_number() OVER (ORDER BY f1_score DESC, model_id DESC)::INT AS f1_rank
     FROM (SELECT model_id, tn, fp, fn, tp, {ACCURACY}, {F1_SCORE}, roc_auc, n_disagree
-          FROM {_measured("scores", "model_id")} JOIN differences USING (model_id))"""
+          FROM (SELECT model_id, coalesce(COLUMNS(['tn', 'fp', 'fn', 'tp', 'n_disagree']), 0), roc_auc
+                FROM (SELECT DISTINCT model_id FROM model_terms)
+                LEFT JOIN {_measured("scores", "model_id")} USING (model_id) LEFT JOIN differences USING (model_id)))"""
 
 METRICS_BY_SEGMENT = f"""
     WITH scores AS {_SCORED}

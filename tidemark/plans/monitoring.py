@@ -12,7 +12,7 @@ from tidemark.functions.times import utc_now
 from tidemark.operators import drift, logs
 from tidemark.operators.drift import IS_BASELINE, SIGNIFICANCE
 from tidemark.operators.lookups import Lookup
-from tidemark.operators.profile import for_every_column, long_values, null_counts, occurrences, value_counts
+from tidemark.operators.profile import for_every_column, long_values, null_counts, value_counts
 from tidemark.operators.running import running_sums
 from tidemark.plans.serving import ScoringService
 from tidemark.session import materialize, stage
@@ -35,10 +35,10 @@ def _production_log(spark: SparkSession, data_dir: str, log_dir: str | None = No
     return ScoringService(Folder(spark, log_dir)).predictions()
 
 
-def _logged_counts(log: DataFrame, *groups: str) -> DataFrame:
+def _logged_counts(log: DataFrame, *groups: str, nulls: bool = False) -> DataFrame:
     """Value counts of the numeric inputs, each request once, within the groups that the expressions define."""
     requests = logs.logged_requests(log, *groups, *INCOME.numeric)
-    return value_counts(requests, INCOME.numeric, requests.columns[1 : 1 + len(groups)])
+    return value_counts(requests, INCOME.numeric, requests.columns[1 : 1 + len(groups)], nulls)
 
 
 def _baseline_counts(spark: SparkSession, data_dir: str, model_dir: str | None, *by: str) -> DataFrame:
@@ -46,7 +46,7 @@ def _baseline_counts(spark: SparkSession, data_dir: str, model_dir: str | None,
 
 
 def _daily_inputs_with_baseline(log: DataFrame, baseline: DataFrame) -> DataFrame:
-    inputs = occurrences(logs.logged_requests(log, logs.DAY, *INCOME.numeric), INCOME.numeric, ["day"])
+    inputs = _logged_counts(log, logs.DAY, nulls=True)
     return drift.with_baseline(inputs, value_counts(baseline, INCOME.numeric))
 
 
@@ -136,7 +136,7 @@ def load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, "person_features")
     loads = sorted(load for (load,) in rows.select("load_date").distinct().collect())
     pairs = {load: (f"load_date < {literal(load)}", f"load_date = {literal(load)}") for load in loads[1:]}
-    counts = occurrences(rows, INCOME.numeric, ["load_date"])
+    counts = value_counts(rows, INCOME.numeric, ["load_date"], nulls=True)
     verdicts = drift.with_verdicts(drift.gaps_of_pairs(counts, pairs, "load_date"))
     return verdicts.select("load_date", "feature", *TEST_RESULT, "status")
 

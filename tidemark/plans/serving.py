@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.sql import exprs, literal_rows
-from tidemark.functions.times import utc_day
+from tidemark.functions.times import utc_day, utc_week
 from tidemark.operators import logs, requests
 from tidemark.operators.scoring import Model
 from tidemark.session import concurrently, materialize
@@ -14,6 +14,7 @@ from tidemark.sources.tables import Table
 from tidemark.spec import INCOME, hyphenated
 
 _RECEIVED_DAY = f"{utc_day('received_at')} AS day"
+_RECEIVED_WEEK = f"{utc_week('received_at')} AS week"
 
 
 def _checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,14 +22,14 @@ def _checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class ScoringService:
-    """Answers batches of requests into a log and a quarantine, both laid out by the day of receipt.
+    """Answers batches of requests into a log laid out by the day of receipt, and a quarantine by its week.
 
     A request that is already in its table is not added again, however late or often it is delivered.
     """
 
     def __init__(self, folder: Folder):
         self.log = Table(folder / "served_predictions", ["day"])
-        self.quarantine = Table(folder / "quarantined_requests", ["day"])
+        self.quarantine = Table(folder / "quarantined_requests", ["week"])
 
     def answer(self, batch: DataFrame, model: Model) -> None:
         checked = materialize(requests.check_requests(spread(batch), INCOME))
@@ -38,9 +39,11 @@ class ScoringService:
             lambda: self.log.insert_new(records.selectExpr("*", _RECEIVED_DAY), ["request_id"]),
             lambda: self.reject(checked),
         )
+        self.log.compact()
 
     def reject(self, checked: DataFrame) -> None:
-        self.quarantine.insert_new(requests.rejected_rows(checked).selectExpr("*", _RECEIVED_DAY), ["request_id"])
+        self.quarantine.insert_new(requests.rejected_rows(checked).selectExpr("*", _RECEIVED_WEEK), ["request_id"])
+        self.quarantine.compact()
 
     def predictions(self) -> DataFrame:
         """The log in the shape of prediction_log, with received_at and model_id; empty before the first batch."""

@@ -18,29 +18,29 @@ from tidemark.sources.models import ModelStore, ModelVersion, save_preprocessor
 from tidemark.spec import INCOME
 
 
+def _write_metadata(classifier: Classifier, version: ModelVersion, **more: float) -> None:
+    metadata = {"model_type": "LogisticRegression", "target_classes": INCOME.classes, **classifier.facts, **more}
+    version.folder.write_report("training_metadata", metadata)
+
+
 def save_classifier(classifier: Classifier, version: ModelVersion, **metadata: float) -> None:
     """Write a classifier's terms and the metadata of its training into a version."""
     version.terms.overwrite(classifier.terms)
-    version.folder.write_report(
-        "training_metadata",
-        {"model_type": "LogisticRegression", "target_classes": INCOME.classes, **classifier.facts, **metadata},
-    )
+    _write_metadata(classifier, version, **metadata)
 
 
 def train_on_split(
     rows: DataFrame, preprocessor: Preprocessor, version: ModelVersion, test_size: float = TEST_SIZE, seed: int = SEED
 ) -> Model:
     """Fit on the 'train' rows, save the model, and record how its loaded copy does on the 'validation' rows."""
-    validation = rows.where("split = 'validation'")
-    classifier, n_validation = concurrently(
-        rows.sparkSession,
-        lambda: TrainingSet(rows.where("split = 'train'"), preprocessor, INCOME).fit(model_id=version.model_id),
-        validation.count,
-    )
-    save_classifier(classifier, version, test_size=test_size, random_state=seed, n_validation_samples=n_validation)
+    classifier = TrainingSet(rows.where("split = 'train'"), preprocessor, INCOME).fit(model_id=version.model_id)
+    version.terms.overwrite(classifier.terms)
     model = version.load(INCOME)
-    decided = model.with_probability(validation).selectExpr(IS_POSITIVE, f"p_high > {DECISION_THRESHOLD} AS predicted")
-    version.folder.write_report("training_metrics", metrics.metrics_report(metrics.decision_metrics(decided).first()))
+    scored = model.with_probability(rows.where("split = 'validation'"))
+    measured = metrics.decision_metrics(scored.selectExpr(IS_POSITIVE, f"p_high > {DECISION_THRESHOLD} AS predicted"))
+    validation = measured.first()
+    version.folder.write_report("training_metrics", metrics.metrics_report(validation))
+    _write_metadata(classifier, version, test_size=test_size, random_state=seed, n_validation_samples=validation.n_rows)
     return model
 
 

@@ -6,6 +6,7 @@ folder, followed by one small commit that lists the folders in force. Nothing is
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Collection, Sequence
 from typing import Any
 from urllib.parse import unquote
@@ -21,12 +22,15 @@ from tidemark.sources.folders import CommitLog, Folder
 # The values of a table's partition columns, as text.
 Partition = tuple[str, ...]
 
+PIECES_PER_MERGE = 32
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WRITE = "write_id"
+_MERGED = 0
 
 
-def _partition_of(folder: str) -> Partition:
-    return tuple(unquote(level.split("=", 1)[1]) for level in folder.split("/")[1:])
+def _partition_of(piece: str) -> Partition:
+    return tuple(unquote(level.split("=", 1)[1]) for level in piece.split("/")[1:])
 
 
 class Table:
@@ -55,29 +59,34 @@ class Table:
         """What the writer last committed together with its rows, to know after a restart where it was."""
         return self._state.get("progress")
 
-    def read(self, partitions: Collection[Partition] | None = None, since: int = 0) -> DataFrame:
-        """The rows, optionally only those in some partitions or those written after version ``since``."""
+    @property
+    def _pieces(self) -> dict[str, int]:
+        """The folders in force, each with the version that wrote it."""
+        return self._state.get("pieces", {})
+
+    def read(self, partitions: Collection[Partition] | None = None, since: int = -1) -> DataFrame:
+        """The rows, optionally only those in some partitions or those added after version ``since``."""
         if not self.exists:
             raise MissingInputError(f"There is no table in {self.folder.path}.")
+        recent = (piece for piece, version in self._pieces.items() if version > since)
+        return self._load([piece for piece in recent if partitions is None or _partition_of(piece) in partitions])
+
+    def _load(self, pieces: Collection[str]) -> DataFrame:
         spark, schema = self.folder.spark, StructType.fromJson(self._state["schema"])
-        paths = [
-            f"{self.folder.path}/{folder}"
-            for folder, version in self._state["folders"].items()
-            if version > since and (partitions is None or _partition_of(folder) in partitions)
-        ]
-        if not paths:
+        if not pieces:
             return literal_rows(spark, [], schema)
         reader = spark.read.format(self._format).schema(StructType(list(schema)).add(_WRITE, "string"))
-        return reader.option("basePath", self.folder.path).load(paths).selectExpr(*quoted(schema.names))
+        rows = reader.option("basePath", self.folder.path).load([(self.folder / piece).path for piece in pieces])
+        return rows.selectExpr(*quoted(schema.names))
 
     def read_as(self, schema: str) -> DataFrame:
         """The columns that ``schema`` names; a table that has not been started yet has no rows."""
         empty = literal_rows(self.folder.spark, [], schema)
         return self.read().selectExpr(*quoted(empty.columns)) if self.exists else empty
 
-    def partitions(self, since: int = 0) -> set[Partition]:
-        """The partitions that hold rows, optionally only rows written after version ``since``."""
-        return {_partition_of(folder) for folder, version in self._state.get("folders", {}).items() if version > since}
+    def partitions(self, since: int = -1) -> set[Partition]:
+        """The partitions that hold rows, optionally only rows added after version ``since``."""
+        return {_partition_of(piece) for piece, version in self._pieces.items() if version > since}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which the given rows belong."""
@@ -122,27 +131,39 @@ class Table:
 
     def write(self, rows: DataFrame, instead_of: Collection[Partition] = (), progress: Any = None) -> "Table":
         """Add rows and, in the same commit, retire what the partitions ``instead_of`` held before."""
-        version = self.version + 1
-        written = [f"{_WRITE}={version}-{uuid.uuid4().hex[:12]}"]
+        retired = {piece for piece in self._pieces if _partition_of(piece) in instead_of}
+        return self._commit(rows, self.version + 1, retired, self.progress if progress is None else progress)
+
+    def compact(self) -> None:
+        """Merge the pieces of each partition that many small writes have left. No row is ever merged twice.
+
+        Merged rows count as old for ``since``, so call this only when those who read by version have caught up.
+        """
+        unmerged = [piece for piece, version in self._pieces.items() if version != _MERGED]
+        per_partition = Counter(map(_partition_of, unmerged))
+        if crowded := {piece for piece in unmerged if per_partition[_partition_of(piece)] >= PIECES_PER_MERGE}:
+            self._commit(self._load(crowded), _MERGED, crowded, self.progress)
+
+    def _commit(self, rows: DataFrame, age: int, retired: Collection[str], progress: Any) -> "Table":
+        written = [f"{_WRITE}={self.version + 1}-{uuid.uuid4().hex[:12]}"]
         laid_out = rows.hint("rebalance", *self._partition_by) if self._partition_by and self._gather else rows
         laid_out.write.format(self._format).partitionBy(self._partition_by).save((self.folder / written[0]).path)
         for _ in self._partition_by:
             written = [f"{parent}/{child}" for parent in written for child in (self.folder / parent).subfolders()]
-        earlier = self._state.get("folders", {})
-        kept = {folder: since for folder, since in earlier.items() if _partition_of(folder) not in instead_of}
+        kept = {piece: version for piece, version in self._pieces.items() if piece not in retired}
         state = {
             "format": self._format,
             "partition_by": self._partition_by,
             "schema": rows.schema.jsonValue(),
-            "progress": self.progress if progress is None else progress,
-            "folders": kept | dict.fromkeys(written, version),
+            "progress": progress,
+            "pieces": kept | dict.fromkeys(written, age),
         }
-        self._log.add(version, state)
-        self.version, self._state = version, state
+        self._log.add(self.version + 1, state)
+        self.version, self._state = self.version + 1, state
         return self
 
     def retired_folders(self) -> list[str]:
         """Writes that the table no longer uses, for a retention job to remove while no writer is running."""
-        in_force = {folder.split("/")[0] for folder in self._state.get("folders", {})}
+        in_force = {piece.split("/")[0] for piece in self._pieces}
         writes = [name for name in self.folder.subfolders() if name.startswith(f"{_WRITE}=")]
-        return [f"{self.folder.path}/{name}" for name in writes if name not in in_force]
+        return [(self.folder / name).path for name in writes if name not in in_force]

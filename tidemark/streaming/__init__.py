@@ -2,5 +2,5 @@
 
 The feeds repeat records and deliver them arbitrarily late. A watermark would drop the late ones and a state store
 without one would grow for ever, so the jobs keep what they have seen in tables laid out by event day, and a
-micro-batch consults only the days that it touches.
+micro-batch consults only the days that it touches. ``stream_hourly_traffic`` makes the opposite choice.
 """

@@ -39,7 +39,7 @@ def stream_ingest_deliveries(
 
         def append(table: Table, rows: DataFrame) -> None:
             if table.progress != batch_id:
-                table.write(rows, progress=batch_id)
+                table.write(rows, progress=batch_id).compact()
 
         concurrently(
             spark,
@@ -81,6 +81,7 @@ def stream_dedup_log(
 
     def append(log: DataFrame, _: int) -> None:
         audit.insert_new(logs.logged_requests(log, *columns), ["request_id"])
+        audit.compact()
 
     run_stream(stream_table(spark, data_dir, "prediction_log", files_per_batch), append, folder, "audit", interval)
     return audit.read_as(
@@ -117,6 +118,8 @@ class OutcomePairing:
             of_new_predictions = _pair(self._predictions.read(since=predictions_seen), self._outcomes.read(days_after))
             new_pairs = new_pairs.union(of_new_predictions).distinct()
         self.pairs.write(new_pairs, progress=(self._predictions.version, self._outcomes.version))
+        for table in (self._predictions, self._outcomes, self.pairs):
+            table.compact()
 
 
 def _pair(predictions: DataFrame, outcomes: DataFrame) -> DataFrame:

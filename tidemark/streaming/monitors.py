@@ -20,6 +20,8 @@ from tidemark.streaming.runner import FILES_PER_BATCH, DailyTotals, run_stream,
 
 DRIFT_WINDOW_DAYS = 7
 
+_CONFIDENCE = f"if({logs.VALID_PROBABILITY}, probability, NULL) AS confidence"
+
 
 def _feed(spark: SparkSession, data_dir: str, files_per_batch: int, *columns: str) -> DataFrame:
     """The prediction feed, narrowed before it is cut into batches, so that only the wanted columns are read."""
@@ -45,8 +47,8 @@ def stream_prediction_monitor(
     monitor = Table(folder / "prediction_monitor")
 
     def update(batch: DataFrame, _: int) -> None:
-        touched = counts.add(batch.distinct())
-        days = counts.totals.read(touched).selectExpr(
+        counts.add(batch.distinct())
+        days = counts.totals.read().selectExpr(
             "day",
             "prediction",
             "n",
@@ -56,14 +58,41 @@ def stream_prediction_monitor(
         )
         monitor.upsert(days, ["day"])
 
-    confidence = f"if({logs.VALID_PROBABILITY}, probability, NULL) AS confidence"
-    feed = _feed(spark, data_dir, files_per_batch, "prediction", confidence, logs.LATE)
+    feed = _feed(spark, data_dir, files_per_batch, "prediction", _CONFIDENCE, logs.LATE)
     run_stream(feed, update, folder, "prediction_monitor", interval)
     return monitor.read_as(
         "day DATE, prediction STRING, n BIGINT, class_rate DOUBLE, mean_confidence DOUBLE, n_late BIGINT"
     )
 
 
+def stream_hourly_traffic(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    lateness: str = "7 days",
+) -> DataFrame:
+    """Count each hour's predictions and their mean confidence in Spark's state store, for a view that is seconds old.
+
+    A batch reads no earlier requests, and the state is bounded because they are remembered for ``lateness`` only.
+    Any that arrive later still are left out here; ``stream_prediction_monitor`` counts those too.
+    """
+    folder = output_folder(spark, output_dir)
+    traffic = Table(folder / "hourly_traffic")
+    hours = (
+        stream_table(spark, data_dir, "prediction_log", files_per_batch)
+        .selectExpr("request_id", "predicted_at", "prediction", _CONFIDENCE)
+        .withWatermark("predicted_at", lateness)
+        .dropDuplicatesWithinWatermark(["request_id"])
+        .groupBy(*exprs("window(predicted_at, '1 hour')"), "prediction")
+        .agg(*exprs("count(*) AS n", "avg(confidence) AS mean_confidence"))
+        .selectExpr("window.start AS hour", "prediction", "n", "mean_confidence")
+    )
+    run_stream(hours, lambda revised, _: traffic.upsert(revised, ["hour", "prediction"]), folder, "hourly", interval)
+    return traffic.read_as("hour TIMESTAMP, prediction STRING, n BIGINT, mean_confidence DOUBLE")
+
+
 def stream_drift(
     spark: SparkSession,
     data_dir: str,
@@ -81,7 +110,8 @@ def stream_drift(
     counts = DailyTotals(
         folder / "input_counts",
         ["feature", "value"],
-        lambda requests: drift.without_null_counts(profile.value_counts(requests, INCOME.numeric, ["day"], nulls=True)),
+        lambda requests: profile.value_counts(requests, INCOME.numeric, ["day"], nulls=True),
+        large=True,
     )
     verdict_table, retrain_table = Table(folder / "window_drift"), Table(folder / "retrain_windows")
 
@@ -114,7 +144,9 @@ class InputLimits:
     """What is usual by the training data: numbers within the outlier fences, and text that occurs in it."""
 
     def __init__(self, baseline: DataFrame):
-        values = profile.value_counts(baseline, INCOME.text).selectExpr("feature", "value AS category", "1 AS value")
+        values = profile.value_counts(baseline, INCOME.text).selectExpr(
+            "feature", "value AS category", "1 AS value", "n"
+        )
         fences, known = concurrently(
             baseline.sparkSession, lambda: profile.outlier_fences(baseline, INCOME.numeric), lambda: materialize(values)
         )
@@ -155,8 +187,8 @@ def stream_input_quality(
     quality = Table(folder / "input_quality")
 
     def update(batch: DataFrame, _: int) -> None:
-        touched = counts.add(limits.classify(batch).distinct())
-        days = counts.totals.read(touched).selectExpr(
+        counts.add(limits.classify(batch).distinct())
+        days = counts.totals.read().selectExpr(
             "*",
             f"{percent('n_null', 'n')} AS null_pct",
             f"""CASE WHEN null_pct > {NULL_ERROR_PCT} THEN 'error'

@@ -10,6 +10,11 @@ DAILY_PREDICTIONS = f"""
            avg(probability) FILTER (probability BETWEEN 0 AND 1) AS mean_confidence, count(*) FILTER (late) AS n_late
     FROM {LOGGED} GROUP BY day, prediction"""
 
+HOURLY_TRAFFIC = f"""
+    SELECT date_trunc('hour', predicted_at) AS hour, prediction, count(*) AS n,
+           avg(probability) FILTER (probability BETWEEN 0 AND 1) AS mean_confidence
+    FROM {LOGGED} GROUP BY ALL"""
+
 _WINDOWED = f"(SELECT day - range::INT AS window_start, feature, value FROM {LOGGED_NUMBERS}, range(7))"
 
 DRIFT_BY_WINDOW = f"SELECT * EXCLUDE (drifted) FROM {tests_against_baseline(_WINDOWED, 'window_start')}"

@@ -58,6 +58,7 @@ class DriftRetrainer:
         requests = logs.logged_requests(log.where("inputs IS NOT NULL"), *INCOME.features, logs.DAY)
         if not self._requests.insert_new(requests, ["request_id"]):
             return
+        self._requests.compact()
         today = date.fromisoformat(*max(self._requests.partitions()))
         trained_through = self._store.announcement().get("trained_through")
         due = not trained_through or today >= date.fromisoformat(trained_through) + timedelta(DRIFT_WINDOW_DAYS)

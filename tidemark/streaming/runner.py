@@ -22,7 +22,7 @@ def start_stream(source: DataFrame, handle: Handler, folder: Folder, name: str,
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = source.writeStream.option("checkpointLocation", (folder / "stream_checkpoints" / name).path)
-    return writer.trigger(**trigger).foreachBatch(handle).start()
+    return writer.outputMode("update").trigger(**trigger).foreachBatch(handle).start()
 
 
 def run_stream(source: DataFrame, handle: Handler, folder: Folder, name: str, interval: str | None) -> None:
@@ -51,21 +51,26 @@ class DailyTotals:
 
     New requests are appended to a ledger. The totals then take in what the ledger gained since the version that
     they last saw, and commit that version with the new sums; a repeated batch finds nothing left to add.
-    ``summarize`` turns ledger rows into day, the key and columns that can be added up.
+    ``summarize`` turns ledger rows into day, the key and columns that can be added up. Totals that are ``large``
+    are laid out by day, so that a batch rewrites only its own days.
     """
 
-    def __init__(self, folder: Folder, key: Sequence[str], summarize: Callable[[DataFrame], DataFrame]):
-        self._key, self._summarize = ["day", *key], summarize
+    def __init__(
+        self, folder: Folder, key: Sequence[str], summarize: Callable[[DataFrame], DataFrame], large: bool = False
+    ):
+        self._key, self._summarize, self._large = ["day", *key], summarize, large
         self._ledger = Table(folder / "requests", ["day"])
-        self.totals = Table(folder / "totals", ["day"])
+        self.totals = Table(folder / "totals", ["day"] if large else [])
 
     def add(self, requests: DataFrame) -> set[Partition]:
         """Count the distinct requests, which have request_id and day, and return the days that they touch."""
         touched = self._ledger.insert_new(requests, ["request_id"])
         counted = self.totals.progress or 0
-        sums, changed = self._summarize(self._ledger.read(since=counted)), self._ledger.partitions(since=counted)
+        sums, new_days = self._summarize(self._ledger.read(since=counted)), self._ledger.partitions(since=counted)
+        rewritten = new_days if self._large else self.totals.partitions()
         if self.totals.exists:
             added_up = [f"sum({name}) AS {name}" for name in sums.columns if name not in self._key]
-            sums = sums.unionByName(self.totals.read(changed)).groupBy(*self._key).agg(*exprs(*added_up))
-        self.totals.write(sums, instead_of=changed, progress=self._ledger.version)
-        return touched | changed
+            sums = sums.unionByName(self.totals.read(rewritten)).groupBy(*self._key).agg(*exprs(*added_up))
+        self.totals.write(sums, instead_of=rewritten, progress=self._ledger.version)
+        self._ledger.compact()
+        return touched | new_days
