@@ -190,6 +190,7 @@ def _awkward_deliveries() -> dict[str, list[dict]]:
         {},
         {},
     ]
+    # Made up for the tests: deliberately broken lines, labels and headers.
     lines = [feature_line(**change) for change in changes] + ["", " ", "1,2", feature_line() + ",", "," * 14]
     labels = [f"0,{LOW}", f"0, {HIGH}.", f'0,"{HIGH}"', "0,1.0", "0,NA", "0, NA", "0", "", "0,> 50K", "0, . ", "0,a,b"]
     headers = [",income", "Unnamed: 0,pay", ",pay,by", "income", ",income,income", "Unnamed: 0,", ", income,x"]
@@ -220,6 +221,7 @@ def _awkward_requests() -> list[dict]:
         {"extra": {"age": "ignored"}},
     ]
     bodies = [json.dumps(person(i, **change), ensure_ascii=i % 2 == 0) for i, change in enumerate(changes)]
+    # Made up for the tests: deliberately corrupted bodies.
     bodies += [None, "", "null", "{}", "7", '"text"', "age=41", valid[:-1], valid[:40], f"[{valid}]", valid + " x"]
     bodies += [valid + valid, valid + "}", f" \n{valid}\t", valid.replace('"', "'"), valid[:-1] + ',"seal":1}']
     bodies += [valid.replace("age", "Age"), valid.replace("education_num", "education-num"), valid, valid]
@@ -267,11 +269,13 @@ def _awkward_log_files() -> list[dict]:
         {},
     ]
     whole, mixed = json.dumps(records, indent=2), json.dumps([5, None, records[0], {"input": [1], "output": 2}, "x"])
+    # Made up for the tests: deliberately corrupted documents.
     texts = [whole, mixed, None, "", "[]", whole[:-40], whole + "]", json.dumps(records[0])]
     return [{"file_id": i, "json_text": text} for i, text in enumerate(texts)]
 
 
 def _awkward_runs() -> list[dict]:
+    # Made up for the tests: deliberately corrupted reports.
     metrics = [
         None,
         '{"accuracy": 0.5',

@@ -68,6 +68,11 @@ def test_the_method_changes_above_ten_thousand_values(spark):
     assert found[10_001]["p_value"] == pytest.approx(brute_force.asymptotic_p(0.3, 10_001, 20))
 
 
+def test_a_significant_gap_can_be_too_small_to_matter(spark):
+    gaps = literal_rows(spark, [{"n1": 10**12, "n2": 10**12, "ks_stat": 1e-4}], "n1 LONG, n2 LONG, ks_stat DOUBLE")
+    assert [drift.with_verdicts(gaps, min_gap=gap).first().status for gap in (0.0, 0.01)] == ["drift", "ok"]
+
+
 def test_the_statistic_is_symmetric_and_spans_zero_to_one(spark):
     def verdict(first, second):
         row = drift.with_verdicts(drift.gaps_between(counts_of(spark, first), counts_of(spark, second))).first()

@@ -41,6 +41,7 @@ def test_missing_tokens_are_matched_before_stripping(spark):
 
 def test_only_one_complete_json_value_is_accepted(spark):
     good = ['{"a": 1}', ' {"a": 1, "b": [2]}\n', '{"a": 0, "a": 1}']
+    # Made up for the test: deliberately corrupted documents.
     bad = ['{"a": 1', '{"a": 1} x', '{"a": 1}}', '{"a": 1}, "seal": 0}', '[{"a": 1}]', "{'a': 1}", '{"a": 1,}']
     bad += ["", None, '{"a": 1}, "more": 2', '{"a": 1}, "document": {"a": 1}', '{"a": 1}, "0": null}}']
     bad += ['{"a": 1, "b": NaN}']

@@ -11,6 +11,7 @@ from tests.support import by_key, rows_of, run_sql, stored
 from tidemark.operators.runs import REQUIRED_ARTIFACTS
 from tidemark.plans.ingestion_sql import INGESTED_ROWS
 from tidemark.plans.lifecycle import Run, run_lifecycle
+from tidemark.sources.catalog import read_table
 from tidemark.sources.folders import Folder
 from tidemark.sources.models import ModelStore
 
@@ -67,7 +68,7 @@ def test_a_run_stopped_in_every_stage_resumes_without_redoing_any(spark, deliver
     assert store.current().model_id == 1 and store.current().baseline.read().count() == len(pooled)
     registered = by_key(stored(spark, output / "registry"), "artifact")
     assert set(registered) == {*REQUIRED_ARTIFACTS, "evaluation_metrics", "run_metadata"}
-    verdicts = by_key(stored(spark, output / "models" / "run-1" / "delivery_verdicts"), "delivery_id")
+    verdicts = by_key(stored(spark, output / "delivery_verdicts"), "delivery_id")
     assert [verdicts[i]["errors"] for i in range(2, 7)] == [
         [],
         ["nulls_over_20"],
@@ -76,6 +77,7 @@ def test_a_run_stopped_in_every_stage_resumes_without_redoing_any(spark, deliver
         ["row_mismatch", "unexpected_classes"],
     ]
     assert by_key(run_lifecycle(spark, deliveries_dir, output, run_id=1), "delivery_id", "line_no") == scores
+    assert [read_table(spark, output, name).count() for name in ("person_features", "person_targets")] == [159, 159]
 
 
 def test_without_a_passing_delivery_nothing_is_trained_and_the_next_run_starts_afresh(spark, tmp_path, output):

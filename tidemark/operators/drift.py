@@ -135,12 +135,15 @@ def without_null_counts(counts: DataFrame) -> DataFrame:
     return counts.selectExpr("* EXCEPT (n)", "if(value IS NULL, 0, n) AS n")
 
 
-def with_verdicts(gaps: DataFrame, exact: bool = False, significance: float = SIGNIFICANCE) -> DataFrame:
+def with_verdicts(
+    gaps: DataFrame, exact: bool = False, significance: float = SIGNIFICANCE, min_gap: float = 0.0
+) -> DataFrame:
     """Add p_value, its ``method``, ``drifted`` and ``status``: 'drift', 'ok', or 'no_data' for an empty sample.
 
-    The p-value is asymptotic, or with ``exact`` it is exact wherever both samples are small enough.
+    The p-value is asymptotic, or with ``exact`` it is exact wherever both samples are small enough. Between
+    billions of rows any gap is significant; one under ``min_gap`` is not taken for drift.
     """
-    small = f"{str(exact).lower()} AND ks_stat IS NOT NULL AND greatest(n1, n2) <= {EXACT_LIMIT}"
+    small = f"{literal(exact)} AND ks_stat IS NOT NULL AND greatest(n1, n2) <= {EXACT_LIMIT}"
     gaps = materialize(gaps) if exact else gaps
     tested = (
         gaps.where(f"NOT ({small})")
@@ -155,7 +158,7 @@ def with_verdicts(gaps: DataFrame, exact: bool = False, significance: float = SI
     return tested.selectExpr(
         "* EXCEPT (tail)",
         f"{flush_to_zero('tail')} AS p_value",
-        f"(p_value < {significance}) IS TRUE AS drifted",
+        f"(p_value < {literal(significance)} AND ks_stat >= {literal(min_gap)}) IS TRUE AS drifted",
         "CASE WHEN p_value IS NULL THEN 'no_data' WHEN drifted THEN 'drift' ELSE 'ok' END AS status",
     )
 

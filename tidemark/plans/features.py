@@ -15,7 +15,7 @@ from tidemark.sources.models import load_preprocessor, save_preprocessor
 from tidemark.sources.tables import Table
 from tidemark.spec import INCOME
 
-# A stray row index, as pandas and as Spark name a column without a header.
+# A stray row index, under the name that pandas or Spark gives a column without a header.
 _INDEX_COLUMN = re.compile(rf"{INDEX_PREFIX}|_c\d+$")
 
 

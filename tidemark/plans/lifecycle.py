@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.errors import MissingInputError
 from tidemark.functions.sql import exprs, literal_rows
 from tidemark.operators import labels
-from tidemark.operators.deliveries import BY_DELIVERY, LINE_KEY
-from tidemark.operators.lookups import Lookup
+from tidemark.operators.deliveries import LINE_KEY
 from tidemark.operators.runs import OPTIONAL_ARTIFACTS, REQUIRED_ARTIFACTS
 from tidemark.operators.sampling import stratified_split
 from tidemark.plans.evaluation import record_evaluation
@@ -69,17 +68,17 @@ class Run:
         return Table(self._folder / name)
 
     def ingest(self) -> None:
-        ingest_into(self._folder, self._data_dir)
+        ingest_into(self._root, self._data_dir)
+        self._folder.write_report("ingestion_report", self._root.read_json("ingestion_report.json"))
 
     def validate(self) -> None:
         """Gate each delivery alone and pool the rows of those that pass."""
-        verdicts, rows = delivery_verdicts(self._folder), IngestedTables(self._folder).rows()
-        passing = verdicts.where("passed").select(BY_DELIVERY)
-        alike = verdicts.groupBy("passed", "warnings", "errors")
+        tables = IngestedTables(self._root)
+        alike = delivery_verdicts(tables).groupBy("passed", "warnings", "errors")
         outcomes, _ = concurrently(
             self._spark,
             alike.agg(*exprs("count(*) AS deliveries", "sum(n_rows) AS rows")).collect,
-            lambda: self._table("pooled_rows").overwrite(Lookup(passing, BY_DELIVERY).attach(rows, "semi")),
+            lambda: self._table("pooled_rows").overwrite(tables.without_failed(tables.rows())),
         )
         passed = [outcome for outcome in outcomes if outcome.passed]
         report = {
@@ -129,8 +128,9 @@ def run_lifecycle(
 ) -> DataFrame:
     """Ingest, validate, fit features, train, evaluate and register, starting from the delivered CSV files.
 
-    Deliveries that fail the quality rules stay out of training. Without a ``run_id``, a run that was stopped is
-    resumed after its last finished stage, and otherwise a new one begins. Returns the scored labelled rows.
+    The model learns from all deliveries ingested into ``output_dir`` so far that pass the quality rules. Without a
+    ``run_id``, a run that was stopped is resumed after its last finished stage, and otherwise a new one begins.
+    Returns the scored labelled rows.
     """
     folder = output_folder(spark, output_dir)
     if run_id is not None:

@@ -61,16 +61,17 @@ def monitor_drift(
     model_dir: str | None = None,
     log_dir: str | None = None,
     significance: float = SIGNIFICANCE,
+    min_gap: float = 0.0,
     exact: bool = False,
 ) -> DataFrame:
     """Test every numeric feature of the logged inputs against the baseline, and decide whether to retrain.
 
     ``retrain`` is true if any feature drifted; the command line then exits with status 3. The results are appended
-    to the drift history. With ``exact``, small samples get exact p-values.
+    to the drift history. A gap under ``min_gap`` never counts. With ``exact``, small samples get exact p-values.
     """
     baseline = for_every_column(_baseline_counts(spark, data_dir, model_dir), INCOME.numeric)
     gaps = drift.gaps_between(baseline, _logged_counts(_production_log(spark, data_dir, log_dir)))
-    tested = drift.with_verdicts(gaps, exact, significance).selectExpr(
+    tested = drift.with_verdicts(gaps, exact, significance, min_gap).selectExpr(
         "feature", *TEST_RESULT, "status", "drifted AS retrain"
     )
     features = sorted(tested.collect(), key=lambda result: INCOME.numeric.index(result.feature))

@@ -92,7 +92,7 @@ def train_classifier(
 
 
 def retrain_on_drift(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, log_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, log_dir: str | None = None, min_gap: float = 0.0
 ) -> DataFrame:
     """Run the drift monitor and, only if it finds drift, publish a new preprocessor, classifier and baseline.
 
@@ -101,7 +101,7 @@ def retrain_on_drift(
     """
     folder = output_folder(spark, output_dir)
     model_dir = folder.path if ModelStore(folder).current() else None
-    verdicts = monitor_drift(spark, data_dir, folder.path, model_dir, log_dir).collect()
+    verdicts = monitor_drift(spark, data_dir, folder.path, model_dir, log_dir, min_gap=min_gap).collect()
     report = {"drifted_features": [verdict.feature for verdict in verdicts if verdict.status == "drift"]}
     if not report["drifted_features"]:
         folder.write_report("retrain_report", {"status": "not_needed", **report})

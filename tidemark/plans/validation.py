@@ -13,7 +13,7 @@ from tidemark.operators.lookups import Lookup
 from tidemark.plans.ingestion import ingest_into
 from tidemark.plans.labelling import features_and_targets
 from tidemark.session import concurrently, materialize
-from tidemark.sources.folders import Folder, output_folder
+from tidemark.sources.folders import output_folder
 from tidemark.sources.ingested import IngestedTables
 from tidemark.sources.tables import Table
 from tidemark.spec import INCOME, DatasetSpec
@@ -116,22 +116,19 @@ def validate_dataset(
     return literal_rows(spark, rows, "subject STRING, metric STRING, value DOUBLE")
 
 
-def delivery_verdicts(folder: Folder) -> DataFrame:
-    """Apply the rules to each delivery that has been ingested into the folder, and store the verdicts there."""
-    tables = IngestedTables(folder)
+def delivery_verdicts(tables: IngestedTables) -> DataFrame:
+    """Apply the rules to each ingested delivery, and store the verdicts beside its rows."""
     files = tables.reports.read().selectExpr(
         "delivery_id", "if(status = 'success', rows, 0) AS n_rows", "feature_lines != target_lines AS row_mismatch"
     )
     counts = rules.class_counts(tables.rows(), INCOME.target, BY_DELIVERY)
     rated = rules.batch_verdicts(files, tables.features.read(), counts, INCOME, "delivery_id")
-    return Table(folder / "delivery_verdicts").overwrite(rated.select("delivery_id", *_VERDICT)).read()
+    return tables.verdicts.overwrite(rated.select("delivery_id", *_VERDICT)).read()
 
 
 def validate_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the delivered files and rate each delivery alone, to tell its sender whether it will be trained on."""
-    folder = output_folder(spark, output_dir)
-    ingest_into(folder, data_dir)
-    return delivery_verdicts(folder)
+    return delivery_verdicts(ingest_into(output_folder(spark, output_dir), data_dir))
 
 
 def load_quality_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tidemark.operators.deliveries import BY_DELIVERY, LINE_KEY
+from tidemark.operators.lookups import Lookup
 from tidemark.sources.folders import Folder
 from tidemark.sources.tables import Table
 
@@ -11,23 +12,31 @@ _ROW_ID = f"delivery_id * {2**40} + line_no AS row_id"
 
 
 class IngestedTables:
-    """Clean features and targets, bad lines and reports, each laid out by delivery."""
+    """Clean features and targets, bad lines and reports, each laid out by delivery, and the deliveries' verdicts."""
 
     def __init__(self, folder: Folder):
         self.features = Table(folder / "features", BY_DELIVERY)
         self.targets = Table(folder / "targets", BY_DELIVERY)
         self.quarantine = Table(folder / "quarantined_lines", BY_DELIVERY)
         self.reports = Table(folder / "delivery_reports", BY_DELIVERY, "json")
+        self.verdicts = Table(folder / "delivery_verdicts")
 
     def rows(self) -> DataFrame:
         """Every ingested feature row, with the label at the same position if there is one."""
         return self.features.read().drop("load_date").join(self.targets.read(), LINE_KEY, "left")
 
+    def without_failed(self, rows: DataFrame) -> DataFrame:
+        """Leave out the deliveries that have been validated and did not pass."""
+        if not self.verdicts.exists:
+            return rows
+        return Lookup(self.verdicts.read().where("NOT passed").select(BY_DELIVERY), BY_DELIVERY).attach(rows, "anti")
+
     def person_features(self) -> DataFrame:
-        """The feature rows under a single key; their load is the day on which they were ingested."""
-        return self.features.read().selectExpr(_ROW_ID, "load_date", "* EXCEPT (delivery_id, line_no, load_date)")
+        """The feature rows to train on, under a single key; their load is the day on which they were ingested."""
+        rows = self.without_failed(self.features.read())
+        return rows.selectExpr(_ROW_ID, "load_date", "* EXCEPT (delivery_id, line_no, load_date)")
 
     def person_targets(self) -> DataFrame:
         """The labels under the same key, without those whose feature line was quarantined."""
-        labels = self.targets.read().join(self.quarantine.read(), LINE_KEY, "anti")
+        labels = self.without_failed(self.targets.read()).join(self.quarantine.read(), LINE_KEY, "anti")
         return labels.selectExpr(_ROW_ID, "* EXCEPT (delivery_id, line_no)")

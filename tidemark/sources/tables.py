@@ -102,7 +102,7 @@ class Table:
     def upsert(self, rows: DataFrame, key: Sequence[str], scope: DataFrame | None = None) -> "Table":
         """Replace the stored rows that share a key with ``rows``, rewriting only the partitions that hold some.
 
-        ``scope`` widens the keys to replace, so that a key which no longer has rows loses its old ones.
+        ``scope``, if given, holds all keys to replace: those of ``rows``, and any that no longer have rows.
         """
         if not self.exists:
             return self.write(rows)
