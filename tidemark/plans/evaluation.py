@@ -1,6 +1,6 @@
 """Jobs that measure stored models on labelled rows, and served predictions against the incomes reported later."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,8 +9,8 @@ from tidemark.functions.sql import literal, literal_rows
 from tidemark.operators import labels, logs, metrics, profile
 from tidemark.operators.metrics import CELLS, STANDARD_RATES
 from tidemark.operators.scoring import DECISION_THRESHOLD, Model, load_model
-from tidemark.plans.labelling import IS_POSITIVE, with_outcomes
-from tidemark.session import concurrently
+from tidemark.plans.labelling import IS_POSITIVE, features_and_targets, with_outcomes
+from tidemark.session import concurrently, materialize
 from tidemark.sources.catalog import read_table
 from tidemark.sources.folders import Folder, output_folder
 from tidemark.sources.models import model_in_force
@@ -20,14 +20,11 @@ from tidemark.spec import INCOME
 AUDITED_ATTRIBUTES = ("sex", "race", "native_country")
 
 
-def _with_truth(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
-    targets = read_table(spark, data_dir, "person_targets")
-    return labels.labelled_rows(rows, targets, "row_id", INCOME).selectExpr("*", IS_POSITIVE)
-
-
 def _scored_stored_rows(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
     """Score before joining the labels, so that one number per row is shuffled in place of all features."""
-    return _with_truth(spark, data_dir, model.with_probability(read_table(spark, data_dir, "person_features"), "score"))
+    features, targets = features_and_targets(spark, data_dir)
+    scored = model.with_probability(features, "score")
+    return labels.labelled_rows(scored, targets, "row_id", INCOME).selectExpr("*", IS_POSITIVE)
 
 
 def record_evaluation(scored: DataFrame, model_id: int, folder: Folder) -> DataFrame:
@@ -50,23 +47,23 @@ def evaluate_model(
 
 
 def compare_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every stored model on the same rows in one pass, rank them by F1 and count where they differ."""
+    """Measure every stored model on the same labelled rows, rank them by F1 and count where they differ."""
     terms = read_table(spark, data_dir, "model_terms")
     ids = sorted((row.model_id for row in terms.select("model_id").distinct().collect()), reverse=True)
     if not ids:
         raise MissingInputError("There is no stored model to compare.")
-    rows = read_table(spark, data_dir, "person_features")
-    for i, model in enumerate(concurrently(spark, *(partial(load_model, terms, each, INCOME) for each in ids))):
-        rows = model.with_probability(rows, f"p{i}")
-    decisions = ", ".join(
-        f"struct({model_id}L AS model_id, p{i} AS score, "
-        f"int((p{i} > {DECISION_THRESHOLD}) != (p0 > {DECISION_THRESHOLD})) AS n_disagree)"
-        for i, model_id in enumerate(ids)
-    )
-    scored = _with_truth(spark, data_dir, rows).selectExpr("positive", f"inline(array({decisions}))")
+    models = concurrently(spark, *(partial(load_model, terms, model_id, INCOME) for model_id in ids))
+    rows = materialize(_scored_stored_rows(spark, data_dir, models[0]).withColumnRenamed("score", "newest_score"))
+    disagrees = f"int((score > {DECISION_THRESHOLD}) != (newest_score > {DECISION_THRESHOLD})) AS n_disagree"
+
+    # One branch per model: all models in one projection make a method too long for the JVM to compile.
+    def scores_of(model: Model) -> DataFrame:
+        own = model.with_probability(rows, "score")
+        return own.selectExpr(f"{model.model_id}L AS model_id", "score", "positive", disagrees)
+
+    scored = reduce(DataFrame.unionByName, concurrently(spark, *(partial(scores_of, model) for model in models)))
     # A row without a truth counts for nothing, but gives its model a result even if no row is labelled.
-    every_model = literal_rows(spark, ({"model_id": i, "n_disagree": 0} for i in ids), scored.schema)
-    scored = scored.unionByName(every_model)
+    scored = scored.unionByName(literal_rows(spark, ({"model_id": i, "n_disagree": 0} for i in ids), scored.schema))
     measured = metrics.score_metrics(scored, ["model_id"], ["n_disagree"]).selectExpr(
         "model_id", *CELLS, "accuracy", "f1_score", "roc_auc", "n_disagree", "0 AS f1_rank"
     )
