@@ -40,6 +40,11 @@ def literals(values: Iterable[Any]) -> str:
     return ", ".join(literal(value) for value in values)
 
 
+def constant(value: Any, data_type: str) -> str:
+    """A list or dictionary as one expression, which the optimizer folds into a literal."""
+    return f"from_json({literal(json.dumps(value, default=str))}, {literal(data_type)})"
+
+
 def array_of(items: Iterable[str], element_type: str) -> str:
     """An array that has the given element type even when it is empty."""
     return f"CAST(array({', '.join(items)}) AS ARRAY<{element_type}>)"

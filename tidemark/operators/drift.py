@@ -9,7 +9,7 @@ is one for each way in which samples are compared, so that no sample is ever cop
 - ``gaps_of_pairs``: periods of the calendar, which may overlap, paired in any way.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 from itertools import batched, chain
@@ -17,7 +17,7 @@ from itertools import batched, chain
 from pyspark.sql import DataFrame
 
 from tidemark.functions.exact_ks import exact_p_value
-from tidemark.functions.sql import exprs, literal, literal_rows, quoted
+from tidemark.functions.sql import constant, exprs, literal, literal_rows, quoted
 from tidemark.functions.stats import flush_to_zero, kolmogorov_tail
 from tidemark.operators.lookups import Lookup
 from tidemark.operators.profile import with_shares
@@ -89,24 +89,36 @@ def gaps_to_baseline(baseline: DataFrame, samples: DataFrame, by: Sequence[str])
 class Distributions:
     """The distribution functions of a few dozen samples at every value, one column each, from a single sort."""
 
-    def __init__(self, counts: DataFrame, samples: Iterable[str], reusable: bool = False):
-        self._columns = {sample: f"n{i}" for i, sample in enumerate(dict.fromkeys(samples))}
-        sums = (f"sum(if({sample}, n, 0)) AS {column}" for sample, column in self._columns.items())
+    def __init__(self, counts: DataFrame, samples: Sequence[str], reusable: bool = False):
+        self._samples = list(samples)
+        columns = [f"n{i}" for i in range(len(samples))]
+        sums = (f"sum(if({sample}, n, 0)) AS {column}" for sample, column in zip(samples, columns))
         side_by_side = stage(without_null_counts(counts).groupBy("feature", "value").agg(*exprs(*sums)))
-        columns = list(self._columns.values())
-        functions = running_sums(side_by_side, ["feature"], ["value"], columns).drop("value", *columns)
+        sizes = {feature: totals for feature, *totals in side_by_side.rows.groupBy("feature").sum(*columns).collect()}
+        self._sizes = f"{constant(sizes, 'MAP<STRING, ARRAY<BIGINT>>')}[feature] AS sizes"
+        functions = (
+            running_sums(side_by_side, ["feature"], ["value"], columns)
+            .selectExpr("*", self._sizes)
+            .selectExpr("feature", *(f"try_divide(n{i}_before, sizes[{i}]) AS f{i}" for i in range(len(samples))))
+        )
         self._functions = materialize_columns(functions) if reusable else functions
 
     def gaps(self, pairs: Mapping[date, Pair], name: str) -> DataFrame:
         """One row per pair and feature, with the pair's date in the column ``name``."""
-
-        def test(label: date, first: str, second: str) -> str:
-            gap = _gap(f"{first}_before", f"{first}_total", f"{second}_before", f"{second}_total")
-            sizes = f"max({first}_total) AS n1, max({second}_total) AS n2"
-            return f"struct({literal(label)} AS {name}, feature, {sizes}, max({gap}) AS ks_stat)"
-
-        tests = ", ".join(test(label, *map(self._columns.get, pair)) for label, pair in pairs.items())
-        return self._functions.groupBy("feature").agg(*exprs(f"array({tests}) AS tests")).selectExpr("inline(tests)")
+        positions = [[self._samples.index(sample) for sample in pair] for pair in pairs.values()]
+        largest = ", ".join(f"max(abs(f{first} - f{second}))" for first, second in positions)
+        return (
+            self._functions.groupBy("feature")
+            .agg(*exprs(f"array({largest}) AS gaps"))
+            .selectExpr("*", self._sizes, f"posexplode({constant(positions, 'ARRAY<ARRAY<INT>>')}) AS (i, pair)")
+            .selectExpr(
+                f"{constant(list(pairs), 'ARRAY<DATE>')}[i] AS {name}",
+                "feature",
+                "sizes[pair[0]] AS n1",
+                "sizes[pair[1]] AS n2",
+                "gaps[i] AS ks_stat",
+            )
+        )
 
 
 def gaps_of_pairs(counts: DataFrame, pairs: Mapping[date, Pair], name: str) -> DataFrame:

@@ -1,13 +1,12 @@
 """Attaching per-key facts to rows when a single key may hold a large share of them."""
 
-import json
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.sql import literal, quote, quoted
+from tidemark.functions.sql import constant, literal, quote, quoted
 from tidemark.session import BROADCAST_BYTES, INLINE_CATEGORIES, materialize, size_limit
 
 _SALTS = 4096
@@ -58,8 +57,8 @@ class CategoryLookup:
         few = self._entries.where(F.col("feature").isin(self._narrow)).collect()
         for entry in sorted(few, key=lambda entry: -entry.n):
             values[entry.feature][entry.category] = entry.value
-        map_type = literal(f"MAP<STRING, {self._entries.schema['value'].dataType.simpleString()}>")
-        return {feature: f"from_json({literal(json.dumps(values[feature]))}, {map_type})" for feature in values}
+        map_type = f"MAP<STRING, {self._entries.schema['value'].dataType.simpleString()}>"
+        return {feature: constant(values[feature], map_type) for feature in values}
 
     @cached_property
     def _tables(self) -> dict[str, Lookup]:

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tidemark.functions.sql import exprs, literal, once, quoted
+from tidemark.functions.sql import constant, exprs, once, quoted
 from tidemark.session import WINDOW_ROWS, Staged, size_limit
 
 # Ranges are several times smaller than a task could sort, so that hashing spreads them evenly.
@@ -113,7 +113,7 @@ def _range_numbering(table: Staged, sort_key: Sequence[str], bisections: int) ->
         rows = rows.selectExpr("*", key, "0 AS _range")
         for done in range(bisections):
             span = n_ranges >> done
-            middles = f"from_json({literal(json.dumps(cuts[span // 2 :: span]))}, {literal(cuts_type)})"
+            middles = constant(cuts[span // 2 :: span], cuts_type)
             rows = rows.withColumn("_range", *exprs(f"2 * _range + if(get({middles}, _range) < _key, 1, 0)"))
         return rows.drop("_key")
 

@@ -1,11 +1,10 @@
 """Fixed-size summaries with a known error, for when an exact answer is not worth shuffling every distinct value."""
 
-import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tidemark.functions.sql import exprs, literal, quote, quoted
+from tidemark.functions.sql import constant, exprs, literal, quote, quoted
 
 # With these sizes a quantile's rank is off by under 0.15% and a distinct count has a standard error of 0.8%.
 KLL_SIZE = 2048
@@ -82,8 +81,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
 
 def quantile_grids(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and column with values: the exact ``n``, and a sorted ``grid`` that stands for the sample."""
-    ranks = json.dumps([(point + 0.5) / GRID_POINTS for point in range(GRID_POINTS)])
-    grid = f"percentile_approx(double({{}}), from_json('{ranks}', 'ARRAY<DOUBLE>'), {GRID_ACCURACY})"
+    ranks = constant([(point + 0.5) / GRID_POINTS for point in range(GRID_POINTS)], "ARRAY<DOUBLE>")
+    grid = f"percentile_approx(double({{}}), {ranks}, {GRID_ACCURACY})"
     return _per_column(rows, columns, by, n="count({})", grid=grid).where("n > 0")
 
 
