@@ -89,7 +89,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, configu
     files = {"a.txt": [f"line {i}" * (i % 4) for i in range(500)], "b.txt": ["x", "", "y"]}
     for name, lines in files.items():
         (tmp_path / name).write_text("\r\n".join(lines) + "\r\n", encoding="utf-8-sig")
-    found = by_key(read_numbered_lines(spark, f"{tmp_path}/*.txt"), "path", "line_no")
+    found = by_key(read_numbered_lines(spark, Folder(spark, tmp_path).matches("*.txt")), "path", "line_no")
     assert {(Path(path).name, number): row["line_text"] for (path, number), row in found.items()} == {
         (name, number): line for name, lines in files.items() for number, line in enumerate(lines)
     }

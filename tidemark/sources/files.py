@@ -13,14 +13,14 @@ from tidemark.sources.folders import Folder
 CSV_FILES = {"feature_lines": "features.csv", "target_lines": "targets.csv"}
 
 
-def read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """(path, line_no, line_text) of the matching text files, counting each file's lines from 0.
+def read_numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """(path, line_no, line_text) of the text files, counting each file's lines from 0.
 
     A large file is read in many blocks at once; a line's number is its place in its block plus the lines of the
     blocks before.
     """
     lines = materialize(
-        spark.read.text(pattern).selectExpr(
+        spark.read.text(paths).selectExpr(
             "_metadata.file_path AS path",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS serial",
@@ -40,12 +40,13 @@ def read_lines(spark: SparkSession, data_dir: str, name: str, required: bool = T
     The files lie either in ``data_dir`` itself, as delivery 0, or in one subfolder per delivery number.
     """
     if has_table(spark, data_dir, name):
-        return spread(read_table(spark, data_dir, name))
+        lines = read_table(spark, data_dir, name)
+        return spread(lines) if name == "feature_lines" else lines
     folder, file_name = Folder(spark, data_dir), CSV_FILES[name]
     numbered = "try_cast(element_at(split(path, '/'), -2) AS BIGINT)"
     for pattern, delivery in ((file_name, "0L"), (f"[0-9]*/{file_name}", numbered)):
-        if folder.has_match(pattern):
-            lines = read_numbered_lines(spark, f"{folder.path}/{pattern}")
+        if paths := folder.matches(pattern):
+            lines = read_numbered_lines(spark, paths)
             return lines.selectExpr(f"{delivery} AS delivery_id", "line_no", "line_text").where("delivery_id >= 0")
     if required:
         raise MissingInputError(f"{data_dir} has neither {name}.parquet nor any {file_name}.")
@@ -54,7 +55,8 @@ def read_lines(spark: SparkSession, data_dir: str, name: str, required: bool = T
 
 def read_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table log_files, or else the folder's ``*.json`` files, each identified by a hash of its name."""
-    if has_table(spark, data_dir, "log_files") or not Folder(spark, data_dir).has_match("*.json"):
+    paths = [] if has_table(spark, data_dir, "log_files") else Folder(spark, data_dir).matches("*.json")
+    if not paths:
         return spread(read_table(spark, data_dir, "log_files"))
-    files = spark.read.text(f"{data_dir}/*.json", wholetext=True)
+    files = spark.read.text(paths, wholetext=True)
     return files.selectExpr("xxhash64(_metadata.file_name) AS file_id", "value AS json_text")

@@ -29,9 +29,10 @@ class Folder:
         file_system, path = self._locate(name)
         return file_system.exists(path)
 
-    def has_match(self, pattern: str) -> bool:
+    def matches(self, pattern: str) -> list[str]:
+        """The full paths of whatever in the folder fits a glob pattern."""
         file_system, path = self._locate(pattern)
-        return len(file_system.globStatus(path) or ()) > 0
+        return [entry.getPath().toString() for entry in file_system.globStatus(path) or ()]
 
     def subfolders(self) -> list[str]:
         file_system, path = self._locate(".")
