@@ -18,14 +18,14 @@ _CUES = {
     ),
     "account": ("{}", "{}", "{}", "account {}", "card number {}", "IBAN {}", "SSN: {}"),
     "telephone": ("{}", "call {}", "Tel. {}", "phone: {}", "fax {}"),
-    "secret": ("{}", "{}", 'token = "{}"', "api_key={}", "password: {}", "secret: '{}'", "Bearer {}"),
+    "secret": ("{}", "{}", 'token = "{}"', "api_key={}", "password={}", "secret: '{}'", "Bearer {}"),
 }
 
 # The forms of each kind: # is a digit, A a capital, x a hexadecimal digit, X a capital or digit, * any letter or digit.
 _FORMS = {
     "account": ("#" * 16, "#" * 13, "#### #### #### ####", "####-####-####-####", "###-##-####", "AA" + "#" * 20),
     "telephone": ("###-###-####", "(###) ###-####", "###.###.####", "### ### ####", "#### #######"),
-    "secret": ("x" * 32, "x" * 40, "x" * 64, "AAAA" + "X" * 16, "*" * 24, "*" * 36),
+    "secret": ("x" * 16, "x" * 32, "x" * 40, "x" * 64, "AAAA" + "X" * 16, "*" * 24, "*" * 36),
     None: ("#", "##", "###", "####", "#.#", "##.##", "#,###", "####-##-##", "##:##", "A#", "##%", "###.##.#.###"),
 }
 _ALPHABETS = {
@@ -68,7 +68,9 @@ def _person(chance: random.Random) -> list[_Piece]:
 def _look_alike(chance: random.Random) -> list[_Piece]:
     word, other = _made_up_word(chance).title(), _made_up_word(chance)
     heading = " ".join(_made_up_word(chance).title() for _ in range(chance.choice((1, 1, 2, 4, 12))))
-    first = chance.choice([word, word, f"{heading} {word}", heading, other * 3, (other * 2).upper(), word + other * 2])
+    long_word = chance.choice([other * 3, (other * 2).upper(), word + other * 2])
+    stutter = chance.choice([" ", f" {other}.\n"]).join([word] * chance.randint(3, 20))
+    first = chance.choice([word, word, word, f"{heading} {word}", heading, long_word, long_word, stutter])
     return [(chance.choice(_LOOK_ALIKES), first, None), *[("{}", word, None)] * chance.choice(_MENTIONS)]
 
 
@@ -89,7 +91,8 @@ def _example(chance: random.Random, excerpt: str) -> dict:
             spans += [{"kind": kind, "start": start, "end": start + len(entity)}] if kind else []
             text += phrase.format(entity) + chance.choice([" ", " ", " ", " ", ", ", ". ", ".\n"])
         text += word + chance.choice(" " * 19 + "\n")
-    return {"text": text, "spans": spans}
+    ends_with_entity = chance.random() < 0.2
+    return {"text": text[: spans[-1]["end"]] if ends_with_entity else text, "spans": spans}
 
 
 def plant_entities(excerpts: Sequence[str], n_examples: int, seed: int) -> list[dict]:

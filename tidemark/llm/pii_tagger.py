@@ -25,9 +25,10 @@ _TEMPLATES = (
     *(("shape", offset) for offset in (-1, 0, 1)),
     *(("gap", offset) for offset in (-1, 0)),
 )
-_LEAST_EXAMPLES_PER_WORD = 3
+# A word gets weights of its own if it stands in this many examples; rarer ones would be learned by heart.
+_LEAST_EXAMPLES_PER_WORD = 8
 _EXAMPLES_PER_BATCH = 50
-_EPOCHS = 8
+_EPOCHS = 12
 
 
 class _Tokens:
@@ -50,6 +51,12 @@ class _Tokens:
         mark, then = (self.texts.bytes.take(self.terms.ends[numbers] + step, mode="clip") for step in (0, 1))
         return self.ends_line[numbers] | (np.isin(mark, list(b".,;:!?")) & (then == ord(" ")))
 
+    def extents(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Start and end code points of runs of tokens. A first token in brackets, like an area code, keeps both."""
+        starts, content = self.terms.starts[first], self.texts.bytes
+        bracketed = (first < last) & (content[starts - 1] == ord("(")) & (content[self.terms.ends[first]] == ord(")"))
+        return self.texts.code_points(np.stack([starts - bracketed, self.terms.ends[last]]))
+
     def _nearby(self, values: np.ndarray, offset: int) -> np.ndarray:
         """The value of the token so far away, or 0 where that lies in another text."""
         moved = np.roll(values, -offset)
@@ -78,7 +85,7 @@ class _Tokens:
         mentions = np.flatnonzero(capitalized | ((n_digits > 0) & (n_bytes > 4)))
         keys = self.hashes[mentions] ^ scramble(self.owners[mentions].view(np.uint64))
         order = np.argsort(keys, kind="stable")
-        again = np.flatnonzero((np.diff(keys[order]) == 0) & (np.diff(mentions[order]) > 2))
+        again = np.flatnonzero((np.diff(keys[order]) == 0) & (np.diff(mentions[order]) > 1))
         breaks = np.flatnonzero(self.ends_line[:-1])
         return TokenGraph(features, breaks, mentions[order[again]], mentions[order[again + 1]])
 
@@ -127,8 +134,7 @@ class Tagger:
         lengths = np.diff(runs, append=len(flagged))
         sure = np.add.reduceat(1 - marginals[0, flagged], runs) >= confidence * lengths
         first, last = flagged[runs[sure]], flagged[(runs + lengths - 1)[sure]]
-        offsets = np.stack([tokens.terms.starts[first], tokens.terms.ends[last]])
-        starts, ends = tokens.texts.code_points(offsets).tolist()
+        starts, ends = tokens.extents(first, last).tolist()
 
         found = [[] for _ in range(len(column))]
         for owner, label, start, end in zip(tokens.owners[first], labels[runs[sure]], starts, ends):

@@ -13,7 +13,7 @@ _ROUNDS = 6
 # Skip edges are few, so they are updated several times a round to carry evidence along a chain of mentions.
 _SKIP_UPDATES = 4
 _LOWEST_SCORE = -20.0
-_STEP, _PENALTY = 0.5, 0.01
+_STEP, _PENALTY, _LEAST_SCALE = 0.1, 0.01, 0.1
 
 _Tokens = slice | np.ndarray
 
@@ -95,11 +95,13 @@ class SkipChainCrf:
         return [on_features, on_chain, (on_skip + on_skip.T) / 2]
 
     def fit(self, batches: list[tuple[TokenGraph, np.ndarray]], epochs: int) -> None:
-        """Raise the likelihood of the labels by AdaGrad, with expectations taken from the beliefs."""
-        parameters = [self.unary, self.chain, self.skip]
-        history = [np.ones_like(values) for values in parameters]
-        for graph, labels in batches * epochs:
-            for values, squares, gradient in zip(parameters, history, self._gradients(graph, labels)):
+        """Raise the likelihood of the labels by Adam with a falling step, taking expectations from the beliefs."""
+        parameters, schedule = [self.unary, self.chain, self.skip], batches * epochs
+        moments = [np.zeros((2, *values.shape)) for values in parameters]
+        for done, (graph, labels) in enumerate(schedule):
+            step = _STEP * (1 - done / len(schedule))
+            for values, (mean, square), gradient in zip(parameters, moments, self._gradients(graph, labels)):
                 gradient -= _PENALTY * values
-                squares += gradient**2
-                values += _STEP * gradient / np.sqrt(squares)
+                mean += 0.1 * (gradient - mean)
+                square += 0.01 * (gradient**2 - square)
+                values += step * mean / (np.sqrt(square) + _LEAST_SCALE)
