@@ -270,7 +270,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
 
 class SimilarPairs(NamedTuple):
-    """``links`` (doc_a, doc_b, similarity) joins representatives; ``members`` (doc_id, representative) has the rest."""
+    """``links`` (doc_a, doc_b, similarity) of representatives, and ``members`` (doc_id, representative, n_links)."""
 
     links: DataFrame
     members: DataFrame
@@ -279,17 +279,20 @@ class SimilarPairs(NamedTuple):
 def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> SimilarPairs:
     """List every link between different sets, each set standing under the id of its first document.
 
-    Links and odd rows are as in ``near_duplicate_groups``. Prefer that if the groups are enough: this result grows
-    with the square of a group of near copies.
+    A member's ``n_links`` counts all other rows that it links with, its copies included. Links and odd rows are as in
+    ``near_duplicate_groups``. Prefer that where groups will do: links grow with the square of a group of near copies.
     """
     with Scratch(docs.sparkSession) as scratch:
         join = _PrefixJoin(docs, shingle_words, threshold, scratch)
-        sets = stored(join.sets.selectExpr("set_id", "first.doc_id AS doc", "n_docs AS n_rows"))
-        links = _attach_to_both_ends(join.links_between(join.singletons()), sets, "doc").selectExpr(
-            "least(doc_a, doc_b) AS doc_a",
-            "if(doc_a IS NULL OR doc_b IS NULL, NULL, greatest(doc_a, doc_b)) AS doc_b",
-            "overlap / (sizes - overlap) AS similarity",
+        sets = join.sets.selectExpr("set_id", "struct(first.doc_id, n_docs) AS set")
+        links = stored(_attach_to_both_ends(join.links_between(join.singletons()), sets, "set"))
+        partners = links.selectExpr("stack(2, a, set_b.n_docs, b, set_a.n_docs) AS (set_id, n)")
+        counted = sets.join(partners.groupBy("set_id").agg(*exprs("sum(n) AS n")), "set_id", "left").selectExpr(
+            "set_id", "set.doc_id AS representative", "set.n_docs AS n_rows", "set.n_docs - 1 + nvl(n, 0) AS n_links"
         )
-        links = stored(links)
-    members = SaltedFacts(sets, "set_id").attach(join.members, list(DOCUMENT_KEY))
-    return SimilarPairs(links, members.selectExpr("doc_id", "doc AS representative"))
+        members = SaltedFacts(stored(counted), "set_id").attach(join.members, list(DOCUMENT_KEY))
+    ends = "array_sort(array(set_a.doc_id, set_b.doc_id))"
+    return SimilarPairs(
+        links.selectExpr(f"{ends}[0] AS doc_a", f"{ends}[1] AS doc_b", "overlap / (sizes - overlap) AS similarity"),
+        members.select("doc_id", "representative", "n_links"),
+    )
