@@ -5,7 +5,14 @@ from unittest.mock import patch
 import pytest
 
 from tests import made_up
-from tidemark.session import BROADCAST_BYTES, CHECKPOINT_DIR, INLINE_CATEGORIES, WINDOW_ROWS, build_session
+from tidemark.session import (
+    BROADCAST_BYTES,
+    CHECKPOINT_DIR,
+    INLINE_CATEGORIES,
+    WINDOW_ROWS,
+    build_session,
+    changed_settings,
+)
 from tidemark.sources.folders import Folder
 
 # Tests run many plans over few rows, so starting things cheaply matters more than peak speed.
@@ -31,23 +38,11 @@ def spark(tmp_path_factory):
     return session
 
 
-@contextmanager
-def _changed(spark, settings):
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
     with ExitStack() as stack:
-        yield lambda settings: stack.enter_context(_changed(spark, settings))
+        yield lambda settings: stack.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture
@@ -63,6 +58,8 @@ def far_time_zone(configure):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -84,14 +81,14 @@ def stop_before_commit():
 
     @contextmanager
     def stopping(table_name):
-        publish = Folder.publish_json
+        move = Folder.move_to
 
-        def publish_or_die(folder, name, document):
-            if folder.path.endswith(f"/{table_name}/_commits"):
+        def move_or_die(source, target):
+            if target.parent.path.endswith(f"/_incoming/{table_name}"):
                 raise RuntimeError("stopped on purpose")
-            publish(folder, name, document)
+            move(source, target)
 
-        with patch.object(Folder, "publish_json", publish_or_die), pytest.raises(Exception, match="stopped on purpose"):
+        with patch.object(Folder, "move_to", move_or_die), pytest.raises(Exception, match="stopped on purpose"):
             yield
 
     return stopping

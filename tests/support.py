@@ -1,5 +1,6 @@
 """Comparing results, and running the DuckDB statements of them."""
 
+import json
 import math
 from datetime import UTC, datetime
 from pathlib import Path
@@ -7,9 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
-
-from tidemark.sources.folders import Folder
-from tidemark.sources.tables import Table
+from pyspark.sql.types import StructType
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -40,7 +39,10 @@ def by_key(result: DataFrame | pa.Table, *key: str) -> dict:
 
 
 def stored(spark, path) -> DataFrame:
-    return Table(Folder(spark, path)).read()
+    """A result table as Spark's plain reader sees it."""
+    schema = StructType.fromJson(json.loads((Path(path) / "_schema").read_text()))
+    file_format = "json" if any(Path(path).rglob("part-*.json")) else "parquet"
+    return spark.read.load(str(path), file_format, schema).select(*(f"`{name}`" for name in schema.names))
 
 
 def _same(left, right) -> bool:

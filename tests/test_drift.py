@@ -1,6 +1,7 @@
 """Drift tests that SQL cannot state, and the properties of the statistic."""
 
 import itertools
+import json
 from collections import defaultdict
 from fractions import Fraction
 
@@ -14,8 +15,8 @@ from tidemark.functions.exact_ks import share_reaching_gap
 from tidemark.functions.sql import literal_rows
 from tidemark.operators import drift
 from tidemark.operators.profile import value_counts
-from tidemark.plans import monitoring
-from tidemark.spec import INCOME
+from tidemark.plans import ingestion, monitoring
+from tidemark.spec import INCOME, hyphenated
 
 TABLES = made_up.awkward_tables()
 REQUESTS = brute_force.requests(TABLES["prediction_log"])
@@ -84,14 +85,46 @@ def test_the_statistic_is_symmetric_and_spans_zero_to_one(spark):
     assert verdict([1, 2, 2, 5, 9], [2, 6, 7]) == verdict([2, 6, 7], [1, 2, 2, 5, 9])
 
 
-@pytest.mark.parametrize("job", [monitoring.daily_drift, monitoring.load_drift])
-def test_more_periods_than_fit_in_one_pass(spark, job, awkward_dir, monkeypatch):
-    monkeypatch.setattr(drift, "PERIODS_PER_PASS", 12 if job is monitoring.daily_drift else 3)
+def test_more_loads_than_fit_in_one_pass(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(drift, "PERIODS_PER_PASS", 3)
+    job = monitoring.load_drift
     assert_same_rows(job(spark, awkward_dir), run_sql(STATED_RESULTS[job], awkward_dir))
 
 
-def test_a_rolling_baseline_resumes_after_its_last_finished_day(spark, tmp_path, output, monkeypatch):
-    monkeypatch.setattr(drift, "PERIODS_PER_PASS", 7)
+def test_a_longer_calendar_takes_no_more_spark_jobs(spark, tmp_path):
+    def n_jobs(n_days):
+        log = [made_up.logged(i, hours, made_up.person(i)) for i, hours in enumerate([0, 1, 24 * (n_days - 1)])]
+        data_dir = made_up.write_tables(tmp_path / str(n_days), **made_up.labelled_tables(20), prediction_log=log)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", data_dir)
+        result = monitoring.daily_drift(spark, data_dir)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert result.count() == 6 * n_days
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(data_dir))
+
+    assert n_jobs(200) == n_jobs(40)
+
+
+def test_raw_and_imported_json_logs_give_the_exact_verdicts(spark, tmp_path, output):
+    baseline = made_up.labelled_tables(80)
+    sent = [made_up.person(i % 25, age=80, capital_loss=None) for i in range(30)]
+    log = json.dumps([{"input": {hyphenated(name): value for name, value in row.items()}} for row in sent])
+    # The second file is deliberately cut off.
+    files = [{"file_id": 1, "json_text": log}, {"file_id": 2, "json_text": log[:-1]}]
+    data_dir = made_up.write_tables(tmp_path, **baseline, log_files=files)
+    found = by_key(monitoring.monitor_json_logs(spark, data_dir, output), "feature")
+    assert list(found.pop("capital_loss").values())[1:] == [80, 0, None, None, None, "no_data", True]
+    assert [row.file_id for row in stored(spark, output / "quarantined_log_files").collect()] == [2]
+    assert stored(spark, output / "json_log_drift_history").count() == 6
+
+    ingestion.import_json_logs(spark, data_dir, output)
+    imported = by_key(monitoring.monitor_drift(spark, data_dir, log_dir=output, exact=True), "feature")
+    for name, row in found.items():
+        gap = brute_force.ks_stat(values_of(baseline["person_features"], name), values_of(sent, name))
+        assert (row["n2"], row["method"], row["status"]) == (30, "exact", "drift" if name == "age" else "ok")
+        assert [row["p_value"], imported[name]["p_value"]] == pytest.approx([brute_force.exact_p(gap, 80, 30)] * 2)
+
+
+def test_a_rolling_baseline_resumes_after_its_last_finished_day(spark, tmp_path, output):
     baseline, baseline_day, expected = TABLES["person_features"], None, {}
     for day, rows in sorted(grouped(REQUESTS, lambda row: row["predicted_at"].date()).items()):
         samples = {name: (values_of(baseline, name), values_of(rows, name)) for name in INCOME.numeric}
@@ -114,8 +147,9 @@ def test_a_rolling_baseline_resumes_after_its_last_finished_day(spark, tmp_path,
 
 def test_an_absent_log_means_no_data(spark, tmp_path):
     data_dir = made_up.write_tables(tmp_path, **made_up.labelled_tables(10))
-    for log_dir in (None, tmp_path / "nothing served"):
-        verdicts = rows_of(monitoring.monitor_drift(spark, data_dir, log_dir=log_dir))
+    jobs = monitoring.monitor_drift, monitoring.monitor_json_logs
+    for job, log_dir in itertools.product(jobs, (None, tmp_path / "nothing served")):
+        verdicts = rows_of(job(spark, data_dir, log_dir=log_dir))
         assert [(row["n1"], row["status"], row["retrain"]) for row in verdicts] == [(10, "no_data", False)] * 6
     assert monitoring.rolling_baseline_drift(spark, data_dir).count() == 0
 

@@ -51,6 +51,8 @@ def test_only_one_complete_json_value_is_accepted(spark):
 
 def test_whole_numbers(spark):
     cases = {"37": 37, "-37.00": -37, "3.7e1": 37, "1.0E10": 10**10, str(2**63 - 1): 2**63 - 1}
+    cases |= {"370e-1": 37, "-0.0e7": 0, "0.05E+3": 50, "-9.223372036854775808e18": -(2**63)}
+    cases |= dict.fromkeys(["9.223372036854775808e18", "1e999999999", "3.70000000000000000000000001e1"])
     cases |= dict.fromkeys(["37.5", "3.75e1", "1e-1", "1e99", str(2**63)])
     cases |= dict.fromkeys(["", " 37", "37\n", "+37", "0x1", "true", None])
     assert evaluate(spark, documents.whole_number("x"), list(cases)) == list(cases.values())

@@ -10,6 +10,8 @@ from tidemark.operators import deliveries, logs, requests, runs
 from tidemark.operators.scoring import newest_model
 from tidemark.plans import profiling, registry
 from tidemark.sources.catalog import read_table
+from tidemark.sources.folders import Folder
+from tidemark.sources.tables import Table
 from tidemark.spec import INCOME
 
 
@@ -58,5 +60,12 @@ def test_one_scan_and_one_shuffle(spark, sample_dir, plan_of, job):
     assert (operators(plan)["Scan"], operators(plan)["Exchange"]) == (1, 1)
 
 
+def test_a_small_batch_narrows_the_stored_ids_before_any_are_moved(spark, plan_of, output):
+    history = Table(Folder(spark, output), ["day"]).overwrite(spark.range(5000).selectExpr("id", "id % 5 AS day"))
+    plan = plan_of(history.not_stored(spark.range(4999, 5001).selectExpr("id", "id % 5 AS day"), ["id"]))
+    assert re.search(r"BroadcastHashJoin LeftSemi BuildRight.*\n(.*(Project|Filter).*\n)*.*Scan parquet", plan)
+    assert re.search(r"PartitionFilters: \[.*day", plan)
+
+
 def test_a_busy_model_sends_two_runs_per_task(plan_of, table):
     assert "row_number(), 2, Partial" in plan_of(runs.serving_runs(table("run_artifacts")))

@@ -2,6 +2,7 @@
 
 import json
 import random
+from unittest.mock import patch
 
 import pytest
 
@@ -9,6 +10,7 @@ from tests import made_up
 from tests.made_up import HIGH, LOW
 from tests.support import assert_same_rows, by_key, rows_of, run_sql, stored
 from tests.test_jobs_against_sql import STATED_RESULTS
+from tidemark.operators import profile
 from tidemark.plans import evaluation, ingestion, labelling, monitoring, profiling, registry, serving, validation
 from tidemark.sources.catalog import read_table
 from tidemark.sources.folders import Folder
@@ -73,18 +75,39 @@ def test_a_repaired_load_moves_out_of_quarantine(spark, tmp_path, output):
     assert counts() == [100, 0, 2]
 
 
-def test_the_incremental_profile_reads_only_new_and_reloaded_loads(spark, tmp_path, awkward_dir, output):
+def test_the_incremental_profile_reads_only_new_grown_and_reloaded_loads(spark, tmp_path, awkward_dir, output):
     rows = TABLES["person_features"]
     loads = sorted({row["load_date"] for row in rows})
 
-    def add(name, chosen, **options):
-        data_dir = made_up.write_tables(tmp_path / name, person_features=chosen)
-        return profiling.incremental_profile(spark, data_dir, output, **options)
+    def loads_read(added, **options):
+        data_dir = made_up.write_tables(tmp_path, person_features=added)
+        with patch.object(profile, "moments", wraps=profile.moments) as moments:
+            profiling.incremental_profile(spark, data_dir, output, **options)
+        return sorted({row.load_date for call in moments.call_args_list for row in call.args[0].collect()})
 
-    add("late loads", [row for row in rows if row["load_date"] > loads[2]] + rows[:1])
-    tampered = [row | {"age": 0} if row["load_date"] > loads[2] else row for row in rows]
-    profile = add("all loads", tampered, reload=[loads[0].isoformat()])
-    assert_same_rows(profile, run_sql(STATED_RESULTS[profiling.incremental_profile], awkward_dir))
+    assert loads_read([row for row in rows if row["load_date"] > loads[2]] + rows[:1]) == [loads[0], *loads[3:]]
+    assert loads_read([row for row in rows[1:] if row["load_date"] <= loads[2]]) == loads[:3]
+    assert loads_read([]) == []
+    assert loads_read([], reload=[loads[4].isoformat()]) == [loads[4]]
+    result = profiling.incremental_profile(spark, tmp_path, output)
+    assert_same_rows(result, run_sql(STATED_RESULTS[profiling.incremental_profile], awkward_dir))
+
+
+def test_a_delivery_that_is_sent_again_gets_a_new_verdict(spark, tmp_path, output):
+    def deliver(job, name, **changes):
+        job(spark, made_up.write_tables(tmp_path / name, **made_up.delivery(1, 40, **changes)), output)
+        return read_table(spark, output, "person_features").count()
+
+    assert deliver(validation.validate_deliveries, "broken", sex="NA") == 0
+    assert deliver(ingestion.ingest_deliveries, "repaired") == 40
+    assert deliver(ingestion.ingest_deliveries, "broken again", race="NA") == 0
+    assert spark.read.parquet(f"{output}/features").count() == 40
+
+
+def test_plain_readers_see_each_exported_record_once(spark, awkward_dir, output):
+    counts = [serving.export_json_logs(spark, awkward_dir, output).count() for _ in range(2)]
+    lines = [line for file in (output / "json_log").rglob("*.json") for line in file.read_bytes().splitlines()]
+    assert counts == [len(lines), spark.read.json(f"{output}/json_log").count()]
 
 
 def test_labels_do_not_depend_on_batching_order_repeats_or_stops(spark, awkward_dir, output, stop_before_commit):
@@ -124,6 +147,9 @@ def test_compaction_keeps_every_value_and_survives_a_stop(spark, earlier_dir, aw
     assert_holds(earlier_dir)
     serving.compact_prediction_log(spark, awkward_dir, output)
     assert_holds(awkward_dir)
+    files = set((output / "compacted_log").rglob("*.parquet"))
+    serving.compact_prediction_log(spark, awkward_dir, output)
+    assert set((output / "compacted_log").rglob("*.parquet")) == files
 
 
 def test_registered_runs_never_change_and_refused_ones_can_follow(spark, tmp_path, output, stop_before_commit):

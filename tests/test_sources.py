@@ -1,6 +1,9 @@
 """Result tables, raw files and the shared folder."""
 
+import csv
+import io
 import json
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,7 +16,7 @@ from tidemark.functions.sql import literal_rows
 from tidemark.plans import evaluation, ingestion, serving
 from tidemark.plans.ingestion_sql import INGESTED_ROWS
 from tidemark.session import CHECKPOINT_DIR, scratch_path, shared_folder
-from tidemark.sources.files import read_numbered_lines
+from tidemark.sources.files import join_quoted_lines, read_numbered_lines
 from tidemark.sources.folders import CommitLog, Folder
 from tidemark.sources.tables import Table
 
@@ -28,52 +31,57 @@ def content(table_rows):
 
 def test_an_upsert_rewrites_only_the_partitions_that_hold_its_keys(spark, output):
     table = Table(Folder(spark, output), ["p"])
-    table.overwrite(rows(spark, (1, "a/b=%", "old"), (2, "a/b=%", "old"), (3, "07", "old"), (4, None, "old")))
-    untouched = table.read({("07",)}).inputFiles()
-    table.upsert(rows(spark, (1, "moved", "new"), (4, None, "new"), (5, "c", "new")), ["k"])
-    assert content(stored(spark, output)) == [
-        (1, "moved", "new"),
-        (2, "a/b=%", "old"),
+    table.overwrite(rows(spark, (1, "a/b=%", "old"), (2, "x", "old"), (3, "07", "old"), (4, None, "old")))
+    untouched = list(output.glob("p=07/*.parquet"))
+    table.upsert(rows(spark, (1, "x", "new"), (4, None, "new"), (5, "c", "new")), ["k"])
+    assert content(spark.read.parquet(str(output)).select(*"kpv")) == [
+        (1, "x", "new"),
+        (2, "x", "old"),
         (3, "07", "old"),
         (4, None, "new"),
         (5, "c", "new"),
     ]
-    assert table.read({("07",)}).inputFiles() == untouched
+    assert list(output.glob("p=07/*.parquet")) == untouched and len(list(output.glob("p=*"))) == 4
 
 
-def test_inserts_skip_known_keys_and_can_be_read_by_version(spark, output):
-    table = Table(Folder(spark, output), ["p"])
-    table.insert_new(rows(spark, (1, "a", "first")), ["k"])
-    assert table.insert_new(rows(spark, (1, "a", "again"), (2, "b", "second")), ["k"]) == {("a",), ("b",)}
-    assert content(table.read()) == [(1, "a", "first"), (2, "b", "second")]
-    assert (content(table.read(since=1)), table.partitions(since=1)) == ([(2, "b", "second")], {("b",)})
-
+@pytest.mark.parametrize("partitions_in_filter", [1000, 1])
+def test_inserts_skip_known_keys(spark, output, monkeypatch, partitions_in_filter):
+    monkeypatch.setattr("tidemark.sources.tables._PARTITIONS_IN_FILTER", partitions_in_filter)
+    table = Table(Folder(spark, output), ["p"]).insert_new(rows(spark, (1, "a", "first")), ["k"])
+    table.insert_new(rows(spark, (1, "a", "again"), (2, "b", "second")), ["k"])
+    assert content(stored(spark, output)) == [(1, "a", "first"), (2, "b", "second")]
 
-def test_compaction_merges_crowded_partitions_once(spark, output, monkeypatch):
-    monkeypatch.setattr("tidemark.sources.tables.PIECES_PER_MERGE", 2)
-    table = Table(Folder(spark, output), ["p"]).write(rows(spark, (9, "quiet", "x")), progress="kept")
-    for k in range(5):
-        table.write(rows(spark, (k, "busy", "x"))).compact()
-    assert [row[0] for row in content(stored(spark, output))] == [0, 1, 2, 3, 4, 9]
-    assert (len(table.read().inputFiles()), table.progress) == (4, "kept")
-    assert content(table.read(since=1)) == [(4, "busy", "x")]
 
-
-def test_readers_keep_their_version_and_nothing_is_deleted(spark, output):
+def test_replaced_files_are_kept_outside_the_table(spark, output):
     table = Table(Folder(spark, output)).overwrite(rows(spark, (1, "a", "old")))
-    reader = table.read()
+    (old_file,) = output.glob("*.parquet")
     table.overwrite(rows(spark))
-    assert (content(reader), content(table.read())) == ([(1, "a", "old")], [])
-    (retired,) = table.retired_folders()
-    assert Path(retired).name in reader.inputFiles()[0]
+    assert content(spark.read.parquet(str(output))) == []
+    assert len(list((output.parent / "_replaced").rglob(old_file.name))) == 1
+
+
+@pytest.mark.parametrize(("change", "n_renames"), [("replace", 6), ("append", 3)])
+def test_a_stop_at_any_rename_is_made_good_by_the_next_write(spark, tmp_path, monkeypatch, change, n_renames):
+    old, new, move = [(1, "a", "old"), (2, "b", "old")], [(3, "a", "new"), (4, "b", "new")], Folder.move_to
+
+    def write(table):
+        return table.upsert(rows(spark, *new), ["k"]) if change == "replace" else table.append(rows(spark, *new), "b-1")
+
+    for stop_at in range(n_renames):
+        table = Table(Folder(spark, tmp_path / str(stop_at)), ["p"]).overwrite(rows(spark, *old))
+        moves = iter([move] * stop_at)
+        with monkeypatch.context() as patch, pytest.raises(StopIteration):
+            patch.setattr(Folder, "move_to", lambda source, target, moves=moves: next(moves)(source, target))
+            write(table)
+        assert content(write(table).read()) == old + new
 
 
-def test_a_second_writer_is_refused(spark, output):
-    first, second = Table(Folder(spark, output)), Table(Folder(spark, output))
-    first.write(rows(spark, (1, "a", "first")))
+def test_a_name_is_published_only_once(spark, output):
+    folder = Folder(spark, output)
+    folder.publish_json("note.json", "first")
     with pytest.raises(WriteConflictError):
-        second.write(rows(spark, (2, "a", "second")))
-    assert content(stored(spark, output)) == [(1, "a", "first")]
+        folder.publish_json("note.json", "second")
+    assert folder.read_json("note.json") == "first"
 
 
 def test_the_latest_commit_is_found_at_every_length(spark, output):
@@ -95,6 +103,41 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, configu
     }
 
 
+def test_records_agree_with_the_csv_module_whatever_the_quotes(spark, tmp_path, large_data_plans):
+    # Made up for the test: deliberately stray quotes, and a file that never closes one.
+    text = "".join(random.Random(0).choices('ab,,""\n', k=1500)) + '\nx"\n'
+    (tmp_path / "stray.csv").write_text(text)
+    (tmp_path / "open.csv").write_text('"a\nb"\n"c\nd\n')
+    records = join_quoted_lines(read_numbered_lines(spark, Folder(spark, tmp_path).matches("*.csv")))
+    found = [(Path(path).stem, *rest) for path, *rest in sorted(records.collect())]
+    assert found[:3] == [("open", 0, '"a\nb"'), ("open", 1, '"c'), ("open", 2, "d")]
+    parsed = [(number, next(csv.reader([record]))) for _, number, record in found[3:]]
+    assert parsed == list(enumerate(csv.reader(io.StringIO(text))))
+
+
+def test_a_quoted_line_break_moves_no_label(spark, tmp_path):
+    tables = made_up.delivery(0, 12)
+    tables["feature_lines"][2]["line_text"] = made_up.feature_line(occupation="two\nlines")
+    made_up.write_csv_files(tmp_path / "files", tables)
+    ingested = by_key(ingestion.ingest_deliveries(spark, tmp_path / "files"), "line_no")
+    labels = {line["line_no"]: line["line_text"][3:-1] for line in tables["target_lines"][1:]}
+    assert {number: row["income"] for number, row in ingested.items()} == labels
+    assert ingested[2]["occupation"] == "two\nlines"
+
+
+def test_logs_of_one_name_are_told_apart_and_a_grown_one_is_not_repeated(spark, tmp_path, output):
+    def import_log(folder, *ages):
+        (tmp_path / folder).mkdir(exist_ok=True)
+        records = [{"input": {"age": age}, "output": {"timestamp_utc": "2025-02-01T10:00:00Z"}} for age in ages]
+        (tmp_path / folder / "log.json").write_text(json.dumps(records))
+        return sorted(row.age for row in ingestion.import_json_logs(spark, tmp_path / folder, output).collect())
+
+    assert import_log("one server", 20) == [20]
+    assert import_log("another", 30) == [20, 30]
+    assert import_log("another", 30, 31) == [20, 30, 31]
+    assert import_log("another", 40) == [20, 30, 31, 40]
+
+
 def test_csv_files_ingest_like_the_tables_of_their_lines(spark, tmp_path, output):
     for delivery_id in (3, 12):
         tables = made_up.delivery(delivery_id, 20, occupation='Fitter "B", senior')
@@ -105,7 +148,7 @@ def test_csv_files_ingest_like_the_tables_of_their_lines(spark, tmp_path, output
     ingested = ingestion.ingest_deliveries(spark, tmp_path / "files", output)
     assert_same_rows(ingested, run_sql(INGESTED_ROWS, tmp_path / "tables"))
 
-    files = sorted(output.glob("delivery_reports/*/delivery_id=*/*.json"))
+    files = sorted(output.glob("delivery_reports/delivery_id=*/*.json"))
     reports = {file.parent.name.split("=")[1]: json.loads(file.read_text()) for file in files}
     statuses = {delivery: report["status"] for delivery, report in reports.items()}
     assert statuses == {"3": "success", "12": "success", "13": "no_targets_file", "14": "no_features_file"}

@@ -1,6 +1,8 @@
 """Streams give the batch result whatever the order and batching, also when stopped between two commits."""
 
+import json
 import random
+from unittest.mock import patch
 
 import pytest
 
@@ -12,17 +14,13 @@ from tidemark.plans.ingestion_sql import BAD_LINES
 from tidemark.sources.catalog import stream_table
 from tidemark.sources.folders import Folder
 from tidemark.sources.models import ModelStore
+from tidemark.sources.tables import Table
 from tidemark.streaming import feeds, monitors, retraining
 
 TABLES = made_up.awkward_tables()
 FEEDS = ["feature_lines", "api_requests", "prediction_log", "outcomes"]
 
 
-@pytest.fixture(autouse=True)
-def frequent_compaction(monkeypatch):
-    monkeypatch.setattr("tidemark.sources.tables.PIECES_PER_MERGE", 2)
-
-
 def arrivals(n: int) -> list[dict]:
     """The feeds, shuffled and cut into ``n`` parts, so that copies and partners land in different ones."""
     shuffled = {name: random.Random(0).sample(TABLES[name], len(TABLES[name])) for name in FEEDS}
@@ -36,7 +34,7 @@ def arrivals(n: int) -> list[dict]:
         (feeds.stream_score_requests, "quarantined_requests"),
         (feeds.stream_dedup_log, "audit_log"),
         (feeds.stream_outcome_join, "prediction_outcomes"),
-        (monitors.stream_prediction_monitor, "totals"),
+        (monitors.stream_prediction_monitor, "prediction_monitor"),
         (monitors.stream_drift, "window_drift"),
         (monitors.stream_input_quality, "input_quality"),
     ],
@@ -64,14 +62,33 @@ def test_three_batches_with_a_stop_in_the_second(spark, job, interrupted_table,
         assert drifted and by_key(stored(spark, output / "retrain_windows"), "window_start").keys() == drifted
 
 
-def test_hourly_traffic_remembers_requests_for_the_allowed_lateness(spark, tmp_path, output):
+def test_hourly_traffic_loses_no_row_to_lateness_or_to_a_wrong_date(spark, tmp_path, output):
     def deliver(*ids_and_hours):
         log = [made_up.logged(i, hours, None, prediction=made_up.LOW) for i, hours in ids_and_hours]
         hours = monitors.stream_hourly_traffic(spark, made_up.write_tables(tmp_path, prediction_log=log), output)
         return [row["n"] for _, row in sorted(by_key(hours, "hour").items())]
 
-    assert deliver((1, 0), (2, 200), (3, 300)) == [1, 1, 1]
-    assert deliver((1, 0), (4, 0.5), (2, 200), (5, 200.5)) == [1, 2, 1]
+    assert deliver((1, 0), (2, 200), (3, 24 * 365)) == [1, 1, 1]
+    assert deliver((1, 0), (4, 0.5), (2, 200), (5, 200.5)) == [2, 2, 1]
+    assert deliver((6, 0), (4, 0.5)) == [3, 2, 1]
+
+
+@pytest.mark.parametrize("job", [feeds.stream_score_requests, feeds.stream_dedup_log], ids=lambda job: job.__name__)
+def test_a_batch_reads_no_stored_rows(spark, tmp_path, output, job):
+    for tables in arrivals(3):
+        made_up.write_tables(tmp_path, **tables)
+    data_dir = made_up.write_tables(tmp_path, model_terms=TABLES["model_terms"])
+    with patch.object(Table, "read", autospec=True, side_effect=Table.read) as read:
+        job(spark, data_dir, output, files_per_batch=1)
+    assert read.call_count == 1
+
+
+def test_the_stream_and_the_batch_job_can_share_a_log(spark, tmp_path, output):
+    made_up.write_tables(tmp_path, model_terms=made_up.model(1))
+    stream, batch = feeds.stream_score_requests, serving.score_requests
+    for request_id, job in enumerate([stream, batch, stream]):
+        answers = job(spark, made_up.write_tables(tmp_path, api_requests=[made_up.valid_request(request_id)]), output)
+    assert sorted(row.request_id for row in answers.collect()) == [0, 1, 2]
 
 
 def test_a_feed_without_files_gives_no_rows(spark, tmp_path):
@@ -119,6 +136,21 @@ def test_the_running_scorer_changes_to_the_retrained_model(spark, tmp_path, outp
     assert by_key(retraining.stream_retrain_and_swap(spark, data_dir, output), "request_id")[3]["model_id"] == 5
 
 
+@pytest.mark.parametrize("case", ["early in a backlog", "beside a future-dated row", "in the served requests"])
+def test_drift_is_found_wherever_it_is(spark, tmp_path, output, case):
+    drifted = traffic(0, 0, age=85)["prediction_log"]
+    feed = {
+        "early in a backlog": {"prediction_log": drifted + traffic(120, 30)["prediction_log"]},
+        "beside a future-dated row": {"prediction_log": [*drifted, made_up.logged(999, 24 * 365, made_up.person())]},
+        "in the served requests": {
+            "api_requests": [made_up.request(row["request_id"], json.dumps(row["inputs"])) for row in drifted]
+        },
+    }
+    tables = {**made_up.labelled_tables(120), "model_terms": made_up.model(4), "api_requests": [], "prediction_log": []}
+    retraining.stream_retrain_and_swap(spark, made_up.write_tables(tmp_path, **tables | feed[case]), output)
+    assert ModelStore(Folder(spark, output)).current().model_id == 5
+
+
 def test_a_failed_retraining_does_not_stop_the_service(spark, tmp_path, output):
     tables = made_up.labelled_tables(120) | {"person_targets": [], "model_terms": made_up.model(4)}
     feed = {"prediction_log": traffic(0, 0, age=85)["prediction_log"], "api_requests": [made_up.valid_request(1)]}

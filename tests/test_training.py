@@ -13,8 +13,7 @@ from tests.brute_force import DenseModel
 from tests.made_up import HIGH, LOW
 from tests.support import by_key, rows_of, run_sql, stored
 from tidemark.errors import TrainingError
-from tidemark.plans import evaluation, experiments, serving, training
-from tidemark.session import NEWTON_WIDTH
+from tidemark.plans import evaluation, experiments, features, registry, serving, training
 from tidemark.sources.folders import Folder
 from tidemark.sources.models import ModelStore, load_preprocessor
 
@@ -26,6 +25,18 @@ def published(spark, output):
     return ModelStore(Folder(spark, output)).current()
 
 
+def registered_reports(spark, output) -> dict:
+    entries = by_key(registry.register_runs(spark, output), "artifact")
+    return {name: json.loads(entry["payload"]) for name, entry in entries.items()}
+
+
+def assert_reports_describe(spark, output, n_rows: int):
+    """The published version can be registered, and all its reports are about its own rows."""
+    reports = registered_reports(spark, output)
+    assert len(reports) == 6 and reports["feature_engineering_metadata"]["n_rows"] == n_rows
+    assert reports["ingestion_report"]["rows"] == reports["validation_report"]["structure"]["rows"] == n_rows
+
+
 def assert_predicts_like(model: DenseModel, rows: list[dict]):
     assert np.abs(model.predict(rows) - [row["p_high"] for row in rows]).max() < 1e-3
 
@@ -59,10 +70,12 @@ def test_training_reaches_the_optimum_and_publishes_a_whole_version(spark, awkwa
 
 def test_null_as_its_own_category_can_predict(spark, tmp_path, output):
     tables = made_up.labelled_tables(200)
-    for features, target in zip(*tables.values()):
-        features["race"] = None if target["income"] == HIGH else "a"
+    for row, target in zip(*tables.values()):
+        row["race"] = None if target["income"] == HIGH else "a"
     data_dir = made_up.write_tables(tmp_path, **tables)
+    features.fit_preprocessor(spark, made_up.write_tables(tmp_path / "other", **made_up.labelled_tables(60)), output)
     training.train_classifier(spark, data_dir, output, null_policy="category")
+    assert_reports_describe(spark, output, 200)
     assert evaluation.evaluate_model(spark, data_dir, model_dir=output).first().roc_auc > 0.999
 
 
@@ -76,9 +89,7 @@ def test_training_needs_both_classes(spark, tmp_path, output):
     assert [(row.roc_auc, row.best) for row in search.collect()] == [(None, False)] * 4
 
 
-@pytest.mark.parametrize(("solver", "width_limit"), [("newton", 2048), ("l-bfgs", 0)])
-def test_both_solvers_minimise_the_objective(spark, sample_dir, output, configure, solver, width_limit):
-    configure({NEWTON_WIDTH: width_limit})
+def test_the_coefficients_minimise_the_objective(spark, sample_dir, output):
     tables = {name: rows_of(run_sql(f"FROM {name}", sample_dir)) for name in ("person_features", "person_targets")}
     optimum = DenseModel(tables["person_features"], brute_force.labelled(tables))
     found = by_key(experiments.logistic_coefficients(spark, sample_dir, output), "feature", "category")
@@ -86,7 +97,7 @@ def test_both_solvers_minimise_the_objective(spark, sample_dir, output, configur
     coefficients = np.array([found[column]["coefficient"] for column in optimum.columns])
     assert optimum.objective(coefficients) <= optimum.objective(optimum.coefficients) * (1 + 1e-5)
     report = json.loads((output / "solver_report.json").read_text())
-    assert (report["solver"], report["converged"]) == (solver, True)
+    assert (report["solver"], report["converged"]) == ("l-bfgs", True)
 
 
 def test_cross_validation_never_learns_from_the_scored_fold(spark, awkward_dir, output):
@@ -112,6 +123,7 @@ def test_regularization_search_publishes_the_best_model(spark, awkward_dir, outp
     best = max(sorted(results), key=lambda c: results[c]["roc_auc"])
     assert [c for c in results if results[c]["best"]] == [best]
     assert published(spark, output).folder.read_json("training_metadata.json")["c"] == best
+    assert_reports_describe(spark, output, len(train))
 
 
 def test_retraining_with_feedback(spark, awkward_dir, output, large_data_plans):
@@ -123,6 +135,7 @@ def test_retraining_with_feedback(spark, awkward_dir, output, large_data_plans):
     rows = [row | scores[key] for key, row in expected.items()]
     assert_predicts_like(DenseModel(rows, rows), rows)
     assert published(spark, output).baseline.read().count() == len(rows)
+    assert_reports_describe(spark, output, len(rows))
 
 
 def test_backtest_uses_only_labels_known_at_the_time(spark, awkward_dir):

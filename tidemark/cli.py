@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tidemark.errors import TidemarkError
 from tidemark.jobs import JOBS
-from tidemark.plans.monitoring import monitor_drift
+from tidemark.plans.monitoring import monitor_drift, monitor_json_logs
 from tidemark.plans.validation import validate_dataset
 from tidemark.session import build_session
 
@@ -82,4 +82,4 @@ def main(argv: Sequence[str] | None = None) -> int:
         result = spark.read.parquet(result_path)
     if n_shown:
         result.show(n_shown, truncate=40)
-    return EXIT_RETRAIN if job is monitor_drift and result.first().retrain else 0
+    return EXIT_RETRAIN if job in (monitor_drift, monitor_json_logs) and result.first().retrain else 0

@@ -5,11 +5,16 @@ from tidemark.functions.sql import literal
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 _WHOLE_NUMBER = r"\A-?[0-9]+(\.0+)?\z"
 _NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
-_EXPONENT_FORM = r"\A-?[0-9]{1,19}(\.[0-9]{1,18})?[eE]\+?[0-9]{1,2}\z"
+_EXPONENT_FORM = r"\A(-?[0-9]+)(?:\.([0-9]+))?[eE]([-+]?0*[0-9]{1,9})\z"
 _TIME_WITH_OFFSET = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[-+]\d\d(:?\d\d)?)\z"
 
-# Read as text, a number too large for a double starts with a quotation mark.
-_START_OF_NON_STRING = r'\A([-0-9\[{"]|true|false)'
+# Everything up to the next number with a fraction or an exponent that stands outside a string, and that number.
+_UP_TO_FRACTION = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^-"0-9]++|-?[0-9]++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)(?=\s*+[,\]}])"
+)
+
+_START_OF_NON_STRING = r"\A([-0-9\[{]|true|false)"
 
 
 def complete_json(text: str, data_type: str) -> str:
@@ -29,12 +34,24 @@ def complete_json(text: str, data_type: str) -> str:
         )[0]"""
 
 
+def with_exact_numbers(text: str) -> str:
+    """The JSON text with its non-integers in quotes, so that they are not rounded to a double when read as text."""
+    quoted_numbers = f"""regexp_replace({text}, {literal(_UP_TO_FRACTION)}, '$1"$2"')"""
+    return f"if({text} RLIKE '[0-9][.eE]', {quoted_numbers}, {text})"
+
+
 def whole_number(text: str) -> str:
-    """The 64-bit integer written as ``37``, ``37.0`` or ``3.7e1``."""
-    exact = f"try_cast({text} AS DECIMAL(38, 18))"
+    """The 64-bit integer written as ``37``, ``37.0`` or ``3.7e1``. Digits are moved, never rounded."""
+    whole, fraction, exponent = (f"regexp_extract({text}, {literal(_EXPONENT_FORM)}, {part})" for part in (1, 2, 3))
+    parts = f"trim(TRAILING '0' FROM {whole} || {fraction}) AS digits, length({whole}) + bigint({exponent}) AS point"
+    shifted = """
+        CASE WHEN number.digits IN ('', '-') THEN 0
+             WHEN number.point - length(number.digits) BETWEEN 0 AND 18
+             THEN try_cast(rpad(number.digits, int(number.point), '0') AS BIGINT) END"""
     return f"""
         CASE WHEN {text} RLIKE {literal(_WHOLE_NUMBER)} THEN try_cast(substring_index({text}, '.', 1) AS BIGINT)
-             WHEN {text} RLIKE {literal(_EXPONENT_FORM)} AND {exact} % 1 = 0 THEN try_cast({exact} AS BIGINT) END"""
+             WHEN {text} RLIKE {literal(_EXPONENT_FORM)}
+             THEN transform(array(struct({parts})), number -> {shifted})[0] END"""
 
 
 def real_number(text: str) -> str:

@@ -19,6 +19,7 @@ INDEX_PREFIX = "Unnamed"
 _INTEGER = r"\A-?[0-9]{1,18}\z"
 _DECIMAL = r"\A-?[0-9]{1,18}(\.[0-9]+)?\z"
 _FIELD_AFTER_COMMA = r',((?:"(?:[^"]++|"")*+"?)?[^,]*+)'
+_OPEN_AT_END = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 _QUOTED_PART = r'\A"((?:[^"]++|"")*+)"?'
 
 
@@ -36,6 +37,11 @@ def csv_fields(line: str) -> str:
              ELSE split({line}, ',') END"""
 
 
+def ends_inside_quotes(line: str) -> str:
+    """Whether a line that starts a record leaves a quoted field open, so that the record goes on in the next line."""
+    return f"""(contains({line}, '"') AND {line} RLIKE {literal(_OPEN_AT_END)})"""
+
+
 def strip(text: str) -> str:
     """The text without outer white space of any kind; ``trim`` alone removes only spaces."""
     return f"btrim({text}, {literal(WHITE_SPACE)})"

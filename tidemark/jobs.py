@@ -1,6 +1,7 @@
 """Every job that the command line offers, by stage of a model's life."""
 
 from tidemark.plans import (
+    any_csv,
     estimates,
     evaluation,
     experiments,
@@ -20,6 +21,7 @@ from tidemark.streaming import feeds, monitors, retraining
 JOBS = {
     "ingest": (
         ingestion.ingest_deliveries,
+        any_csv.ingest_any_csv,
         ingestion.ingestion_report,
         ingestion.infer_csv_schema,
         ingestion.quarantine_csv_lines,
@@ -96,6 +98,7 @@ JOBS = {
     ),
     "monitor": (
         monitoring.monitor_drift,
+        monitoring.monitor_json_logs,
         monitoring.snapshot_baseline,
         monitoring.daily_drift,
         monitoring.caller_drift,

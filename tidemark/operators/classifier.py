@@ -4,17 +4,24 @@ from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tidemark.errors import TrainingError
 from tidemark.functions.sql import literal_rows
 from tidemark.operators.labels import is_positive
 from tidemark.operators.preprocess import MOST_FREQUENT, Preprocessor
 from tidemark.operators.scoring import INTERCEPT, Model, load_model
-from tidemark.operators.solvers import MAX_ITERATIONS, Solution, solve_by_lbfgs, solve_by_newton
-from tidemark.session import NEWTON_WIDTH, Staged, materialize, size_limit
+from tidemark.session import materialize, scratch_path
 from tidemark.spec import DatasetSpec
 
+MAX_ITERATIONS = 1000
+
+# The solver stops when its steps lower the objective by less than this share of it.
+TOLERANCE = 1e-7
+
 
 @dataclass
 class Classifier:
@@ -31,13 +38,22 @@ class Classifier:
 class TrainingSet:
     """Labelled rows, encoded once for any number of fits.
 
-    They are materialized, so an executor that is lost during a solver's passes costs a re-read and no joins.
+    They are stored, so an executor that is lost during the solver's passes costs a re-read and no joins.
     """
 
     def __init__(self, rows: DataFrame, preprocessor: Preprocessor, spec: DatasetSpec):
         self._preprocessor, self._spec = preprocessor, spec
-        label = f"double({is_positive(spec)}) AS label"
-        self._encoded = materialize(preprocessor.assemble(rows).selectExpr(label, "numeric_values", "hot_positions"))
+        spark, n_numeric = rows.sparkSession, len(preprocessor.scalings)
+        # Structs written in the storage layout of sparse ML vectors can be read back as vectors, without any UDF.
+        sparse_vector = f"""struct(
+            0Y AS type,
+            {preprocessor.width} AS size,
+            concat(slice(sequence(0, {n_numeric}), 1, {n_numeric}), hot_positions) AS indices,
+            concat(numeric_values, array_repeat(1D, size(hot_positions))) AS values) AS features"""
+        label, path = f"double({is_positive(spec)}) AS label", scratch_path(spark, "vectors")
+        preprocessor.assemble(rows).selectExpr(label, sparse_vector).write.parquet(path)
+        schema = StructType().add("label", "double").add("features", VectorUDT())
+        self._encoded = spark.read.schema(schema).parquet(path)
         self.n_rows, self.n_positive = self._encoded.selectExpr("count(*)", "count_if(label = 1)").first()
 
     @property
@@ -45,26 +61,32 @@ class TrainingSet:
         return 0 < self.n_positive < self.n_rows
 
     def fit(self, c: float = 1.0, model_id: int = 0) -> Classifier:
-        """Fit with inverse regularisation strength ``c``, each class holding half of all weight."""
+        """Minimise ||coefficients||^2 / 2 + c * sum(weight * log loss), each class holding half of all weight."""
         if not self.has_both_classes:
             absent = self._spec.negative if self.n_positive else self._spec.positive
             raise TrainingError(f"Cannot train: no training row has the class {absent}.")
         class_rows = f"if(label = 1, {self.n_positive}L, {self.n_rows - self.n_positive}L)"
-        weighted = Staged(self._encoded.selectExpr("*", f"{self.n_rows} / (2 * {class_rows}) AS weight"), self.n_rows)
-        narrow = self._preprocessor.width <= size_limit(self._encoded.sparkSession, NEWTON_WIDTH)
-        solution = (solve_by_newton if narrow else solve_by_lbfgs)(weighted, self._preprocessor, c)
+        solution = LogisticRegression(
+            family="binomial",
+            weightCol="weight",
+            regParam=1 / (c * self.n_rows),
+            standardization=False,
+            maxIter=MAX_ITERATIONS,
+            tol=TOLERANCE,
+        ).fit(self._encoded.selectExpr("*", f"{self.n_rows} / (2 * {class_rows}) AS weight"))
+        iterations = solution.summary.totalIterations
         facts = {
             "c": c,
             "n_train_samples": self.n_rows,
-            "solver": solution.solver,
-            "iterations": solution.iterations,
-            "converged": solution.iterations < MAX_ITERATIONS,
+            "solver": "l-bfgs",
+            "iterations": iterations,
+            "converged": iterations < MAX_ITERATIONS,
         }
         return Classifier(model_id, materialize(self._as_terms(solution, model_id)), facts)
 
-    def _as_terms(self, solution: Solution, model_id: int) -> DataFrame:
-        spark = self._encoded.sparkSession
-        weights = pa.table({"position": range(len(solution.coefficients)), "weight": solution.coefficients})
+    def _as_terms(self, solution: LogisticRegressionModel, model_id: int) -> DataFrame:
+        spark, coefficients = self._encoded.sparkSession, solution.coefficients.toArray()
+        weights = pa.table({"position": range(len(coefficients)), "weight": coefficients})
         set_by_null = "is_mode" if self._preprocessor.null_policy == MOST_FREQUENT else "category IS NULL"
         terms = (
             self._preprocessor.slots()

@@ -19,25 +19,40 @@ LINE_KEY = ["delivery_id", "line_no"]
 GOOD_LINE = "line_no > 0 AND reason IS NULL"
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add each line's ``fields``."""
     return lines.selectExpr("*", f"{once(text.csv_fields('line_text'))} AS fields")
 
 
+def _with_feature_positions(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Add what the header of each line's file says: its ``width``, and the features' ``positions``, -1 if absent."""
+    names = f"transform(fields, header -> replace({text.strip('header')}, '-', '_')) AS names"
+    positions = f"transform(array({literals(spec.features)}), name -> int(array_position(names, name)) - 1)"
+    headers = with_fields(lines.where("line_no = 0")).selectExpr("delivery_id", names)
+    layouts = headers.selectExpr("delivery_id", "size(names) AS width", f"{positions} AS positions")
+    return Lookup(layouts, BY_DELIVERY).attach(lines, "left")
+
+
 def parse_feature_lines(
-    lines: DataFrame, spec: DatasetSpec, missing_tokens: Sequence[str] = text.MISSING_TOKENS
+    lines: DataFrame, spec: DatasetSpec, missing_tokens: Sequence[str] = text.MISSING_TOKENS, by_header: bool = False
 ) -> DataFrame:
     """Every line with its cleaned, typed features, and for a bad data line its ``reason``, ``feature`` and text.
 
-    No line is dropped, so one pass serves the clean table, the quarantine and the report.
+    No line is dropped, so one pass serves the clean table, the quarantine and the report. With ``by_header`` the
+    features are found by name, in any order and among any other columns.
     """
-    width = len(spec.features) + 1
-    cleaned = _with_fields(lines).selectExpr(
-        *LINE_KEY,
-        "line_text",
+    if by_header:
+        lines, width, incomplete = _with_feature_positions(lines, spec), "width", "nvl(array_min(positions), -1) < 0"
+        positions = [f"positions[{number}]" for number in range(len(spec.features))]
+    else:
+        width, incomplete = len(spec.features) + 1, "false"
+        positions = range(1, width)
+    cleaned = with_fields(lines).selectExpr(
+        *lines.columns,
         "size(fields) AS n_fields",
         *(
             f"{text.clean_field(f'get(fields, {position})', missing_tokens)} AS {quote(name)}"
-            for position, name in enumerate(spec.features, start=1)
+            for position, name in zip(positions, spec.features)
         ),
     )
     first_bad = " ".join(f"WHEN NOT {text.is_integer(quote(name))} THEN {literal(name)}" for name in spec.numeric)
@@ -45,6 +60,7 @@ def parse_feature_lines(
         "*",
         f"CASE WHEN n_fields != {width} THEN string(NULL) {first_bad} END AS feature",
         f"""CASE WHEN line_no <= 0 THEN NULL
+                 WHEN {incomplete} THEN 'missing_column'
                  WHEN line_text = '' THEN 'empty'
                  WHEN n_fields < {width} THEN 'too_few_fields'
                  WHEN n_fields > {width} THEN 'too_many_fields'
@@ -100,7 +116,7 @@ def infer_columns(lines: DataFrame) -> DataFrame:
 
     Fields are summed up by line width before they meet the header, so no line takes part in a join.
     """
-    fields = _with_fields(lines).selectExpr(
+    fields = with_fields(lines).selectExpr(
         *LINE_KEY, "size(fields) AS width", "posexplode(fields) AS (position, field)"
     )
     observed = (
@@ -132,7 +148,7 @@ def infer_columns(lines: DataFrame) -> DataFrame:
 def find_target_columns(lines: DataFrame, spec: DatasetSpec) -> Lookup:
     """The target column of each targets file that has one: the column so named, else its only data column."""
     name = literal(spec.target)
-    headers = _with_fields(lines.where("line_no = 0")).selectExpr(
+    headers = with_fields(lines.where("line_no = 0")).selectExpr(
         "*",
         f"filter(fields, header -> NOT {text.is_index_header('header')}) AS candidates",
         f"""CASE WHEN array_contains(fields, {name}) THEN {name}
@@ -149,7 +165,7 @@ def parse_target_lines(
 ) -> DataFrame:
     """Every data line's normalised label, with a ``status`` that says whether it is one of the classes."""
     label = quote(spec.target)
-    return _with_fields(target_columns.attach(lines.where("line_no > 0"), "left")).selectExpr(
+    return with_fields(target_columns.attach(lines.where("line_no > 0"), "left")).selectExpr(
         *LINE_KEY,
         "target_column",
         f"{text.clean_label('get(fields, target_position)', missing_tokens)} AS {label}",

@@ -6,7 +6,7 @@ is one for each way in which samples are compared, so that no sample is ever cop
 
 - ``gaps_between``: any number of groups, each with its own two samples;
 - ``gaps_to_baseline``: any number of groups against one shared sample;
-- ``gaps_of_pairs``: periods of the calendar, which may overlap, paired in any way.
+- ``gaps_of_pairs``: a few samples, which may overlap, paired in any way.
 """
 
 from collections.abc import Mapping, Sequence
@@ -22,7 +22,7 @@ from tidemark.functions.stats import flush_to_zero, kolmogorov_tail
 from tidemark.operators.lookups import Lookup
 from tidemark.operators.profile import with_shares
 from tidemark.operators.running import running_sums
-from tidemark.session import concurrently, materialize, materialize_columns, stage
+from tidemark.session import concurrently, materialize, stage
 
 # A p-value below SIGNIFICANCE means drift. It can be computed exactly for samples of up to EXACT_LIMIT values.
 SIGNIFICANCE = 0.05
@@ -33,7 +33,6 @@ PERIODS_PER_PASS = 48
 
 # Two samples of one table of counts, each chosen by a SQL condition.
 Pair = tuple[str, str]
-IS_BASELINE = "day IS NULL"
 
 
 def _gap(first: str, first_total: str, second: str, second_total: str) -> str:
@@ -89,19 +88,18 @@ def gaps_to_baseline(baseline: DataFrame, samples: DataFrame, by: Sequence[str])
 class Distributions:
     """The distribution functions of a few dozen samples at every value, one column each, from a single sort."""
 
-    def __init__(self, counts: DataFrame, samples: Sequence[str], reusable: bool = False):
+    def __init__(self, counts: DataFrame, samples: Sequence[str]):
         self._samples = list(samples)
         columns = [f"n{i}" for i in range(len(samples))]
         sums = (f"sum(if({sample}, n, 0)) AS {column}" for sample, column in zip(samples, columns))
         side_by_side = stage(without_null_counts(counts).groupBy("feature", "value").agg(*exprs(*sums)))
         sizes = {feature: totals for feature, *totals in side_by_side.rows.groupBy("feature").sum(*columns).collect()}
         self._sizes = f"{constant(sizes, 'MAP<STRING, ARRAY<BIGINT>>')}[feature] AS sizes"
-        functions = (
+        self._functions = (
             running_sums(side_by_side, ["feature"], ["value"], columns)
             .selectExpr("*", self._sizes)
             .selectExpr("feature", *(f"try_divide(n{i}_before, sizes[{i}]) AS f{i}" for i in range(len(samples))))
         )
-        self._functions = materialize_columns(functions) if reusable else functions
 
     def gaps(self, pairs: Mapping[date, Pair], name: str) -> DataFrame:
         """One row per pair and feature, with the pair's date in the column ``name``."""
@@ -137,11 +135,6 @@ def gaps_of_pairs(counts: DataFrame, pairs: Mapping[date, Pair], name: str) -> D
     return reduce(DataFrame.unionByName, map(compare, passes))
 
 
-def with_baseline(daily_counts: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Counts that have a ``day`` together with a baseline's, which ``IS_BASELINE`` then tells apart."""
-    return daily_counts.unionByName(baseline, allowMissingColumns=True)
-
-
 def without_null_counts(counts: DataFrame) -> DataFrame:
     """Set the counts of null values to zero: they are not tested, but their group still gets a verdict."""
     return counts.selectExpr("* EXCEPT (n)", "if(value IS NULL, 0, n) AS n")

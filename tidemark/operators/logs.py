@@ -25,13 +25,18 @@ def between(log: DataFrame, first: date, last: date | None = None) -> DataFrame:
     return later.where(f"predicted_at < {start_of(last + timedelta(1))}") if last else later
 
 
+def with_inputs(log: DataFrame, *columns: str) -> DataFrame:
+    """request_id and the given expressions over the log's columns and input features."""
+    return log.select("*", "inputs.*").selectExpr("request_id", *columns)
+
+
 def logged_requests(log: DataFrame, *columns: str) -> DataFrame:
     """Each request once, with the given expressions over the log's columns and input features.
 
     Rows with one request_id are exact copies, so only the wanted columns need to be shuffled, and the copies
     within a task collapse before they are.
     """
-    return log.select("*", "inputs.*").selectExpr("request_id", *columns).distinct()
+    return with_inputs(log, *columns).distinct()
 
 
 def scored_requests(log: DataFrame, spec: DatasetSpec, *columns: str) -> DataFrame:
@@ -51,6 +56,17 @@ def as_json_records(log: DataFrame, spec: DatasetSpec) -> DataFrame:
     )
 
 
+def as_prediction_log(imported: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Records from JSON logs in the shape that the monitoring jobs read. Each is a request of its own."""
+    return imported.selectExpr(
+        "xxhash64(file_id, position) AS request_id",
+        "predicted_at",
+        f"struct({', '.join(quoted(spec.features))}) AS inputs",
+        "prediction",
+        "probability",
+    )
+
+
 def parse_log_files(files: DataFrame, spec: DatasetSpec) -> DataFrame:
     """One typed row per record of each (file_id, json_text); an unreadable file gives one row with a ``problem``.
 
@@ -68,7 +84,8 @@ def parse_log_files(files: DataFrame, spec: DatasetSpec) -> DataFrame:
         return f"{documents.whole_number(value) if name in spec.numeric else value} AS {quote(name)}"
 
     return (
-        files.selectExpr(
+        files.selectExpr("file_id", f"{once(documents.with_exact_numbers('json_text'))} AS json_text")
+        .selectExpr(
             "file_id", "json_text IS NULL AS is_null", f"{once(f'coalesce({well_shaped}, {one_by_one})')} AS records"
         )
         .selectExpr(

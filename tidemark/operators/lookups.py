@@ -31,6 +31,10 @@ class Lookup:
         copies = _join(salted.select(*quoted(self._key), "_salt").distinct(), self.facts, self._key, "inner")
         return _join(salted, copies, [*self._key, "_salt"], how).drop("_salt")
 
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows without facts if a broadcast can do that; a later join must still do it otherwise."""
+        return self.attach(rows, "semi") if self._fits_broadcast else rows
+
 
 def _join(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     renamed = {name: f"_key{i}" for i, name in enumerate(key)}

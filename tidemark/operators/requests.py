@@ -19,9 +19,9 @@ def check_requests(requests: DataFrame, spec: DatasetSpec) -> DataFrame:
     """
     in_range = {name: f"{quote(name)} BETWEEN {low} AND {high}" for name, (low, high) in spec.ranges.items()}
 
-    def parsed_as(field_type: str) -> str:
+    def parsed_as(field_type: str, body: str = "body") -> str:
         fields = ", ".join(f"{name} {field_type}" for name in quoted(spec.features))
-        return documents.complete_json("body", f"STRUCT<{fields}>")
+        return documents.complete_json(body, f"STRUCT<{fields}>")
 
     def broken_rule(name: str) -> str:
         field = quote(name)
@@ -47,7 +47,8 @@ def check_requests(requests: DataFrame, spec: DatasetSpec) -> DataFrame:
         transform(array({parsed_as("VARIANT")}), sent ->
             if(sent IS NULL, {malformed}, filter(array({checks}), check -> check.rule IS NOT NULL)))[0]"""
     return (
-        requests.selectExpr(*ENVELOPE, "body", f"{once(parsed_as('STRING'))} AS text")
+        requests.selectExpr(*ENVELOPE, "body", f"{once(documents.with_exact_numbers('body'))} AS exact")
+        .selectExpr(*ENVELOPE, "body", f"{once(parsed_as('STRING', 'exact'))} AS text")
         .selectExpr("*", f"inline(array(struct({features})))")
         .selectExpr("*", f"{once(plainly_valid)} AS plainly_valid")
         .selectExpr("*", f"{once(f'if(plainly_valid, array(), {looked_closer})')} AS violations")

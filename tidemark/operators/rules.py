@@ -1,6 +1,6 @@
 """Class balance, and the quality rules that turn a profile into a score and a verdict."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,8 +18,7 @@ MIN_CLASS_SHARE = 0.15
 FULL_SCORE = 100
 PENALTIES = {"warnings": 5, "errors": 20}
 
-# A report names this many of the commonest labels and counts all; a wrong target column could hold any number.
-CLASSES_NAMED = 100
+VERDICT = ["n_rows", "warnings", "errors", "score", "passed"]
 
 
 @dataclass(frozen=True)
@@ -30,6 +29,13 @@ class Rule:
     level: str
     broken_when: str
     message: str
+    null_limit: int | None = None
+
+    def explain(self, null_percentages: Mapping[str, float]) -> str:
+        """The rule's name and message. A rule on nulls adds the features that break it."""
+        over = {name: pct for name, pct in null_percentages.items() if self.null_limit and pct > self.null_limit}
+        features = ", ".join(f"{name} ({pct:g}%)" for name, pct in over.items())
+        return f"{self.name}: {self.message.format(features=features)}"
 
 
 RULES = (
@@ -37,7 +43,8 @@ RULES = (
         "nulls_over_5",
         "warnings",
         f"max_null_pct > {NULL_WARNING_PCT}",
-        f"Some feature is null in more than {NULL_WARNING_PCT}% of the rows.",
+        f"Null in more than {NULL_WARNING_PCT}% of the rows: {{features}}.",
+        NULL_WARNING_PCT,
     ),
     Rule(
         "strong_imbalance",
@@ -50,7 +57,8 @@ RULES = (
         "nulls_over_20",
         "errors",
         f"max_null_pct > {NULL_ERROR_PCT}",
-        f"Some feature is null in more than {NULL_ERROR_PCT}% of the rows.",
+        f"Null in more than {NULL_ERROR_PCT}% of the rows: {{features}}.",
+        NULL_ERROR_PCT,
     ),
     Rule(
         "unexpected_classes",

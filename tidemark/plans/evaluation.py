@@ -13,7 +13,7 @@ from tidemark.plans.labelling import IS_POSITIVE, features_and_targets, with_out
 from tidemark.session import concurrently, materialize
 from tidemark.sources.catalog import read_table
 from tidemark.sources.folders import Folder, output_folder
-from tidemark.sources.models import model_in_force
+from tidemark.sources.models import ModelStore, model_in_force
 from tidemark.sources.tables import Table
 from tidemark.spec import INCOME
 
@@ -40,10 +40,15 @@ def record_evaluation(scored: DataFrame, model_id: int, folder: Folder) -> DataF
 def evaluate_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Score all labelled rows with the newest stored model and record its confusion matrix, rates and ROC AUC."""
-    model = model_in_force(spark, data_dir, model_dir, INCOME)
-    scored = _scored_stored_rows(spark, data_dir, model)
-    return record_evaluation(scored, model.model_id, output_folder(spark, output_dir))
+    """Score all labelled rows with the newest stored model and record its confusion matrix, rates and ROC AUC.
+
+    If the model was published in the output folder, its version gets the report too.
+    """
+    folder, model = output_folder(spark, output_dir), model_in_force(spark, data_dir, model_dir, INCOME)
+    result = record_evaluation(_scored_stored_rows(spark, data_dir, model), model.model_id, folder)
+    if folder.path == Folder(spark, model_dir or data_dir).path and (version := ModelStore(folder).current()):
+        version.folder.write_report("evaluation_metrics", folder.read_json("evaluation_metrics.json"))
+    return result
 
 
 def compare_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:

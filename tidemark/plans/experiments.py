@@ -14,11 +14,11 @@ from tidemark.operators.preprocess import fit_preprocessor, fit_preprocessors
 from tidemark.operators.rules import class_counts
 from tidemark.operators.sampling import SEED, TEST_SIZE
 from tidemark.plans.labelling import IS_POSITIVE, stored_labelled_rows
-from tidemark.plans.training import save_classifier
+from tidemark.plans.training import record_classifier, record_preprocessor, record_training_data
 from tidemark.session import concurrently, materialize
 from tidemark.sources.catalog import read_table
 from tidemark.sources.folders import output_folder
-from tidemark.sources.models import ModelStore, save_preprocessor
+from tidemark.sources.models import ModelStore
 from tidemark.sources.tables import Table
 from tidemark.spec import INCOME
 
@@ -112,11 +112,12 @@ def regularization_search(
     measured = {c: roc_auc for c, (_, roc_auc) in attempts.items() if roc_auc is not None}
     best = min(measured, key=lambda c: (-measured[c], c), default=None)
     if best is not None:
+        classifier, roc_auc = attempts[best]
         concurrently(
             spark,
-            lambda: save_classifier(attempts[best][0], version, validation_roc_auc=measured[best]),
-            lambda: save_preprocessor(preprocessor, version.folder),
-            lambda: version.baseline.overwrite(training.drop(INCOME.target)),
+            lambda: record_classifier(classifier, validation, "validation", version, validation_roc_auc=roc_auc),
+            lambda: record_preprocessor(preprocessor, training, version),
+            lambda: record_training_data(training, training, version),
         )
         store.publish(version)
     sizes = {"n_train": training_set.n_rows, "n_validation": n_validation}

@@ -31,20 +31,25 @@ def fit_and_save_preprocessor(features: DataFrame, folder: Folder, null_policy:
         lambda: Table(folder / "encoded_columns").overwrite(loaded.slots()),
     )
     folder.write_json("original_feature_order.json", columns)
+    record_feature_metadata(loaded, n_rows, folder)
+    return loaded
+
+
+def record_feature_metadata(preprocessor: Preprocessor, n_rows: int, folder: Folder) -> None:
+    """Describe a preprocessor that was fitted on so many rows."""
     metadata = {
         "n_rows": n_rows,
-        "n_original_features": len(columns),
-        "n_numeric_features": len(loaded.numeric),
-        "n_categorical_features": len(loaded.text),
-        "n_final_features_after_encoding": loaded.width,
-        "one_hot_generated_features": loaded.n_text_slots,
+        "n_original_features": len(preprocessor.numeric) + len(preprocessor.text),
+        "n_numeric_features": len(preprocessor.numeric),
+        "n_categorical_features": len(preprocessor.text),
+        "n_final_features_after_encoding": preprocessor.width,
+        "one_hot_generated_features": preprocessor.n_text_slots,
         "transformations": {
             "numeric": ["missing values: median", "standardised by mean and population deviation"],
-            "categorical": [f"missing values: {null_policy}", "one-hot coded", "unseen values: all zeros"],
+            "categorical": [f"missing values: {preprocessor.null_policy}", "one-hot coded", "unseen values: all zeros"],
         },
     }
     folder.write_report("feature_engineering_metadata", metadata)
-    return loaded
 
 
 def _count_checking_width(preprocessor: Preprocessor, fitted_on: DataFrame, width: int) -> int:

@@ -8,41 +8,51 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.functions.sql import exprs, literal
 from tidemark.functions.text import MISSING_TOKENS
 from tidemark.functions.times import utc_now
-from tidemark.operators import deliveries, logs
+from tidemark.operators import deliveries, logs, rules
 from tidemark.operators.deliveries import BY_DELIVERY, LINE_KEY
 from tidemark.operators.lookups import Lookup
-from tidemark.operators.rules import CLASSES_NAMED, class_counts
+from tidemark.plans.classes import as_ingestion_entries, record_classes, record_classes_by_delivery
 from tidemark.session import concurrently, materialize
-from tidemark.sources.files import read_lines, read_log_files
+from tidemark.sources.files import CSV_FILES, read_lines, read_log_files
 from tidemark.sources.folders import Folder, output_folder
 from tidemark.sources.ingested import IngestedTables
 from tidemark.sources.tables import Table
 from tidemark.spec import INCOME
 
 
-def ingest_into(folder: Folder, data_dir: str, missing_tokens: Sequence[str] = MISSING_TOKENS) -> IngestedTables:
+def ingest_into(
+    folder: Folder, data_dir: str, missing_tokens: Sequence[str] = MISSING_TOKENS, by_header: bool = False
+) -> IngestedTables:
     """Ingest the deliveries in ``data_dir``, replacing whatever the folder held for them before."""
     spark, tables = folder.spark, IngestedTables(folder)
     feature_lines = read_lines(spark, data_dir, "feature_lines")
     target_lines = read_lines(spark, data_dir, "target_lines", required=False)
 
+    def parse_features() -> DataFrame:
+        return materialize(deliveries.parse_feature_lines(feature_lines, INCOME, missing_tokens, by_header))
+
     def parse_targets() -> tuple[Lookup, DataFrame]:
         columns = deliveries.find_target_columns(target_lines, INCOME)
         lines = deliveries.parse_target_lines(target_lines, columns, INCOME, missing_tokens)
         return columns, materialize(lines.where("target_column IS NOT NULL").select(*LINE_KEY, INCOME.target))
 
-    parsed, (target_columns, labels) = concurrently(
-        spark, lambda: materialize(deliveries.parse_feature_lines(feature_lines, INCOME, missing_tokens)), parse_targets
-    )
+    parsed, (target_columns, labels) = concurrently(spark, parse_features, parse_targets)
     features = target_columns.attach(deliveries.good_rows(parsed), "semi")
     delivered = feature_lines.select(BY_DELIVERY).union(target_lines.select(BY_DELIVERY))
 
     def report() -> None:
-        reports = materialize(_delivery_reports(parsed, target_lines, target_columns.facts, labels))
+        counts = materialize(rules.class_counts(labels, INCOME.target, BY_DELIVERY))
+        files, classes, all_classes = concurrently(
+            spark,
+            lambda: materialize(deliveries.summarize_feature_files(parsed, INCOME)),
+            lambda: record_classes_by_delivery(counts, folder / "delivery_classes", delivered),
+            lambda: record_classes(counts, folder / "ingestion_classes"),
+        )
+        reports = materialize(_delivery_reports(files, target_lines, target_columns.facts, classes))
         summary, _ = concurrently(
-            spark, lambda: _overall_report(reports), lambda: tables.reports.upsert(reports, BY_DELIVERY, reports)
+            spark, lambda: _overall_report(reports), lambda: tables.reports.upsert(reports, BY_DELIVERY)
         )
-        folder.write_report("ingestion_report", summary)
+        folder.write_report("ingestion_report", summary | as_ingestion_entries(all_classes))
 
     concurrently(
         spark,
@@ -71,21 +81,12 @@ def _overall_report(reports: DataFrame) -> dict[str, Any]:
 
 
 def _delivery_reports(
-    parsed: DataFrame, target_lines: DataFrame, target_columns: DataFrame, labels: DataFrame
+    files: DataFrame, target_lines: DataFrame, target_columns: DataFrame, classes: DataFrame
 ) -> DataFrame:
-    counts = class_counts(labels, INCOME.target, BY_DELIVERY)
-    commonest = (
-        counts.selectExpr("*", "row_number() OVER (PARTITION BY delivery_id ORDER BY n DESC, income) AS place")
-        .where(f"place <= {CLASSES_NAMED}")
-        .groupBy(BY_DELIVERY)
-        .agg(*exprs("sort_array(collect_list(income)) AS classes"))
-    )
     return (
-        deliveries.summarize_feature_files(parsed, INCOME)
-        .join(target_lines.groupBy(BY_DELIVERY).agg(*exprs("count(*) AS n_target_lines")), BY_DELIVERY, "full")
+        files.join(target_lines.groupBy(BY_DELIVERY).agg(*exprs("count(*) AS n_target_lines")), BY_DELIVERY, "full")
         .join(target_columns, BY_DELIVERY, "left")
-        .join(counts.groupBy(BY_DELIVERY).agg(*exprs("count(*) AS n_classes")), BY_DELIVERY, "left")
-        .join(commonest, BY_DELIVERY, "left")
+        .join(classes, BY_DELIVERY, "left")
         .selectExpr(
             "delivery_id",
             f"{literal(utc_now())} AS timestamp_utc",
@@ -97,7 +98,7 @@ def _delivery_reports(
             "nvl(duplicates, 0) AS duplicates_detected",
             "nvl(nulls, map()) AS null_values_per_column",
             "target_column",
-            "nvl(classes, array()) AS target_classes",
+            "if(n_classes IS NULL, array(), classes) AS target_classes",
             "nvl(n_classes, 0) AS n_target_classes",
             "nvl(n_quarantined, 0) AS quarantined_lines",
             "nvl(n_lines, 0) AS feature_lines",
@@ -106,16 +107,37 @@ def _delivery_reports(
     )
 
 
+def rate_deliveries(tables: IngestedTables, rows: DataFrame, only: Lookup | None = None) -> DataFrame:
+    """Apply the rules to the ingested ``rows`` of each delivery, or ``only`` of some, and store the verdicts."""
+    files = tables.reports.read().selectExpr(
+        "delivery_id", "if(status = 'success', rows, 0) AS n_rows", "feature_lines != target_lines AS row_mismatch"
+    )
+    if only:
+        files, rows = only.attach(files, "semi"), only.narrow(rows)
+    counts = rules.class_counts(rows, INCOME.target, BY_DELIVERY)
+    rated = rules.batch_verdicts(files, rows, counts, INCOME, "delivery_id")
+    return tables.verdicts.upsert(rated.select("delivery_id", *rules.VERDICT), BY_DELIVERY).read()
+
+
 def ingest_deliveries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, also_missing: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    also_missing: Sequence[str] = (),
+    by_header: bool = False,
 ) -> DataFrame:
     """Turn delivered features and targets files into clean, typed, labelled rows.
 
-    Stores features, targets, bad lines and a JSON report, all by delivery; a rerun replaces a delivery's output. A
-    delivery that lacks a file or a target column gives no rows, and its report says why. ``also_missing`` names
-    further tokens, such as '?', to be read as null.
+    Stores features, targets, bad lines and a JSON report, all by delivery; a rerun replaces a delivery's output, and
+    its verdict if the folder holds verdicts. A delivery that lacks a file or a target column gives no rows, and its
+    report says why. ``also_missing`` names further tokens, such as '?', to be read as null. A features file has an
+    index and then the features in order, unless ``by_header`` asks for them to be found by name.
     """
-    return ingest_into(output_folder(spark, output_dir), data_dir, (*MISSING_TOKENS, *also_missing)).rows()
+    tables = ingest_into(output_folder(spark, output_dir), data_dir, (*MISSING_TOKENS, *also_missing), by_header)
+    if tables.verdicts.exists:
+        files = (read_lines(spark, data_dir, name, required=False).select(BY_DELIVERY) for name in CSV_FILES)
+        rate_deliveries(tables, tables.rows(), Lookup(DataFrame.union(*files).distinct(), BY_DELIVERY))
+    return tables.rows()
 
 
 def ingestion_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -154,19 +176,23 @@ def normalize_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.parse_target_lines(lines, deliveries.find_target_columns(lines, INCOME), INCOME)
 
 
+def imported_predictions(folder: Folder) -> Table:
+    return Table(folder / "imported_predictions", ["day"])
+
+
+def readable_log_records(files: DataFrame, folder: Folder) -> DataFrame:
+    """The typed records of some JSON logs. Files that cannot be read are listed in a quarantine table."""
+    parsed = materialize(logs.parse_log_files(files, INCOME))
+    unreadable = parsed.where("problem IS NOT NULL").select("file_id", "problem")
+    Table(folder / "quarantined_log_files").upsert(unreadable, ["file_id"], files)
+    return parsed.where("problem IS NULL").drop("problem")
+
+
 def import_json_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten prediction logs kept as whole JSON arrays into a typed table laid out by day.
 
     Unreadable files are listed in a quarantine table. Records that were imported before are not added again.
     """
-    folder, files = output_folder(spark, output_dir), read_log_files(spark, data_dir)
-    parsed = materialize(logs.parse_log_files(files, INCOME))
-    records = parsed.where("problem IS NULL").selectExpr("* EXCEPT (problem)", logs.DAY)
-    unreadable = parsed.where("problem IS NOT NULL").select("file_id", "problem")
-    imported = Table(folder / "imported_predictions", ["day"])
-    concurrently(
-        spark,
-        lambda: imported.insert_new(records, ["file_id", "position"]),
-        lambda: Table(folder / "quarantined_log_files").upsert(unreadable, ["file_id"], files),
-    )
-    return imported.read().drop("day")
+    folder = output_folder(spark, output_dir)
+    records = readable_log_records(read_log_files(spark, data_dir), folder).selectExpr("*", logs.DAY)
+    return imported_predictions(folder).insert_new(records, ["file_id", "position"]).read().drop("day")

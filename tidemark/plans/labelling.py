@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.sql import literal
-from tidemark.functions.times import utc_week
 from tidemark.operators import labels, logs
+from tidemark.operators.lookups import Lookup
 from tidemark.session import concurrently, materialize
 from tidemark.sources.catalog import read_table
 from tidemark.sources.folders import Folder, output_folder
@@ -12,6 +12,7 @@ from tidemark.sources.tables import Table
 from tidemark.spec import INCOME
 
 IS_POSITIVE = f"{labels.is_positive(INCOME)} AS positive"
+LABEL_BUCKETS = 16
 
 
 def features_and_targets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -74,33 +75,39 @@ class LabelStore:
     """Each request's current label, and the distinct reports behind it.
 
     Labels are always worked out from all of a request's reports. That is why batches can be merged in any order and
-    more than once, and why repeating a merge that stopped between the two tables completes it.
+    more than once, and why repeating a merge that stopped between the two tables completes it. Both tables are laid
+    out in buckets of request ids, whose number is fixed by the first merge; a batch touches only its own buckets.
     """
 
-    def __init__(self, folder: Folder):
-        self._reports = Table(folder / "outcome_reports", ["week"])
-        self._labels = Table(folder / "labels", ["week"])
+    def __init__(self, folder: Folder, n_buckets: int = LABEL_BUCKETS):
+        if not folder.has("label_buckets.json"):
+            folder.publish_json("label_buckets.json", n_buckets)
+        self._bucket = f"pmod(hash(request_id), {folder.read_json('label_buckets.json')}) AS bucket"
+        self._reports = Table(folder / "outcome_reports", ["bucket"])
+        self._labels = Table(folder / "labels", ["bucket"])
 
     def merge(self, outcomes: DataFrame) -> None:
-        week = f"{utc_week('reported_at')} AS week"
-        reports = materialize(labels.counting_reports(outcomes, INCOME))
-        self._reports.insert_new(reports.selectExpr("*", week), reports.columns)
-        # Joining after the aggregation keeps a request with very many reports out of a single task. Where the batch
-        # is small enough to broadcast, Spark moves the join ahead by itself.
-        reported = reports.select("request_id").distinct()
-        changed = labels.current_labels(self._reports.read(), INCOME).join(reported, "request_id", "semi")
-        self._labels.upsert(changed.selectExpr("*", week), ["request_id"])
+        reports = materialize(labels.counting_reports(outcomes, INCOME).selectExpr("*", self._bucket))
+        self._reports.insert_new(reports, reports.columns)
+        reported = Lookup(reports.select("request_id").distinct(), ["request_id"])
+        history = reported.narrow(self._reports.read_beside(reports))
+        # Joining after the aggregation keeps a request with very many reports out of a single task.
+        changed = labels.current_labels(history, INCOME).join(reported.facts, "request_id", "semi")
+        self._labels.upsert(changed.selectExpr("*", self._bucket), ["bucket", "request_id"])
 
     def read(self) -> DataFrame:
-        return self._labels.read().drop("week")
+        return self._labels.read().drop("bucket")
 
 
-def upsert_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 2) -> DataFrame:
+def upsert_outcomes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 2, buckets: int = LABEL_BUCKETS
+) -> DataFrame:
     """Merge outcome reports and corrections into the stored table of each request's current true income.
 
-    The reports are merged in ``n_batches`` spans of time, each committed on its own.
+    The reports are merged in ``n_batches`` spans of time, each committed on its own. A new table gets ``buckets``
+    folders; choose enough of them that one is quick to rewrite.
     """
-    outcomes, store = read_table(spark, data_dir, "outcomes"), LabelStore(output_folder(spark, output_dir))
+    outcomes, store = read_table(spark, data_dir, "outcomes"), LabelStore(output_folder(spark, output_dir), buckets)
     first, last = outcomes.selectExpr(*(f"nvl(unix_micros({end}(reported_at)), 0)" for end in ("min", "max"))).first()
     span = (last - first) // n_batches + 1
     for start in range(first, last + 1, span):

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from functools import cached_property
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,11 @@ from tidemark.operators.runs import OPTIONAL_ARTIFACTS, REQUIRED_ARTIFACTS
 from tidemark.operators.sampling import stratified_split
 from tidemark.plans.evaluation import record_evaluation
 from tidemark.plans.features import fit_and_save_preprocessor
-from tidemark.plans.ingestion import ingest_into
+from tidemark.plans.ingestion import ingest_into, rate_deliveries
 from tidemark.plans.labelling import IS_POSITIVE
 from tidemark.plans.registry import Registry
 from tidemark.plans.training import train_on_split
-from tidemark.plans.validation import delivery_verdicts
-from tidemark.session import concurrently
+from tidemark.session import materialize_columns
 from tidemark.sources.folders import Folder, output_folder
 from tidemark.sources.ingested import IngestedTables
 from tidemark.sources.models import ModelStore, load_preprocessor
@@ -39,6 +39,7 @@ class Run:
         self._version = ModelStore(folder).version(run_id, f"run-{run_id}")
         self._folder = self._version.folder
         self._done = self._folder / "finished_stages"
+        self._ingested, self._scores = IngestedTables(folder), Table(self._folder / "scores")
 
     @property
     def finished(self) -> bool:
@@ -48,9 +49,8 @@ class Run:
         """Run the stages that have not finished yet, and return the labelled rows as the new model scores them."""
         self._run_stages(self.ingest, self.validate)
         if self._folder.read_json("validation_report.json")["status"] == "success":
-            concurrently(self._spark, lambda: self._run_stages(self.fit_features), lambda: self._run_stages(self.split))
-            self._run_stages(self.train, self.evaluate, self.register)
-            result = self._table("scores").read()
+            self._run_stages(self.split, self.fit_features, self.train, self.evaluate, self.register)
+            result = self._scores.read()
         else:
             logger.warning("No delivery passed validation, so run %d trains no model.", self._version.model_id)
             result = literal_rows(self._spark, [], _RESULT)
@@ -64,22 +64,19 @@ class Run:
                 stage()
                 self._done.write_report(stage.__name__, {})
 
-    def _table(self, name: str) -> Table:
-        return Table(self._folder / name)
+    @cached_property
+    def _joined(self) -> DataFrame:
+        """Features and labels, joined once for both the gate and the split."""
+        return materialize_columns(self._ingested.rows())
 
     def ingest(self) -> None:
         ingest_into(self._root, self._data_dir)
         self._folder.write_report("ingestion_report", self._root.read_json("ingestion_report.json"))
 
     def validate(self) -> None:
-        """Gate each delivery alone and pool the rows of those that pass."""
-        tables = IngestedTables(self._root)
-        alike = delivery_verdicts(tables).groupBy("passed", "warnings", "errors")
-        outcomes, _ = concurrently(
-            self._spark,
-            alike.agg(*exprs("count(*) AS deliveries", "sum(n_rows) AS rows")).collect,
-            lambda: self._table("pooled_rows").overwrite(tables.without_failed(tables.rows())),
-        )
+        """Gate each delivery alone."""
+        alike = rate_deliveries(self._ingested, self._joined).groupBy("passed", "warnings", "errors")
+        outcomes = alike.agg(*exprs("count(*) AS deliveries", "sum(n_rows) AS rows")).collect()
         passed = [outcome for outcome in outcomes if outcome.passed]
         report = {
             "status": "success" if passed else "failed",
@@ -90,24 +87,22 @@ class Run:
         }
         self._folder.write_report("validation_report", report)
 
-    def fit_features(self) -> None:
-        features = self._table("pooled_rows").read().drop(INCOME.target)
-        concurrently(
-            self._spark,
-            lambda: fit_and_save_preprocessor(features.drop(*LINE_KEY), self._folder),
-            lambda: self._version.baseline.overwrite(features),
-        )
-
     def split(self) -> None:
-        labelled = self._table("pooled_rows").read().where(labels.has_class(INCOME))
-        self._table("split_rows").overwrite(stratified_split(labelled, INCOME.target, LINE_KEY))
+        """Pool the rows of the deliveries that passed, with their split. This one table is also the drift baseline."""
+        pooled, has_class = self._ingested.without_failed(self._joined), labels.has_class(INCOME)
+        labelled = stratified_split(pooled.where(has_class), INCOME.target, LINE_KEY)
+        unlabelled = pooled.where(f"({has_class}) IS NOT TRUE")
+        self._version.baseline.overwrite(labelled.unionByName(unlabelled, allowMissingColumns=True))
+
+    def fit_features(self) -> None:
+        fit_and_save_preprocessor(self._version.baseline.read().select(*INCOME.features), self._folder)
 
     def train(self) -> None:
-        train_on_split(self._table("split_rows").read(), load_preprocessor(self._folder), self._version)
+        train_on_split(self._version.baseline.read(), load_preprocessor(self._folder), self._version)
 
     def evaluate(self) -> None:
-        scored = self._version.load(INCOME).with_probability(self._table("split_rows").read())
-        scores = self._table("scores").overwrite(scored.select(*LINE_KEY, "income", "split", "p_high")).read()
+        scored = self._version.load(INCOME).with_probability(self._version.baseline.read().where("split IS NOT NULL"))
+        scores = self._scores.overwrite(scored.select(*LINE_KEY, "income", "split", "p_high")).read()
         record_evaluation(scores.selectExpr("p_high AS score", IS_POSITIVE), self._version.model_id, self._folder)
 
     def register(self) -> None:

@@ -1,22 +1,24 @@
 """Jobs that look for drift between the training data and what reaches the model in production."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
-from itertools import batched
+from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.sql import exprs, literal, literal_rows, quote
+from tidemark.functions.sql import constant, exprs, literal, literal_rows, literals, quote
 from tidemark.functions.times import utc_now
 from tidemark.operators import drift, logs
-from tidemark.operators.drift import IS_BASELINE, SIGNIFICANCE
+from tidemark.operators.drift import SIGNIFICANCE
 from tidemark.operators.lookups import Lookup
 from tidemark.operators.profile import for_every_column, long_values, null_counts, value_counts
 from tidemark.operators.running import running_sums
+from tidemark.plans.ingestion import imported_predictions, readable_log_records
 from tidemark.plans.serving import ScoringService
-from tidemark.session import materialize, stage
+from tidemark.session import materialize, materialize_columns, stage
 from tidemark.sources.catalog import read_table, read_table_or_empty
+from tidemark.sources.files import read_log_files
 from tidemark.sources.folders import CommitLog, Folder, output_folder
 from tidemark.sources.models import baseline_in_force
 from tidemark.sources.tables import Table
@@ -24,15 +26,20 @@ from tidemark.spec import INCOME
 
 TEST_RESULT = ["n1", "n2", "ks_stat", "p_value"]
 
+_METHOD_IF_TESTED = "if(ks_stat IS NULL, NULL, method) AS method"
 _DAY_VERDICT = """
     day DATE, baseline_day DATE, n_tested INT, max_ks_stat DOUBLE, drifted_features ARRAY<STRING>, retrain BOOLEAN"""
 
 
 def _production_log(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
-    """The log in a scoring job's output folder, or without one prediction_log. A log that is absent is empty."""
+    """What was served or imported into ``log_dir``, or without one prediction_log. A log that is absent is empty."""
     if log_dir is None:
         return read_table_or_empty(spark, data_dir, "prediction_log")
-    return ScoringService(Folder(spark, log_dir)).predictions()
+    folder = Folder(spark, log_dir)
+    served, imported = ScoringService(folder).predictions(), imported_predictions(folder)
+    if not imported.exists:
+        return served
+    return served.unionByName(logs.as_prediction_log(imported.read(), INCOME), allowMissingColumns=True)
 
 
 def _logged_counts(log: DataFrame, *groups: str, nulls: bool = False) -> DataFrame:
@@ -41,17 +48,23 @@ def _logged_counts(log: DataFrame, *groups: str, nulls: bool = False) -> DataFra
     return value_counts(requests, INCOME.numeric, requests.columns[1 : 1 + len(groups)], nulls)
 
 
-def _baseline_counts(spark: SparkSession, data_dir: str, model_dir: str | None, *by: str) -> DataFrame:
-    return value_counts(baseline_in_force(spark, data_dir, model_dir), INCOME.numeric, by)
+def _daily_counts(log: DataFrame) -> DataFrame:
+    """Stored value counts by day. A feature that is only ever null on some day has a count of zero there."""
+    return materialize_columns(drift.without_null_counts(_logged_counts(log, logs.DAY, nulls=True)))
 
 
-def _daily_inputs_with_baseline(log: DataFrame, baseline: DataFrame) -> DataFrame:
-    inputs = _logged_counts(log, logs.DAY, nulls=True)
-    return drift.with_baseline(inputs, value_counts(baseline, INCOME.numeric))
+def _baseline_counts(spark: SparkSession, data_dir: str, model_dir: str | None, *by: str) -> DataFrame:
+    return value_counts(baseline_in_force(spark, data_dir, model_dir), INCOME.numeric, by)
 
 
-def _is_day(day: date) -> str:
-    return f"day = {literal(day)}"
+def _record_decision(tested: DataFrame, history: Table) -> DataFrame:
+    """Turn one verdict per feature into the decision whether to ``retrain``, and append them to a history."""
+    tested = tested.withColumnRenamed("drifted", "retrain")
+    features = sorted(tested.collect(), key=lambda result: INCOME.numeric.index(result.feature))
+    decision = {"retrain": any(result.retrain for result in features)}
+    verdicts = literal_rows(tested.sparkSession, (result.asDict() | decision for result in features), tested.schema)
+    history.append(verdicts.selectExpr("current_timestamp() AS checked_at", "*"))
+    return verdicts
 
 
 def monitor_drift(
@@ -71,15 +84,29 @@ def monitor_drift(
     """
     baseline = for_every_column(_baseline_counts(spark, data_dir, model_dir), INCOME.numeric)
     gaps = drift.gaps_between(baseline, _logged_counts(_production_log(spark, data_dir, log_dir)))
-    tested = drift.with_verdicts(gaps, exact, significance, min_gap).selectExpr(
-        "feature", *TEST_RESULT, "status", "drifted AS retrain"
-    )
-    features = sorted(tested.collect(), key=lambda result: INCOME.numeric.index(result.feature))
-    retrain = any(result.retrain for result in features)
-    verdicts = literal_rows(spark, (result.asDict() | {"retrain": retrain} for result in features), tested.schema)
+    tested = drift.with_verdicts(gaps, exact, significance, min_gap)
     history = Table(output_folder(spark, output_dir) / "drift_history")
-    history.write(verdicts.selectExpr("current_timestamp() AS checked_at", "*"))
-    return verdicts
+    return _record_decision(tested.select("feature", *TEST_RESULT, "status", "drifted"), history)
+
+
+def monitor_json_logs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    log_dir: str | None = None,
+) -> DataFrame:
+    """Test the inputs in raw JSON prediction logs against the baseline, and decide whether to retrain.
+
+    The logs are read from ``log_dir``, or else from ``data_dir``; without any there is no data, and unreadable ones
+    are listed in a quarantine table. Small samples get exact p-values. The command line exits with status 3 on drift.
+    """
+    folder = output_folder(spark, output_dir)
+    records = readable_log_records(read_log_files(spark, log_dir or data_dir, required=False), folder)
+    baseline = for_every_column(_baseline_counts(spark, data_dir, model_dir), INCOME.numeric)
+    tested = drift.with_verdicts(drift.gaps_between(baseline, value_counts(records, INCOME.numeric)), exact=True)
+    verdicts = tested.selectExpr("feature", "n1", "n2", "ks_stat", _METHOD_IF_TESTED, "p_value", "status", "drifted")
+    return _record_decision(verdicts, Table(folder / "json_log_drift_history"))
 
 
 def snapshot_baseline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -104,11 +131,12 @@ def daily_drift(
 
     Every day from the log's first to its last gets rows; a rerun replaces the stored rows of those days.
     """
-    log = _production_log(spark, data_dir)
-    first, n_days = log.selectExpr(logs.DAY).selectExpr("min(day)", "nvl(datediff(max(day), min(day)) + 1, 0)").first()
-    pairs = {day: (IS_BASELINE, _is_day(day)) for day in (first + timedelta(i) for i in range(n_days))}
-    counts = _daily_inputs_with_baseline(log, baseline_in_force(spark, data_dir, model_dir))
-    gaps = drift.gaps_of_pairs(counts, pairs, "day")
+    counts = _daily_counts(_production_log(spark, data_dir))
+    every_day = counts.selectExpr("explode(sequence(min(day), max(day))) AS day").selectExpr(
+        "day", f"explode(array({literals(INCOME.numeric)})) AS feature", "0L AS n"
+    )
+    samples = counts.where("n > 0").unionByName(every_day, allowMissingColumns=True)
+    gaps = drift.gaps_to_baseline(_baseline_counts(spark, data_dir, model_dir), samples, ["day"])
     verdicts = drift.with_verdicts(gaps).selectExpr(
         "day", "feature", *TEST_RESULT, "status", "bool_or(drifted) OVER (PARTITION BY day) AS day_drifted"
     )
@@ -163,33 +191,40 @@ def _verdicts_until_drift(days: Sequence[date], tests: list[Row], baseline_day:
     return verdicts
 
 
+def _baseline_after(verdict: Row | None) -> date | None:
+    return verdict and (verdict.day if verdict.retrain else verdict.baseline_day)
+
+
 def rolling_baseline_drift(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, look_ahead: int = 14
 ) -> DataFrame:
     """Backfill a daily monitor whose every drift verdict makes that day's inputs the new baseline.
 
-    Each day depends on the verdicts before it. The days' distribution functions are worked out once; a step then
-    compares the next ``look_ahead`` of them with the baseline in force, and its verdicts stand up to the first
-    drift. Every step is recorded, and a rerun goes on after the last one.
+    Each day depends on the verdicts before it. The log is counted once, and every day is tested against the one
+    before it in a single pass, which settles each day that follows a drift. Otherwise a step tests the next
+    ``look_ahead`` days against the baseline in force, and its verdicts stand up to the first drift. Every step is
+    recorded, and a rerun goes on after the last one.
     """
-    history, log = Table(output_folder(spark, output_dir) / "rolling_drift"), _production_log(spark, data_dir)
-    finished, baseline_day = (day and date.fromisoformat(day) for day in history.progress or (None, None))
-    days = sorted(day for (day,) in log.selectExpr(logs.DAY).distinct().collect() if not finished or day > finished)
-    for pending in batched(days, drift.PERIODS_PER_PASS):
-        if baseline_day:
-            baseline = logs.logged_requests(logs.between(log, baseline_day, baseline_day), *INCOME.numeric)
-        else:
-            baseline = read_table(spark, data_dir, "person_features")
-        counts = _daily_inputs_with_baseline(logs.between(log, pending[0], pending[-1]), baseline)
-        functions = drift.Distributions(counts, [IS_BASELINE, *map(_is_day, pending)], reusable=True)
-        in_force = IS_BASELINE
-        while pending:
-            gaps = functions.gaps({day: (in_force, _is_day(day)) for day in pending[:look_ahead]}, "day")
-            verdicts = _verdicts_until_drift(pending[:look_ahead], drift.with_verdicts(gaps).collect(), baseline_day)
-            last, pending = verdicts[-1], pending[len(verdicts) :]
-            if last["retrain"]:
-                baseline_day, in_force = last["day"], _is_day(last["day"])
-            history.write(literal_rows(spark, verdicts, _DAY_VERDICT), progress=(last["day"], baseline_day))
+    history = Table(output_folder(spark, output_dir) / "rolling_drift").recover()
+    last = history.read_as(_DAY_VERDICT).orderBy("day", ascending=False).first()
+    log = _production_log(spark, data_dir)
+    counts = _daily_counts(logs.between(log, _baseline_after(last) or last.day) if last else log)
+    days = sorted(day for (day,) in counts.select("day").distinct().collect())
+    pending = [day for day in days if not last or day > last.day]
+    next_day = constant({str(day): later for day, later in pairwise(days)}, "MAP<STRING, DATE>")
+    days_before = counts.withColumn("day", F.expr(f"{next_day}[string(day)]")).where("day IS NOT NULL")
+    day_by_day = drift.with_verdicts(drift.gaps_between(days_before, counts, ["day"])).collect()
+    stored_rows = value_counts(read_table(spark, data_dir, "person_features"), INCOME.numeric)
+
+    while pending:
+        baseline_day, ahead = _baseline_after(last), pending[:look_ahead]
+        baseline = counts.where(f"day = {literal(baseline_day)} AND n > 0") if baseline_day else stored_rows
+        gaps = drift.gaps_to_baseline(baseline, counts.where(f"day IN ({literals(ahead)})"), ["day"])
+        verdicts = _verdicts_until_drift(ahead, drift.with_verdicts(gaps).collect(), baseline_day)
+        while verdicts[-1]["retrain"] and len(verdicts) < len(pending):
+            verdicts += _verdicts_until_drift([pending[len(verdicts)]], day_by_day, verdicts[-1]["day"])
+        history.append(literal_rows(spark, verdicts, _DAY_VERDICT))
+        last, pending = Row(**verdicts[-1]), pending[len(verdicts) :]
     return history.read_as(_DAY_VERDICT)
 
 

@@ -4,13 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.functions.sql import literals
+from tidemark.functions.sql import exprs, literals
 from tidemark.functions.stats import rounded_ratio
 from tidemark.operators import profile, rules
 from tidemark.operators.lookups import Lookup
 from tidemark.plans.labelling import features_and_targets
 from tidemark.session import materialize
-from tidemark.sources.catalog import read_table
+from tidemark.sources.catalog import has_table, read_table
 from tidemark.sources.folders import output_folder
 from tidemark.sources.tables import Table
 from tidemark.spec import INCOME
@@ -68,15 +68,21 @@ def incremental_profile(
 ) -> DataFrame:
     """Give the numeric statistics of the table as it stood after each load, from one stored summary per load.
 
-    Only loads without a summary are read, and those whose dates are in ``reload``, whose summaries are replaced.
+    A summary keeps a fingerprint of the files that held its load. The features are read only of loads that are new,
+    whose files have changed, or whose dates are in ``reload``.
     """
-    summaries = Table(output_folder(spark, output_dir) / "load_summaries")
+    summaries, by_load = Table(output_folder(spark, output_dir) / "load_summaries").recover(), ["load_date"]
     rows = read_table(spark, data_dir, "person_features")
-    if summaries.exists:
-        known = [load for (load,) in summaries.read().select("load_date").distinct().collect()]
-        if settled := [load for load in known if load.isoformat() not in reload]:
-            rows = rows.where(f"load_date NOT IN ({literals(settled)})")
-    summaries.upsert(profile.moments(rows, INCOME.numeric, ["load_date"]), ["load_date"])
+    # Ingested rows have no files of their own to go by, so their values stand in.
+    files = "_metadata.file_path, _metadata.file_size, _metadata.file_modification_time"
+    traits = files if has_table(spark, data_dir, "person_features") else ", ".join(INCOME.numeric)
+    fingerprint = "sum(CAST(trait AS DECIMAL(20))) AS fingerprint"
+    loads = materialize(rows.selectExpr(*by_load, f"hash({traits}) AS trait").groupBy(by_load).agg(*exprs(fingerprint)))
+    settled = summaries.read_as(loads.schema.toDDL()).where(f"string(load_date) NOT IN ({literals(['', *reload])})")
+    if due := [load for load, _ in loads.subtract(settled).collect()]:
+        rows = rows.where(f"load_date IN ({literals(due)})")
+    if due or not summaries.exists:
+        summaries.upsert(profile.moments(rows, INCOME.numeric, by_load).join(loads, by_load), by_load)
     return profile.accumulate_moments(summaries.read(), "load_date")
 
 

@@ -17,8 +17,7 @@ from tidemark.sources.tables import Table
 class Registry:
     """Registered runs, each a version of its model that never changes again, and the runs that were refused.
 
-    A run's artifacts and its metadata are rows of one table and are added in one commit, so it is there whole or
-    not at all.
+    A run's artifacts and its metadata are rows of one file, so it is there whole or not at all.
     """
 
     def __init__(self, folder: Folder):
@@ -28,11 +27,14 @@ class Registry:
     def register(self, artifacts: DataFrame, optional: Sequence[str] = ()) -> None:
         """Add the complete runs that are new, and note the first missing artifact of each incomplete one."""
         first_missing = runs.missing_artifacts(artifacts).where("is_first").drop("is_first")
-        concurrently(
-            artifacts.sparkSession,
-            lambda: self.entries.insert_new(runs.registry_entries(artifacts, utc_now(), optional), RUN_KEY),
-            lambda: self.refused.upsert(first_missing, RUN_KEY, artifacts),
-        )
+
+        def add() -> None:
+            entries = runs.registry_entries(artifacts, utc_now(), optional)
+            if self.entries.recover().exists:
+                entries = self.entries.not_stored(materialize(entries), RUN_KEY).repartition(*RUN_KEY)
+            self.entries.append(entries)
+
+        concurrently(artifacts.sparkSession, add, lambda: self.refused.upsert(first_missing, RUN_KEY, artifacts))
 
 
 def register_runs(
@@ -45,11 +47,10 @@ def register_runs(
     """Copy every complete run into the registry, refuse the others, and return the registered artifacts.
 
     ``optional`` names artifacts to keep besides the required ones. If ``data_dir`` has no run_artifacts but is the
-    output folder of the single stages, its published model and its reports are one run of ``model_name``.
+    output folder of a training job, its published version is one run of ``model_name``.
     """
-    workspace = Folder(spark, data_dir)
-    version = None if has_table(spark, data_dir, "run_artifacts") else ModelStore(workspace).current()
-    artifacts = version.artifacts(model_name, workspace) if version else read_table(spark, data_dir, "run_artifacts")
+    version = None if has_table(spark, data_dir, "run_artifacts") else ModelStore(Folder(spark, data_dir)).current()
+    artifacts = version.artifacts(model_name) if version else read_table(spark, data_dir, "run_artifacts")
     registry = Registry(output_folder(spark, output_dir))
     registry.register(artifacts, optional)
     return registry.entries.read().where(f"artifact != '{runs.RUN_METADATA}'")

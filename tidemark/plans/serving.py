@@ -24,26 +24,36 @@ def _checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 class ScoringService:
     """Answers batches of requests into a log laid out by the day of receipt, and a quarantine by its week.
 
-    A request that is already in its table is not added again, however late or often it is delivered.
+    A request is stored once, however late or often it is delivered. A batch job looks the ids up in the tables. A
+    stream remembers them in its own state and names its batches, so it need not read the tables at all, unless a
+    batch job has written to them too.
     """
 
     def __init__(self, folder: Folder):
+        self._folder = folder
         self.log = Table(folder / "served_predictions", ["day"])
         self.quarantine = Table(folder / "quarantined_requests", ["week"])
 
-    def answer(self, batch: DataFrame, model: Model) -> None:
+    def _store(self, table: Table, rows: DataFrame, batch_name: str | None) -> None:
+        mark = f"_batch_writes/{table.folder.name}"
+        if batch_name is None:
+            self._folder.write_report(mark, {})
+        if self._folder.has(f"{mark}.json"):
+            table.insert_new(rows, ["request_id"])
+        else:
+            table.append(rows, batch_name)
+
+    def answer(self, batch: DataFrame, model: Model, batch_name: str | None = None) -> None:
         checked = materialize(requests.check_requests(spread(batch), INCOME))
         records = requests.as_log_records(model.score(requests.accepted_rows(checked, INCOME)), INCOME)
         concurrently(
             batch.sparkSession,
-            lambda: self.log.insert_new(records.selectExpr("*", _RECEIVED_DAY), ["request_id"]),
-            lambda: self.reject(checked),
+            lambda: self._store(self.log, records.selectExpr("*", _RECEIVED_DAY), batch_name),
+            lambda: self.reject(checked, batch_name),
         )
-        self.log.compact()
 
-    def reject(self, checked: DataFrame) -> None:
-        self.quarantine.insert_new(requests.rejected_rows(checked).selectExpr("*", _RECEIVED_WEEK), ["request_id"])
-        self.quarantine.compact()
+    def reject(self, checked: DataFrame, batch_name: str | None = None) -> None:
+        self._store(self.quarantine, requests.rejected_rows(checked).selectExpr("*", _RECEIVED_WEEK), batch_name)
 
     def predictions(self) -> DataFrame:
         """The log in the shape of prediction_log, with received_at and model_id; empty before the first batch."""
@@ -130,13 +140,15 @@ def explain_predictions(
 def compact_prediction_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the append-only log into a table that has each request once, in few files per day, and describe its days.
 
-    A day that receives late rows is rewritten together with them, and all days change in one commit.
+    Only the days that have new requests are rewritten, each together with its earlier rows.
     """
     log = read_table(spark, data_dir, "prediction_log").selectExpr("*", logs.DAY)
-    compacted = Table(output_folder(spark, output_dir) / "compacted_log", ["day"])
-    days = compacted.partitions_of(log) if compacted.exists else set()
-    merged = log.unionByName(compacted.read(days)) if days else log
-    stored = compacted.write(merged.distinct(), instead_of=days).read()
+    compacted, merged = Table(output_folder(spark, output_dir) / "compacted_log", ["day"]).recover(), log
+    if compacted.exists:
+        new_ids = compacted.not_stored(materialize(log.select("request_id", "day").distinct()), ["request_id"])
+        days = Lookup(new_ids.select("day").distinct(), ["day"])
+        merged = days.attach(log, "semi").unionByName(compacted.read_beside(days.facts))
+    stored = compacted.replace_partitions(merged.distinct()).read()
     described = stored.groupBy("day").agg(
         *exprs(
             "count(*) AS n_requests",

@@ -9,50 +9,78 @@ from tidemark.operators.classifier import Classifier, TrainingSet
 from tidemark.operators.preprocess import MOST_FREQUENT, Preprocessor, fit_preprocessor
 from tidemark.operators.sampling import SEED, TEST_SIZE, stratified_split
 from tidemark.operators.scoring import DECISION_THRESHOLD, Model
-from tidemark.plans.labelling import IS_POSITIVE, feedback_training_rows, stored_labelled_rows, stored_training_rows
+from tidemark.plans.classes import as_ingestion_entries
+from tidemark.plans.features import record_feature_metadata
+from tidemark.plans.labelling import (
+    IS_POSITIVE,
+    features_and_targets,
+    feedback_training_rows,
+    stored_labelled_rows,
+    stored_training_rows,
+)
 from tidemark.plans.monitoring import monitor_drift
-from tidemark.session import concurrently, materialize
-from tidemark.sources.catalog import read_table
+from tidemark.plans.validation import record_validation
+from tidemark.session import concurrently, materialize_columns
 from tidemark.sources.folders import output_folder
 from tidemark.sources.models import ModelStore, ModelVersion, save_preprocessor
 from tidemark.spec import INCOME
 
 
-def _write_metadata(classifier: Classifier, version: ModelVersion, **more: float) -> None:
-    metadata = {"model_type": "LogisticRegression", "target_classes": INCOME.classes, **classifier.facts, **more}
-    version.folder.write_report("training_metadata", metadata)
+def record_training_data(features: DataFrame, targets: DataFrame, version: ModelVersion) -> None:
+    """Give a version its drift baseline, and validation and ingestion reports on the very rows that it learns from."""
+    validation, _ = concurrently(
+        features.sparkSession,
+        lambda: record_validation(features, targets, INCOME, version.folder),
+        lambda: version.baseline.overwrite(features.drop(INCOME.target)),
+    )
+    summary = {
+        "status": "success",
+        "rows": validation["structure"]["rows"],
+        "columns": validation["structure"]["columns"],
+        "duplicates_detected": validation["quality"]["duplicates"],
+        "null_values_per_column": validation["quality"]["null_counts"],
+    }
+    version.folder.write_report("ingestion_report", summary | as_ingestion_entries(validation["target_analysis"]))
+
 
+def record_preprocessor(preprocessor: Preprocessor, fitted_on: DataFrame, version: ModelVersion) -> None:
+    save_preprocessor(preprocessor, version.folder)
+    record_feature_metadata(preprocessor, fitted_on.count(), version.folder)
 
-def save_classifier(classifier: Classifier, version: ModelVersion, **metadata: float) -> None:
-    """Write a classifier's terms and the metadata of its training into a version."""
+
+def record_classifier(
+    classifier: Classifier, rows: DataFrame, part: str, version: ModelVersion, **more_metadata: float
+) -> Model:
+    """Save a classifier, and record how its loaded copy does on ``rows``, which are the named ``part`` of its data."""
     version.terms.overwrite(classifier.terms)
-    _write_metadata(classifier, version, **metadata)
+    model = version.load(INCOME)
+    decisions = model.with_probability(rows).selectExpr(IS_POSITIVE, f"p_high > {DECISION_THRESHOLD} AS predicted")
+    measured = metrics.decision_metrics(decisions).first()
+    version.folder.write_report("training_metrics", {**metrics.metrics_report(measured), "measured_on": part})
+    metadata = {"model_type": "LogisticRegression", "target_classes": INCOME.classes, **classifier.facts}
+    version.folder.write_report("training_metadata", metadata | more_metadata | {f"n_{part}_samples": measured.n_rows})
+    return model
 
 
 def train_on_split(
     rows: DataFrame, preprocessor: Preprocessor, version: ModelVersion, test_size: float = TEST_SIZE, seed: int = SEED
 ) -> Model:
-    """Fit on the 'train' rows, save the model, and record how its loaded copy does on the 'validation' rows."""
+    """Fit on the 'train' rows, save the model, and measure it on the 'validation' rows."""
     classifier = TrainingSet(rows.where("split = 'train'"), preprocessor, INCOME).fit(model_id=version.model_id)
-    version.terms.overwrite(classifier.terms)
-    model = version.load(INCOME)
-    scored = model.with_probability(rows.where("split = 'validation'"))
-    measured = metrics.decision_metrics(scored.selectExpr(IS_POSITIVE, f"p_high > {DECISION_THRESHOLD} AS predicted"))
-    validation = measured.first()
-    version.folder.write_report("training_metrics", metrics.metrics_report(validation))
-    _write_metadata(classifier, version, test_size=test_size, random_state=seed, n_validation_samples=validation.n_rows)
-    return model
+    held_out = rows.where("split = 'validation'")
+    return record_classifier(classifier, held_out, "validation", version, test_size=test_size, random_state=seed)
 
 
 def train_on_all(rows: DataFrame, version: ModelVersion) -> None:
-    """Fit preprocessor and classifier on all the materialized rows, and save both with the rows as baseline."""
-    preprocessor = fit_preprocessor(rows, INCOME.features)
-    concurrently(
-        rows.sparkSession,
-        lambda: save_classifier(TrainingSet(rows, preprocessor, INCOME).fit(model_id=version.model_id), version),
-        lambda: save_preprocessor(preprocessor, version.folder),
-        lambda: version.baseline.overwrite(rows.drop(INCOME.target)),
-    )
+    """Fit preprocessor and classifier on all the materialized rows, and fill a version with both and their reports."""
+
+    def train() -> None:
+        preprocessor = fit_preprocessor(rows, INCOME.features)
+        classifier = TrainingSet(rows, preprocessor, INCOME).fit(model_id=version.model_id)
+        record_preprocessor(preprocessor, rows, version)
+        record_classifier(classifier, rows, "train", version)
+
+    concurrently(rows.sparkSession, train, lambda: record_training_data(rows, rows, version))
 
 
 def train_classifier(
@@ -71,22 +99,21 @@ def train_classifier(
     """
     if fit_scope not in ("all", "train"):
         raise ConfigurationError(f"fit_scope must be 'all' or 'train', not {fit_scope!r}.")
-    store, features = ModelStore(output_folder(spark, output_dir)), read_table(spark, data_dir, "person_features")
+    store, (features, targets) = ModelStore(output_folder(spark, output_dir)), features_and_targets(spark, data_dir)
     version, labelled = store.draft(), stored_labelled_rows(spark, data_dir)
-
-    def preprocessor_of(rows: DataFrame) -> Preprocessor:
-        preprocessor = fit_preprocessor(rows, INCOME.features, null_policy)
-        save_preprocessor(preprocessor, version.folder)
-        return preprocessor
-
-    rows, fitted_on_all, _ = concurrently(
+    rows, fitted_on_all = concurrently(
+        spark,
+        lambda: stratified_split(materialize_columns(labelled), INCOME.target, ["row_id"], test_size, seed),
+        lambda: fit_preprocessor(features, INCOME.features, null_policy) if fit_scope == "all" else None,
+    )
+    fitted_on = features if fitted_on_all else rows.where("split = 'train'")
+    preprocessor = fitted_on_all or fit_preprocessor(fitted_on, INCOME.features, null_policy)
+    model, *_ = concurrently(
         spark,
-        lambda: stratified_split(materialize(labelled), INCOME.target, ["row_id"], test_size, seed),
-        lambda: preprocessor_of(features) if fit_scope == "all" else None,
-        lambda: version.baseline.overwrite(features),
+        lambda: train_on_split(rows, preprocessor, version, test_size, seed),
+        lambda: record_preprocessor(preprocessor, fitted_on, version),
+        lambda: record_training_data(features, targets, version),
     )
-    preprocessor = fitted_on_all or preprocessor_of(rows.where("split = 'train'"))
-    model = train_on_split(rows, preprocessor, version, test_size, seed)
     store.publish(version)
     return model.score(rows).select("row_id", "income", "split", "p_high", "prediction")
 
@@ -121,7 +148,8 @@ def retrain_with_feedback(spark: SparkSession, data_dir: str, output_dir: str |
     Publishes preprocessor, classifier and the new baseline as one version, and returns the scored training rows.
     """
     store = ModelStore(output_folder(spark, output_dir))
-    rows = materialize(stored_training_rows(spark, data_dir).unionByName(feedback_training_rows(spark, data_dir)))
+    feedback = feedback_training_rows(spark, data_dir)
+    rows = materialize_columns(stored_training_rows(spark, data_dir).unionByName(feedback))
     version = store.draft()
     train_on_all(rows, version)
     store.publish(version)

@@ -6,55 +6,50 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from tidemark.errors import QualityGateError
 from tidemark.functions.sql import exprs, literal_rows
-from tidemark.functions.stats import percent, rounded_ratio
+from tidemark.functions.stats import percent
 from tidemark.operators import profile, rules
-from tidemark.operators.deliveries import BY_DELIVERY
 from tidemark.operators.lookups import Lookup
-from tidemark.plans.ingestion import ingest_into
+from tidemark.plans.classes import record_classes
+from tidemark.plans.ingestion import ingest_into, rate_deliveries
 from tidemark.plans.labelling import features_and_targets
 from tidemark.session import concurrently, materialize
-from tidemark.sources.folders import output_folder
-from tidemark.sources.ingested import IngestedTables
+from tidemark.sources.folders import Folder, output_folder
 from tidemark.sources.tables import Table
 from tidemark.spec import INCOME, DatasetSpec
 
 _FACTS = "row_mismatch BOOLEAN, max_null_pct DOUBLE, min_share DOUBLE, classes_as_expected BOOLEAN"
-_VERDICT = ["n_rows", "warnings", "errors", "score", "passed"]
 
 
-def _describe_target(targets: DataFrame, spec: DatasetSpec) -> tuple[Row, dict[str, float]]:
-    """The balance of all classes, and the shares of the commonest ones."""
+def _describe_target(targets: DataFrame, spec: DatasetSpec, folder: Folder) -> tuple[Row, dict[str, Any]]:
     counts = materialize(rules.class_counts(targets, spec.target))
-    balance = rules.class_balance(counts, spec).first()
-    commonest = counts.orderBy(*exprs("-n"), spec.target).limit(rules.CLASSES_NAMED)
-    shares = commonest.select(spec.target, *exprs(rounded_ratio("n", f"{balance.n_labelled or 0}L", 4)))
-    return balance, dict(shares.collect())
+    return rules.class_balance(counts, spec).first(), record_classes(counts, folder / "validation_classes")
 
 
-def validation_report(features: DataFrame, targets: DataFrame, spec: DatasetSpec) -> dict[str, Any]:
+def record_validation(features: DataFrame, targets: DataFrame, spec: DatasetSpec, folder: Folder) -> dict[str, Any]:
     """Profile the features and the target, apply the rules, and describe it all in one nested document."""
     spark, features = features.sparkSession, features.select(*spec.features)
     null_pct = f"{percent('n_null', '(n + n_null)')} AS null_pct"
-    columns, duplicates, n_targets, (balance, shares) = concurrently(
+    columns, duplicates, n_targets, (balance, classes) = concurrently(
         spark,
         lambda: profile.profile_columns(features).selectExpr("*", null_pct).collect(),
         lambda: profile.count_duplicates(features, spec.features),
         targets.count,
-        lambda: _describe_target(targets, spec),
+        lambda: _describe_target(targets, spec, folder),
     )
     columns.sort(key=lambda column: spec.features.index(column.feature))
     n_rows = columns[0].n + columns[0].n_null
     null_pcts = {column.feature: column.null_pct for column in columns if column.null_pct}
     facts = balance.asDict() | {"row_mismatch": n_rows != n_targets, "max_null_pct": max(null_pcts.values(), default=0)}
     verdict = rules.apply_rules(literal_rows(spark, [facts], _FACTS)).first()
-    messages = {rule.name: f"{rule.name}: {rule.message}" for rule in rules.RULES}
-    return {
+    messages = {rule.name: rule.explain(null_pcts) for rule in rules.RULES}
+    null_counts = {column.feature: column.n_null for column in columns if column.n_null}
+    report = {
         "status": "success" if verdict.passed else "failed",
         "errors": [messages[name] for name in verdict.errors],
         "warnings": [messages[name] for name in verdict.warnings],
         "quality_score_over_100": verdict.score,
         "structure": {"rows": n_rows, "targets": n_targets, "columns": len(columns), "dtypes": dict(features.dtypes)},
-        "quality": {"null_percentage": null_pcts, "duplicates": duplicates},
+        "quality": {"null_percentage": null_pcts, "null_counts": null_counts, "duplicates": duplicates},
         "statistics": {
             "numeric": {
                 c.feature: {"min": c.min_value, "max": c.max_value, "mean": c.mean, "outliers": c.outliers}
@@ -65,14 +60,10 @@ def validation_report(features: DataFrame, targets: DataFrame, spec: DatasetSpec
                 c.feature: {"cardinality": c.cardinality, "rare": c.rare} for c in columns if c.kind == "text"
             },
         },
-        "target_analysis": {
-            "distribution": shares,
-            "classes": sorted(shares),
-            "n_classes": balance.n_classes,
-            "imbalance_ratio": balance.imbalance_ratio,
-            "entropy": balance.entropy,
-        },
+        "target_analysis": {**classes, "imbalance_ratio": balance.imbalance_ratio, "entropy": balance.entropy},
     }
+    folder.write_report("validation_report", report)
+    return report
 
 
 def _report_figures(report: dict[str, Any]) -> dict[str, dict[str, float | None]]:
@@ -103,9 +94,8 @@ def validate_dataset(
     Returns the figures as (subject, metric, value) whatever the verdict. With ``enforce``, the default on the
     command line, a failed gate raises ``QualityGateError``, but only after the JSON report has been written.
     """
-    report = validation_report(*features_and_targets(spark, data_dir), INCOME)
     folder = output_folder(spark, output_dir)
-    folder.write_report("validation_report", report)
+    report = record_validation(*features_and_targets(spark, data_dir), INCOME, folder)
     if enforce and report["errors"]:
         raise QualityGateError(f"Validation failed; see {folder.path}. " + " ".join(report["errors"]))
     rows = (
@@ -116,19 +106,10 @@ def validate_dataset(
     return literal_rows(spark, rows, "subject STRING, metric STRING, value DOUBLE")
 
 
-def delivery_verdicts(tables: IngestedTables) -> DataFrame:
-    """Apply the rules to each ingested delivery, and store the verdicts beside its rows."""
-    files = tables.reports.read().selectExpr(
-        "delivery_id", "if(status = 'success', rows, 0) AS n_rows", "feature_lines != target_lines AS row_mismatch"
-    )
-    counts = rules.class_counts(tables.rows(), INCOME.target, BY_DELIVERY)
-    rated = rules.batch_verdicts(files, tables.features.read(), counts, INCOME, "delivery_id")
-    return tables.verdicts.overwrite(rated.select("delivery_id", *_VERDICT)).read()
-
-
 def validate_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the delivered files and rate each delivery alone, to tell its sender whether it will be trained on."""
-    return delivery_verdicts(ingest_into(output_folder(spark, output_dir), data_dir))
+    tables = ingest_into(output_folder(spark, output_dir), data_dir)
+    return rate_deliveries(tables, tables.rows())
 
 
 def load_quality_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -142,7 +123,7 @@ def load_quality_gate(spark: SparkSession, data_dir: str, output_dir: str | None
     counts = materialize(paired.groupBy("load_date", INCOME.target, "paired").agg(*exprs("count(*) AS n")))
     loads = counts.groupBy(by_load).agg(*exprs("sum(n) AS n_rows", "bool_or(paired IS NULL) AS row_mismatch"))
     rated = rules.batch_verdicts(loads, features, counts.where("income IS NOT NULL"), INCOME, "load_date")
-    verdicts = Lookup(rated.select("load_date", *_VERDICT), by_load)
+    verdicts = Lookup(rated.select("load_date", *rules.VERDICT), by_load)
     Table(folder / "load_verdicts").upsert(verdicts.facts, by_load)
 
     def move(condition: str, table: str) -> None:

@@ -3,8 +3,9 @@
 import atexit
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 from urllib.parse import urlsplit
 
@@ -19,8 +20,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 WINDOW_ROWS = "spark.tidemark.windowRows"
 BROADCAST_BYTES = "spark.tidemark.broadcastBytes"
 INLINE_CATEGORIES = "spark.tidemark.inlineCategories"
-NEWTON_WIDTH = "spark.tidemark.newtonWidth"
-DEFAULT_LIMITS = {WINDOW_ROWS: 250_000, BROADCAST_BYTES: 32 * 1024 * 1024, INLINE_CATEGORIES: 256, NEWTON_WIDTH: 2048}
+DEFAULT_LIMITS = {WINDOW_ROWS: 250_000, BROADCAST_BYTES: 32 * 1024 * 1024, INLINE_CATEGORIES: 256}
 
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -47,6 +47,19 @@ def size_limit(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(DEFAULT_LIMITS[setting])))
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
+    """Apply session settings for the length of a ``with`` block."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``, or a temporary one in local mode."""
     context = spark.sparkContext

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.errors import MissingInputError
 from tidemark.functions.sql import exprs, literal_rows
+from tidemark.functions.text import ends_inside_quotes
 from tidemark.operators.lookups import Lookup
-from tidemark.operators.running import running_sums
+from tidemark.operators.running import running_maxima, running_sums
 from tidemark.session import materialize, stage
 from tidemark.sources.catalog import SCHEMAS, has_table, read_table, spread
 from tidemark.sources.folders import Folder
@@ -34,6 +35,40 @@ def read_numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     return Lookup(shifts, ["path", "block"]).attach(lines).selectExpr("path", "serial + shift AS line_no", "line_text")
 
 
+def join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Turn numbered lines into numbered CSV records, joining the lines that a quoted field runs across.
+
+    A line either keeps the state of being inside quotes, flips it, or settles it whatever it was. So the state
+    before a line follows from the last line that settled it and the flips since, which are running totals. A quote
+    that the file never closes ends with its own line.
+    """
+    opens, stays_open = ends_inside_quotes("line_text"), ends_inside_quotes("""concat('"', line_text)""")
+    if lines.where(opens).isEmpty():
+        return lines
+    by_file, in_order = ["path"], ["line_no"]
+    effects = lines.selectExpr(
+        "*", f"int({opens}) AS opens", f"int({stays_open}) AS stays", "int(opens > stays) AS flips"
+    )
+    settled = running_sums(stage(effects), by_file, in_order, ["flips"]).selectExpr(
+        "*", "if(opens = stays, 2 * line_no + (opens + flips_before) % 2, NULL) AS settled"
+    )
+    states = materialize(
+        running_maxima(stage(settled), by_file, in_order, ["settled"]).selectExpr(
+            *lines.columns,
+            "(nvl(settled_before, 0) + flips_before) % 2 = 1 AS continues",
+            "if(continues, stays, opens) = 0 AS closes",
+        )
+    )
+    endings = Lookup(states.groupBy(by_file).agg(*exprs("max(if(closes, line_no, -1)) AS last_closed")), by_file)
+    starts = endings.attach(states).selectExpr(*lines.columns, "int(NOT continues OR line_no > last_closed) AS starts")
+    return (
+        running_sums(stage(starts), by_file, in_order, ["starts"])
+        .groupBy("path", *exprs("starts_before + starts - 1 AS record_no"))
+        .agg(*exprs(r"array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, '\n')"))
+        .toDF(*lines.columns)
+    )
+
+
 def read_lines(spark: SparkSession, data_dir: str, name: str, required: bool = True) -> DataFrame:
     """feature_lines or target_lines, from the table of that name or else from CSV files.
 
@@ -46,17 +81,25 @@ def read_lines(spark: SparkSession, data_dir: str, name: str, required: bool = T
     numbered = "try_cast(element_at(split(path, '/'), -2) AS BIGINT)"
     for pattern, delivery in ((file_name, "0L"), (f"[0-9]*/{file_name}", numbered)):
         if paths := folder.matches(pattern):
-            lines = read_numbered_lines(spark, paths)
+            lines = join_quoted_lines(read_numbered_lines(spark, paths))
             return lines.selectExpr(f"{delivery} AS delivery_id", "line_no", "line_text").where("delivery_id >= 0")
     if required:
         raise MissingInputError(f"{data_dir} has neither {name}.parquet nor any {file_name}.")
     return literal_rows(spark, [], SCHEMAS[name])
 
 
-def read_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table log_files, or else the folder's ``*.json`` files, each identified by a hash of its name."""
-    paths = [] if has_table(spark, data_dir, "log_files") else Folder(spark, data_dir).matches("*.json")
-    if not paths:
+def read_log_files(spark: SparkSession, data_dir: str, required: bool = True) -> DataFrame:
+    """The table log_files, or else the folder's ``*.json`` files.
+
+    A file is identified by its full path and its first record. So a log that has grown is the same file as before,
+    and one that was started anew under the old name is another.
+    """
+    if has_table(spark, data_dir, "log_files"):
         return spread(read_table(spark, data_dir, "log_files"))
-    files = spark.read.text(paths, wholetext=True)
-    return files.selectExpr("xxhash64(_metadata.file_name) AS file_id", "value AS json_text")
+    if paths := Folder(spark, data_dir).matches("*.json"):
+        first_record = r"regexp_replace(substring_index(value, '}', 2), '\\s', '')"
+        files = spark.read.text(paths, wholetext=True)
+        return files.selectExpr(f"xxhash64(_metadata.file_path, {first_record}) AS file_id", "value AS json_text")
+    if required:
+        raise MissingInputError(f"{data_dir} has neither log_files.parquet nor any JSON file.")
+    return literal_rows(spark, [], SCHEMAS["log_files"])

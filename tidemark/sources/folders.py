@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterator, Mapping
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,14 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def parent(self) -> "Folder":
+        return Folder(self.spark, self.path.removesuffix(self.name) or ".")
+
     def _locate(self, name: str) -> tuple[Any, Any]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -34,9 +43,40 @@ class Folder:
         file_system, path = self._locate(pattern)
         return [entry.getPath().toString() for entry in file_system.globStatus(path) or ()]
 
-    def subfolders(self) -> list[str]:
-        file_system, path = self._locate(".")
-        return sorted(entry.getPath().getName() for entry in file_system.listStatus(path) if entry.isDirectory())
+    def _entries(self) -> Iterator[tuple[str, bool]]:
+        """The name of each entry, and whether it is a folder."""
+        file_system, path = self._locate("")
+        return ((entry.getPath().getName(), entry.isDirectory()) for entry in file_system.listStatus(path))
+
+    def partition_name(self, values: Mapping[str, str | None]) -> str:
+        """The subfolder to which Spark writes the rows with these values of the partition columns."""
+        naming = getattr(self.spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+        return "/".join(naming.getPartitionPathString(column, value) for column, value in values.items())
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename this file or folder. The target must not exist yet."""
+        (file_system, source), (_, destination) = self._locate(""), target._locate("")
+        file_system.mkdirs(destination.getParent())
+        if file_system.exists(destination) or not file_system.rename(source, destination):
+            raise WriteConflictError(f"{target.path} was written by another job.")
+
+    def merge_into(self, target: "Folder") -> None:
+        """Move over all files that the target does not have. Safe to repeat after a stop."""
+        if not target.has(""):
+            return self.move_to(target)
+        for name, is_folder in self._entries():
+            if is_folder or not target.has(name):
+                (self / name).merge_into(target / name)
+
+    def swap_into(self, target: "Folder", aside: "Folder", depth: int) -> None:
+        """Move over the folders ``depth`` levels down, setting their namesakes aside. Safe to repeat after a stop."""
+        if depth == 0:
+            if target.has(""):
+                target.move_to(aside)
+            return self.move_to(target)
+        for name, is_folder in self._entries():
+            if is_folder:
+                (self / name).swap_into(target / name, aside / name, depth - 1)
 
     def read_json(self, name: str) -> Any:
         file_system, path = self._locate(name)
@@ -63,9 +103,7 @@ class Folder:
         """Create a document that readers see whole or not at all. Its name must be new."""
         draft = f"_draft-{uuid.uuid4().hex}"
         self.write_json(draft, document)
-        file_system, path = self._locate(name)
-        if file_system.exists(path) or not file_system.rename(self._locate(draft)[1], path):
-            raise WriteConflictError(f"{self.path}/{name} was written by another job.")
+        (self / draft).move_to(self / name)
 
 
 class CommitLog:

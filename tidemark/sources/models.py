@@ -64,12 +64,12 @@ class ModelVersion:
     def load(self, spec: DatasetSpec) -> Model:
         return load_model(self.terms.read(), self.model_id, spec)
 
-    def artifacts(self, model_name: str, *also_in: Folder) -> DataFrame:
-        """This version's JSON documents as the run_artifacts of one run. Those it lacks are sought in ``also_in``."""
+    def artifacts(self, model_name: str) -> DataFrame:
+        """This version's JSON documents as the run_artifacts of one run."""
         run, rows = {"run_id": self.model_id, "model_name": model_name}, []
         for name in (*REQUIRED_ARTIFACTS, *OPTIONAL_ARTIFACTS):
-            if folder := next((folder for folder in (self.folder, *also_in) if folder.has(f"{name}.json")), None):
-                document = folder.read_json(f"{name}.json")
+            if self.folder.has(f"{name}.json"):
+                document = self.folder.read_json(f"{name}.json")
                 content = {"artifact": name, "written_at": document["timestamp_utc"], "payload": json.dumps(document)}
                 rows.append(run | content)
         return literal_rows(self.folder.spark, rows, SCHEMAS["run_artifacts"])

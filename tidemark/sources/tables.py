@@ -1,42 +1,31 @@
-"""Result tables that change atomically.
+"""Result tables: plain Parquet or JSON folders in Spark's usual layout, which any tool can read.
 
-Spark's own overwrite removes the old files before the new ones are in place, so a job that stops midway loses
-rows, and no job can overwrite the table that it is reading. Here each change is an ordinary write into a new
-folder, followed by one small commit that lists the folders in force. Nothing is ever deleted.
+Spark's own overwrite deletes old files before the new ones are in place, so a job that stops midway loses rows.
+Here new rows are written beside the table and then renamed into it. What they replace is renamed to
+``_replaced/<table>/``, outside the table, where it stays until someone clears it.
 """
 
 import uuid
-from collections import Counter
-from collections.abc import Collection, Sequence
-from typing import Any
-from urllib.parse import unquote
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import StructType
 
 from tidemark.errors import MissingInputError
-from tidemark.functions.sql import literal, literal_rows, quote, quoted
+from tidemark.functions.sql import literal_rows, literals, quote, quoted
+from tidemark.operators.lookups import Lookup
 from tidemark.session import materialize
-from tidemark.sources.folders import CommitLog, Folder
+from tidemark.sources.folders import Folder
 
-# The values of a table's partition columns, as text.
-Partition = tuple[str, ...]
-
-PIECES_PER_MERGE = 32
-
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_WRITE = "write_id"
-_MERGED = 0
-
-
-def _partition_of(piece: str) -> Partition:
-    return tuple(unquote(level.split("=", 1)[1]) for level in piece.split("/")[1:])
+# The column types, which partition folders, JSON and a table without rows do not tell.
+_SCHEMA = "_schema"
+# A scan is narrowed to the partitions concerned if they are no more than this.
+_PARTITIONS_IN_FILTER = 1000
 
 
 class Table:
-    """Parquet or JSON rows under ``<folder>/write_id=<id>/<partition column>=<value>/``.
+    """Rows under ``<folder>/<partition column>=<value>/``, for one writer at a time. Key columns must not be null.
 
-    An instance sees the commit in force when it was made, and its own changes. Key columns must not be null.
     With ``gather``, rows are shuffled so that each partition gets few files and a very large one several tasks; a
     table with only a handful of partitions can do without.
     """
@@ -44,126 +33,117 @@ class Table:
     def __init__(
         self, folder: Folder, partition_by: Sequence[str] = (), file_format: str = "parquet", gather: bool = True
     ):
-        self.folder, self._gather = folder, gather
-        self._log = CommitLog(folder)
-        self.version, self._state = self._log.latest()
-        self._partition_by = self._state.get("partition_by", list(partition_by))
-        self._format = self._state.get("format", file_format)
+        self.folder, self._partition_by, self._format, self._gather = folder, list(partition_by), file_format, gather
+        self._incoming = folder.parent / "_incoming" / folder.name
+        self._replaced = folder.parent / "_replaced" / folder.name
 
     @property
     def exists(self) -> bool:
-        return self.version > 0
-
-    @property
-    def progress(self) -> Any:
-        """What the writer last committed together with its rows, to know after a restart where it was."""
-        return self._state.get("progress")
-
-    @property
-    def _pieces(self) -> dict[str, int]:
-        """The folders in force, each with the version that wrote it."""
-        return self._state.get("pieces", {})
+        return self.folder.has(_SCHEMA)
 
-    def read(self, partitions: Collection[Partition] | None = None, since: int = -1) -> DataFrame:
-        """The rows, optionally only those in some partitions or those added after version ``since``."""
+    def read(self) -> DataFrame:
         if not self.exists:
             raise MissingInputError(f"There is no table in {self.folder.path}.")
-        recent = (piece for piece, version in self._pieces.items() if version > since)
-        return self._load([piece for piece in recent if partitions is None or _partition_of(piece) in partitions])
+        return self._load(self.folder)
 
-    def _load(self, pieces: Collection[str]) -> DataFrame:
-        spark, schema = self.folder.spark, StructType.fromJson(self._state["schema"])
-        if not pieces:
-            return literal_rows(spark, [], schema)
-        reader = spark.read.format(self._format).schema(StructType(list(schema)).add(_WRITE, "string"))
-        rows = reader.option("basePath", self.folder.path).load([(self.folder / piece).path for piece in pieces])
-        return rows.selectExpr(*quoted(schema.names))
+    def _load(self, folder: Folder) -> DataFrame:
+        schema = StructType.fromJson(folder.read_json(_SCHEMA))
+        return folder.spark.read.load(folder.path, self._format, schema).selectExpr(*quoted(schema.names))
 
     def read_as(self, schema: str) -> DataFrame:
         """The columns that ``schema`` names; a table that has not been started yet has no rows."""
         empty = literal_rows(self.folder.spark, [], schema)
         return self.read().selectExpr(*quoted(empty.columns)) if self.exists else empty
 
-    def partitions(self, since: int = -1) -> set[Partition]:
-        """The partitions that hold rows, optionally only rows added after version ``since``."""
-        return {_partition_of(piece) for piece, version in self._pieces.items() if version > since}
-
-    def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions in which the given rows belong."""
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions in which the given rows belong."""
         if not self._partition_by:
-            return {()}
-        values = [f"nvl(nullif(string({quote(name)}), ''), {literal(_NULL_PARTITION)})" for name in self._partition_by]
-        return {tuple(row) for row in rows.selectExpr(*values).distinct().collect()}
+            return self.read()
+        partitions = rows.select(*self._partition_by).distinct()
+        as_text = f"to_json(array({', '.join(f'string({quote(name)})' for name in self._partition_by)}))"
+        few = [text for (text,) in partitions.selectExpr(as_text).take(_PARTITIONS_IN_FILTER + 1)]
+        if len(few) > _PARTITIONS_IN_FILTER:
+            return Lookup(partitions, self._partition_by).attach(self.read(), "semi")
+        return self.read().where(f"{as_text} IN ({literals(few or [None])})")
+
+    def not_stored(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Those of some materialized rows whose key is new. Rows with one key must belong in one partition.
+
+        The stored keys are first narrowed to the given ones, so a small batch moves none of the history.
+        """
+        if not self.exists:
+            return rows
+        known = Lookup(rows.select(*key).distinct(), key).narrow(self.read_beside(rows).select(*key))
+        return rows.join(known, list(key), "anti").selectExpr(*quoted(rows.columns))
 
     def overwrite(self, rows: DataFrame) -> "Table":
         """Make ``rows`` the whole content."""
-        return self.write(rows, instead_of=self.partitions())
+        return self.recover()._publish(self._stage(rows, "table"))
+
+    def append(self, rows: DataFrame, once_as: str | None = None) -> "Table":
+        """Add rows. Under a name ``once_as``, such as that of a micro-batch, they are added only the first time."""
+        if once_as is None:
+            if not self.recover().exists:
+                return self.overwrite(rows)
+            self._writer(rows).mode("append").save(self.folder.path)
+            return self
+        if not self.recover()._incoming.has(once_as):
+            self._stage(rows, "rows").move_to(self._incoming / once_as)
+        if (self._incoming / once_as).has("rows"):
+            (self._incoming / once_as / "rows").merge_into(self.folder)
+        return self
+
+    def insert_new(self, rows: DataFrame, key: Sequence[str]) -> "Table":
+        """Add the rows whose key is not stored yet."""
+        return self.append(self.not_stored(materialize(rows), key) if self.recover().exists else rows)
+
+    def replace_partitions(self, rows: DataFrame, scope: DataFrame | None = None) -> "Table":
+        """Replace the partitions that ``rows`` has rows for, and empty any others that ``scope`` has rows for."""
+        if not self._partition_by or not self.recover().exists:
+            return self.overwrite(rows)
+        change = self._stage(rows, "partitions")
+        if scope is not None:
+            filled = self._load(change / "partitions").select(*self._partition_by)
+            emptied = scope.select(*self._partition_by).subtract(filled.distinct())
+            as_text = materialize(emptied.selectExpr(*(f"string({name}) AS {name}" for name in self._partition_by)))
+            for partition in as_text.toLocalIterator():
+                if self.folder.has(name := self.folder.partition_name(partition.asDict())):
+                    (self.folder / name).move_to(self._replaced / f"{change.name}-emptied" / name)
+        return self._publish(change)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], scope: DataFrame | None = None) -> "Table":
-        """Replace the stored rows that share a key with ``rows``, rewriting only the partitions that hold some.
+        """Replace the stored rows that share a key with ``rows``, rewriting only the partitions concerned.
 
         ``scope``, if given, holds all keys to replace: those of ``rows``, and any that no longer have rows.
         """
-        if not self.exists:
-            return self.write(rows)
-        if scope is None:
-            scope = rows = materialize(rows)
-        key = list(key)
-        keys = scope.select(*key).distinct()
-        located = keys if set(self._partition_by) <= set(key) else self.read().join(keys, key, "semi")
-        touched = self.partitions_of(located)
-        if set(key) != set(self._partition_by):
-            rows = rows.unionByName(self.read(touched).join(keys, key, "anti"))
-        return self.write(rows, instead_of=touched)
-
-    def insert_new(self, rows: DataFrame, key: Sequence[str]) -> set[Partition]:
-        """Add the rows whose key is not stored yet, and return the partitions of all the given rows.
-
-        Rows with one key must belong in one partition; only the partitions concerned are searched.
-        """
-        if not self.exists:
-            return self.write(rows).partitions()
-        rows = materialize(rows)
-        touched = self.partitions_of(rows)
-        if touched:
-            self.write(rows.join(self.read(touched), list(key), "anti").selectExpr(*quoted(rows.columns)))
-        return touched
-
-    def write(self, rows: DataFrame, instead_of: Collection[Partition] = (), progress: Any = None) -> "Table":
-        """Add rows and, in the same commit, retire what the partitions ``instead_of`` held before."""
-        retired = {piece for piece in self._pieces if _partition_of(piece) in instead_of}
-        return self._commit(rows, self.version + 1, retired, self.progress if progress is None else progress)
-
-    def compact(self) -> None:
-        """Merge the pieces of each partition that many small writes have left. No row is ever merged twice.
-
-        Merged rows count as old for ``since``, so call this only when those who read by version have caught up.
-        """
-        unmerged = [piece for piece, version in self._pieces.items() if version != _MERGED]
-        per_partition = Counter(map(_partition_of, unmerged))
-        if crowded := {piece for piece in unmerged if per_partition[_partition_of(piece)] >= PIECES_PER_MERGE}:
-            self._commit(self._load(crowded), _MERGED, crowded, self.progress)
-
-    def _commit(self, rows: DataFrame, age: int, retired: Collection[str], progress: Any) -> "Table":
-        written = [f"{_WRITE}={self.version + 1}-{uuid.uuid4().hex[:12]}"]
+        if set(key) == set(self._partition_by) or not self.recover().exists:
+            return self.replace_partitions(rows, scope)
+        key, rows = list(key), materialize(rows)
+        keys = (rows if scope is None else scope).select(*key).distinct()
+        touched = keys if set(self._partition_by) <= set(key) else self.read().join(keys, key, "semi").unionByName(rows)
+        return self.replace_partitions(rows.unionByName(self.read_beside(touched).join(keys, key, "anti")), touched)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         laid_out = rows.hint("rebalance", *self._partition_by) if self._partition_by and self._gather else rows
-        laid_out.write.format(self._format).partitionBy(self._partition_by).save((self.folder / written[0]).path)
-        for _ in self._partition_by:
-            written = [f"{parent}/{child}" for parent in written for child in (self.folder / parent).subfolders()]
-        kept = {piece: version for piece, version in self._pieces.items() if piece not in retired}
-        state = {
-            "format": self._format,
-            "partition_by": self._partition_by,
-            "schema": rows.schema.jsonValue(),
-            "progress": progress,
-            "pieces": kept | dict.fromkeys(written, age),
-        }
-        self._log.add(self.version + 1, state)
-        self.version, self._state = self.version + 1, state
+        return laid_out.write.format(self._format).partitionBy(self._partition_by)
+
+    def _stage(self, rows: DataFrame, kind: str) -> Folder:
+        change = self._incoming / uuid.uuid4().hex
+        self._writer(rows).save((change / kind).path)
+        (change / kind).write_json(_SCHEMA, rows.schema.jsonValue())
+        return change
+
+    def _publish(self, change: Folder) -> "Table":
+        change.move_to(self._incoming / "ready")
+        return self.recover()
+
+    def recover(self) -> "Table":
+        """Rename a change that is fully written into place. A job that was stopped halfway through goes on here."""
+        if not self._incoming.has("ready"):
+            return self
+        ready = self._incoming / "ready"
+        for kind, depth in (("table", 0), ("partitions", len(self._partition_by))):
+            if ready.has(kind):
+                (ready / kind).swap_into(self.folder, ready / "old", depth)
+        ready.move_to(self._replaced / uuid.uuid4().hex)
         return self
-
-    def retired_folders(self) -> list[str]:
-        """Writes that the table no longer uses, for a retention job to remove while no writer is running."""
-        in_force = {piece.split("/")[0] for piece in self._pieces}
-        writes = [name for name in self.folder.subfolders() if name.startswith(f"{_WRITE}=")]
-        return [(self.folder / name).path for name in writes if name not in in_force]

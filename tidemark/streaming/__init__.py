@@ -1,6 +1,6 @@
 """Structured Streaming jobs over delivery, request, prediction and outcome feeds.
 
-The feeds repeat records and deliver them arbitrarily late. A watermark would drop the late ones and a state store
-without one would grow for ever, so the jobs keep what they have seen in tables laid out by event day, and a
-micro-batch consults only the days that it touches. ``stream_hourly_traffic`` makes the opposite choice.
+The feeds repeat records and deliver them arbitrarily late, so an event-time watermark would lose rows. The jobs keep
+the ids that they have seen in Spark's RocksDB state store instead, on disk and spread over the cluster. A micro-batch
+looks up only its own ids there, and costs the same however long the stream has run.
 """

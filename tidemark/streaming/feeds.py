@@ -4,17 +4,16 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.functions.times import utc_day
 from tidemark.operators import deliveries, labels, logs
 from tidemark.plans.serving import ScoringService
 from tidemark.session import concurrently, materialize
 from tidemark.sources.catalog import FEATURE_COLUMNS, spread, stream_table
-from tidemark.sources.folders import Folder, output_folder
+from tidemark.sources.folders import output_folder
 from tidemark.sources.ingested import IngestedTables
 from tidemark.sources.models import model_in_force
 from tidemark.sources.tables import Table
 from tidemark.spec import INCOME
-from tidemark.streaming.runner import FILES_PER_BATCH, run_stream, shifted_days
+from tidemark.streaming.runner import FILES_PER_BATCH, each_request_once, run_stream
 
 # How long after a prediction its outcome may be reported and still be paired with it.
 OUTCOME_DAYS = 14
@@ -27,24 +26,16 @@ def stream_ingest_deliveries(
     interval: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Clean feature lines as they arrive, appending good rows to the features table and bad lines to quarantine.
-
-    Each table commits a batch's number together with its rows, so a batch that is repeated is passed over.
-    """
+    """Clean feature lines as they arrive, appending good rows to the features table and bad lines to quarantine."""
     folder = output_folder(spark, output_dir)
     tables = IngestedTables(folder)
 
-    def ingest(lines: DataFrame, batch_id: int) -> None:
+    def ingest(lines: DataFrame, batch_name: str) -> None:
         parsed = materialize(deliveries.parse_feature_lines(spread(lines), INCOME))
-
-        def append(table: Table, rows: DataFrame) -> None:
-            if table.progress != batch_id:
-                table.write(rows, progress=batch_id).compact()
-
         concurrently(
             spark,
-            lambda: append(tables.features, deliveries.good_rows(parsed)),
-            lambda: append(tables.quarantine, deliveries.bad_lines(parsed)),
+            lambda: tables.features.append(deliveries.good_rows(parsed), batch_name),
+            lambda: tables.quarantine.append(deliveries.bad_lines(parsed), batch_name),
         )
 
     run_stream(stream_table(spark, data_dir, "feature_lines", files_per_batch), ingest, folder, "ingest", interval)
@@ -62,8 +53,8 @@ def stream_score_requests(
     """Validate, score and log each request exactly once, with the model that is newest when the stream starts."""
     folder = output_folder(spark, output_dir)
     service, model = ScoringService(folder), model_in_force(spark, data_dir, model_dir, INCOME)
-    requests = stream_table(spark, data_dir, "api_requests", files_per_batch)
-    run_stream(requests, lambda batch, _: service.answer(batch, model), folder, "scoring", interval)
+    requests = each_request_once(stream_table(spark, data_dir, "api_requests", files_per_batch))
+    run_stream(requests, lambda batch, name: service.answer(batch, model, name), folder, "scoring", interval)
     return service.predictions().select("request_id", "received_at", "inputs.*", "prediction", "probability")
 
 
@@ -78,60 +69,14 @@ def stream_dedup_log(
     folder = output_folder(spark, output_dir)
     audit = Table(folder / "audit_log", ["day"])
     columns = ["caller_id", "predicted_at", *INCOME.features, "prediction", "probability", logs.LATE, logs.DAY]
-
-    def append(log: DataFrame, _: int) -> None:
-        audit.insert_new(logs.logged_requests(log, *columns), ["request_id"])
-        audit.compact()
-
-    run_stream(stream_table(spark, data_dir, "prediction_log", files_per_batch), append, folder, "audit", interval)
+    log = stream_table(spark, data_dir, "prediction_log", files_per_batch)
+    run_stream(each_request_once(logs.with_inputs(log, *columns)), audit.append, folder, "audit", interval)
     return audit.read_as(
         f"request_id BIGINT, caller_id BIGINT, predicted_at TIMESTAMP, {FEATURE_COLUMNS}, "
         "prediction STRING, probability DOUBLE, late BOOLEAN"
     )
 
 
-class OutcomePairing:
-    """Pairs predictions with outcomes, whichever arrives first and however late the other one is.
-
-    Both sides are kept by day. New rows of one side meet only the other side's days that are near enough in time,
-    and the pairs are committed together with the two versions that they cover.
-    """
-
-    def __init__(self, folder: Folder):
-        self._predictions = Table(folder / "pairing" / "predictions", ["day"])
-        self._outcomes = Table(folder / "pairing" / "outcomes", ["day"])
-        self.pairs = Table(folder / "prediction_outcomes")
-
-    def add(self, log: DataFrame, outcomes: DataFrame) -> None:
-        predictions = log.selectExpr("request_id", "predicted_at", "prediction", logs.DAY).distinct()
-        reports = labels.counting_reports(outcomes, INCOME).selectExpr("*", f"{utc_day('reported_at')} AS day")
-        concurrently(
-            log.sparkSession,
-            lambda: self._predictions.insert_new(predictions, ["request_id"]),
-            lambda: self._outcomes.insert_new(reports, reports.columns),
-        )
-        predictions_seen, outcomes_seen = self.pairs.progress or (0, 0)
-        days_before = shifted_days(self._outcomes.partitions(outcomes_seen), -OUTCOME_DAYS, 0)
-        new_pairs = _pair(self._predictions.read(days_before), self._outcomes.read(since=outcomes_seen))
-        if outcomes_seen:
-            days_after = shifted_days(self._predictions.partitions(predictions_seen), 0, OUTCOME_DAYS)
-            of_new_predictions = _pair(self._predictions.read(since=predictions_seen), self._outcomes.read(days_after))
-            new_pairs = new_pairs.union(of_new_predictions).distinct()
-        self.pairs.write(new_pairs, progress=(self._predictions.version, self._outcomes.version))
-        for table in (self._predictions, self._outcomes, self.pairs):
-            table.compact()
-
-
-def _pair(predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
-    longest_delay = timedelta(OUTCOME_DAYS) // timedelta(microseconds=1)
-    return (
-        outcomes.drop("day")
-        .join(predictions.drop("day"), "request_id")
-        .where(f"unix_micros(reported_at) - unix_micros(predicted_at) BETWEEN 0 AND {longest_delay}")
-        .selectExpr("*", "prediction = income AS correct")
-    )
-
-
 def stream_outcome_join(
     spark: SparkSession,
     data_dir: str,
@@ -139,17 +84,22 @@ def stream_outcome_join(
     interval: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Pair each prediction with the true incomes reported within two weeks of it, to feed live evaluation."""
+    """Pair each prediction with the true incomes reported within two weeks of it, to feed live evaluation.
+
+    Both sides wait in the state store, so either may arrive first and the other however late.
+    """
     folder = output_folder(spark, output_dir)
-    pairing = OutcomePairing(folder)
+    table = Table(folder / "prediction_outcomes")
     log, outcomes = (stream_table(spark, data_dir, name, files_per_batch) for name in ("prediction_log", "outcomes"))
-    predictions = log.select("request_id", "predicted_at", "prediction")
-
-    def pair(both: DataFrame, _: int) -> None:
-        pairing.add(both.where("predicted_at IS NOT NULL"), both.where("reported_at IS NOT NULL"))
-
-    run_stream(predictions.unionByName(outcomes, allowMissingColumns=True), pair, folder, "pairing", interval)
-    return pairing.pairs.read_as(
+    longest_delay = timedelta(OUTCOME_DAYS) // timedelta(microseconds=1)
+    pairs = (
+        labels.counting_reports(outcomes, INCOME)
+        .join(each_request_once(log.select("request_id", "predicted_at", "prediction")), "request_id")
+        .where(f"unix_micros(reported_at) - unix_micros(predicted_at) BETWEEN 0 AND {longest_delay}")
+        .selectExpr("*", "prediction = income AS correct")
+    )
+    run_stream(pairs, table.append, folder, "pairing", interval)
+    return table.read_as(
         "request_id BIGINT, reported_at TIMESTAMP, income STRING, "
         "predicted_at TIMESTAMP, prediction STRING, correct BOOLEAN"
     )

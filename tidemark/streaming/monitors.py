@@ -1,10 +1,8 @@
 """Streams that watch the prediction feed and keep daily figures up to date; late rows revise their days."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.functions.sql import exprs, literal
+from tidemark.functions.sql import exprs, literal, literals
 from tidemark.functions.stats import percent
 from tidemark.operators import drift, logs, profile
 from tidemark.operators.lookups import CategoryLookup
@@ -12,11 +10,11 @@ from tidemark.operators.rules import NULL_ERROR_PCT, NULL_WARNING_PCT
 from tidemark.plans.monitoring import TEST_RESULT
 from tidemark.session import concurrently, materialize
 from tidemark.sources.catalog import stream_table
-from tidemark.sources.folders import output_folder
+from tidemark.sources.folders import Folder, output_folder
 from tidemark.sources.models import baseline_in_force
 from tidemark.sources.tables import Table
 from tidemark.spec import INCOME
-from tidemark.streaming.runner import FILES_PER_BATCH, DailyTotals, run_stream, shifted_days
+from tidemark.streaming.runner import FILES_PER_BATCH, DailyTotals, each_request_once, run_stream, shifted_days
 
 DRIFT_WINDOW_DAYS = 7
 
@@ -24,9 +22,9 @@ _CONFIDENCE = f"if({logs.VALID_PROBABILITY}, probability, NULL) AS confidence"
 
 
 def _feed(spark: SparkSession, data_dir: str, files_per_batch: int, *columns: str) -> DataFrame:
-    """The prediction feed, narrowed before it is cut into batches, so that only the wanted columns are read."""
+    """Each request of the prediction feed once, with its day. Only the wanted columns are read."""
     log = stream_table(spark, data_dir, "prediction_log", files_per_batch)
-    return log.select("*", "inputs.*").selectExpr("request_id", logs.DAY, *columns)
+    return each_request_once(logs.with_inputs(log, logs.DAY, *columns))
 
 
 def stream_prediction_monitor(
@@ -46,9 +44,8 @@ def stream_prediction_monitor(
     counts = DailyTotals(folder / "prediction_counts", ["prediction"], summarize)
     monitor = Table(folder / "prediction_monitor")
 
-    def update(batch: DataFrame, _: int) -> None:
-        counts.add(batch.distinct())
-        days = counts.totals.read().selectExpr(
+    def update(batch: DataFrame, batch_name: str) -> None:
+        days = counts.read(counts.add(batch, batch_name)).selectExpr(
             "day",
             "prediction",
             "n",
@@ -71,28 +68,60 @@ def stream_hourly_traffic(
     output_dir: str | None = None,
     interval: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
-    lateness: str = "7 days",
+    memory: str = "7 days",
 ) -> DataFrame:
-    """Count each hour's predictions and their mean confidence in Spark's state store, for a view that is seconds old.
+    """Count each hour's predictions and their mean confidence, with state that does not grow.
 
-    A batch reads no earlier requests, and the state is bounded because they are remembered for ``lateness`` only.
-    Any that arrive later still are left out here; ``stream_prediction_monitor`` counts those too.
+    A request is remembered for ``memory`` from the moment it arrives. The watermark runs on that clock and not on
+    the times in the feed, so no row is ever dropped as late, and one with a wrong date harms no other. The price is
+    that a copy sent after that long counts again; ``stream_prediction_monitor`` never forgets.
     """
+
+    def summarize(requests: DataFrame) -> DataFrame:
+        sums = "count(*) AS n", "count(confidence) AS n_valid", "sum(confidence) AS total"
+        return requests.groupBy("day", "hour", "prediction").agg(*exprs(*sums))
+
     folder = output_folder(spark, output_dir)
+    counts = DailyTotals(folder / "hourly_counts", ["hour", "prediction"], summarize)
     traffic = Table(folder / "hourly_traffic")
-    hours = (
-        stream_table(spark, data_dir, "prediction_log", files_per_batch)
-        .selectExpr("request_id", "predicted_at", "prediction", _CONFIDENCE)
-        .withWatermark("predicted_at", lateness)
-        .dropDuplicatesWithinWatermark(["request_id"])
-        .groupBy(*exprs("window(predicted_at, '1 hour')"), "prediction")
-        .agg(*exprs("count(*) AS n", "avg(confidence) AS mean_confidence"))
-        .selectExpr("window.start AS hour", "prediction", "n", "mean_confidence")
-    )
-    run_stream(hours, lambda revised, _: traffic.upsert(revised, ["hour", "prediction"]), folder, "hourly", interval)
+
+    def update(batch: DataFrame, batch_name: str) -> None:
+        hours = counts.read(counts.add(batch, batch_name))
+        means = hours.selectExpr("hour", "prediction", "n", "try_divide(total, n_valid) AS mean_confidence")
+        traffic.upsert(means, ["hour"])
+
+    log = stream_table(spark, data_dir, "prediction_log", files_per_batch)
+    hour = "timestamp_seconds(unix_seconds(predicted_at) - pmod(unix_seconds(predicted_at), 3600)) AS hour"
+    feed = logs.with_inputs(log, logs.DAY, hour, "prediction", _CONFIDENCE, "current_timestamp() AS arrived_at")
+    requests = feed.withWatermark("arrived_at", memory).dropDuplicatesWithinWatermark(["request_id"])
+    run_stream(requests, update, folder, "hourly", interval)
     return traffic.read_as("hour TIMESTAMP, prediction STRING, n BIGINT, mean_confidence DOUBLE")
 
 
+class WindowedDrift:
+    """Value counts of the numeric inputs by day, and the drift tests of the seven-day windows over them."""
+
+    def __init__(self, folder: Folder):
+        def summarize(requests: DataFrame) -> DataFrame:
+            return drift.without_null_counts(profile.value_counts(requests, INCOME.numeric, ["day"], nulls=True))
+
+        self._counts = DailyTotals(folder, ["feature", "value"], summarize)
+
+    def test(self, batch: DataFrame, batch_name: str, baseline: DataFrame) -> DataFrame:
+        """Count a batch, and test every window that holds one of its days against a baseline's value counts."""
+        reach = DRIFT_WINDOW_DAYS - 1
+        starts = shifted_days(self._counts.add(batch, batch_name), -reach, 0)
+        windows = (
+            self._counts.read(shifted_days(starts, 0, reach))
+            .selectExpr("*", f"explode(sequence(date_sub(day, {reach}), day)) AS window_start")
+            .where(f"window_start IN ({literals(sorted(starts) or [None])})")
+            .groupBy("window_start", "feature", "value")
+            .agg(*exprs("sum(n) AS n"))
+        )
+        tested = drift.with_verdicts(drift.gaps_to_baseline(baseline, windows, ["window_start"]))
+        return materialize(tested.select("window_start", "feature", *TEST_RESULT, "status"))
+
+
 def stream_drift(
     spark: SparkSession,
     data_dir: str,
@@ -105,27 +134,13 @@ def stream_drift(
 
     Value counts are kept per day. A batch tests again only the windows that hold one of its days.
     """
-    folder, reach, by_window = output_folder(spark, output_dir), DRIFT_WINDOW_DAYS - 1, ["window_start"]
+    folder, by_window = output_folder(spark, output_dir), ["window_start"]
     baseline = materialize(profile.value_counts(baseline_in_force(spark, data_dir, model_dir), INCOME.numeric))
-    counts = DailyTotals(
-        folder / "input_counts",
-        ["feature", "value"],
-        lambda requests: profile.value_counts(requests, INCOME.numeric, ["day"], nulls=True),
-        large=True,
-    )
+    windows = WindowedDrift(folder / "input_counts")
     verdict_table, retrain_table = Table(folder / "window_drift"), Table(folder / "retrain_windows")
 
-    def update(batch: DataFrame, _: int) -> None:
-        starts = shifted_days(counts.add(batch.distinct()), -reach, 0)
-        if not starts:
-            return
-        pairs = {
-            start: (drift.IS_BASELINE, f"day BETWEEN {literal(start)} AND {literal(start + timedelta(reach))}")
-            for start in sorted(date.fromisoformat(day) for (day,) in starts)
-        }
-        days = drift.with_baseline(counts.totals.read(shifted_days(starts, 0, reach)), baseline)
-        tested = drift.with_verdicts(drift.gaps_of_pairs(days, pairs, "window_start"))
-        verdicts = materialize(tested.select("window_start", "feature", *TEST_RESULT, "status"))
+    def update(batch: DataFrame, batch_name: str) -> None:
+        verdicts = windows.test(batch, batch_name, baseline)
         drifted = verdicts.where("status = 'drift'").groupBy(by_window)
         to_retrain = drifted.agg(*exprs("sort_array(collect_list(feature)) AS drifted_features"))
         concurrently(
@@ -186,9 +201,8 @@ def stream_input_quality(
     counts = DailyTotals(folder / "quality_counts", ["feature"], limits.summarize)
     quality = Table(folder / "input_quality")
 
-    def update(batch: DataFrame, _: int) -> None:
-        counts.add(limits.classify(batch).distinct())
-        days = counts.totals.read().selectExpr(
+    def update(batch: DataFrame, batch_name: str) -> None:
+        days = counts.read(counts.add(limits.classify(batch), batch_name)).selectExpr(
             "*",
             f"{percent('n_null', 'n')} AS null_pct",
             f"""CASE WHEN null_pct > {NULL_ERROR_PCT} THEN 'error'

@@ -1,28 +1,28 @@
-"""A scoring service that retrains itself: two streams that meet only in the model store."""
+"""A scoring service that retrains itself: two streams that meet only in the served log and the model store."""
 
 import logging
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.errors import TrainingError
-from tidemark.functions.sql import literal
-from tidemark.operators import drift, labels, logs
+from tidemark.functions.sql import quote
+from tidemark.functions.times import utc_day
+from tidemark.operators import labels, logs
 from tidemark.operators.profile import value_counts
 from tidemark.operators.scoring import Model, newest_model
 from tidemark.plans.labelling import stored_training_rows
-from tidemark.plans.monitoring import TEST_RESULT
 from tidemark.plans.serving import ScoringService
 from tidemark.plans.training import train_on_all
-from tidemark.session import materialize
+from tidemark.session import materialize, materialize_columns
 from tidemark.sources.catalog import read_table, read_table_or_empty, stream_table
 from tidemark.sources.folders import Folder, output_folder
 from tidemark.sources.models import ModelStore
 from tidemark.sources.tables import Table
-from tidemark.spec import INCOME
-from tidemark.streaming.monitors import DRIFT_WINDOW_DAYS
-from tidemark.streaming.runner import FILES_PER_BATCH, await_streams, shifted_days, start_stream
+from tidemark.spec import INCOME, hyphenated
+from tidemark.streaming.monitors import DRIFT_WINDOW_DAYS, WindowedDrift
+from tidemark.streaming.runner import FILES_PER_BATCH, await_streams, each_request_once, shifted_days, start_stream
 
 logger = logging.getLogger(__name__)
 
@@ -33,73 +33,85 @@ class SwappingScorer:
     def __init__(self, folder: Folder, first_model: Model):
         self._service, self._store, self._model = ScoringService(folder), ModelStore(folder), first_model
 
-    def __call__(self, requests: DataFrame, _: int) -> None:
+    def __call__(self, requests: DataFrame, batch_name: str) -> None:
         published = self._store.current()
         if published and published.model_id > self._model.model_id:
             logger.info("Switching from model %d to model %d.", self._model.model_id, published.model_id)
             self._model = published.load(INCOME)
-        self._service.answer(requests, self._model)
+        self._service.answer(requests, self._model, batch_name)
 
 
 class DriftRetrainer:
-    """Tests the feed's latest window against the baseline in force, and on drift publishes a retrained model.
+    """Tests every window that a batch touches against the baseline in force, and on drift publishes a new model.
 
-    The new model learns from the stored rows and from every request seen so far whose income has been reported.
-    After that a whole new window must pass, so that one shift does not trigger a retraining per batch.
+    The new model learns from the stored rows and from every request seen so far whose income has been reported. A
+    window that overlaps one which has led to a retraining leads to no other, so one shift is answered once.
     """
 
     def __init__(self, folder: Folder, data_dir: str, first_model: Model):
         self._folder, self._data_dir, self._lowest_id = folder, data_dir, first_model.model_id + 1
         self._store = ModelStore(folder)
-        self._requests = Table(folder / "monitored_requests", ["day"])
+        self._requests = Table(folder / "monitored_requests")
+        self._windows = WindowedDrift(folder / "monitored_counts")
         self._checks = Table(folder / "drift_checks")
-
-    def __call__(self, log: DataFrame, _: int) -> None:
-        requests = logs.logged_requests(log.where("inputs IS NOT NULL"), *INCOME.features, logs.DAY)
-        if not self._requests.insert_new(requests, ["request_id"]):
-            return
-        self._requests.compact()
-        today = date.fromisoformat(*max(self._requests.partitions()))
-        trained_through = self._store.announcement().get("trained_through")
-        due = not trained_through or today >= date.fromisoformat(trained_through) + timedelta(DRIFT_WINDOW_DAYS)
-        if due and self._has_drifted(today):
-            self._retrain(today)
-
-    def _has_drifted(self, today: date) -> bool:
-        spark, version = self._folder.spark, self._store.current()
-        baseline = version.baseline.read() if version else read_table(spark, self._data_dir, "person_features")
-        window = self._requests.read(shifted_days({(str(today),)}, 1 - DRIFT_WINDOW_DAYS, 0))
-        gaps = drift.gaps_between(value_counts(baseline, INCOME.numeric), value_counts(window, INCOME.numeric))
-        verdicts = materialize(
-            drift.with_verdicts(gaps).selectExpr(f"{literal(today)} AS window_end", "feature", *TEST_RESULT, "status")
-        )
-        self._checks.upsert(verdicts, ["window_end"], verdicts)
-        return not verdicts.where("status = 'drift'").isEmpty()
-
-    def _retrain(self, today: date) -> None:
-        spark = self._folder.spark
+        self._baselines: dict[int | None, DataFrame] = {}
+
+    def __call__(self, requests: DataFrame, batch_name: str) -> None:
+        self._requests.append(requests, batch_name)
+        verdicts = self._windows.test(requests, batch_name, self._baseline_counts())
+        self._checks.upsert(verdicts, ["window_start"])
+        drifted = {start for (start,) in verdicts.where("status = 'drift'").select("window_start").collect()}
+        answered = set(map(date.fromisoformat, self._store.announcement().get("answered_windows", [])))
+        if due := drifted - shifted_days(answered, 1 - DRIFT_WINDOW_DAYS, DRIFT_WINDOW_DAYS - 1):
+            self._retrain(due, answered)
+
+    def _baseline_counts(self) -> DataFrame:
+        """The value counts of the baseline in force, which are worked out once per model."""
+        version = self._store.current()
+        model_id = version and version.model_id
+        if model_id not in self._baselines:
+            spark = self._folder.spark
+            rows = version.baseline.read() if version else read_table(spark, self._data_dir, "person_features")
+            self._baselines = {model_id: materialize(value_counts(rows, INCOME.numeric))}
+        return self._baselines[model_id]
+
+    def _retrain(self, due: set[date], answered: set[date]) -> None:
+        spark, report = self._folder.spark, {"window_starts": sorted(due)}
         outcomes = read_table_or_empty(spark, self._data_dir, "outcomes")
         labelled = labels.with_current_labels(self._requests.read(), outcomes, INCOME)
         feedback = labels.as_training_rows(labelled, "feedback", "request_id", INCOME, "day AS period")
+        rows = materialize_columns(stored_training_rows(spark, self._data_dir).unionByName(feedback))
         version = self._store.draft(self._lowest_id)
         try:
-            train_on_all(materialize(stored_training_rows(spark, self._data_dir).unionByName(feedback)), version)
+            train_on_all(rows, version)
         except TrainingError as error:
             logger.error("Retraining failed; the service keeps its model. %s", error)
-            self._folder.write_report("retrain_report", {"status": "failed", "error": str(error), "window_end": today})
+            self._folder.write_report("retrain_report", {"status": "failed", "error": str(error), **report})
             return
-        self._store.publish(version, trained_through=today)
-        self._folder.write_report("retrain_report", {"status": "success", "window_end": today})
+        self._store.publish(version, answered_windows=sorted(answered | due))
+        self._folder.write_report("retrain_report", {"status": "success", **report})
+
+
+def _served_inputs(folder: Folder) -> DataFrame:
+    """The scorer's own log as a stream of request_id, the features and the day of receipt."""
+    log = ScoringService(folder).log.folder
+    fields = ", ".join(f"{quote(hyphenated(c.name))} {c.dataType.simpleString()}" for c in INCOME.schema)
+    reader = folder.spark.readStream.schema(f"request_id BIGINT, received_at TIMESTAMP, input STRUCT<{fields}>")
+    # As a pattern, the path may be named before the scorer has written anything.
+    records = reader.parquet(f"{log.path}/day=*").selectExpr("request_id", "input.*", utc_day("received_at"))
+    return records.toDF("request_id", *INCOME.features, "day")
 
 
 def start_self_retraining_service(
     requests: DataFrame, log: DataFrame, data_dir: str, folder: Folder, interval: str | None
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the scorer on the request stream and the retrainer on the prediction feed. Neither waits for the other."""
+    """Start the scorer on the requests, and the retrainer on the prediction feed and on what the scorer serves."""
     first_model = newest_model(read_table(folder.spark, data_dir, "model_terms"), INCOME)
+    logged = logs.with_inputs(log.where("inputs IS NOT NULL"), *INCOME.features, logs.DAY)
+    inputs = each_request_once(logged.unionByName(_served_inputs(folder)))
     return (
-        start_stream(requests, SwappingScorer(folder, first_model), folder, "scoring", interval),
-        start_stream(log, DriftRetrainer(folder, data_dir, first_model), folder, "retraining", interval),
+        start_stream(each_request_once(requests), SwappingScorer(folder, first_model), folder, "scoring", interval),
+        start_stream(inputs, DriftRetrainer(folder, data_dir, first_model), folder, "retraining", interval),
     )
 
 
@@ -116,8 +128,12 @@ def stream_retrain_and_swap(
     interval: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Score requests, retrain in the background on drift, and switch the running scorer to each new model."""
+    """Score requests, retrain in the background on drift, and switch the running scorer to each new model.
+
+    Neither stream waits for the other. When they only drain their input, a second turn tests what the first served.
+    """
     folder = output_folder(spark, output_dir)
-    feeds = (stream_table(spark, data_dir, name, files_per_batch) for name in ("api_requests", "prediction_log"))
-    await_streams(*start_self_retraining_service(*feeds, data_dir, folder, interval))
+    for _ in range(1 if interval else 2):
+        feeds = (stream_table(spark, data_dir, name, files_per_batch) for name in ("api_requests", "prediction_log"))
+        await_streams(*start_self_retraining_service(*feeds, data_dir, folder, interval))
     return served_answers(folder)

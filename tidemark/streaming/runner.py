@@ -1,18 +1,28 @@
 """Running a stream, and keeping counts over it that no repeat or restart can disturb."""
 
-from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from collections.abc import Callable, Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.sql import exprs
+from tidemark.functions.sql import exprs, literals
+from tidemark.session import changed_settings, materialize
 from tidemark.sources.folders import Folder
-from tidemark.sources.tables import Partition, Table
+from tidemark.sources.tables import Table
 
 FILES_PER_BATCH = 1000
 
-Handler = Callable[[DataFrame, int], None]
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+# Takes a materialized micro-batch and its name, which is the same whenever that batch is handed over.
+Handler = Callable[[DataFrame, str], None]
 
 
 def start_stream(source: DataFrame, handle: Handler, folder: Folder, name: str, interval: str | None) -> StreamingQuery:
@@ -22,7 +32,9 @@ def start_stream(source: DataFrame, handle: Handler, folder: Folder, name: str,
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = source.writeStream.option("checkpointLocation", (folder / "stream_checkpoints" / name).path)
-    return writer.outputMode("update").trigger(**trigger).foreachBatch(handle).start()
+    writer = writer.foreachBatch(lambda batch, number: handle(materialize(batch), f"{name}-{number}"))
+    with changed_settings(source.sparkSession, _STATE_SETTINGS):
+        return writer.trigger(**trigger).start()
 
 
 def run_stream(source: DataFrame, handle: Handler, folder: Folder, name: str, interval: str | None) -> None:
@@ -41,36 +53,32 @@ def await_streams(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def shifted_days(days: set[Partition], first: int, last: int) -> set[Partition]:
-    """The day partitions from ``first`` to ``last`` days after any of the given ones."""
-    return {(str(date.fromisoformat(day) + timedelta(shift)),) for (day,) in days for shift in range(first, last + 1)}
+def each_request_once(feed: DataFrame) -> DataFrame:
+    return feed.dropDuplicates(["request_id"])
+
+
+def shifted_days(days: Collection[date], first: int, last: int) -> set[date]:
+    """The days from ``first`` to ``last`` days after any of the given ones, as far as the calendar goes."""
+    numbers = {day.toordinal() + shift for day in days for shift in range(first, last + 1)}
+    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
 
 
 class DailyTotals:
-    """Sums per day and ``key`` over a feed of requests, in which each request counts once.
+    """Sums per day and ``key`` over a feed. Each batch appends its own sums, and they are added up when read.
 
-    New requests are appended to a ledger. The totals then take in what the ledger gained since the version that
-    they last saw, and commit that version with the new sums; a repeated batch finds nothing left to add.
-    ``summarize`` turns ledger rows into day, the key and columns that can be added up. Totals that are ``large``
-    are laid out by day, so that a batch rewrites only its own days.
+    ``summarize`` turns a batch into day, the key and columns that can be added up.
     """
 
-    def __init__(
-        self, folder: Folder, key: Sequence[str], summarize: Callable[[DataFrame], DataFrame], large: bool = False
-    ):
-        self._key, self._summarize, self._large = ["day", *key], summarize, large
-        self._ledger = Table(folder / "requests", ["day"])
-        self.totals = Table(folder / "totals", ["day"] if large else [])
-
-    def add(self, requests: DataFrame) -> set[Partition]:
-        """Count the distinct requests, which have request_id and day, and return the days that they touch."""
-        touched = self._ledger.insert_new(requests, ["request_id"])
-        counted = self.totals.progress or 0
-        sums, new_days = self._summarize(self._ledger.read(since=counted)), self._ledger.partitions(since=counted)
-        rewritten = new_days if self._large else self.totals.partitions()
-        if self.totals.exists:
-            added_up = [f"sum({name}) AS {name}" for name in sums.columns if name not in self._key]
-            sums = sums.unionByName(self.totals.read(rewritten)).groupBy(*self._key).agg(*exprs(*added_up))
-        self.totals.write(sums, instead_of=rewritten, progress=self._ledger.version)
-        self._ledger.compact()
-        return touched | new_days
+    def __init__(self, folder: Folder, key: Sequence[str], summarize: Callable[[DataFrame], DataFrame]):
+        self._key, self._summarize, self._parts = ["day", *key], summarize, Table(folder, ["day"])
+
+    def add(self, batch: DataFrame, batch_name: str) -> set[date]:
+        """Count a batch once, and return the days that it touches."""
+        sums = materialize(self._summarize(batch))
+        self._parts.append(sums, batch_name)
+        return {day for (day,) in sums.select("day").distinct().collect()}
+
+    def read(self, days: Collection[date]) -> DataFrame:
+        parts = self._parts.read().where(f"day IN ({literals(sorted(days) or [None])})")
+        added_up = [f"sum({name}) AS {name}" for name in parts.columns if name not in self._key]
+        return parts.groupBy(*self._key).agg(*exprs(*added_up))
