@@ -8,7 +8,7 @@ Here new rows are written beside the table and then renamed into it. What they r
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tidemark.errors import MissingInputError
@@ -83,10 +83,7 @@ class Table:
     def append(self, rows: DataFrame, once_as: str | None = None) -> "Table":
         """Add rows. Under a name ``once_as``, such as that of a micro-batch, they are added only the first time."""
         if once_as is None:
-            if not self.recover().exists:
-                return self.overwrite(rows)
-            self._writer(rows).mode("append").save(self.folder.path)
-            return self
+            return self.recover()._publish(self._stage(rows, "rows"))
         if not self.recover()._incoming.has(once_as):
             self._stage(rows, "rows").move_to(self._incoming / once_as)
         if (self._incoming / once_as).has("rows"):
@@ -123,13 +120,10 @@ class Table:
         touched = keys if set(self._partition_by) <= set(key) else self.read().join(keys, key, "semi").unionByName(rows)
         return self.replace_partitions(rows.unionByName(self.read_beside(touched).join(keys, key, "anti")), touched)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        laid_out = rows.hint("rebalance", *self._partition_by) if self._partition_by and self._gather else rows
-        return laid_out.write.format(self._format).partitionBy(self._partition_by)
-
     def _stage(self, rows: DataFrame, kind: str) -> Folder:
         change = self._incoming / uuid.uuid4().hex
-        self._writer(rows).save((change / kind).path)
+        laid_out = rows.hint("rebalance", *self._partition_by) if self._partition_by and self._gather else rows
+        laid_out.write.format(self._format).partitionBy(self._partition_by).save((change / kind).path)
         (change / kind).write_json(_SCHEMA, rows.schema.jsonValue())
         return change
 
@@ -142,6 +136,8 @@ class Table:
         if not self._incoming.has("ready"):
             return self
         ready = self._incoming / "ready"
+        if ready.has("rows"):
+            (ready / "rows").merge_into(self.folder)
         for kind, depth in (("table", 0), ("partitions", len(self._partition_by))):
             if ready.has(kind):
                 (ready / kind).swap_into(self.folder, ready / "old", depth)
