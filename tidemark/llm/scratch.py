@@ -4,7 +4,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.session import scratch_path
+from tidemark.session import changed_settings, scratch_path
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -12,12 +12,8 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def _write(rows: DataFrame, path: str) -> DataFrame:
     """Write and reopen a table. The shuffle files behind it are needed no longer, so Spark drops them at once."""
     spark = rows.sparkSession
-    earlier = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with changed_settings(spark, {_RELEASE_SHUFFLES: "true"}):
         rows.write.parquet(path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, earlier)
     return spark.read.schema(rows.schema).parquet(path)
 
 
