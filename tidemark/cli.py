@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,8 @@ from tidemark.session import build_session
 EXIT_FAILED = 1
 EXIT_RETRAIN = 3
 
+Jobs = Mapping[str, Sequence[Callable[..., DataFrame]]]
+
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, annotation = "--" + parameter.name.replace("_", "-"), parameter.annotation
@@ -51,23 +53,23 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Jobs = JOBS) -> argparse.ArgumentParser:
     overview = "\n\n".join(
         "\n".join([f"{topic}:", *(f"  {job.__name__:<27}{inspect.getdoc(job).splitlines()[0]}" for job in jobs)])
-        for topic, jobs in JOBS.items()
+        for topic, jobs in offered.items()
     )
     layout = argparse.RawDescriptionHelpFormatter
     parser = argparse.ArgumentParser(prog="tidemark", epilog=overview, formatter_class=layout)
     commands = parser.add_subparsers(metavar="job", required=True, help="one of the jobs below")
-    for jobs in JOBS.values():
+    for jobs in offered.values():
         for job in jobs:
             _add_job(commands.add_parser(job.__name__, description=inspect.getdoc(job), formatter_class=layout), job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, offered: Jobs = JOBS) -> int:
     """Run one job. The exit status is 0, ``EXIT_FAILED``, or ``EXIT_RETRAIN`` when the drift monitor asks for that."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(offered).parse_args(argv))
     job, result_path, n_shown = (options.pop(name) for name in ("job", "result", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tidemark").setLevel(logging.INFO)

@@ -22,6 +22,9 @@ MAX_ITERATIONS = 1000
 # The solver stops when its steps lower the objective by less than this share of it.
 TOLERANCE = 1e-7
 
+# The solver passes over the rows about a hundred times, so tasks that are smaller than this cost more than they save.
+_ROWS_PER_TASK = 50_000
+
 
 @dataclass
 class Classifier:
@@ -66,6 +69,7 @@ class TrainingSet:
             absent = self._spec.negative if self.n_positive else self._spec.positive
             raise TrainingError(f"Cannot train: no training row has the class {absent}.")
         class_rows = f"if(label = 1, {self.n_positive}L, {self.n_rows - self.n_positive}L)"
+        weighted = self._encoded.selectExpr("*", f"{self.n_rows} / (2 * {class_rows}) AS weight")
         solution = LogisticRegression(
             family="binomial",
             weightCol="weight",
@@ -73,7 +77,7 @@ class TrainingSet:
             standardization=False,
             maxIter=MAX_ITERATIONS,
             tol=TOLERANCE,
-        ).fit(self._encoded.selectExpr("*", f"{self.n_rows} / (2 * {class_rows}) AS weight"))
+        ).fit(weighted.coalesce(self.n_rows // _ROWS_PER_TASK + 1))
         iterations = solution.summary.totalIterations
         facts = {
             "c": c,

@@ -78,14 +78,14 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> "Table":
         """Make ``rows`` the whole content."""
-        return self.recover()._publish(self._stage(rows, "table"))
+        return self.recover()._publish(self._stage(rows), "table")
 
     def append(self, rows: DataFrame, once_as: str | None = None) -> "Table":
         """Add rows. Under a name ``once_as``, such as that of a micro-batch, they are added only the first time."""
         if once_as is None:
-            return self.recover()._publish(self._stage(rows, "rows"))
+            return self.recover()._publish(self._stage(rows), "rows")
         if not self.recover()._incoming.has(once_as):
-            self._stage(rows, "rows").move_to(self._incoming / once_as)
+            self._stage(rows, "/rows").parent.move_to(self._incoming / once_as)
         if (self._incoming / once_as).has("rows"):
             (self._incoming / once_as / "rows").merge_into(self.folder)
         return self
@@ -98,15 +98,15 @@ class Table:
         """Replace the partitions that ``rows`` has rows for, and empty any others that ``scope`` has rows for."""
         if not self._partition_by or not self.recover().exists:
             return self.overwrite(rows)
-        change = self._stage(rows, "partitions")
+        staged = self._stage(rows)
         if scope is not None:
-            filled = self._load(change / "partitions").select(*self._partition_by)
+            filled = self._load(staged).select(*self._partition_by)
             emptied = scope.select(*self._partition_by).subtract(filled.distinct())
             as_text = materialize(emptied.selectExpr(*(f"string({name}) AS {name}" for name in self._partition_by)))
             for partition in as_text.toLocalIterator():
                 if self.folder.has(name := self.folder.partition_name(partition.asDict())):
-                    (self.folder / name).move_to(self._replaced / f"{change.name}-emptied" / name)
-        return self._publish(change)
+                    (self.folder / name).move_to(self._replaced / f"{staged.name}-emptied" / name)
+        return self._publish(staged, "partitions")
 
     def upsert(self, rows: DataFrame, key: Sequence[str], scope: DataFrame | None = None) -> "Table":
         """Replace the stored rows that share a key with ``rows``, rewriting only the partitions concerned.
@@ -120,15 +120,16 @@ class Table:
         touched = keys if set(self._partition_by) <= set(key) else self.read().join(keys, key, "semi").unionByName(rows)
         return self.replace_partitions(rows.unionByName(self.read_beside(touched).join(keys, key, "anti")), touched)
 
-    def _stage(self, rows: DataFrame, kind: str) -> Folder:
-        change = self._incoming / uuid.uuid4().hex
+    def _stage(self, rows: DataFrame, subfolder: str = "") -> Folder:
+        staged = self._incoming / f"{uuid.uuid4().hex}{subfolder}"
         laid_out = rows.hint("rebalance", *self._partition_by) if self._partition_by and self._gather else rows
-        laid_out.write.format(self._format).partitionBy(self._partition_by).save((change / kind).path)
-        (change / kind).write_json(_SCHEMA, rows.schema.jsonValue())
-        return change
+        laid_out.write.format(self._format).partitionBy(self._partition_by).save(staged.path)
+        staged.write_json(_SCHEMA, rows.schema.jsonValue())
+        return staged
 
-    def _publish(self, change: Folder) -> "Table":
-        change.move_to(self._incoming / "ready")
+    def _publish(self, staged: Folder, kind: str) -> "Table":
+        """Commit staged ``rows`` to add, ``partitions`` to replace or a whole ``table``, by a single rename."""
+        staged.move_to(self._incoming / "ready" / kind if self.folder.has("") else self.folder)
         return self.recover()
 
     def recover(self) -> "Table":

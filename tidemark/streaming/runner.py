@@ -30,11 +30,16 @@ def start_stream(source: DataFrame, handle: Handler, folder: Folder, name: str,
 
     After a stop, Spark hands over the unfinished batch again, so handlers must be safe to repeat.
     """
+
+    def handle_named(batch: DataFrame, number: int) -> None:
+        # The id belongs to the checkpoint, so a stream that is started afresh reuses no name.
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(materialize(batch), f"{name}-{stream_id}-{number}")
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = source.writeStream.option("checkpointLocation", (folder / "stream_checkpoints" / name).path)
-    writer = writer.foreachBatch(lambda batch, number: handle(materialize(batch), f"{name}-{number}"))
     with changed_settings(source.sparkSession, _STATE_SETTINGS):
-        return writer.trigger(**trigger).start()
+        return writer.trigger(**trigger).foreachBatch(handle_named).start()
 
 
 def run_stream(source: DataFrame, handle: Handler, folder: Folder, name: str, interval: str | None) -> None:
