@@ -87,7 +87,7 @@ def test_near_copies_lengthen_their_prefixes_and_are_not_expanded_into_pairs(spa
     texts = [edited(base, chance.randint(1, 3), chance) for _ in range(600)] + [" ".join(base)] * 300
     with Scratch(spark) as scratch:
         join = jaccard_join._PrefixJoin(numbered(spark, texts), 5, 0.8, scratch)
-        assert join.prefixed.selectExpr("min(matches)").first()[0] > 1
+        assert join.prefixed.selectExpr("min(prefix.matches)").first()[0] > 1
         links = join.links_to_typical_sets()
         assert links.count() < 2 * len(set(texts))
         assert list(as_counter(connected_components(links, scratch), "component").values()) == [len(set(texts))]

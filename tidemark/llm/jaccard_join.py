@@ -1,8 +1,9 @@
 """An exact Jaccard self-join on word shingles, with adaptive prefixes (Wang, Li and Feng, 2012).
 
 Order each set's shingles from rare to frequent. If two sets must overlap in ``a`` shingles, then their prefixes of
-``size - a + k`` shingles share at least ``k``. Every set picks its own ``k``: a longer prefix costs more rows in the
-join, and leaves fewer candidates to verify. A pair uses the smaller of its two.
+``size - a + k`` shingles share at least ``k``. Sets meet through their basic prefixes, with ``k = 1``. Every set
+also picks a ``k`` of its own: a longer prefix costs more to compare, and leaves fewer candidates to verify. A pair
+must reach the smaller of its two before its whole sets are fetched.
 
 Three things keep this affordable, and none loses a link:
 
@@ -37,8 +38,6 @@ _DOCUMENT = f"struct({', '.join(DOCUMENT_KEY)}, doc_id)"
 # The screen counts this many times the share of shingles that a set may have to itself and still link.
 _SCREEN_MARGIN = 1.5
 _MOST_MATCHES = 8
-# What verifying costs per shingle, in rows of the prefix join.
-_VERIFY_COST = 0.1
 # The holders of a shingle meet in tiles of about this many by this many.
 _TILE = 512
 
@@ -123,14 +122,14 @@ class _PrefixJoin:
         )
 
     def _choose_prefixes(self, ordered: DataFrame) -> DataFrame:
-        """Pick the number of ``matches`` with the lowest estimated cost of joining and verifying.
+        """Pick the number of ``matches`` with the lowest estimated cost, in shingles compared.
 
         A prefix meets as many rows as its shingles have other holders. Candidates number at most those of the basic
         prefix, and at most the rows met divided by the matches required.
         """
         rows_met = "aggregate(slice(holders, {}, {}), 0L, (total, n) -> total + n - 1)".format
         lengthened = f"(basic_rows + {rows_met('basic + 1', 'k - 1')})"
-        cost = f"{lengthened} + {_VERIFY_COST}D * n_shingles * least(basic_rows, {lengthened} / k)"
+        cost = f"(k - 1) * basic_rows + n_shingles * least(basic_rows, {lengthened} / k)"
         options = f"sequence(1, int(least({_MOST_MATCHES}, {self._least_overlap})))"
         cheapest = f"array_min(transform({options}, k -> named_struct('cost', {cost}, 'k', k))).k"
         basic = f"int(size(shared) - {self._least_overlap} + 1)"
@@ -141,24 +140,24 @@ class _PrefixJoin:
             .selectExpr(
                 "set_id",
                 "n_shingles",
-                "matches",
-                "n_shingles - size(shared) AS n_own",
+                "size(shared) AS n_shared",
                 "basic_rows / (n_shingles - size(shared) + basic) AS typicality",
-                "slice(shared.shingle, 1, basic + matches - 1) AS prefix",
+                "slice(shared.shingle, 1, basic) AS basic_prefix",
+                "struct(matches, n_shared, slice(shared.shingle, 1, basic + matches - 1) AS shingles) AS prefix",
                 "shared.shingle AS shingles",
             )
         )
 
     @staticmethod
     def _postings(labelled: DataFrame) -> DataFrame:
-        """One row per prefix shingle. ``x`` describes its holder, with the shingles ``remaining`` from this one on."""
-        holder = "struct(typicality, set_id, component, n_shingles, matches, n_shingles - n_own - place AS remaining)"
-        places = labelled.selectExpr("*", "posexplode(prefix) AS (place, shingle)")
+        """One row per shingle of a basic prefix. ``x`` is its holder, with the shingles ``remaining`` from it on."""
+        holder = "struct(typicality, set_id, component, n_shingles, n_shared - place AS remaining)"
+        places = labelled.selectExpr("*", "posexplode(basic_prefix) AS (place, shingle)")
         return places.selectExpr("shingle", f"{holder} AS x")
 
     def singletons(self) -> DataFrame:
         """The sets that may link, each as a component of its own."""
-        return self.prefixed.drop("shingles").selectExpr("*", "set_id AS component")
+        return self.prefixed.drop("prefix", "shingles").selectExpr("*", "set_id AS component")
 
     def links_to_typical_sets(self) -> DataFrame:
         postings = self._postings(self.singletons())
@@ -197,19 +196,23 @@ class _PrefixJoin:
 
     def _candidates(self, meetings: DataFrame) -> DataFrame:
         """The pairs that share enough shingles within the prefixes which their two sizes call for."""
-        overlap, matches = self._overlap_needed("x.n_shingles + y.n_shingles"), "least(x.matches, y.matches)"
-        pairs = meetings.where(
-            f"""x.component != y.component AND least(x.n_shingles, y.n_shingles) >= {overlap}
-                AND least(x.remaining, y.remaining) + {matches} > {overlap}"""
-        ).selectExpr(
+        can_link = f"least(x.remaining, y.remaining) >= {self._overlap_needed('x.n_shingles + y.n_shingles')}"
+        pairs = meetings.where(f"x.component != y.component AND {can_link}").selectExpr(
             "least(x.set_id, y.set_id) AS a",
             "greatest(x.set_id, y.set_id) AS b",
             "least(x.component, y.component) AS one_component",
             "greatest(x.component, y.component) AS other_component",
             "x.n_shingles + y.n_shingles AS sizes",
-            f"{matches} AS matches",
         )
-        return self._scratch.store(count_by(pairs, *pairs.columns).where("n_rows >= matches").drop("n_rows", "matches"))
+        pairs = self._scratch.store(pairs.distinct())
+        matches = "least(prefix_a.matches, prefix_b.matches)"
+        lengthened = ", ".join(
+            f"slice({prefix}.shingles, 1, int({prefix}.n_shared - {self._overlap_needed('sizes')} + {matches}))"
+            for prefix in ("prefix_a", "prefix_b")
+        )
+        prefixes = _attach_to_both_ends(pairs, self.prefixed, "prefix")
+        enough = prefixes.where(f"size(array_intersect({lengthened})) >= {matches}")
+        return self._scratch.store(enough.select(*pairs.columns))
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
         """Intersect the whole sets, and keep the pairs that reach the threshold."""
