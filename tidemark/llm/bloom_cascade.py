@@ -5,40 +5,15 @@ keys that the second lets through, and so on until a level makes no mistake. The
 """
 
 import math
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tidemark.functions.sql import constant, exprs
+from tidemark.llm.bloom import BloomFilter, bits_needed
 from tidemark.llm.scratch import Scratch
 
-# A level lets through about one in 2**n_hashes of the keys that it does not hold.
 _LEAST_HASHES = 4
 
 
-class _Level(NamedTuple):
-    depth: int
-    n_hashes: int
-    words: list[int]
-
-    def positions(self, key: str) -> str:
-        hashes = (f"xxhash64({self.depth}, {number}, {key})" for number in range(self.n_hashes))
-        return f"array({', '.join(f'pmod({value}, {64 * len(self.words)})' for value in hashes)})"
-
-    def passes(self, key: str) -> str:
-        word = f"{constant(self.words, 'ARRAY<BIGINT>')}[int(bit DIV 64)]"
-        return f"forall({self.positions(key)}, bit -> getbit({word}, int(bit % 64)) = 1)"
-
-
-def _encode(keys: DataFrame, n_keys: int, depth: int, n_hashes: int) -> _Level:
-    """Set the bits on the executors; only the finished words are collected."""
-    level = _Level(depth, n_hashes, [0] * math.ceil(n_keys * n_hashes / math.log(2) / 64))
-    bits = keys.selectExpr(f"explode({level.positions('key')}) AS bit")
-    for index, word in bits.groupBy(*exprs("bit DIV 64")).agg(*exprs("bit_or(shiftleft(1L, int(bit % 64)))")).collect():
-        level.words[index] = word
-    return level
-
-
 class BloomCascade:
     """Built from two tables with a column ``key`` that is never null; keys may repeat.
 
@@ -47,13 +22,14 @@ class BloomCascade:
     """
 
     def __init__(self, listed: DataFrame, universe: DataFrame):
-        self.levels: list[_Level] = []
+        self.levels: list[BloomFilter] = []
         n_universe = universe.selectExpr("approx_count_distinct(key)").first()[0]
         with Scratch(listed.sparkSession) as scratch:
             held, others = scratch.store(listed.select("key").distinct()), universe.select("key")
             while n_held := held.count():
                 excess = 1 if self.levels else max(n_universe / n_held, 1)
-                level = _encode(held, n_held, len(self.levels), max(_LEAST_HASHES, math.ceil(math.log2(excess))))
+                n_hashes = max(_LEAST_HASHES, math.ceil(math.log2(excess)))
+                level = BloomFilter(held, bits_needed(n_held, n_hashes), n_hashes, seed=len(self.levels))
                 self.levels.append(level)
                 held, others = scratch.store(others.where(level.passes("key")).distinct().exceptAll(held)), held
 
@@ -61,5 +37,5 @@ class BloomCascade:
         """SQL for whether a key is listed. Exact for listed keys and the universe; other keys may pass by mistake."""
         if not self.levels:
             return "false"
-        cases = " ".join(f"WHEN NOT {level.passes(key)} THEN {level.depth % 2 == 1}" for level in self.levels)
+        cases = " ".join(f"WHEN NOT {level.passes(key)} THEN {i % 2 == 1}" for i, level in enumerate(self.levels))
         return f"CASE {cases} ELSE {len(self.levels) % 2 == 1} END"

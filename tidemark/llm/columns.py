@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-# The values that identify and order documents, under the names that the operators use for them.
-DOCUMENT_KEY = {"doc_rank": "nvl(bigint(doc_id), 9223372036854775807)", "text_hash": "xxhash64(text)"}
-DOCUMENT_KEY_COLUMNS = [f"{value} AS {name}" for name, value in DOCUMENT_KEY.items()]
-
 VALID_TEXT = "make_valid_utf8(nvl(text, ''))"
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -66,10 +62,3 @@ def with_computed(
 
     # Marked so that Catalyst does not copy the call into a later filter.
     return with_fields(rows, F.arrow_udf(compute_batch, schema).asNondeterministic()(F.expr(source)))
-
-
-def join_by_document(docs: DataFrame, facts: DataFrame, how: str) -> tuple[DataFrame, str]:
-    """Join facts with one row per ``DOCUMENT_KEY``. They arrive as one struct, whose name is returned too."""
-    name = unused_name(docs, "_facts")
-    same = " AND ".join(f"{value} = {name}.{part}" for part, value in DOCUMENT_KEY.items())
-    return docs.join(facts.selectExpr(f"struct(*) AS {name}"), F.expr(same), how), name

@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 from tidemark.errors import ConfigurationError
 from tidemark.functions.sql import exprs, once
-from tidemark.llm.columns import DOCUMENT_KEY, DOCUMENT_KEY_COLUMNS, join_by_document, unused_name, with_computed
+from tidemark.llm.columns import unused_name, with_computed
 from tidemark.llm.components import connected_components, relabel
+from tidemark.llm.documents import DOCUMENT_KEY, DOCUMENT_KEY_COLUMNS, join_by_document, may_be_among
 from tidemark.llm.scratch import Scratch, stored
 from tidemark.llm.skew import SaltedFacts, count_by
 from tidemark.llm.text_arrays import Texts, hash_grams, hash_words, offsets_of, scramble
@@ -89,7 +90,7 @@ class _PrefixJoin:
             survivors = scratch.store(self._screen(sampled))
 
         with Scratch(docs.sparkSession) as step:
-            chosen, _ = join_by_document(docs, survivors, "left_semi")
+            chosen = join_by_document(docs.where(may_be_among(survivors)), survivors, "left_semi")
             whole = with_computed(chosen, partial(_shingle_sets, shingle_words, 1.0), _SET_FIELDS)
             ordered = self._rarest_first(step.store(whole.drop("doc_id", "text")), step)
             self.prefixed = scratch.store(self._choose_prefixes(ordered))
@@ -266,10 +267,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep, with all its columns, one row of the first document of each of the ``near_duplicate_groups``."""
-    firsts = _grouped_members(docs, shingle_words, threshold).where(f"{_DOCUMENT} = first").select(*DOCUMENT_KEY)
+    grouped = stored(_grouped_members(docs, shingle_words, threshold).where("component_size > 1").distinct())
+    concerned = may_be_among(grouped)
     key = {unused_name(docs, f"_{name}"): F.expr(value) for name, value in DOCUMENT_KEY.items()}
-    distinct = docs.withColumns(key).dropDuplicates(list(key))
-    return distinct.join(firsts.toDF(*key), list(key), "left_semi").drop(*key)
+    later = grouped.where(f"{_DOCUMENT} != first").select(*DOCUMENT_KEY).toDF(*key)
+    firsts = docs.where(concerned).withColumns(key).dropDuplicates(list(key)).join(later, list(key), "left_anti")
+    return docs.where(f"NOT {concerned}").union(firsts.drop(*key))
 
 
 class SimilarPairs(NamedTuple):

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tidemark.errors import ConfigurationError
 from tidemark.functions.sql import literal, once
-from tidemark.llm.columns import DOCUMENT_KEY, DOCUMENT_KEY_COLUMNS, join_by_document, unused_name
+from tidemark.llm.columns import unused_name
+from tidemark.llm.documents import DOCUMENT_KEY, DOCUMENT_KEY_COLUMNS, with_facts
 from tidemark.llm.repeats import RANGES, remainder, repeated_ranges, total_length
 from tidemark.llm.scratch import Scratch
 from tidemark.llm.skew import SaltedFacts, count_by
@@ -71,7 +72,7 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
         seeds = shared.attach(fingerprints, [*DOCUMENT_KEY, "around[0].number"], "left_semi")
         runs = repeated_ranges(scratch.store(_extensions(seeds, min_run)), scratch)
 
-    docs, found = join_by_document(docs, runs, "left")
+    docs, found = with_facts(docs, runs)
     lines = unused_name(docs)
     removed = f"nvl({found}.ranges, CAST(array() AS {RANGES}))"
     kept = f"flatten(transform({remainder(removed, f'size({lines})')}, part -> sequence(part.start, part.end - 1)))"

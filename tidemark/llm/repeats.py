@@ -6,7 +6,7 @@ A range is a struct of ``start`` and ``end``, counted from 0 with the end exclud
 from pyspark.sql import DataFrame
 
 from tidemark.functions.sql import exprs
-from tidemark.llm.columns import DOCUMENT_KEY
+from tidemark.llm.documents import DOCUMENT_KEY
 from tidemark.llm.scratch import Scratch, stored
 from tidemark.llm.skew import SaltedFacts
 

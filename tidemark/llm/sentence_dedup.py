@@ -1,6 +1,6 @@
 """Removing repeated passages by sliding spans of sentences (after Raffel et al., 2020).
 
-One span starts at every sentence. Only its hash and its place are shuffled; texts move once, to be cut.
+One span starts at every sentence. Only its hash and its place are shuffled; a text moves only to be cut.
 """
 
 from functools import partial
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tidemark.errors import ConfigurationError
 from tidemark.functions.sql import once
-from tidemark.llm.columns import DOCUMENT_KEY, DOCUMENT_KEY_COLUMNS, join_by_document, unused_name, with_computed
+from tidemark.llm.columns import unused_name, with_computed
+from tidemark.llm.documents import DOCUMENT_KEY, DOCUMENT_KEY_COLUMNS, join_by_document
 from tidemark.llm.repeats import RANGES, remainder, repeated_ranges, total_length
 from tidemark.llm.scratch import Scratch
 from tidemark.llm.text_arrays import Texts, Words, hash_ranges, hash_words
@@ -77,7 +78,8 @@ def remove_repeated_sentences(docs: DataFrame, size: SpanSize = SpanSize()) -> D
         spans = with_computed(docs.selectExpr(*DOCUMENT_KEY_COLUMNS, "text"), partial(_spans, size), _SPANS)
         repeats = repeated_ranges(scratch.store(spans.selectExpr(*DOCUMENT_KEY, "inline(spans)")), scratch)
 
-    docs, found = join_by_document(docs, repeats, "left")
+    found = unused_name(docs, "_facts")
+    docs = join_by_document(docs, repeats, "left", found)
     content = unused_name(docs)
     removed = f"nvl({found}.ranges, CAST(array() AS {RANGES}))"
     kept = f"""transform({remainder(removed, f"length({content})")},
