@@ -5,10 +5,11 @@ from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.functions.sql import literals
 
-# At most this many keys are salted. No other key can hold more than one in this many rows.
+# A key is salted if it holds one in this many rows or more, so no more keys than this are collected.
 _HOT_KEYS = 2048
 _ROWS_PER_SALT = 256
 
@@ -25,7 +26,8 @@ class SaltedFacts:
         frequent = (facts if counts is None else counts).where(f"n_rows > {_ROWS_PER_SALT}").select(key, "n_rows")
         most_salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         keys_by_salts = defaultdict(list)
-        for value, n_rows in frequent.orderBy("n_rows", ascending=False).take(_HOT_KEYS):
+        is_hot = F.col("n_rows") >= frequent.select(F.sum("n_rows") / _HOT_KEYS).scalar()
+        for value, n_rows in frequent.where(is_hot).collect():
             keys_by_salts[min(4 ** math.ceil(math.log(n_rows / _ROWS_PER_SALT, 4)), most_salts)].append(value)
         self._cases = " ".join(f"WHEN {key} IN ({literals(keys)}) THEN {n}" for n, keys in keys_by_salts.items())
 
