@@ -26,6 +26,9 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # A vocabulary travels to every executor, so its size is checked.
 _MOST_RANKS = 2**21
+_PAIR_BASE = np.int64(2 * _MOST_RANKS)
+# Large slices pay off, since a pre-token is merged once per slice however often it occurs.
+_SLICE_BYTES = 9 * MEBIBYTE
 
 
 class Vocabulary:
@@ -39,9 +42,9 @@ class Vocabulary:
         self.none = max(ranks.values()) + 1
         by_rank = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array([by_rank.get(rank) for rank in range(self.none + 1)], pa.large_binary())
-        self.byte_ranks = np.array([ranks[bytes([value])] for value in range(256)])
+        self.byte_ranks = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
         merges = [
-            (ranks[token[:cut]] * _MOST_RANKS * 2 + ranks[token[cut:]], rank)
+            (ranks[token[:cut]] * int(_PAIR_BASE) + ranks[token[cut:]], rank)
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
@@ -49,7 +52,7 @@ class Vocabulary:
         self._pairs, self._merged = np.array([*sorted(merges), (2**62, self.none)]).T.copy()
         # The lowest rank that each token can be merged into.
         self.lowest_use = np.full(self.none, self.none)
-        for parts in np.divmod(self._pairs[:-1], _MOST_RANKS * 2):
+        for parts in np.divmod(self._pairs[:-1], _PAIR_BASE):
             np.minimum.at(self.lowest_use, parts, self._merged[:-1])
 
     @classmethod
@@ -62,7 +65,7 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, split_pattern)
 
     def rank_of(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
-        pairs = left * _MOST_RANKS * 2 + right
+        pairs = left * _PAIR_BASE + right
         at = self._pairs.searchsorted(pairs)
         return np.where(self._pairs[at] == pairs, self._merged[at], self.none)
 
@@ -80,9 +83,9 @@ class _LinkedPieces:
         self._token[self._walls] = vocabulary.none
         self._token[self._walls[pc.indices_nonzero(whole.is_valid()).to_numpy()] + 1] = whole.drop_null().to_numpy()
 
-        cells = np.arange(len(self._token))
+        cells = np.arange(len(self._token), dtype=np.int32)
         self._previous, self._next = cells - 1, cells + 1
-        self._pair_rank = np.full(len(cells), vocabulary.none)
+        self._pair_rank = np.full_like(cells, vocabulary.none)
         self._queue = RankQueue(vocabulary.none)
         self._offer(cells[:-1])
 
@@ -125,7 +128,7 @@ class _LinkedPieces:
             self._previous[self._next[left]] = left
             self._offer(np.concatenate([self._previous[left], left]))
         alive = np.flatnonzero(self._token != none)
-        return pa.LargeListArray.from_arrays(alive.searchsorted(self._walls), self._token[alive].astype(np.int32))
+        return pa.LargeListArray.from_arrays(alive.searchsorted(self._walls), self._token[alive])
 
 
 def _encode(vocabulary: Vocabulary, texts: pa.Array) -> dict:
@@ -145,14 +148,27 @@ def _decode(tokens: pa.Array, ids: pa.ListArray) -> dict:
     return {"decoded": pc.binary_join(by_row, pa.scalar(b"", tokens.type))}
 
 
+def _round_trip(vocabulary: Vocabulary, texts: pa.Array) -> dict:
+    encoded = _encode(vocabulary, texts)
+    ids, step = encoded["token_ids"], len(texts) // 16 + 1
+    parts = [_decode(vocabulary.tokens, ids.slice(start, step))["decoded"] for start in range(0, len(ids), step)]
+    return encoded | {"decoded": pa.concat_arrays(parts)}
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``. Each match of the split pattern is encoded alone, and there are no special tokens.
 
     A null or empty text has no ids. Rows are encoded alone, whole and without a shuffle; other columns pass through.
     """
-    return with_computed(docs, partial(_encode, vocabulary), "token_ids ARRAY<INT>", slice_bytes=9 * MEBIBYTE)
+    return with_computed(docs, partial(_encode, vocabulary), "token_ids ARRAY<INT>", slice_bytes=_SLICE_BYTES)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the bytes of ``token_ids``. It is null if the list is, or if it holds a null or unknown id."""
     return with_computed(rows, partial(_decode, vocabulary.tokens), "decoded BINARY", "token_ids")
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The same as ``decode`` after ``encode``, but with one Python worker per task instead of two."""
+    fields = "token_ids ARRAY<INT>, decoded BINARY"
+    return with_computed(docs, partial(_round_trip, vocabulary), fields, slice_bytes=_SLICE_BYTES)

@@ -80,8 +80,7 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and return the number of tokens and a digest of each result."""
-    vocabulary = bpe.Vocabulary.load()
-    return bpe.decode(bpe.encode(_documents(spark, data_dir), vocabulary), vocabulary).selectExpr(
+    return bpe.encode_and_decode(_documents(spark, data_dir), bpe.Vocabulary.load()).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(token_ids, ' '), 256) AS ids_sha256",
