@@ -51,8 +51,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return ``doc_id``, ``n_tokens``, ``token_ids`` and whether they decode to the text. A null text has no tokens."""
-    vocabulary = bpe.Vocabulary.load()
-    return bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary).selectExpr(
+    return bpe.encode_and_decode(docs.select("doc_id", "text"), bpe.Vocabulary.load()).selectExpr(
         "doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids", "decoded = binary(nvl(text, '')) AS round_trip"
     )
 
