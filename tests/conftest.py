@@ -84,7 +84,7 @@ def stop_before_commit():
         move = Folder.move_to
 
         def move_or_die(source, target):
-            if target.parent.path.endswith(f"/_incoming/{table_name}"):
+            if f"/_incoming/{table_name}/" in target.path:
                 raise RuntimeError("stopped on purpose")
             move(source, target)
 

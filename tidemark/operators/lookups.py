@@ -12,14 +12,19 @@ from tidemark.session import BROADCAST_BYTES, INLINE_CATEGORIES, materialize, si
 _SALTS = 4096
 
 
+def fits_broadcast(facts: DataFrame) -> bool:
+    """Measure materialized rows against the session's limit for a broadcast."""
+    size = facts.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return size <= size_limit(facts.sparkSession, BROADCAST_BYTES)
+
+
 class Lookup:
     """Facts with one row per key, computed and measured once. A null key matches a null key."""
 
     def __init__(self, facts: DataFrame, key: Sequence[str]):
         self._key = list(key)
         self.facts = materialize(facts)
-        size = self.facts.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-        self._fits_broadcast = size <= size_limit(facts.sparkSession, BROADCAST_BYTES)
+        self._fits_broadcast = fits_broadcast(self.facts)
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the facts to the rows: by broadcast if they are small, else by a salted shuffle."""
