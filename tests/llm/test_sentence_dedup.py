@@ -12,19 +12,19 @@ from tidemark.llm import queries
 from tidemark.llm.sentence_dedup import SpanSize, remove_repeated_sentences
 
 
-def sentences_of(text: str) -> list[str]:
-    sentences = [""]
+def sentences_of(text: str, longest: int) -> list[str]:
+    sentences = [[]]
     for word, space in re.findall(r"([^\x20\x09-\x0D]+)([\x20\x09-\x0D]*)", text):
-        sentences[-1] += word + space
+        sentences[-1].append(word + space)
         if "\n" in space or re.search(r"""[.!?]["')\]]?\Z""", word):
-            sentences.append("")
-    return [sentence for sentence in sentences if sentence]
+            sentences.append([])
+    return [part for words in sentences if words for part in (words if len(words) > longest else ["".join(words)])]
 
 
 def brute_force(texts: dict, size: SpanSize = SpanSize()) -> dict:
     seen, cleaned = set(), {}
     for doc_id, text in sorted(texts.items()):
-        sentences, removed = sentences_of(text or ""), set()
+        sentences, removed = sentences_of(text or "", size.longest_sentence), set()
         for first in range(len(sentences)):
             span = ()
             for last in range(first, len(sentences)):
@@ -46,7 +46,7 @@ def test_the_sample_corpus(spark, sample_dir):
     assert texts_of(queries.substring_dedup(spark, sample_dir)) == brute_force(corpora.sample_texts(sample_dir))
 
 
-@pytest.mark.parametrize("size", [SpanSize(), SpanSize(3, 4, 7)])
+@pytest.mark.parametrize("size", [SpanSize(), SpanSize(3, 4, 7, 8)])
 def test_overlaps_a_hot_passage_odd_texts_and_a_very_long_one(spark, size):
     chance = random.Random(0)
     parts = ["Yes. ", "Yes.  ", "Né là? ", '"Go home!" ', "no end\n", "and so ", "(𝕍 too.) ", "3.5 ", ") "]
@@ -57,8 +57,9 @@ def test_overlaps_a_hot_passage_odd_texts_and_a_very_long_one(spark, size):
     assert found == brute_force(dict(enumerate(texts)), size)
 
 
-def test_stock_phrases_stay_and_one_long_sentence_goes(spark):
-    phrases, sentence = "Hello. Thank you. Goodbye. ", " ".join(corpora.words(55, "long")) + ". "
+@pytest.mark.parametrize(("n_words", "ending"), [(35, ". "), (51, " ")])
+def test_stock_phrases_stay_and_a_long_sentence_or_a_run_on_passage_goes(spark, n_words, ending):
+    phrases, sentence = "Hello. Thank you. Goodbye. ", " ".join(corpora.words(n_words, "long")) + ending
     texts = [f"{phrases}{prose(3, i)} {sentence}{prose(3, -i)}" for i in (1, 2)]
     found = by_key(remove_repeated_sentences(numbered(spark, texts)), "doc_id")
     assert [found[i]["text"] for i in (0, 1)] == [texts[0], texts[1].replace(sentence, "")]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.errors import ConfigurationError
 from tidemark.functions.sql import once
 from tidemark.llm.columns import unused_name, with_computed
-from tidemark.llm.documents import DOCUMENT_KEY, DOCUMENT_KEY_COLUMNS, join_by_document
+from tidemark.llm.documents import DOCUMENT_KEY, DOCUMENT_KEY_COLUMNS, with_facts
 from tidemark.llm.repeats import RANGES, remainder, repeated_ranges, total_length
 from tidemark.llm.scratch import Scratch
 from tidemark.llm.text_arrays import Texts, Words, hash_ranges, hash_words
@@ -27,26 +27,29 @@ _CLOSERS = list(b"\"')]")
 class SpanSize(NamedTuple):
     """A span is the shortest run with both ``sentences`` and ``words``, or with ``enough_words`` alone.
 
-    The word minimum keeps a few stock phrases from counting as a repeated passage.
+    The word minimum keeps a few stock phrases from counting as a repeated passage. Where text runs on for more than
+    ``longest_sentence`` words, each word counts as a sentence, so a passage without punctuation is found too.
     """
 
     sentences: int = 3
     words: int = 20
     enough_words: int = 30
+    longest_sentence: int = 50
 
 
-def _sentence_bounds(texts: Texts, words: Words) -> np.ndarray:
+def _sentence_bounds(texts: Texts, words: Words, longest: int) -> np.ndarray:
     """The first word of each sentence, and then the number of words."""
     last = words.ends - 1
     last -= np.isin(texts.bytes[last], _CLOSERS) & (last > words.starts)
     closes = np.isin(texts.bytes[last], _TERMINATORS) | texts.ends_line(words)
-    return np.concatenate([[0], np.flatnonzero(closes) + 1])
+    lengths = np.diff(np.flatnonzero(closes), prepend=-1)
+    return np.concatenate([[0], np.flatnonzero(closes | np.repeat(lengths > longest, lengths)) + 1])
 
 
 def _spans(size: SpanSize, column: pa.Array) -> dict:
     texts = Texts(column)
     words = texts.words()
-    bounds = _sentence_bounds(texts, words)
+    bounds = _sentence_bounds(texts, words, size.longest_sentence)
     first, owner = bounds[:-1], words.owners[bounds[:-1]]
     stop = np.maximum(np.arange(len(first)) + size.sentences, np.searchsorted(bounds, first + size.words))
     stop = np.minimum(stop, np.searchsorted(bounds, first + size.enough_words))
@@ -78,8 +81,7 @@ def remove_repeated_sentences(docs: DataFrame, size: SpanSize = SpanSize()) -> D
         spans = with_computed(docs.selectExpr(*DOCUMENT_KEY_COLUMNS, "text"), partial(_spans, size), _SPANS)
         repeats = repeated_ranges(scratch.store(spans.selectExpr(*DOCUMENT_KEY, "inline(spans)")), scratch)
 
-    found = unused_name(docs, "_facts")
-    docs = join_by_document(docs, repeats, "left", found)
+    docs, found = with_facts(docs, repeats)
     content = unused_name(docs)
     removed = f"nvl({found}.ranges, CAST(array() AS {RANGES}))"
     kept = f"""transform({remainder(removed, f"length({content})")},
