@@ -59,7 +59,7 @@ def test_the_sample_corpus(spark, sample_dir):
 
 
 @pytest.mark.parametrize(("size", "threshold"), [(5, Fraction(4, 5)), (2, Fraction(9, 10))])
-def test_groups_equal_those_of_all_pairs(spark, monkeypatch, size, threshold):
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, large_data_plans, size, threshold):
     monkeypatch.setattr(jaccard_join, "_TILE", 7)
     monkeypatch.setattr("tidemark.llm.skew._ROWS_PER_SALT", 8)
     texts = hard_corpus()

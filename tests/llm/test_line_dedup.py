@@ -35,7 +35,7 @@ def test_the_sample_corpus(spark, sample_dir):
 
 
 @pytest.mark.parametrize("min_run", [1, 3, 5])
-def test_ties_hot_runs_odd_texts_and_a_very_long_one(spark, min_run):
+def test_ties_hot_runs_odd_texts_and_a_very_long_one(spark, large_data_plans, min_run):
     chance = random.Random(min_run)
     texts = ["\n".join(chance.choices(["a", "b", " b\r", "c", "d", "é", ""], k=12)) for _ in range(150)]
     texts += [f"own {i}\nhome\nabout\ncontact\nterms\nhelp" for i in range(600)]
@@ -51,7 +51,7 @@ def test_a_run_is_found_though_its_lines_first_stood_apart(spark):
     assert last["removed_runs"] == [{"start": 1, "end": 6}]
 
 
-def test_repeated_rows_null_ids_and_clashing_columns(spark):
+def test_repeated_rows_null_ids_and_clashing_columns(spark, large_data_plans):
     run = "a\nb\nc"
     rows = [(None, f"{run}\nnull id"), (1, run), (1, run), (2, f"{run}\none"), (2, f"other\n{run}")]
     result = remove_repeated_lines(corpora.with_clashing_columns(table(spark, rows)))

@@ -1,10 +1,14 @@
-"""Telling documents apart, and bringing facts about some of them back to their texts."""
+"""Telling documents apart, and bringing facts about some of them back to their texts.
+
+Facts that are measured to be small are broadcast. Otherwise only the texts that they may concern are shuffled.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.bloom import BloomFilter, bits_needed
 from tidemark.llm.columns import unused_name
+from tidemark.operators.lookups import fits_broadcast
 
 # The values that identify and order documents, under the names that the operators use for them.
 DOCUMENT_KEY = {"doc_rank": "nvl(bigint(doc_id), 9223372036854775807)", "text_hash": "xxhash64(text)"}
@@ -28,15 +32,23 @@ def may_be_among(keys: DataFrame) -> str:
     return sieve.passes(f"xxhash64({', '.join(DOCUMENT_KEY.values())})")
 
 
-def join_by_document(docs: DataFrame, facts: DataFrame, how: str, name: str | None = None) -> DataFrame:
-    """Join facts that have the columns of ``DOCUMENT_KEY``. They arrive as one struct of the given name."""
-    name = name or unused_name(docs)
+def _join(docs: DataFrame, facts: DataFrame, how: str, name: str) -> DataFrame:
     same = " AND ".join(f"{value} = {name}.{part}" for part, value in DOCUMENT_KEY.items())
     return docs.join(facts.selectExpr(f"struct(*) AS {name}"), F.expr(same), how)
 
 
+def documents_among(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose key is in a stored table."""
+    if fits_broadcast(keys):
+        return _join(docs, F.broadcast(keys), "left_semi", unused_name(docs))
+    return _join(docs.where(may_be_among(keys)), keys, "left_semi", unused_name(docs))
+
+
 def with_facts(docs: DataFrame, facts: DataFrame) -> tuple[DataFrame, str]:
     """Add stored facts about some documents as a struct, which is null for the rest, and return its name too."""
-    name, concerned = unused_name(docs, "_facts"), may_be_among(facts)
-    joined = join_by_document(docs.where(concerned), facts, "left", name)
+    name = unused_name(docs, "_facts")
+    if fits_broadcast(facts):
+        return _join(docs, F.broadcast(facts), "left", name), name
+    concerned = may_be_among(facts)
+    joined = _join(docs.where(concerned), facts, "left", name)
     return joined.union(docs.where(f"NOT {concerned}").withColumn(name, F.lit(None))), name

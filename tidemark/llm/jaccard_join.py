@@ -28,7 +28,7 @@ from tidemark.errors import ConfigurationError
 from tidemark.functions.sql import exprs, once
 from tidemark.llm.columns import unused_name, with_computed
 from tidemark.llm.components import connected_components, relabel
-from tidemark.llm.documents import DOCUMENT_KEY, DOCUMENT_KEY_COLUMNS, join_by_document, may_be_among
+from tidemark.llm.documents import DOCUMENT_KEY, DOCUMENT_KEY_COLUMNS, documents_among, may_be_among
 from tidemark.llm.scratch import Scratch, stored
 from tidemark.llm.skew import SaltedFacts, count_by
 from tidemark.llm.text_arrays import Texts, hash_grams, hash_words, offsets_of, scramble
@@ -90,7 +90,7 @@ class _PrefixJoin:
             survivors = scratch.store(self._screen(sampled))
 
         with Scratch(docs.sparkSession) as step:
-            chosen = join_by_document(docs.where(may_be_among(survivors)), survivors, "left_semi")
+            chosen = documents_among(docs, survivors)
             whole = with_computed(chosen, partial(_shingle_sets, shingle_words, 1.0), _SET_FIELDS)
             ordered = self._rarest_first(step.store(whole.drop("doc_id", "text")), step)
             self.prefixed = scratch.store(self._choose_prefixes(ordered))
