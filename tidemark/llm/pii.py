@@ -9,7 +9,6 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidemark.llm.columns import VALID_TEXT, with_computed
 from tidemark.llm.pii_examples import plant_entities
@@ -20,16 +19,22 @@ KINDS = (*PATTERN_KINDS, *LEARNED_KINDS)
 SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>"
 
 
+def _drawn(rows: DataFrame, n: int, seed: int) -> DataFrame:
+    """Give each row a repeatable random ``lot``, and keep a few more than the ``n`` rows with the lowest."""
+    highest = min(2**63 * (2 * n + 20) // max(rows.count(), 1), 2**63 - 1)
+    return rows.selectExpr("*", f"shiftrightunsigned(xxhash64({seed}, *), 1) AS lot").where(f"lot <= {highest}")
+
+
 def train_tagger(annotated: DataFrame, max_examples: int = 2000, max_chars: int = 4000, seed: int = 0) -> Tagger:
     """Train on rows of ``text`` and ``spans``: on at most ``max_examples`` rows, and ``max_chars`` of each."""
     examples = annotated.selectExpr(f"left({VALID_TEXT}, {max_chars}) AS text", "spans")
-    sample = examples.orderBy(F.expr(f"xxhash64({seed}, text, spans)")).take(max_examples)
+    sample = _drawn(examples, max_examples, seed).orderBy("lot").take(max_examples)
     return Tagger([row.asDict(recursive=True) for row in sample])
 
 
 def bootstrap_tagger(docs: DataFrame, n_examples: int = 1200, excerpt_chars: int = 250, seed: int = 0) -> Tagger:
     """Train without annotations, on made-up entities within one excerpt each of at most ``n_examples`` documents."""
-    sample = docs.selectExpr(f"xxhash64({seed}, doc_id, text) AS lot", "text").selectExpr(
+    sample = _drawn(docs.select("doc_id", "text"), n_examples, seed).selectExpr(
         "lot", f"substring(text, int(pmod(lot, greatest(length(text) - {excerpt_chars}, 1))), {excerpt_chars}) AS text"
     )
     excerpts = sample.selectExpr("lot", f"{VALID_TEXT} AS text").orderBy("lot").take(n_examples)
