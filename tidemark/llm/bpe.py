@@ -27,8 +27,9 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # A vocabulary travels to every executor, so its size is checked.
 _MOST_RANKS = 2**21
 _PAIR_BASE = np.int64(2 * _MOST_RANKS)
-# Large slices pay off, since a pre-token is merged once per slice however often it occurs.
-_SLICE_BYTES = 9 * MEBIBYTE
+# A pre-token is merged once per slice however often it occurs, so larger slices trade memory for time.
+_SLICE_BYTES = 3 * MEBIBYTE
+_CELLS_AT_ONCE = 2**17
 
 
 class Vocabulary:
@@ -87,7 +88,8 @@ class _LinkedPieces:
         self._previous, self._next = cells - 1, cells + 1
         self._pair_rank = np.full_like(cells, vocabulary.none)
         self._queue = RankQueue(vocabulary.none)
-        self._offer(cells[:-1])
+        for start in range(0, len(cells) - 1, _CELLS_AT_ONCE):
+            self._offer(cells[:-1][start : start + _CELLS_AT_ONCE])
 
     def _offer(self, cells: np.ndarray) -> None:
         """Queue the pair that starts at each cell. Whatever was queued for it before is stale from now on."""
@@ -131,13 +133,18 @@ class _LinkedPieces:
         return pa.LargeListArray.from_arrays(alive.searchsorted(self._walls), self._token[alive])
 
 
-def _encode(vocabulary: Vocabulary, texts: pa.Array) -> dict:
-    split = regex.compile(vocabulary.split_pattern).findall
+def _pre_tokens(split_pattern: str, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The pre-tokens of all texts in a row, and where each text's start."""
+    split = regex.compile(split_pattern).findall
     by_text = [pa.array(split(text.as_py(), concurrent=False), pa.large_binary()) for text in texts]
-    pieces = pa.concat_arrays(by_text).dictionary_encode()
+    return pa.concat_arrays(by_text).dictionary_encode(), offsets_of([len(text) for text in by_text])
+
+
+def _encode(vocabulary: Vocabulary, texts: pa.Array) -> dict:
+    pieces, bounds = _pre_tokens(vocabulary.split_pattern, texts)
+    pa.default_memory_pool().release_unused()
     ids = _LinkedPieces(vocabulary, pieces.dictionary).merge().take(pieces.indices)
-    bounds = ids.offsets.to_numpy()[offsets_of([len(text) for text in by_text])]
-    return {"token_ids": pa.ListArray.from_arrays(bounds, ids.values)}
+    return {"token_ids": pa.ListArray.from_arrays(ids.offsets.to_numpy()[bounds], ids.values)}
 
 
 def _decode(tokens: pa.Array, ids: pa.ListArray) -> dict:

@@ -54,6 +54,7 @@ def with_computed(
     def compute_slice(values: pa.Array) -> pa.StructArray:
         columns = compute(values)
         arrays = [pa.array(columns[field.name], field.type) for field in arrow_fields]
+        pa.default_memory_pool().release_unused()
         return pa.StructArray.from_arrays(arrays, fields=arrow_fields)
 
     def compute_batch(values: pa.Array) -> pa.Array:
