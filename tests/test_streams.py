@@ -151,6 +151,19 @@ def test_drift_is_found_wherever_it_is(spark, tmp_path, output, case):
     assert ModelStore(Folder(spark, output)).current().model_id == 5
 
 
+def test_new_drift_leads_to_a_new_model_only_once_there_are_new_labels(spark, tmp_path, output):
+    folder, later = Folder(spark, output), traffic(120, 30, age=20)
+
+    def state_after(**tables):
+        retraining.stream_retrain_and_swap(spark, made_up.write_tables(tmp_path, **tables), output)
+        return ModelStore(folder).current().model_id, folder.read_json("retrain_report.json")["status"]
+
+    tables = {**made_up.labelled_tables(120), "model_terms": made_up.model(4), "api_requests": []}
+    assert state_after(**tables, **traffic(0, 0, age=85)) == (5, "success")
+    assert state_after(prediction_log=later["prediction_log"][1:]) == (5, "nothing_new")
+    assert state_after(**later) == (6, "success")
+
+
 def test_a_failed_retraining_does_not_stop_the_service(spark, tmp_path, output):
     tables = made_up.labelled_tables(120) | {"person_targets": [], "model_terms": made_up.model(4)}
     feed = {"prediction_log": traffic(0, 0, age=85)["prediction_log"], "api_requests": [made_up.valid_request(1)]}

@@ -45,7 +45,8 @@ class DriftRetrainer:
     """Tests every window that a batch touches against the baseline in force, and on drift publishes a new model.
 
     The new model learns from the stored rows and from every request seen so far whose income has been reported. A
-    window that overlaps one which has led to a retraining leads to no other, so one shift is answered once.
+    window that overlaps one which has led to a retraining leads to no other, so one shift is answered once. While
+    those rows are the very ones that the model in force learned from, drift is reported and the model stays.
     """
 
     def __init__(self, folder: Folder, data_dir: str, first_model: Model):
@@ -81,6 +82,10 @@ class DriftRetrainer:
         labelled = labels.with_current_labels(self._requests.read(), outcomes, INCOME)
         feedback = labels.as_training_rows(labelled, "feedback", "request_id", INCOME, "day AS period")
         rows = materialize_columns(stored_training_rows(spark, self._data_dir).unionByName(feedback))
+        checksum = rows.selectExpr("string(nvl(sum(CAST(xxhash64(*) AS DECIMAL(28))), 0))").first()[0]
+        if checksum == self._store.announcement().get("rows_checksum"):
+            self._folder.write_report("retrain_report", {"status": "nothing_new", **report})
+            return
         version = self._store.draft(self._lowest_id)
         try:
             train_on_all(rows, version)
@@ -88,7 +93,7 @@ class DriftRetrainer:
             logger.error("Retraining failed; the service keeps its model. %s", error)
             self._folder.write_report("retrain_report", {"status": "failed", "error": str(error), **report})
             return
-        self._store.publish(version, answered_windows=sorted(answered | due))
+        self._store.publish(version, answered_windows=sorted(answered | due), rows_checksum=checksum)
         self._folder.write_report("retrain_report", {"status": "success", **report})
 
 
