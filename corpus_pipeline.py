@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import bpe, quality
+from tidemark.llm.abusive_words import abusive_words_for
 from tidemark.llm.decontamination import drop_contaminated
 from tidemark.llm.jaccard_join import drop_near_duplicates
 from tidemark.llm.line_dedup import remove_repeated_lines
@@ -22,8 +23,12 @@ def _with_original(docs: DataFrame) -> DataFrame:
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the current policy rejects, among them all null, empty and very short texts."""
-    return quality.apply_policy(quality.evaluate_rules(_with_original(docs))).where("kept").select("original.*")
+    """Drop the documents that the current policy rejects, among them all null, empty and very short texts.
+
+    If the folder has ``labels``, the words that mark its toxic documents count as abusive too.
+    """
+    ledger = quality.evaluate_rules(_with_original(docs), abusive_words_for(docs, sf_dir))
+    return quality.apply_policy(ledger).where("kept").select("original.*")
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -46,6 +47,8 @@ def test_odd_repetitive_and_very_long_texts(spark):
     texts += [*ODD_TEXTS, "a " * 8, "a " * 9, prose(1, 0), prose(1, 0), prose(9000, 0) + prose(9, 0), "é" * 400_000]
     ledger = by_key(quality.evaluate_rules(numbered(spark, texts)), "doc_id")
     assert all(brute_force(text).items() <= ledger[i].items() for i, text in enumerate(texts))
+    doubled = [sum(a == b for a, b in pairwise(WORD.findall(text or ""))) for text in texts]
+    assert [ledger[i]["n_doubled_words"] for i in range(len(texts))] == doubled
 
 
 def test_each_rule_has_its_own_bit(spark):
@@ -64,6 +67,7 @@ def test_each_rule_has_its_own_bit(spark):
         "trailing_off": "..\n".join(lines),
         "broken_encoding": plain.replace("a", "\ufffd"),
         "abusive": f"{plain} You stupid, Idiot!",
+        "stuttering": " ".join(f"{word} {word}" for word in plain.split()),
     }
     judged = by_key(quality.apply_policy(quality.evaluate_rules(numbered(spark, failing.values()))), "doc_id")
     assert [judged[i]["failed_rules"] for i in range(len(failing))] == ["", *quality.RULES] == list(failing)
@@ -77,7 +81,7 @@ def test_policies_and_ablations_need_only_the_stored_ledger(spark, output):
     ledger = spark.read.parquet(str(output))
     assert "text" not in ledger.columns
     kept = as_counter(quality.compare_policies(ledger), "policy_version", "n_kept", "n_kept_words")
-    assert set(kept) == {(1, 3, 100), (2, 1, 30), (3, 1, 30)}
+    assert set(kept) == {(1, 3, 100), (2, 1, 30), (3, 1, 30), (4, 1, 30)}
 
     def worth(policy):
         return {row.rule: row[1:] for row in quality.ablations(ledger, policy).collect() if row.n_failed}

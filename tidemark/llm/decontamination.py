@@ -14,7 +14,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from tidemark.functions.sql import quoted
 from tidemark.llm.cgk import Sketcher, closest_match
 from tidemark.llm.columns import MEBIBYTE, VALID_TEXT, unused_name, with_computed
 from tidemark.llm.scratch import stored
-from tidemark.llm.text_arrays import Texts, Words, hash_grams, hash_words, offsets_of
+from tidemark.llm.text_arrays import Words, folded_terms, hash_grams, offsets_of
 
 _LEAKS = "ARRAY<STRUCT<item_id: BIGINT, distance: INT, start: INT, end: INT>>"
 # An item's window has the largest of these sizes that fits it. Longer items are cut into parts, since the
@@ -50,12 +49,6 @@ class Closeness(NamedTuple):
         return int(self.edit_rate * n_words + 1e-9)
 
 
-def _folded_words(column: pa.Array) -> tuple[Texts, Words, np.ndarray]:
-    texts = Texts(pc.utf8_lower(column))
-    words = texts.terms()
-    return texts, words, hash_words(texts.joined, words) | 1
-
-
 def _pair_slots(symbols: np.ndarray) -> np.ndarray:
     return (hash_grams(symbols, 2) >> (64 - _PAIR_TABLE_BITS)).view(np.int64)
 
@@ -101,7 +94,7 @@ class _ItemIndex:
 
     def __init__(self, items: pa.Table, closeness: Closeness):
         self._closeness, self._ids = closeness, items["item_id"].to_pylist()
-        _, words, symbols = _folded_words(items["text"])
+        _, words, symbols = folded_terms(items["text"])
         self._items = np.split(symbols, words.bounds[1:-1])
         parts_by_size = defaultdict(list)
         for number, item in enumerate(self._items):
@@ -132,7 +125,7 @@ class _ItemIndex:
         return found
 
     def search(self, column: pa.Array) -> list[list[tuple]]:
-        texts, words, symbols = _folded_words(column)
+        texts, words, symbols = folded_terms(column)
         matches, offsets = [], []
         for (owner, number), starts in self._candidates(words, symbols).items():
             item = self._items[number].tolist()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.errors import ConfigurationError
 from tidemark.functions.sql import exprs, literal
+from tidemark.llm.abusive_words import ABUSIVE_WORDS
 from tidemark.llm.columns import with_computed
 from tidemark.llm.text_arrays import (
     BEYOND_ASCII,
@@ -24,6 +25,7 @@ from tidemark.llm.text_arrays import (
     Texts,
     Words,
     byte_class,
+    folded_terms,
     hash_grams,
     hash_words,
     scramble,
@@ -42,6 +44,7 @@ MEASURES = (
     "n_shouted_words",
     "n_broken_chars",
     "n_abusive_words",
+    "n_doubled_words",
 )
 
 # When each rule fails. A rule's bit is its position here, so new rules go at the end.
@@ -57,14 +60,9 @@ RULES = {
     "trailing_off": "100 * n_ellipsis_lines > 30 * n_lines",
     "broken_encoding": "100 * n_broken_chars > word_chars",
     "abusive": "n_abusive_words >= 2 AND 1000 * n_abusive_words > n_words",
+    "stuttering": "100 * n_doubled_words > 30 * n_words",
 }
 
-# Common English insults. Pass a longer list, or one for other languages, to ``evaluate_rules``.
-ABUSIVE_WORDS = (
-    "asshole", "bastard", "bitch", "clown", "cretin", "disgusting", "dumbass", "idiot", "idiots", "imbecile", "jerk",
-    "loser", "losers", "moron", "morons", "pathetic", "scum", "scumbag", "stupid", "trash", "worthless",
-)
-
 
 class Policy(NamedTuple):
     """A numbered choice of the rules that reject a document."""
@@ -85,8 +83,9 @@ class Policy(NamedTuple):
 
 BASE_POLICY = Policy(1, ("too_few_words", "repeated_passages"))
 FORM_POLICY = Policy(2, tuple(RULES)[:10])
-CURRENT_POLICY = Policy(3, (*FORM_POLICY.rules, "abusive"))
-POLICIES = (BASE_POLICY, FORM_POLICY, CURRENT_POLICY)
+CIVIL_POLICY = Policy(3, (*FORM_POLICY.rules, "abusive"))
+CURRENT_POLICY = Policy(4, (*CIVIL_POLICY.rules, "stuttering"))
+POLICIES = (BASE_POLICY, FORM_POLICY, CIVIL_POLICY, CURRENT_POLICY)
 
 _REPEAT_WINDOW = 8
 _BULLETS = tuple(mark.encode() for mark in ("- ", "* ", "•", "‣", "◦"))
@@ -96,10 +95,9 @@ _STARTS_WORD_CHAR = byte_class(b" \t\n\x0b\x0c\r" + bytes(range(0x80, 0xC0)), ne
 _UPPER, _LOWER, _FOREIGN = (byte_class(members) for members in (UPPER_CASE, LOWER_CASE, BEYOND_ASCII))
 
 
-def _in_repeated_window(texts: Texts, words: Words) -> np.ndarray:
+def _in_repeated_window(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Whether each word lies in a window that occurs twice or more in its text."""
-    owners = words.owners
-    grams = hash_grams(hash_words(texts.joined, words), _REPEAT_WINDOW)
+    grams = hash_grams(hashes, _REPEAT_WINDOW)
     starts = np.flatnonzero(owners[: len(grams)] == owners[_REPEAT_WINDOW - 1 :])
     keys = grams[starts] ^ scramble(owners[starts].view(np.uint64))
     order = np.argsort(keys)
@@ -111,15 +109,16 @@ def _in_repeated_window(texts: Texts, words: Words) -> np.ndarray:
     return covered
 
 
-def _folded_terms(texts: Texts) -> tuple[Words, np.ndarray]:
-    terms = texts.terms()
-    return terms, hash_words(texts.joined.lower(), terms)
+def _doubled(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Whether each word equals the one before it in its text."""
+    return (hashes == np.roll(hashes, 1)) & (np.diff(owners, prepend=-1) == 0)
 
 
 def _measure(abusive_hashes: np.ndarray, column: pa.Array) -> dict:
     texts = Texts(column)
     words = texts.words()
-    terms, term_hashes = _folded_terms(texts)
+    hashes, owners = hash_words(texts.joined, words), words.owners
+    _, terms, term_hashes = folded_terms(column)
     upper, lower, foreign = (words.containing(texts.where(table)) for table in (_UPPER, _LOWER, _FOREIGN))
     lines_by_text = [[line for line in text.split(b"\n") if line.strip()] for text in texts.each]
     return {
@@ -127,7 +126,7 @@ def _measure(abusive_hashes: np.ndarray, column: pa.Array) -> dict:
         "word_chars": texts.count_by_text(texts.where(_STARTS_WORD_CHAR)),
         "n_symbols": texts.count_by_text(texts.where(_SYMBOL)),
         "n_dup_lines": [len(lines) - len(set(lines)) for lines in lines_by_text],
-        "n_repeat_words": words.count_by_text(_in_repeated_window(texts, words)),
+        "n_repeat_words": words.count_by_text(_in_repeated_window(hashes, owners)),
         "n_lines": [len(lines) for lines in lines_by_text],
         "n_bullet_lines": [sum(line.lstrip().startswith(_BULLETS) for line in lines) for lines in lines_by_text],
         "n_ellipsis_lines": [sum(line.rstrip().endswith(_ELLIPSES) for line in lines) for lines in lines_by_text],
@@ -135,6 +134,7 @@ def _measure(abusive_hashes: np.ndarray, column: pa.Array) -> dict:
         "n_shouted_words": words.count_by_text(upper & ~lower),
         "n_broken_chars": [text.count("\N{REPLACEMENT CHARACTER}".encode()) for text in texts.each],
         "n_abusive_words": terms.count_by_text(np.isin(term_hashes, abusive_hashes)),
+        "n_doubled_words": words.count_by_text(_doubled(hashes, owners)),
     }
 
 
@@ -142,10 +142,11 @@ def evaluate_rules(docs: DataFrame, abusive_words: Sequence[str] = ABUSIVE_WORDS
     """Add the ``MEASURES`` and ``failure_bits``, in one pass without a shuffle.
 
     Words are separated by ASCII white space, and a line counts if it has a word. ``n_repeat_words`` counts the words
-    in windows of eight that occur twice or more in the text. Each row is judged alone and at any length, whatever
-    its id. A null or empty text measures zero throughout and fails ``too_few_words``. Other columns pass through.
+    in windows of eight that occur twice or more in the text, and ``abusive_words`` match in any case. Each row is
+    judged alone and at any length, whatever its id. A null or empty text measures zero throughout and fails
+    ``too_few_words``. Other columns pass through.
     """
-    _, abusive_hashes = _folded_terms(Texts(pa.array(abusive_words, pa.string())))
+    *_, abusive_hashes = folded_terms(pa.array(abusive_words, pa.string()))
     measured = with_computed(docs, partial(_measure, abusive_hashes), ", ".join(f"{name} BIGINT" for name in MEASURES))
     bits = " | ".join(f"if({fails}, {1 << bit}L, 0L)" for bit, fails in enumerate(RULES.values()))
     return measured.withColumn("failure_bits", F.expr(bits))

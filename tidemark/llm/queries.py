@@ -1,13 +1,15 @@
 """Each operator applied to a whole table of an input folder, with its production settings.
 
 The folder holds ``documents.parquet`` (doc_id, text), ``pages.parquet`` (page_id, url, html) and
-``benchmark.parquet`` (item_id, text). Bulky outputs are reported by their digests.
+``benchmark.parquet`` (item_id, text), and may hold ``labels.parquet`` (doc_id, toxic). Bulky outputs are reported by
+their digests.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.sql import literal_rows, literals
 from tidemark.llm import bpe, pii, quality, warc
+from tidemark.llm.abusive_words import abusive_words_for
 from tidemark.llm.decontamination import find_leaks
 from tidemark.llm.jaccard_join import near_duplicate_groups
 from tidemark.llm.line_dedup import remove_repeated_lines
@@ -51,7 +53,8 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's entry in the quality ledger, with the verdicts of the base policy and the current one."""
-    ledger = quality.write_ledger(_documents(spark, data_dir), scratch_path(spark, "ledger"))
+    docs = _documents(spark, data_dir)
+    ledger = quality.write_ledger(docs, scratch_path(spark, "ledger"), abusive_words_for(docs, data_dir))
     return quality.apply_policy(ledger).selectExpr(
         "doc_id",
         "n_words",

@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD_INVERSE = np.uint64(pow(int(_ODD), -1, 2**64))
@@ -20,6 +21,9 @@ LOWER_CASE = UPPER_CASE.lower()
 DIGITS = b"0123456789"
 BEYOND_ASCII = bytes(range(0x80, 0x100))
 
+# What ``Texts.terms`` finds, as a pattern for Spark SQL.
+TERM_PATTERN = r"[A-Za-z0-9\x{C0}-\x{1FFF}\x{2080}-\x{10FFFF}]+"
+
 _NOT_SPACE = byte_class(b" \t\n\x0b\x0c\r", negate=True)
 _ALPHANUMERIC = byte_class(UPPER_CASE + LOWER_CASE + DIGITS + BEYOND_ASCII)
 _CONTINUATION = byte_class(bytes(range(0x80, 0xC0)))
@@ -114,6 +118,13 @@ def hash_words(content: bytes, words: Words) -> np.ndarray:
     return np.add.reduceat(scramble(blocks + remaining.view(np.uint64) * _ODD), firsts[:-1])
 
 
+def folded_terms(column: pa.Array) -> tuple[Texts, Words, np.ndarray]:
+    """The texts in lower case, their terms, and for each term a hash that is never zero."""
+    texts = Texts(pc.utf8_lower(column))
+    terms = texts.terms()
+    return texts, terms, hash_words(texts.joined, terms) | 1
+
+
 def hash_grams(word_hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash each run of ``size`` consecutive words."""
     count = max(len(word_hashes) - size + 1, 0)
