@@ -155,10 +155,11 @@ def fit_preprocessors(
         raise ConfigurationError(f"null_policy must be {MOST_FREQUENT!r} or {OWN_CATEGORY!r}, not {null_policy!r}.")
     schema = rows.selectExpr(*quoted(features)).schema
     numeric, text = numeric_columns(schema), text_columns(schema)
-    memberships = ", ".join(f"if({condition}, {i}, NULL)" for i, condition in enumerate(training_sets.values()))
-    members = rows.selectExpr(*quoted(features), f"explode(array({memberships})) AS {_SET}").where(f"{_SET} >= 0")
+    conditions = list(training_sets.values())
     scalings, (codings, categories) = concurrently(
-        rows.sparkSession, lambda: _fit_scalings(members, numeric), lambda: _fit_codings(members, text, null_policy)
+        rows.sparkSession,
+        lambda: _fit_scalings(rows, conditions, numeric),
+        lambda: _fit_codings(rows, conditions, text, null_policy),
     )
     return {
         name: Preprocessor(
@@ -173,10 +174,20 @@ def fit_preprocessors(
     }
 
 
-def _fit_scalings(members: DataFrame, columns: Sequence[str]) -> dict[tuple[int, str], Scaling]:
+def _counts_by_set(rows: DataFrame, conditions: Sequence[str], columns: Sequence[str], nulls: bool) -> DataFrame:
+    """Each training set's value counts. A row is counted once, however many sets it is in; only counts are copied."""
+    if len(conditions) == 1:
+        return value_counts(rows.where(conditions[0]), columns, nulls=nulls).selectExpr(f"0 AS {_SET}", "*")
+    memberships = ", ".join(f"if({condition}, {i}, NULL)" for i, condition in enumerate(conditions))
+    members = rows.selectExpr(*quoted(columns), f"array_compact(array({memberships})) AS {_SET}")
+    counts = value_counts(members, columns, [_SET], nulls).withColumn(_SET, F.explode(_SET))
+    return counts.groupBy(_SET, "feature", "value").agg(*exprs("sum(n) AS n"))
+
+
+def _fit_scalings(rows: DataFrame, conditions: Sequence[str], columns: Sequence[str]) -> dict[tuple[int, str], Scaling]:
     if not columns:
         return {}
-    counts = stage(value_counts(members, columns, [_SET], nulls=True))
+    counts = stage(_counts_by_set(rows, conditions, columns, nulls=True))
     one_row_per_set_and_feature = (
         summarize_numbers(counts, [_SET])
         .where("n > 0")
@@ -196,12 +207,12 @@ def _fit_scalings(members: DataFrame, columns: Sequence[str]) -> dict[tuple[int,
 
 
 def _fit_codings(
-    members: DataFrame, columns: Sequence[str], null_policy: str
+    rows: DataFrame, conditions: Sequence[str], columns: Sequence[str], null_policy: str
 ) -> tuple[dict[tuple[int, str], Coding], DataFrame]:
     if not columns:
         schema = f"{_SET} INT, feature STRING, category STRING, slot INT, n BIGINT"
         return {}, literal_rows(members.sparkSession, [], schema)
-    counts = value_counts(members, columns, [_SET], nulls=null_policy == OWN_CATEGORY).selectExpr(
+    counts = _counts_by_set(rows, conditions, columns, nulls=null_policy == OWN_CATEGORY).selectExpr(
         "*", f"array_position(array({literals(columns)}), feature) AS block", "1 AS slot"
     )
     numbered = running_sums(stage(counts), [_SET], ["block", "value IS NULL", "value"], ["slot"])
