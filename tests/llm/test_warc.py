@@ -5,15 +5,23 @@ import zlib
 from collections import Counter
 from datetime import UTC, datetime
 
+import pytest
+
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, as_counter, table
 from tests.support import assert_same_rows, by_key, run_sql
 from tidemark.llm import queries, warc
 from tidemark.llm.queries_sql import ARCHIVED_PAGES
+from tidemark.session import BROADCAST_BYTES
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
 
 
+@pytest.fixture(params=[2**20, 0], ids=["broadcast", "shuffled"])
+def either_plan(request, configure):
+    configure({BROADCAST_BYTES: request.param})
+
+
 def gzip_members(folder) -> list[bytes]:
     members = []
     for archive in folder.glob("*.warc.gz"):
@@ -34,7 +42,7 @@ def test_the_sample_pages(spark, sample_dir):
     assert_same_rows(queries.warc_revisits(spark, sample_dir), run_sql(ARCHIVED_PAGES, sample_dir))
 
 
-def test_every_payload_comes_back_and_is_stored_once(spark, output):
+def test_every_payload_comes_back_and_is_stored_once(spark, output, either_plan):
     # Made up for the test: a page that looks like the end of one record and the start of the next.
     payloads = ["\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", *ODD_TEXTS, *ODD_TEXTS, *["not found"] * 700]
     rows = [(-i, f"http://example.org/{i}", html) for i, html in enumerate(payloads)]
@@ -65,13 +73,19 @@ def test_each_record_is_a_gzip_member_and_a_revisit_names_its_response(spark, ou
     assert revisit["WARC-Date"] == "2025-01-02T00:00:00Z"
 
 
+def test_payloads_under_the_minimum_are_all_responses(spark, output, either_plan):
+    pages = table(spark, [(i, "u", html) for i, html in enumerate(["ab", "ab", "abc", "abc", "other"])], PAGES)
+    warc.write_archives(pages, str(output), min_payload_bytes=3)
+    assert as_counter(read_back(spark, output), "page_id", "refers_to") == Counter(enumerate([*[None] * 3, 2, None]))
+
+
 def test_a_payload_too_long_for_one_member(spark, output):
     page = spark.range(1).selectExpr("id AS page_id", "'u' AS url", "repeat('é', 9000000 + int(id)) AS html")
     warc.write_archives(page, str(output))
     assert read_back(spark, output).select("payload_bytes").first()[0] == 18_000_000
 
 
-def test_repeated_rows_nulls_and_clashing_columns(spark, output):
+def test_repeated_rows_nulls_and_clashing_columns(spark, output, either_plan):
     rows = [(None, None, "x"), (5, "a\r\nb", "x"), (5, "a\r\nb", "x"), (5, "z", "x"), (5, "z", "y")]
     warc.write_archives(corpora.with_clashing_columns(table(spark, rows, PAGES)), str(output))
     assert as_counter(read_back(spark, output), "page_id", "url", "record_type", "refers_to") == {

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 from tidemark.functions.sql import constant, exprs
 
+_SIEVE_HASHES = 5
+_MOST_SIEVE_BITS = 2**25
+
 
 def bits_needed(n_keys: int, n_hashes: int) -> int:
     """The size at which a filter lets through about one in ``2**n_hashes`` of the keys that it does not hold."""
@@ -30,3 +33,15 @@ class BloomFilter:
         """SQL that is true for every key held, and for a few others."""
         word = f"{constant(self._words, 'ARRAY<BIGINT>')}[int(bit DIV 64)]"
         return f"forall({self._positions(key)}, bit -> getbit({word}, int(bit % 64)) = 1)"
+
+
+def sieve(keys: DataFrame, key: str) -> str:
+    """SQL that is true wherever the SQL ``key`` is in the column ``key`` of a stored table, and seldom elsewhere.
+
+    It spares the other rows a shuffle. The filter behind it is at most 4 MiB, so with many millions of keys it
+    spares fewer, and in the end none.
+    """
+    n_bits = bits_needed(keys.count(), _SIEVE_HASHES)
+    if n_bits > 4 * _MOST_SIEVE_BITS:
+        return "true"
+    return BloomFilter(keys, min(n_bits, _MOST_SIEVE_BITS), _SIEVE_HASHES).passes(key)

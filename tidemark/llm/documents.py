@@ -6,7 +6,7 @@ Facts that are measured to be small are broadcast. Otherwise only the texts that
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.bloom import BloomFilter, bits_needed
+from tidemark.llm.bloom import sieve
 from tidemark.llm.columns import unused_name
 from tidemark.operators.lookups import fits_broadcast
 
@@ -14,22 +14,11 @@ from tidemark.operators.lookups import fits_broadcast
 DOCUMENT_KEY = {"doc_rank": "nvl(bigint(doc_id), 9223372036854775807)", "text_hash": "xxhash64(text)"}
 DOCUMENT_KEY_COLUMNS = [f"{value} AS {name}" for name, value in DOCUMENT_KEY.items()]
 
-_FILTER_HASHES = 5
-_MOST_FILTER_BITS = 2**25
-
 
 def may_be_among(keys: DataFrame) -> str:
-    """SQL that is true for every document whose key is in a stored table, and for few others.
-
-    It spares the other texts a shuffle. The filter behind it is at most 4 MiB, so with many millions of keys it
-    spares fewer, and in the end none.
-    """
+    """SQL that is true for every document whose key is in a stored table, and for few others."""
     hashed = keys.selectExpr(f"xxhash64({', '.join(DOCUMENT_KEY)}) AS key")
-    n_bits = bits_needed(hashed.count(), _FILTER_HASHES)
-    if n_bits > 4 * _MOST_FILTER_BITS:
-        return "true"
-    sieve = BloomFilter(hashed, min(n_bits, _MOST_FILTER_BITS), _FILTER_HASHES)
-    return sieve.passes(f"xxhash64({', '.join(DOCUMENT_KEY.values())})")
+    return sieve(hashed, f"xxhash64({', '.join(DOCUMENT_KEY.values())})")
 
 
 def _join(docs: DataFrame, facts: DataFrame, how: str, name: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Writing deduplicated WARC 1.1 archives, and reading them back with their revisit records resolved.
 
-Only headers are shuffled by payload digest, to find each payload's original. Archives are written by Spark's own
-writer, so a task that is lost or runs twice leaves no partial or doubled file, on any file system.
+Headers are shuffled by payload digest, to find each payload's original. Payloads stay where they are, unless the
+originals are too many to broadcast; then each task sends on one copy of those that may be repeated. Archives are
+written by Spark's own writer, so a task that is lost or runs twice leaves no partial or doubled file.
 """
 
 import zlib
@@ -11,14 +12,17 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tidemark.functions.sql import exprs
+from tidemark.functions.sql import exprs, once
+from tidemark.llm.bloom import sieve
 from tidemark.llm.columns import MEBIBYTE, limit_batch_bytes, with_computed
 from tidemark.llm.scratch import stored
 from tidemark.llm.skew import SaltedFacts, count_by
 from tidemark.llm.warc_records import RECORD_FIELDS, Capture, format_record, parse_records
+from tidemark.operators.lookups import fits_broadcast
 
 _COMPRESSION_LEVEL = 3
 _RECORDS_PER_ARCHIVE = 10_000
@@ -55,6 +59,30 @@ def _name_archives(spark: SparkSession, folder: str) -> None:
             raise OSError(f"{folder}/{name} could not be renamed.")
 
 
+def _records(captures: DataFrame, min_payload_bytes: int) -> DataFrame:
+    """Each capture's ``page`` and ``sha1``, with either its ``payload`` or the ``original`` page that it revisits."""
+    may_revisit = f"length(payload) >= {min_payload_bytes} AS may_revisit"
+    # The numbers spread even repeated rows over tasks. They are stored, so a repeated task sees the same ones.
+    headers = stored(captures.selectExpr("page", "sha1", may_revisit, "monotonically_increasing_id() AS number"))
+    summary = exprs("count(*) AS n_rows", "min(page) AS first")
+    repeated = stored(headers.where("may_revisit").groupBy("sha1").agg(*summary).where("n_rows > 1"))
+    resolved = "page", "sha1", "nullif(first, page) AS original"
+    if fits_broadcast(repeated):
+        joined = captures.join(F.broadcast(repeated), "sha1", "left")
+        return joined.selectExpr(*resolved, "if(page != first, NULL, payload) AS payload")
+
+    concerned = sieve(repeated.selectExpr("sha1 AS key"), "sha1")
+    marked = SaltedFacts(repeated, "sha1").attach(headers.where(concerned), ["number"], "left")
+    marked = stored(marked.selectExpr(*resolved, "number"))
+    payloads = SaltedFacts(captures.where(concerned).select("sha1", "payload").distinct(), "sha1", repeated)
+    return (
+        payloads.attach(marked.where("original IS NULL"), ["number"])
+        .unionByName(marked.where("original IS NOT NULL"), allowMissingColumns=True)
+        .unionByName(captures.where(f"NOT {concerned}"), allowMissingColumns=True)
+        .drop("number")
+    )
+
+
 def write_archives(pages: DataFrame, folder: str, min_payload_bytes: int = 0, date: datetime | None = None) -> None:
     """Write one record per row of ``page_id``, ``url`` and ``html`` to ``*.warc.gz`` files in a new folder.
 
@@ -66,23 +94,8 @@ def write_archives(pages: DataFrame, folder: str, min_payload_bytes: int = 0, da
     captures = pages.selectExpr(
         "struct(page_id IS NULL AS unnumbered, bigint(page_id) AS page_id, make_valid_utf8(url) AS url) AS page",
         "nvl(binary(html), X'') AS payload",
-    ).selectExpr("*", "sha1(payload) AS sha1")
-    originals = stored(
-        captures.where(f"length(payload) >= {min_payload_bytes}")
-        .groupBy("sha1")
-        .agg(*exprs("count(*) AS n_rows", "min(page) AS first"))
-        .where("n_rows > 1")
-    )
-    records = (
-        SaltedFacts(originals, "sha1")
-        .attach(captures, ["page"], "left")
-        .selectExpr(
-            "page",
-            "sha1",
-            "if(page != first, NULL, payload) AS payload",
-            "if(page != first, first, NULL) AS original",
-        )
-    )
+    ).selectExpr("*", f"{once('sha1(payload)')} AS sha1")
+    records = _records(captures, min_payload_bytes)
     written_at = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     members = with_computed(records, partial(_members, written_at), "member BINARY", "struct(*)")
     writer = members.selectExpr("string(member)").write.option("maxRecordsPerFile", _RECORDS_PER_ARCHIVE)
