@@ -211,7 +211,7 @@ def _fit_codings(
 ) -> tuple[dict[tuple[int, str], Coding], DataFrame]:
     if not columns:
         schema = f"{_SET} INT, feature STRING, category STRING, slot INT, n BIGINT"
-        return {}, literal_rows(members.sparkSession, [], schema)
+        return {}, literal_rows(rows.sparkSession, [], schema)
     counts = _counts_by_set(rows, conditions, columns, nulls=null_policy == OWN_CATEGORY).selectExpr(
         "*", f"array_position(array({literals(columns)}), feature) AS block", "1 AS slot"
     )
