@@ -17,11 +17,14 @@ def brute_force(texts: dict, min_run: int = 3) -> dict:
         lines = (text or "").split("\n")
         filled = [(number, body) for number, line in enumerate(lines) if (body := line.strip(" \t\x0b\x0c\r"))]
         removed = set()
-        for first in range(len(filled) - min_run + 1):
-            numbers, window = zip(*filled[first : first + min_run])
-            if window in seen:
-                removed.update(range(numbers[0], numbers[-1] + 1))
-            seen.add(window)
+        longest = min(min_run, len(filled))
+        for length in range(1, longest + 1):
+            for first in range(len(filled) - length + 1):
+                numbers, window = zip(*filled[first : first + length])
+                if length == longest or len(corpora.WORD.findall(" ".join(window))) >= 50:
+                    if window in seen:
+                        removed.update(range(numbers[0], numbers[-1] + 1))
+                    seen.add(window)
         cleaned[doc_id] = text and "\n".join(line for number, line in enumerate(lines) if number not in removed)
     return cleaned
 
@@ -51,6 +54,20 @@ def test_a_run_is_found_though_its_lines_first_stood_apart(spark):
     assert last["removed_runs"] == [{"start": 1, "end": 6}]
 
 
+def test_a_copy_of_a_text_of_one_or_two_lines_goes(spark):
+    texts = ["a", "a\nb", " a", "a\n\nb", "a\nc", "x\na\nb"]
+    found = texts_of(remove_repeated_lines(numbered(spark, texts)))
+    assert found == dict(enumerate(["a", "a\nb", "", "", "a\nc", "x\na\nb"]))
+
+
+def test_fifty_words_go_however_few_their_lines(spark):
+    shapes = [(50,), (25, 25), (60, 1), (1, 60), (1, 60, 1), (49,), (24, 25)]
+    runs = ["\n".join(" ".join(corpora.words(n, (shape, i))) for i, n in enumerate(shape)) for shape in shapes]
+    later = [f"before {i}\n{run}\nafter {i}" for i, run in enumerate(runs)]
+    expected = [*runs, *(f"before {i}\nafter {i}" for i in range(5)), *later[5:]]
+    assert texts_of(remove_repeated_lines(numbered(spark, runs + later))) == dict(enumerate(expected))
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark, large_data_plans):
     run = "a\nb\nc"
     rows = [(None, f"{run}\nnull id"), (1, run), (1, run), (2, f"{run}\none"), (2, f"other\n{run}")]

@@ -1,7 +1,7 @@
 """Deleting repeated runs of lines, found by winnowing (Schleimer, Wilkerson and Aiken, 2003). Spark SQL only.
 
-1. Every window of ``min_run`` line hashes selects its minimum as a fingerprint. Equal windows select the same line,
-   so every repeated run of that length is sure to share one.
+1. Every window of line hashes selects its minimum as a fingerprint. A window has ``min_run`` lines, or fewer that
+   hold ``enough_words`` or are a whole text. Equal windows select the same line, so they are sure to share one.
 2. Fingerprints are joined with their counts over the corpus. Those at several positions are seeds of a match.
 3. Each seed is extended to the left and the right, to each window that selected it.
 4. Extensions are matched by content, not pair by pair, so a line of a million documents costs a million rows.
@@ -23,54 +23,66 @@ _LINES = r"split(text, '\n')"
 _PADDING = literal(" \t\x0b\x0c\r")
 
 
-def _fingerprints(docs: DataFrame, window: int) -> DataFrame:
+def _windows(lines: str, window: int, enough_words: int) -> str:
+    """SQL for the windows in a non-empty array of lines, each as an array of its lines."""
+    longest = f"least({window}, size({lines}))"
+    run = f"transform(sequence(first, first + n - 1), i -> {lines}[i])"
+    runs = f"transform(sequence(0, size({lines}) - n), first -> {run})"
+    counts = f"n = {longest} OR aggregate(run.n_words, 0, (total, more) -> total + more) >= {enough_words}"
+    return f"flatten(transform(sequence(1, {longest}), n -> filter({runs}, run -> {counts})))"
+
+
+def _fingerprints(docs: DataFrame, window: int, enough_words: int) -> DataFrame:
     """One row per selected line, with the lines ``around`` it that an extension can reach."""
     trimmed = f"transform({_LINES}, (line, i) -> named_struct('number', i, 'body', btrim(line, {_PADDING})))"
+    n_words = rf"size(split(line.body, '\\s+', {enough_words}))"
     hashed = f"""transform(filter({trimmed}, line -> line.body != ''),
-                           line -> named_struct('number', line.number, 'hash', xxhash64(line.body)))"""
-    rightmost_minimum = f"""-array_min(transform(sequence(first, first + {window - 1}),
-                                                 i -> named_struct('hash', lines[i].hash, 'back', -i))).back"""
-    selected = f"array_distinct(transform(sequence(0, size(lines) - {window}), first -> {rightmost_minimum}))"
+                           line -> named_struct('number', line.number, 'hash', xxhash64(line.body),
+                                                'n_words', {n_words}))"""
+    ranked = "transform(lines, (line, i) -> named_struct('hash', line.hash, 'back', -i, 'n_words', line.n_words))"
+    selected = f"array_distinct(transform({_windows('ranked', window, enough_words)}, run -> -array_min(run).back))"
     reach = f"sequence(greatest(p - {window - 1}, 0), least(p + {window}, size(lines)) - 1)"
     fingerprint = f"named_struct('fingerprint', lines[p].hash, 'around', transform({reach}, i -> lines[i]))"
     return (
         docs.selectExpr(*DOCUMENT_KEY_COLUMNS, "text")
         .selectExpr(*DOCUMENT_KEY, f"{once(hashed)} AS lines")
-        .where(f"size(lines) >= {window}")
+        .where("size(lines) > 0")
+        .selectExpr("*", f"{once(ranked)} AS ranked")
         .selectExpr(*DOCUMENT_KEY, f"inline(transform({selected}, p -> {fingerprint}))")
     )
 
 
-def _extensions(seeds: DataFrame, window: int) -> DataFrame:
-    windows = f"""transform(sequence(0, size(around) - {window}),
-                            first -> transform(sequence(first, first + {window - 1}), i -> around[i]))"""
+def _extensions(seeds: DataFrame, window: int, enough_words: int) -> DataFrame:
     return (
-        seeds.selectExpr(*DOCUMENT_KEY, "fingerprint", f"explode({windows}) AS run")
+        seeds.selectExpr(*DOCUMENT_KEY, "fingerprint", f"explode({_windows('around', window, enough_words)}) AS run")
         .where("array_min(run.hash) = fingerprint")
         .selectExpr(
             *DOCUMENT_KEY,
             "xxhash64(run.hash) AS content",
             "run[0].number AS start",
-            f"run[{window - 1}].number + 1 AS end",
+            "element_at(run, -1).number + 1 AS end",
         )
     )
 
 
-def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
-    """Delete each run of at least ``min_run`` lines that stands earlier in the corpus, or earlier in the same text.
+def remove_repeated_lines(docs: DataFrame, min_run: int = 3, enough_words: int = 50) -> DataFrame:
+    """Delete each run of lines that stands earlier in the corpus, or earlier in the same text.
+
+    A run counts once it has ``min_run`` lines or ``enough_words`` words. A text with less than either is deleted if
+    an earlier text has just the same lines.
 
     Replaces ``text`` and adds ``n_lines`` (before), ``n_removed_lines`` and ``removed_runs`` (ranges of line numbers).
     Lines are compared without the white space around them. Blank lines neither count nor break a run, and go only
     if they lie inside a matched window. A null text stays null and has no lines; a text that loses all becomes empty.
     Repeated rows are one document, a null id comes last, and other columns pass through.
     """
-    if min_run < 1:
-        raise ConfigurationError("A run has at least one line.")
+    if min(min_run, enough_words) < 1:
+        raise ConfigurationError("A run has at least one line and one word.")
     with Scratch(docs.sparkSession) as scratch:
-        fingerprints = scratch.store(_fingerprints(docs, min_run))
+        fingerprints = scratch.store(_fingerprints(docs, min_run, enough_words))
         shared = SaltedFacts(scratch.store(count_by(fingerprints, "fingerprint").where("n_rows > 1")), "fingerprint")
         seeds = shared.attach(fingerprints, [*DOCUMENT_KEY, "around[0].number"], "left_semi")
-        runs = repeated_ranges(scratch.store(_extensions(seeds, min_run)), scratch)
+        runs = repeated_ranges(scratch.store(_extensions(seeds, min_run, enough_words)), scratch)
 
     docs, found = with_facts(docs, runs)
     lines = unused_name(docs)

@@ -47,7 +47,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that stand earlier in the corpus."""
+    """Each document without the runs of lines that stand earlier: three lines, fifty words, or a whole text."""
     return remove_repeated_lines(_documents(spark, data_dir)).select("doc_id", "n_lines", "n_removed_lines", "text")
 
 

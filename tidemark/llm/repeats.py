@@ -17,20 +17,22 @@ _PLACE = [*DOCUMENT_KEY, "start"]
 def repeated_ranges(occurrences: DataFrame, scratch: Scratch) -> DataFrame:
     """For each document, as ``ranges``, the union of its occurrences whose ``content`` also stands at an earlier place.
 
-    ``occurrences`` is a stored table with the document's key, the hash ``content``, ``start`` and ``end``. Within a
-    document, a later start never has an earlier end. Each occurrence meets only the first of its kind.
+    ``occurrences`` is a stored table with the document's key, the hash ``content``, ``start`` and ``end``. One
+    occurrence may lie inside another. Each meets only the first of its kind.
     """
     place = f"struct({', '.join(_PLACE)})"
     firsts = occurrences.groupBy("content").agg(*exprs("count(*) AS n_rows", f"min({place}) AS first"))
     repeated = SaltedFacts(scratch.store(firsts.where("n_rows > 1")), "content")
-    opening = "filter(parts, (part, i) -> nvl(get(parts, i - 1).end < part.start, true))"
-    closing = "filter(parts, (part, i) -> nvl(part.end < get(parts, i + 1).start, true))"
-    merged = f"zip_with({opening}, {closing}, (a, b) -> named_struct('start', a.start, 'end', b.end))"
+    # With starts and ends sorted apart, the union has a gap wherever an end lies before the next start.
+    opening = "filter(starts, (start, i) -> nvl(get(ends, i - 1) < start, true))"
+    closing = "filter(ends, (stop, i) -> nvl(stop < get(starts, i + 1), true))"
+    merged = f"zip_with({opening}, {closing}, (a, b) -> named_struct('start', a, 'end', b))"
     return stored(
         repeated.attach(occurrences, _PLACE)
         .where(f"{place} > first")
         .groupBy(*DOCUMENT_KEY)
-        .agg(*exprs("sort_array(collect_set(struct(start, end))) AS parts"))
+        .agg(*exprs("collect_set(struct(start, end)) AS parts"))
+        .selectExpr(*DOCUMENT_KEY, "sort_array(parts.start) AS starts", "sort_array(parts.end) AS ends")
         .selectExpr(*DOCUMENT_KEY, f"{merged} AS ranges")
     )
 
