@@ -50,7 +50,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's ``benchmark`` table. A null text holds none."""
+    """Drop the documents that hold an item of the folder's ``benchmark``, or a long part. A null text holds none."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

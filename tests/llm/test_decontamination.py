@@ -93,6 +93,28 @@ def test_layout_hides_nothing_even_at_the_end_of_a_very_long_text(spark):
     assert not any(row["leaks"] for row in found.values())
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    # These questions are made up for the test.
+    items = ["Who rules Brimley?", "Antiphlogistication", "流经老城的那条河叫什么名字？", "แม่น้ำสายนี้ชื่ออะไร", "Yes"]
+    texts = ["so WHO rules\nBrimley", "of antiphlogistication.", "他问：流经老城的那条河叫什么名字呢。", f"ถามว่า{items[3]}นะ"]
+    texts += ["yes, who rules Okonta?"]
+    found = by_key(find_leaks(numbered(spark, texts), table(spark, enumerate(items), ITEMS)), "doc_id")
+    leaks = [[(leak["item_id"], leak["distance"]) for leak in found[i]["leaks"]] for i in range(5)]
+    assert leaks == [[(0, 0)], [(1, 0)], [(2, 0)], [(3, 0)], []]
+
+
+def test_a_long_verbatim_part_of_an_item_contaminates(spark):
+    item = words(59, "item")
+    parts = [" ".join(item[first:after]) for first, after in [(0, 45), (14, 59), (20, 33), (20, 32), (0, 59)]]
+    texts = [f"{prose(2, i)} é {part} {prose(2, -i)}" for i, part in enumerate(parts)]
+    docs, benchmark = numbered(spark, texts), table(spark, [(3, prose(2, "other")), (7, " ".join(item))], ITEMS)
+    found = by_key(find_leaks(docs, benchmark), "doc_id")
+    for i, text in enumerate(texts):
+        excerpts = [(part["item_id"], text[part["start"] : part["end"]]) for part in found[i]["excerpts"]]
+        assert excerpts == [(7, parts[i])] * (i < 3)
+    assert as_counter(drop_contaminated(docs, benchmark), "doc_id") == {(3,): 1}
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     item, clean = prose(2, "item"), prose(3, 0)
     docs = corpora.with_clashing_columns(table(spark, [(None, clean), (None, item), (1, clean), (1, clean), (1, item)]))

@@ -4,6 +4,7 @@ The items are indexed in blocks of bounded size, and each block is held against
 shuffled. A window of an item's size starts at every word. It is embedded by CGK walks and looked up by sampled
 places of the embedding; the items that it collides with are verified by exact edit distance. A window is spared the
 walks only if it has too few of the benchmark's word pairs to be close to any item, which loses no match.
+Verbatim parts of items are looked up apart from that, by the hashes of all their runs of a few words.
 """
 
 import math
@@ -22,9 +23,10 @@ from tidemark.functions.sql import quoted
 from tidemark.llm.cgk import Sketcher, closest_match
 from tidemark.llm.columns import MEBIBYTE, VALID_TEXT, unused_name, with_computed
 from tidemark.llm.scratch import stored
-from tidemark.llm.text_arrays import Words, folded_terms, hash_grams, offsets_of
+from tidemark.llm.text_arrays import Texts, Words, hash_grams, offsets_of, segmented_terms
 
 _LEAKS = "ARRAY<STRUCT<item_id: BIGINT, distance: INT, start: INT, end: INT>>"
+_EXCERPTS = "ARRAY<STRUCT<item_id: BIGINT, n_words: INT, start: INT, end: INT>>"
 # An item's window has the largest of these sizes that fits it. Longer items are cut into parts, since the
 # embedding blurs with length; some part has no more than its share of the edits.
 _WINDOW_SIZES = (1, 2, 3, 4, 5, 6, 8, 10, 12, 15, 18, 22, 26, 31, 37, 44)
@@ -37,20 +39,29 @@ class Closeness(NamedTuple):
     """An item leaks where a passage is within ``edit_rate`` word edits per word of it.
 
     Exact copies are always found, and passages at that limit with a chance of about ``recall`` or more. Items with
-    fewer than ``min_words`` words would match by chance, and are not searched for.
+    fewer than ``min_words`` words must match without an edit; if they also have fewer than ``min_chars`` letters and
+    digits they would match by chance, and are not searched for. A verbatim part of an item counts once it has both
+    ``excerpt_words`` words and ``excerpt_chars`` letters and digits.
     """
 
     edit_rate: float = 0.2
     recall: float = 0.99
     min_words: int = 8
     seed: int = 0
+    min_chars: int = 12
+    excerpt_words: int = 13
+    excerpt_chars: int = 50
 
     def edits_allowed(self, n_words: int) -> int:
-        return int(self.edit_rate * n_words + 1e-9)
+        return int(self.edit_rate * n_words + 1e-9) if n_words >= self.min_words else 0
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> (64 - _PAIR_TABLE_BITS)).view(np.int64)
 
 
 def _pair_slots(symbols: np.ndarray) -> np.ndarray:
-    return (hash_grams(symbols, 2) >> (64 - _PAIR_TABLE_BITS)).view(np.int64)
+    return _slots(hash_grams(symbols, 2))
 
 
 class _Part(NamedTuple):
@@ -89,16 +100,62 @@ class _SizeClass:
             yield pair // len(self._parts), self._parts[pair % len(self._parts)]
 
 
+class _ExcerptIndex:
+    """Every run of ``excerpt_words`` words in a block of items."""
+
+    def __init__(self, words: Words, symbols: np.ndarray, chars_before: np.ndarray, closeness: Closeness):
+        self._size, self._least_chars = closeness.excerpt_words, closeness.excerpt_chars
+        self._symbols, self._owners, self._chars_before = symbols, words.owners, chars_before
+        hashes = hash_grams(symbols, self._size)
+        places = np.flatnonzero(self._owners[: len(hashes)] == self._owners[self._size - 1 :])
+        self._places = places[np.argsort(hashes[places])]
+        self._hashes, self._bounds = hashes[self._places], words.bounds
+        self._preceding = np.where(np.isin(self._places, words.bounds), 0, symbols[self._places - 1])
+        self._known = np.zeros(2**_PAIR_TABLE_BITS, np.bool_)
+        self._known[_slots(self._hashes)] = True
+
+    def longest(self, words: Words, symbols: np.ndarray) -> dict[tuple[int, int], tuple[int, int]]:
+        """For each text and item, the length and the first word of the longest part that counts."""
+        hashes, owners, found = hash_grams(symbols, self._size), words.owners, {}
+        starts = np.flatnonzero(self._known[_slots(hashes)])
+        lows, highs = (self._hashes.searchsorted(hashes[starts], side) for side in ("left", "right"))
+        for start, low, high in np.stack([starts, lows, highs], axis=1)[lows < highs].tolist():
+            owner, places = int(owners[start]), self._places[low:high]
+            if start > words.bounds[owner]:
+                # A match that goes on to the left was followed from its first word.
+                places = places[self._preceding[low:high] != symbols[start - 1]]
+            for place in places.tolist():
+                item = int(self._owners[place])
+                most = min(words.bounds[owner + 1] - start, self._bounds[item + 1] - place)
+                same = symbols[start : start + most] == self._symbols[place : place + most]
+                length = int(np.append(same, False).argmin())
+                n_chars = self._chars_before[place + length] - self._chars_before[place]
+                if length >= self._size and n_chars >= self._least_chars:
+                    found[owner, item] = max(found.get((owner, item), (0, 0)), (length, start))
+        return found
+
+
+def _by_text(texts: Texts, words: Words, matches: list[tuple]) -> list[list[tuple]]:
+    """Deal out matches, which begin with their text and end with a range of words, with that range in code points."""
+    offsets = np.array([(words.starts[first], words.ends[after - 1]) for *_, first, after in matches], np.int64)
+    found = [[] for _ in texts.each]
+    for (owner, *match, _, _), span in zip(matches, texts.code_points(offsets).tolist()):
+        found[owner].append((*match, *span))
+    return found
+
+
 class _ItemIndex:
     """One block of items."""
 
     def __init__(self, items: pa.Table, closeness: Closeness):
         self._closeness, self._ids = closeness, items["item_id"].to_pylist()
-        _, words, symbols = folded_terms(items["text"])
+        texts, words, symbols = segmented_terms(items["text"])
+        chars_before = offsets_of(texts.code_points(words.ends) - texts.code_points(words.starts))
+        self._excerpts = _ExcerptIndex(words, symbols, chars_before, closeness)
         self._items = np.split(symbols, words.bounds[1:-1])
         parts_by_size = defaultdict(list)
-        for number, item in enumerate(self._items):
-            if len(item) >= closeness.min_words:
+        for number, (item, n_chars) in enumerate(zip(self._items, np.diff(chars_before[words.bounds]))):
+            if len(item) >= closeness.min_words or n_chars >= closeness.min_chars:
                 n_parts = math.ceil(len(item) / _LONGEST_PART)
                 length, n_edits = len(item) // n_parts, closeness.edits_allowed(len(item)) // n_parts
                 size = max(size for size in _WINDOW_SIZES if size <= length)
@@ -124,9 +181,10 @@ class _ItemIndex:
                     found[int(owners[start]), part.item].append(start - part.offset)
         return found
 
-    def search(self, column: pa.Array) -> list[list[tuple]]:
-        texts, words, symbols = folded_terms(column)
-        matches, offsets = [], []
+    def search(self, column: pa.Array) -> tuple[list[list[tuple]], list[list[tuple]]]:
+        """For each text, the items that it holds whole, and the excerpts of other items."""
+        texts, words, symbols = segmented_terms(column)
+        leaks, parts = [], self._excerpts.longest(words, symbols)
         for (owner, number), starts in self._candidates(words, symbols).items():
             item = self._items[number].tolist()
             allowed = self._closeness.edits_allowed(len(item))
@@ -136,29 +194,34 @@ class _ItemIndex:
             distance, end = closest_match(item, nearby)
             if distance <= allowed:
                 _, length = closest_match(item[::-1], nearby[:end][::-1][: len(item) + distance])
-                matches.append((owner, self._ids[number], distance))
-                offsets.append((words.starts[low + end - length], words.ends[low + end - 1]))
-        leaks = [[] for _ in range(len(column))]
-        for (owner, *match), span in zip(matches, texts.code_points(np.array(offsets, np.int64)).tolist()):
-            leaks[owner].append((*match, *span))
-        return leaks
+                leaks.append((owner, self._ids[number], distance, low + end - length, low + end))
+                parts.pop((owner, number), None)
+        excerpts = [(owner, self._ids[number], n, first, first + n) for (owner, number), (n, first) in parts.items()]
+        return _by_text(texts, words, leaks), _by_text(texts, words, excerpts)
 
 
 def _search(index: _ItemIndex, name: str, texts: pa.Array) -> dict:
-    return {name: index.search(texts)}
+    return {name: list(zip(*index.search(texts)))}
 
 
-def _with_leaks(docs: DataFrame, name: str, items: DataFrame, closeness: Closeness, block_bytes: int) -> DataFrame:
+def _with_leaks(
+    docs: DataFrame, names: tuple[str, str], items: DataFrame, closeness: Closeness, block_bytes: int
+) -> DataFrame:
     if not (0 <= closeness.edit_rate < 0.5 and 0 < closeness.recall < 1 and closeness.min_words > 0):
         raise ConfigurationError("The edit rate must be below 0.5, the recall below 1, and an item must have a word.")
+    if min(closeness.min_chars, closeness.excerpt_words) < 1:
+        raise ConfigurationError("An item must have a character, and an excerpt a word.")
     items = items.selectExpr("bigint(item_id) AS item_id", f"{VALID_TEXT} AS text").distinct()
     n_blocks = items.selectExpr(f"nvl(sum(octet_length(text) + 8), 0) DIV {block_bytes} + 1").first()[0]
     found = unused_name(docs, "_found")
-    docs = docs.withColumn(name, F.expr(f"CAST(array() AS {_LEAKS})"))
+    types = dict(zip(names, (_LEAKS, _EXCERPTS)))
+    fields = f"{found} STRUCT<{', '.join(f'{name}: {kind}' for name, kind in types.items())}>"
+    docs = docs.withColumns({name: F.expr(f"CAST(array() AS {kind})") for name, kind in types.items()})
     for block in range(n_blocks):
         index = _ItemIndex(items.where(f"pmod(hash(*), {n_blocks}) = {block}").toArrow(), closeness)
-        docs = with_computed(stored(docs) if block else docs, partial(_search, index, found), f"{found} {_LEAKS}")
-        docs = docs.withColumn(name, F.expr(f"array_sort(concat({name}, {found}))")).drop(found)
+        docs = with_computed(stored(docs) if block else docs, partial(_search, index, found), fields)
+        both = {name: F.expr(f"array_sort(concat({name}, {found}.{name}))") for name in names}
+        docs = docs.withColumns(both).drop(found)
     return docs
 
 
@@ -167,18 +230,21 @@ def find_leaks(
 ) -> DataFrame:
     """Add ``leaks``: for each item found, its ``item_id``, its ``distance`` in words, and its code points in the text.
 
+    Also add ``excerpts``: for each other item of which the text holds a long part verbatim, its ``item_id``, and the
+    ``n_words`` and code points of the longest such part. In scripts without spaces each character is a word.
+
     ``items`` has ``item_id`` and ``text``; repeated rows count once. Words are runs of letters and digits in any
     case, so layout and punctuation hide nothing. A null or empty text, on either side, matches nothing. Null ids are
     carried along, each row is searched alone and whole, and other columns pass through. About ``block_bytes`` of
     items are sent to the executors at a time, and each further block takes one more pass over the documents.
     """
-    return _with_leaks(docs, "leaks", items, closeness, block_bytes)
+    return _with_leaks(docs, ("leaks", "excerpts"), items, closeness, block_bytes)
 
 
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, closeness: Closeness = Closeness(), block_bytes: int = 2 * MEBIBYTE
 ) -> DataFrame:
     """Keep, unchanged, the rows in which ``find_leaks`` finds nothing."""
-    name = unused_name(docs, "_leaks")
-    marked = _with_leaks(docs, name, items, closeness, block_bytes)
-    return marked.where(f"size({name}) = 0").select(*quoted(docs.columns))
+    leaks, excerpts = unused_name(docs, "_leaks"), unused_name(docs, "_excerpts")
+    marked = _with_leaks(docs, (leaks, excerpts), items, closeness, block_bytes)
+    return marked.where(f"size({leaks}) + size({excerpts}) = 0").select(*quoted(docs.columns))

@@ -71,12 +71,13 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, the benchmark items that it holds and the word edits of the closest."""
+    """For each document, the benchmark items that it holds whole or in part, and the edits of the closest whole."""
+    item_ids = "array_sort(concat(leaks.item_id, excerpts.item_id))"
     return find_leaks(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")).selectExpr(
         "doc_id",
-        "size(leaks) > 0 AS contaminated",
-        "bigint(size(leaks)) AS n_items",
-        "array_join(leaks.item_id, ',') AS item_ids",
+        f"size({item_ids}) > 0 AS contaminated",
+        f"bigint(size({item_ids})) AS n_items",
+        f"array_join({item_ids}, ',') AS item_ids",
         "array_min(leaks.distance) AS min_distance",
     )
 

@@ -28,6 +28,16 @@ _NOT_SPACE = byte_class(b" \t\n\x0b\x0c\r", negate=True)
 _ALPHANUMERIC = byte_class(UPPER_CASE + LOWER_CASE + DIGITS + BEYOND_ASCII)
 _CONTINUATION = byte_class(bytes(range(0x80, 0xC0)))
 
+# Bounds of ranges of code points, with each end excluded. Thai, Lao, Tibetan, Myanmar, Khmer, kana and Han:
+_UNSPACED = (
+    0x0E00, 0x10A0, 0x1780, 0x1800, 0x3005, 0x3008, 0x3040, 0x3100, 0x3400, 0xA000, 0xF900, 0xFB00, 0xFF66, 0xFFA0,
+    0x20000, 0x40000,
+)
+_UNSPACED_PUNCTUATION = (
+    0x0F04, 0x0F15, 0x104A, 0x104C, 0x17D4, 0x17D7, 0x3000, 0x3005, 0x3008, 0x3021, 0x30FB, 0x30FC, 0xFF01, 0xFF10,
+    0xFF1A, 0xFF21, 0xFF3B, 0xFF41, 0xFF5B, 0xFF66,
+)
+
 
 class Words(NamedTuple):
     """Byte ranges of words. Text ``i`` holds the words from ``bounds[i]`` up to ``bounds[i + 1]``."""
@@ -71,11 +81,28 @@ class Texts:
 
     def terms(self) -> Words:
         """Runs of letters and digits. Beyond ASCII, all but the Latin-1 signs and general punctuation are letters."""
+        return self._runs(self._in_terms())
+
+    def segments(self) -> Words:
+        """Like ``terms``, but in scripts without spaces each character stands alone, and punctuation is left out."""
+        leads = np.flatnonzero(self.bytes >= 0xE0)
+        first, *rest = (self.bytes.take(leads + step, mode="clip").astype(np.int64) for step in range(4))
+        points, long = (first & 15) << 12 | (rest[0] & 63) << 6 | rest[1] & 63, first >= 0xF0
+        points, ends = np.where(long, points << 6 | rest[2] & 63, points), leads + 3 + long
+        alone, marks = (np.searchsorted(of, points, "right") % 2 == 1 for of in (_UNSPACED, _UNSPACED_PUNCTUATION))
+        inside, apart, letters = self._in_terms(), alone | marks, alone & ~marks
+        inside[np.concatenate([leads[apart], leads[apart] + 1, leads[apart] + 2, ends[apart] - 1])] = False
+        runs = self._runs(inside)
+        slots = runs.starts.searchsorted(leads[letters])
+        starts = np.insert(runs.starts, slots, leads[letters])
+        return Words(starts, np.insert(runs.ends, slots, ends[letters]), np.searchsorted(starts, self.bounds))
+
+    def _in_terms(self) -> np.ndarray:
         inside = self.where(_ALPHANUMERIC).copy()
         signs, others = np.flatnonzero(self.bytes == 0xC2), np.flatnonzero(self.bytes == 0xE2)
         punctuation = others[self.bytes[others + 1] <= 0x81]
         inside[np.concatenate([signs, signs + 1, punctuation, punctuation + 1, punctuation + 2])] = False
-        return self._runs(inside)
+        return inside
 
     def _runs(self, inside: np.ndarray) -> Words:
         starts, ends = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T.copy()
@@ -125,6 +152,13 @@ def folded_terms(column: pa.Array) -> tuple[Texts, Words, np.ndarray]:
     return texts, terms, hash_words(texts.joined, terms) | 1
 
 
+def segmented_terms(column: pa.Array) -> tuple[Texts, Words, np.ndarray]:
+    """Like ``folded_terms``, with the terms of ``Texts.segments``."""
+    texts = Texts(pc.utf8_lower(column))
+    terms = texts.segments()
+    return texts, terms, hash_words(texts.joined, terms) | 1
+
+
 def hash_grams(word_hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash each run of ``size`` consecutive words."""
     count = max(len(word_hashes) - size + 1, 0)
