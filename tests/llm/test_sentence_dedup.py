@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import accumulate
 
 import pytest
 
@@ -22,18 +23,25 @@ def sentences_of(text: str, longest: int) -> list[str]:
 
 
 def brute_force(texts: dict, size: SpanSize = SpanSize()) -> dict:
-    seen, cleaned = set(), {}
+    seen, windows, cleaned = set(), set(), {}
     for doc_id, text in sorted(texts.items()):
         sentences, removed = sentences_of(text or "", size.longest_sentence), set()
+        bounds = [0, *accumulate(len(corpora.WORD.findall(sentence)) for sentence in sentences)]
         for first in range(len(sentences)):
             span = ()
             for last in range(first, len(sentences)):
                 span += tuple(corpora.WORD.findall(sentences[last]))
                 if len(span) >= size.enough_words or (len(span) >= size.words and last - first + 1 >= size.sentences):
-                    removed.update(range(first, last + 1) if span in seen else ())
+                    removed.update(range(bounds[first], bounds[last + 1]) if span in seen else ())
                     seen.add(span)
                     break
-        kept = "".join(sentence for number, sentence in enumerate(sentences) if number not in removed)
+        words = corpora.WORD.findall(text or "")
+        for first in range(len(words) - size.passage_words + 1):
+            window = " ".join(words[first : first + size.passage_words])
+            removed.update(range(first, first + size.passage_words) if window in windows else ())
+            windows.add(window)
+        spaced = re.findall(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*", text or "")
+        kept = "".join(word for number, word in enumerate(spaced) if number not in removed)
         cleaned[doc_id] = text and text[: len(text) - sum(map(len, sentences))] + kept
     return cleaned
 
@@ -46,7 +54,7 @@ def test_the_sample_corpus(spark, sample_dir):
     assert texts_of(queries.substring_dedup(spark, sample_dir)) == brute_force(corpora.sample_texts(sample_dir))
 
 
-@pytest.mark.parametrize("size", [SpanSize(), SpanSize(3, 4, 7, 8)])
+@pytest.mark.parametrize("size", [SpanSize(), SpanSize(3, 4, 7, 8), SpanSize(passage_words=7)])
 def test_overlaps_a_hot_passage_odd_texts_and_a_very_long_one(spark, size):
     chance = random.Random(0)
     parts = ["Yes. ", "Yes.  ", "Né là? ", '"Go home!" ', "no end\n", "and so ", "(𝕍 too.) ", "3.5 ", ") "]
@@ -66,6 +74,15 @@ def test_stock_phrases_stay_and_a_long_sentence_or_a_run_on_passage_goes(spark,
     assert found[1]["n_removed_bytes"] == len(sentence)
 
 
+def test_a_passage_goes_whole_though_it_starts_and_ends_inside_sentences(spark, large_data_plans):
+    source = [word + "." * (i % 28 == 27) for i, word in enumerate(corpora.words(140, "source"))]
+    cuts = [(first, length) for first in (1, 62) for length in (49, 50, 51, 76)]
+    texts = [" ".join([f"Own{i}", *source[first : first + n], f"end{i}."]) for i, (first, n) in enumerate(cuts)]
+    expected = [texts[i] if n < 50 else f"Own{i} end{i}." for i, (_, n) in enumerate(cuts)]
+    found = texts_of(remove_repeated_sentences(numbered(spark, [" ".join(source), *texts])))
+    assert found == dict(enumerate([" ".join(source), *expected]))
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     passage = prose(3, 0)
     rows = [(None, f"{passage} Null id."), (1, passage), (1, passage), (2, passage), (2, f"Other. {passage}")]

@@ -113,7 +113,7 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the passages of several sentences that stand earlier in the corpus."""
+    """Each document without the passages of several sentences, or of fifty words, that stand earlier in the corpus."""
     return remove_repeated_sentences(_documents(spark, data_dir)).selectExpr(
         "doc_id", "bigint(size(removed_spans)) AS n_removed_spans", "n_removed_bytes", "text"
     )

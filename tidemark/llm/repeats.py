@@ -11,32 +11,39 @@ from tidemark.llm.scratch import Scratch, stored
 from tidemark.llm.skew import SaltedFacts
 
 RANGES = "ARRAY<STRUCT<start: INT, end: INT>>"
-_PLACE = [*DOCUMENT_KEY, "start"]
+PLACE = [*DOCUMENT_KEY, "start"]
 
 
-def repeated_ranges(occurrences: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each document, as ``ranges``, the union of its occurrences whose ``content`` also stands at an earlier place.
+def later_occurrences(occurrences: DataFrame, scratch: Scratch) -> DataFrame:
+    """The document's key, ``start`` and ``end`` of each occurrence whose ``content`` also stands at an earlier place.
 
-    ``occurrences`` is a stored table with the document's key, the hash ``content``, ``start`` and ``end``. One
-    occurrence may lie inside another. Each meets only the first of its kind.
+    ``occurrences`` is a stored table with those columns and the hash ``content``. Each meets only the first of its
+    kind.
     """
-    place = f"struct({', '.join(_PLACE)})"
+    place = f"struct({', '.join(PLACE)})"
     firsts = occurrences.groupBy("content").agg(*exprs("count(*) AS n_rows", f"min({place}) AS first"))
     repeated = SaltedFacts(scratch.store(firsts.where("n_rows > 1")), "content")
+    return repeated.attach(occurrences, PLACE).where(f"{place} > first").select(*PLACE, "end")
+
+
+def united_ranges(parts: DataFrame) -> DataFrame:
+    """For each document, as stored ``ranges``, the union of its parts. One part may lie inside another."""
     # With starts and ends sorted apart, the union has a gap wherever an end lies before the next start.
     opening = "filter(starts, (start, i) -> nvl(get(ends, i - 1) < start, true))"
     closing = "filter(ends, (stop, i) -> nvl(stop < get(starts, i + 1), true))"
     merged = f"zip_with({opening}, {closing}, (a, b) -> named_struct('start', a, 'end', b))"
     return stored(
-        repeated.attach(occurrences, _PLACE)
-        .where(f"{place} > first")
-        .groupBy(*DOCUMENT_KEY)
+        parts.groupBy(*DOCUMENT_KEY)
         .agg(*exprs("collect_set(struct(start, end)) AS parts"))
         .selectExpr(*DOCUMENT_KEY, "sort_array(parts.start) AS starts", "sort_array(parts.end) AS ends")
         .selectExpr(*DOCUMENT_KEY, f"{merged} AS ranges")
     )
 
 
+def repeated_ranges(occurrences: DataFrame, scratch: Scratch) -> DataFrame:
+    return united_ranges(later_occurrences(occurrences, scratch))
+
+
 def total_length(ranges: str) -> str:
     return f"aggregate({ranges}, 0L, (total, part) -> total + part.end - part.start)"
 

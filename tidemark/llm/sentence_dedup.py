@@ -1,6 +1,7 @@
 """Removing repeated passages by sliding spans of sentences (after Raffel et al., 2020).
 
 One span starts at every sentence. Only its hash and its place are shuffled; a text moves only to be cut.
+A long passage need not hold a whole span, so those are also found word by word, wherever they start and end.
 """
 
 from functools import partial
@@ -15,11 +16,11 @@ from tidemark.errors import ConfigurationError
 from tidemark.functions.sql import once
 from tidemark.llm.columns import unused_name, with_computed
 from tidemark.llm.documents import DOCUMENT_KEY, DOCUMENT_KEY_COLUMNS, with_facts
-from tidemark.llm.repeats import RANGES, remainder, repeated_ranges, total_length
+from tidemark.llm.passages import SPANS, repeated_passages, spans_by_text
+from tidemark.llm.repeats import RANGES, later_occurrences, remainder, total_length, united_ranges
 from tidemark.llm.scratch import Scratch
 from tidemark.llm.text_arrays import Texts, Words, hash_ranges, hash_words
 
-_SPANS = "spans ARRAY<STRUCT<content: BIGINT, start: INT, end: INT>>"
 _TERMINATORS = list(b".!?")
 _CLOSERS = list(b"\"')]")
 
@@ -29,12 +30,14 @@ class SpanSize(NamedTuple):
 
     The word minimum keeps a few stock phrases from counting as a repeated passage. Where text runs on for more than
     ``longest_sentence`` words, each word counts as a sentence, so a passage without punctuation is found too.
+    Any ``passage_words`` words in a row count as well, whatever sentences they cut through.
     """
 
     sentences: int = 3
     words: int = 20
     enough_words: int = 30
     longest_sentence: int = 50
+    passage_words: int = 50
 
 
 def _sentence_bounds(texts: Texts, words: Words, longest: int) -> np.ndarray:
@@ -55,19 +58,12 @@ def _spans(size: SpanSize, column: pa.Array) -> dict:
     stop = np.minimum(stop, np.searchsorted(bounds, first + size.enough_words))
 
     fits = stop <= np.searchsorted(bounds, words.bounds)[owner + 1]
-    first, after, owner = first[fits], bounds[stop[fits]], owner[fits]
-    end = np.minimum(np.append(words.starts, len(texts.joined))[after], texts.bounds[owner + 1] - 1)
-    fields = {
-        "content": hash_ranges(hash_words(texts.joined, words), first, after).view(np.int64),
-        "start": (words.starts[first] - texts.bounds[owner]).astype(np.int32),
-        "end": (end - texts.bounds[owner]).astype(np.int32),
-    }
-    spans = pa.StructArray.from_arrays(fields.values(), fields.keys())
-    return {"spans": pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(len(column) + 1)), spans)}
+    first, after = first[fits], bounds[stop[fits]]
+    return spans_by_text(texts, words, first, after, content=hash_ranges(hash_words(texts.joined, words), first, after))
 
 
 def remove_repeated_sentences(docs: DataFrame, size: SpanSize = SpanSize()) -> DataFrame:
-    """Remove every sentence covered by a span whose words stand earlier in the corpus, or earlier in the same text.
+    """Remove every span and every long passage whose words stand earlier in the corpus, or earlier in the same text.
 
     Replaces ``text`` and adds ``n_removed_bytes`` and ``removed_spans`` (ranges of UTF-8 bytes in the old text).
     A sentence ends with its line, or with a word that ends in ``.``, ``!`` or ``?`` and perhaps a closing quote or
@@ -78,8 +74,10 @@ def remove_repeated_sentences(docs: DataFrame, size: SpanSize = SpanSize()) -> D
     if min(size) < 1:
         raise ConfigurationError("A span has at least one sentence and one word.")
     with Scratch(docs.sparkSession) as scratch:
-        spans = with_computed(docs.selectExpr(*DOCUMENT_KEY_COLUMNS, "text"), partial(_spans, size), _SPANS)
-        repeats = repeated_ranges(scratch.store(spans.selectExpr(*DOCUMENT_KEY, "inline(spans)")), scratch)
+        passages = repeated_passages(docs, size.passage_words, scratch)
+        spans = with_computed(docs.selectExpr(*DOCUMENT_KEY_COLUMNS, "text"), partial(_spans, size), SPANS)
+        sentences = later_occurrences(scratch.store(spans.selectExpr(*DOCUMENT_KEY, "inline(spans)")), scratch)
+        repeats = united_ranges(sentences.unionByName(passages))
 
     docs, found = with_facts(docs, repeats)
     content = unused_name(docs)
