@@ -88,6 +88,23 @@ def test_skip_edges_carry_a_name_through_its_own_document_only(tagger):
     assert names(linear_chain, texts) == [["Okonta"], []]
 
 
+@pytest.mark.parametrize("cue", [0, 150, 299])
+def test_a_cue_reaches_every_mention_of_a_long_chain(cue):
+    model, tokens = SkipChainCrf(2, 2), np.arange(300)
+    model.unary[1, 1], model.skip[:] = 10, 8 * np.eye(2)
+    graph = TokenGraph([(tokens == cue).astype(int)], tokens[:-1], tokens[:-1], tokens[1:])
+    exact = (1 + np.tanh(5) * np.tanh(4) ** np.abs(tokens - cue)) / 2
+    assert np.abs(model.marginals(graph)[1] - exact).max() < 1e-4
+
+
+def test_a_name_is_found_in_hundreds_of_bare_mentions(tagger):
+    cue, bare = "we met Dr. Okonta there.", " ".join(f"{prose(1, i)} so Okonta saw Brimley again." for i in range(300))
+    texts = [f"{cue} {bare}", f"{bare} {cue}", bare]
+    found = tagger.spans(pa.array(texts), 0.8)
+    names = [[text[start:end] for _, start, end in spans] for text, spans in zip(texts, found)]
+    assert names == [["Okonta"] * 301, ["Okonta"] * 301, []]
+
+
 def test_held_out_accuracy_after_training_on_annotations(spark):
     def examples(seed):
         return plant_entities([prose(4, (seed, i)) for i in range(300)], 900, seed)

@@ -126,7 +126,7 @@ class Tagger:
     def spans(self, column: pa.Array, confidence: float) -> list[list[tuple[str, int, int]]]:
         """For each text, the runs of equally labelled tokens in a clause whose mean marginal reaches ``confidence``."""
         tokens = _Tokens(column)
-        marginals = self.model.marginals(tokens.graph(self._vocabulary))
+        marginals = self.model.cued_marginals(tokens.graph(self._vocabulary))
         flagged = np.flatnonzero(marginals[0] < 0.5)
         labels = marginals[1:, flagged].argmax(axis=0)
         differs = (np.diff(flagged, prepend=-2) > 1) | (np.diff(labels, prepend=-1) != 0)

@@ -2,20 +2,21 @@
 
 Tokens are linked to their neighbours, as in a linear chain, and to distant mentions of the same word. All edges of a
 kind share one table of potentials. The skip edges close loops, so marginals come from loopy belief propagation.
+Every round sweeps each chain of mentions from end to end and back, so evidence crosses it however long it is.
 Arrays of beliefs and messages have one row per label.
 """
 
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 _ROUNDS = 6
-# Skip edges are few, so they are updated several times a round to carry evidence along a chain of mentions.
-_SKIP_UPDATES = 4
 _LOWEST_SCORE = -20.0
 _STEP, _PENALTY, _LEAST_SCALE = 0.1, 0.01, 0.1
 
 _Tokens = slice | np.ndarray
+_Pair = tuple[np.ndarray, np.ndarray]
 
 
 class TokenGraph(NamedTuple):
@@ -65,6 +66,48 @@ class _Edges:
         return observed - self._potentials * np.einsum("an,bn->ab", first * weights, second)
 
 
+class _SkipEdges(_Edges):
+    """Edges that form chains of mentions. All chains are swept side by side, one link at a time."""
+
+    def __init__(self, beliefs: np.ndarray, scores: np.ndarray, earlier: np.ndarray, later: np.ndarray):
+        leaving = np.full(beliefs.shape[1], -1)
+        leaving[earlier] = np.arange(len(earlier))
+        levels = [np.flatnonzero(~np.isin(earlier, later))]
+        while (following := leaving[later[levels[-1]]]).max(initial=-1) >= 0:
+            levels.append(following[following >= 0])
+        order = np.concatenate(levels)
+        super().__init__(beliefs, scores, earlier[order], later[order], order[:0])
+        self._levels = [slice(*bounds) for bounds in pairwise(accumulate(map(len, levels), initial=0))]
+
+    def _sweep(self, levels: list[slice], potentials: np.ndarray, ends: _Pair, messages: _Pair) -> None:
+        (sources, targets), (sent, received) = ends, messages
+        for level in levels:
+            known = self._beliefs[:, sources[level]] / received[:, level]
+            message = _normalized(np.einsum("ab,an->bn", potentials, known))
+            self._beliefs[:, targets[level]] *= message / sent[:, level]
+            sent[:, level] = message
+
+    def update(self) -> None:
+        ends, messages = (self._first, self._second), (self._forward, self._backward)
+        self._sweep(self._levels, self._potentials, ends, messages)
+        self._sweep(self._levels[::-1], self._potentials.T, ends[::-1], messages[::-1])
+
+    def beside_cues(self) -> tuple[np.ndarray, np.ndarray]:
+        """The other mentions of each chain that has a cue, and their marginals if their only skip edge led to it."""
+        alone, heads = self._beliefs.copy(), np.arange(self._beliefs.shape[1])
+        alone[:, self._first] /= self._backward
+        alone[:, self._second] /= self._forward
+        for level in self._levels:
+            heads[self._second[level]] = heads[self._first[level]]
+        mentions = np.union1d(self._first, self._second)
+        alone, heads = _normalized(alone[:, mentions]), heads[mentions]
+        order = np.lexsort((alone[0], heads))
+        cues = order[heads[order].searchsorted(heads)]
+        cued = (alone[0, cues] < 0.5) & (mentions[cues] != mentions)
+        evidence = np.einsum("ab,an->bn", self._potentials, alone[:, cues[cued]])
+        return mentions[cued], _normalized(alone[:, cued] * evidence)
+
+
 class SkipChainCrf:
     """Log-potentials: ``unary`` by feature and label, ``chain`` and ``skip`` by pair of labels."""
 
@@ -76,15 +119,27 @@ class SkipChainCrf:
         scores = sum(self.unary.take(row, axis=0) for row in graph.features).T.copy()
         beliefs = np.exp(np.maximum(scores - scores.max(axis=0), _LOWEST_SCORE))
         chain = _Edges(beliefs, self.chain, slice(0, -1), slice(1, None), graph.breaks)
-        skip = _Edges(beliefs, self.skip, graph.earlier, graph.later, graph.breaks[:0])
+        skip = _SkipEdges(beliefs, self.skip, graph.earlier, graph.later)
         for _ in range(_ROUNDS):
-            for edges in (chain, *[skip] * _SKIP_UPDATES):
-                edges.update()
+            chain.update()
+            skip.update()
         return beliefs, chain, skip
 
     def marginals(self, graph: TokenGraph) -> np.ndarray:
         return _normalized(self._propagate(graph)[0])
 
+    def cued_marginals(self, graph: TokenGraph) -> np.ndarray:
+        """Marginals in which a cue counts for every mention of its word at least as much as for a lone second one.
+
+        A chain's cue is the mention whose own context speaks most, and on balance, against label 0. In the plain
+        marginals its evidence fades with each link, and a few bare mentions outvote it.
+        """
+        beliefs, _, skip = self._propagate(graph)
+        mentions, cued = skip.beside_cues()
+        marginals = _normalized(beliefs)
+        marginals[:, mentions] = np.where(cued[0] < marginals[0, mentions], cued, marginals[:, mentions])
+        return marginals
+
     def _gradients(self, graph: TokenGraph, labels: np.ndarray) -> list[np.ndarray]:
         truth = np.eye(len(self.chain), dtype=np.float32)[:, labels]
         beliefs, chain, skip = self._propagate(graph)
