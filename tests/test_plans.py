@@ -3,12 +3,14 @@
 import re
 from collections import Counter
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
+from tests import made_up
 from tidemark.operators import deliveries, logs, requests, runs
 from tidemark.operators.scoring import newest_model
-from tidemark.plans import profiling, registry
+from tidemark.plans import labelling, profiling, registry, validation
 from tidemark.sources.catalog import read_table
 from tidemark.sources.folders import Folder
 from tidemark.sources.tables import Table
@@ -69,3 +71,28 @@ def test_a_small_batch_narrows_the_stored_ids_before_any_are_moved(spark, plan_o
 
 def test_a_busy_model_sends_two_runs_per_task(plan_of, table):
     assert "row_number(), 2, Partial" in plan_of(runs.serving_runs(table("run_artifacts")))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        profiling.target_balance,
+        labelling.stored_labelled_rows,
+        labelling.align_features_targets,
+        labelling.duplicate_groups,
+        validation.load_quality_gate,
+    ],
+)
+def test_features_and_targets_are_never_broadcast(spark, tmp_path, plan_of, job):
+    frame, joined = type(spark.range(0)), []
+    join = frame.join
+
+    def watched_join(left, right, on=None, how=None):
+        rows = join(left, right, on, how)
+        if isinstance(on, str) and on == "row_id":
+            joined.append(rows)
+        return rows
+
+    with patch.object(frame, "join", watched_join):
+        job(spark, made_up.write_tables(tmp_path, **made_up.labelled_tables(20)))
+    assert joined and not any("Broadcast" in plan_of(rows).split("Join")[0] for rows in joined)

@@ -20,9 +20,17 @@ def class_name(positive: str, spec: DatasetSpec) -> str:
     return f"if({positive}, {literal(spec.positive)}, {literal(spec.negative)})"
 
 
+def with_targets(features: DataFrame, targets: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+    """Join feature rows to their target rows, never by broadcast, since both sides grow with the data.
+
+    Spark goes by the size of the files, and takes millions of well-compressed keys and labels for a small table.
+    """
+    return features.join(targets.hint("merge"), key, how)
+
+
 def labelled_rows(features: DataFrame, targets: DataFrame, key: str, spec: DatasetSpec) -> DataFrame:
     """The feature rows that can be trained on, with their class. The key is unique on both sides."""
-    return features.join(targets.where(has_class(spec)), key)
+    return with_targets(features, targets.where(has_class(spec)), key)
 
 
 def unpaired_rows(features: DataFrame, targets: DataFrame, key: str, spec: DatasetSpec) -> DataFrame:
@@ -40,7 +48,7 @@ def unpaired_rows(features: DataFrame, targets: DataFrame, key: str, spec: Datas
 def repeated_rows(features: DataFrame, targets: DataFrame, key: str, load: str, spec: DatasetSpec) -> DataFrame:
     """One row per set of rows with equal features: its size, its loads and how its labels divide."""
     return (
-        features.join(targets, key, "left")
+        with_targets(features, targets, key, "left")
         .groupBy(*quoted(spec.features))
         .agg(
             *exprs(

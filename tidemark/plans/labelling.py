@@ -51,9 +51,10 @@ def align_features_targets(spark: SparkSession, data_dir: str, output_dir: str |
     """Pair features with labels by row_id and publish one labelled table by load, and the rows left out beside it."""
     folder, (features, targets) = output_folder(spark, output_dir), features_and_targets(spark, data_dir)
     flagged = targets.where("income IS NOT NULL").selectExpr("*", f"int({labels.is_positive(INCOME)}) AS is_high")
+    paired = labels.with_targets(features, flagged, "row_id")
     labelled, _ = concurrently(
         spark,
-        lambda: Table(folder / "labelled_rows", ["load_date"]).overwrite(features.join(flagged, "row_id")),
+        lambda: Table(folder / "labelled_rows", ["load_date"]).overwrite(paired),
         lambda: Table(folder / "rows_left_out").overwrite(_pairing_problems(features, targets)),
     )
     return labelled.read()

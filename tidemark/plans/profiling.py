@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.sql import exprs, literals
 from tidemark.functions.stats import rounded_ratio
-from tidemark.operators import profile, rules
+from tidemark.operators import labels, profile, rules
 from tidemark.operators.lookups import Lookup
 from tidemark.plans.labelling import features_and_targets
 from tidemark.session import materialize
@@ -41,8 +41,8 @@ def value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the class shares, imbalance ratio and entropy of the target from load to load."""
-    features, targets = features_and_targets(spark, data_dir)
-    counts = materialize(rules.class_counts(features.join(targets, "row_id"), INCOME.target, ["load_date"]))
+    paired = labels.with_targets(*features_and_targets(spark, data_dir), "row_id")
+    counts = materialize(rules.class_counts(paired, INCOME.target, ["load_date"]))
     balance = Lookup(rules.class_balance(counts, INCOME, ["load_date"]), ["load_date"])
     return balance.attach(counts).selectExpr(
         "load_date",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from tidemark.errors import QualityGateError
 from tidemark.functions.sql import exprs, literal_rows
 from tidemark.functions.stats import percent
-from tidemark.operators import profile, rules
+from tidemark.operators import labels, profile, rules
 from tidemark.operators.lookups import Lookup
 from tidemark.plans.classes import record_classes
 from tidemark.plans.ingestion import ingest_into, rate_deliveries
@@ -119,7 +119,7 @@ def load_quality_gate(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     folder, by_load = output_folder(spark, output_dir), ["load_date"]
     features, targets = features_and_targets(spark, data_dir)
-    paired = features.join(targets.selectExpr("*", "true AS paired"), "row_id", "left")
+    paired = labels.with_targets(features, targets.selectExpr("*", "true AS paired"), "row_id", "left")
     counts = materialize(paired.groupBy("load_date", INCOME.target, "paired").agg(*exprs("count(*) AS n")))
     loads = counts.groupBy(by_load).agg(*exprs("sum(n) AS n_rows", "bool_or(paired IS NULL) AS row_mismatch"))
     rated = rules.batch_verdicts(loads, features, counts.where("income IS NOT NULL"), INCOME, "load_date")
@@ -127,7 +127,8 @@ def load_quality_gate(spark: SparkSession, data_dir: str, output_dir: str | None
     Table(folder / "load_verdicts").upsert(verdicts.facts, by_load)
 
     def move(condition: str, table: str) -> None:
-        chosen = verdicts.attach(features).where(condition).select(features.columns).join(targets, "row_id", "left")
+        chosen = verdicts.attach(features).where(condition).select(features.columns)
+        chosen = labels.with_targets(chosen, targets, "row_id", "left")
         Table(folder / table, by_load).upsert(chosen, by_load, verdicts.facts)
 
     concurrently(spark, lambda: move("passed", "validated_rows"), lambda: move("NOT passed", "quarantined_rows"))

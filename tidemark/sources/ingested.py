@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tidemark.operators.deliveries import BY_DELIVERY, LINE_KEY
+from tidemark.operators.labels import with_targets
 from tidemark.operators.lookups import Lookup
 from tidemark.sources.folders import Folder
 from tidemark.sources.tables import Table
@@ -23,7 +24,7 @@ class IngestedTables:
 
     def rows(self) -> DataFrame:
         """Every ingested feature row, with the label at the same position if there is one."""
-        return self.features.read().drop("load_date").join(self.targets.read(), LINE_KEY, "left")
+        return with_targets(self.features.read().drop("load_date"), self.targets.read(), LINE_KEY, "left")
 
     def without_failed(self, rows: DataFrame) -> DataFrame:
         """Leave out the deliveries that have been validated and did not pass."""
