@@ -1,18 +1,20 @@
 """Operators on their own: known figures, invariants, and the same answer from the small and the large plan."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
+from tests import brute_force
 from tests.support import by_key, rows_of
 from tidemark.functions.sql import literal_rows
 from tidemark.operators import metrics, preprocess, profile, rules
 from tidemark.operators.lookups import Lookup
 from tidemark.operators.running import running_maxima, running_sums
 from tidemark.plans.features import fit_and_save_preprocessor
-from tidemark.session import BROADCAST_BYTES, WINDOW_ROWS, stage
+from tidemark.session import BROADCAST_BYTES, TASK_ROWS, WINDOW_ROWS, stage
 from tidemark.sources.folders import Folder
 from tidemark.spec import INCOME
 
@@ -137,3 +139,23 @@ def test_categories_kept_from_one_table_fold_the_rest_of_another(spark):
     later = literal_rows(spark, ({"x": value} for value in ("a", "b", "c", "new", None)), "x STRING")
     folded = preprocess.fold_rare_categories(later, ["x"], preprocess.common_categories(fitted_on, ["x"]))
     assert [row.x for row in folded.collect()] == ["a", "b", "__rare__", "__rare__", None]
+
+
+@pytest.mark.parametrize("n_rows", [600, 1800])
+def test_more_scores_take_more_tasks_and_the_area_stays_exact(spark, configure, capsys, n_rows):
+    configure({WINDOW_ROWS: 200, TASK_ROWS: 50})
+    score = "if(id % 3 = 0 OR id % 5 = 0, 0.5D, pmod(hash(id), 300) / 300) AS score"
+    positive = "pmod(hash(-id), 9) < 7 * score AS positive"
+    scores = spark.range(0, n_rows, 1, 4).selectExpr("id % 3 AS model", score, positive)
+    measured = metrics.score_metrics(scores, ["model"])
+    measured.explain()
+    tasks = re.findall(r"hashpartitioning\(_range.*, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert tasks and int(tasks[0]) >= n_rows / 50
+
+    results = by_key(measured, "model")
+    rows = [row | {"income": INCOME.classes[row["positive"]]} for row in rows_of(scores)]
+    for model in range(3):
+        own = [row for row in rows if row["model"] == model]
+        area = brute_force.roc_auc(own, [row["score"] for row in own])
+        assert results[model]["roc_auc"] == pytest.approx(area, abs=1e-12)
+        assert results[model]["tp"] == sum(row["positive"] and row["score"] > 0.5 for row in own)

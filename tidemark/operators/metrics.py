@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row
 
 from tidemark.functions.sql import exprs, literal_rows, quoted
 from tidemark.functions.stats import ratio_or_zero
-from tidemark.operators.running import running_sums
+from tidemark.operators.running import in_bounded_tasks, running_sums, with_ranges
 from tidemark.operators.scoring import DECISION_THRESHOLD
 from tidemark.session import stage
 
@@ -49,16 +49,39 @@ def decision_metrics(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_rates(counts.groupBy(*quoted(by)).agg(*exprs("count(*) AS n_rows", *_cells("predicted"))))
 
 
+def _negatives_before(by: Sequence[str], order: str) -> str:
+    partition = f"PARTITION BY {', '.join(quoted(by))}" if by else ""
+    so_far = f"OVER ({partition} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+    return f"sum(negatives) {so_far} - negatives AS negatives_before"
+
+
 def score_metrics(rows: DataFrame, by: Sequence[str] = (), sums: Sequence[str] = ()) -> DataFrame:
     """Confusion counts, rates and the exact ``roc_auc`` per group, with totals of the columns ``sums``.
 
     The area is the chance that a positive outranks a negative, ties counting half; null without both classes.
+    Pairs are counted within each range of scores, and between ranges from their totals.
     """
-    ranked = running_sums(stage(_class_counts(rows, [*by, "score"], sums)), by, ["score"], ["negatives"])
-    wins = "sum(positives * (negatives_before + negatives / 2))"
+    scores = stage(rows.selectExpr(*quoted(by), "score", "positive", *sums))
+    # A range of one score needs no sorting, so its rows, which may be most of the table, need not meet in one task.
+    tied, part = "_range % 2 = 1", ["_range", "_part", *by]
+    parts = with_ranges(scores, by, ["score"]).selectExpr("*", f"if({tied}, spark_partition_id(), 0) AS _part")
+    counts = _class_counts(in_bounded_tasks(parts, scores.size, part), [*part, "score"], sums)
+    ranges = (
+        counts.selectExpr("*", _negatives_before(part, "score"))
+        .groupBy("_range", *quoted(by))
+        .agg(
+            *exprs(
+                *_cells(f"score > {DECISION_THRESHOLD}"),
+                "sum(positives * (negatives_before + negatives / 2)) AS wins",
+                *(f"sum({name}) AS {name}" for name in ["positives", "negatives", *sums]),
+            )
+        )
+    )
+    wins = f"sum(double(positives) * negatives_before + if({tied}, positives * (negatives / 2), wins))"
+    ranked = ranges.selectExpr("*", _negatives_before(by, "_range"))
     summary = ranked.groupBy(*quoted(by)).agg(
         *exprs(
-            *_cells(f"score > {DECISION_THRESHOLD}"),
+            *(f"nvl(sum({name}), 0) AS {name}" for name in CELLS),
             f"try_divide({wins}, double(sum(positives)) * sum(negatives)) AS roc_auc",
             *(f"sum({name}) AS {name}" for name in sums),
         )

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tidemark.functions.sql import constant, exprs, once, quoted
-from tidemark.session import WINDOW_ROWS, Staged, size_limit
+from tidemark.session import TASK_ROWS, WINDOW_ROWS, Staged, size_limit
 
 # Ranges are several times smaller than a task could sort, so that hashing spreads them evenly.
 _RANGES_PER_WINDOW = 8
@@ -41,6 +41,27 @@ def running_maxima(table: Staged, by: Sequence[str], order: Sequence[str], colum
     return _running("max", table, by, order, columns, None).drop(*(f"{name}_total" for name in columns))
 
 
+def with_ranges(table: Staged, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_range``, which within a group never falls as ``order`` rises, and is the same for rows that tie.
+
+    All rows of an odd range tie. A frequent value gets such a range to itself, so the even ones stay small.
+    """
+    windows = table.size / size_limit(table.rows.sparkSession, WINDOW_ROWS)
+    if windows <= 1:
+        return table.rows.selectExpr("*", "0 AS _range")
+    return _range_numbering(table, by, order, windows)(table.rows)
+
+
+def in_bounded_tasks(rows: DataFrame, size: int, key: Sequence[str]) -> DataFrame:
+    """Shuffle ``size`` rows by a key into so many tasks that the rows of one do not grow with the table.
+
+    Left to itself, Spark sizes tasks by compressed bytes, which for narrow rows are a tenth of what a sort needs.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(size / size_limit(spark, TASK_ROWS))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *quoted(key)) if tasks > 1 else rows
+
+
 def _over(by: Sequence[str], order: Sequence[str], end: str) -> str:
     partition = f"PARTITION BY {', '.join(quoted(by))}" if by else ""
     return f"OVER ({partition} ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
@@ -58,10 +79,7 @@ def _running(
             *(f"{combine}({name}) {_over(by, order, 'UNBOUNDED FOLLOWING')} AS {name}_total" for name in columns),
         )
 
-    bisections = min(math.ceil(math.log2(windows * _RANGES_PER_WINDOW)), _MAX_BISECTIONS)
-    # Groups may follow each other in any order, and a hash is quicker to compare than text.
-    group = [f"xxhash64({', '.join(quoted(by))})"] if by else []
-    with_range = _range_numbering(table, [*group, *order], bisections)
+    with_range = _range_numbering(table, by, order, windows)
     earlier_ranges, all_ranges = _over(by, ["_range"], "1 PRECEDING"), _over(by, ["_range"], "UNBOUNDED FOLLOWING")
     carry_rows = (
         with_range(table.rows)
@@ -76,10 +94,9 @@ def _running(
         )
     )
     earlier_rows = _over(["_range", *by], ["_is_data", *order], "1 PRECEDING")
+    headed = with_range(rows).selectExpr("*", "true AS _is_data").unionByName(carry_rows, allowMissingColumns=True)
     return (
-        with_range(rows)
-        .selectExpr("*", "true AS _is_data")
-        .unionByName(carry_rows, allowMissingColumns=True)
+        in_bounded_tasks(headed, table.size, ["_range", *by])
         .selectExpr(
             *quoted(rows.columns),
             "_is_data",
@@ -91,13 +108,18 @@ def _running(
     )
 
 
-def _range_numbering(table: Staged, sort_key: Sequence[str], bisections: int) -> Callable[[DataFrame], DataFrame]:
-    """A function that adds ``_range``, which never falls as the sort key rises and takes each value about as often.
+def _range_numbering(
+    table: Staged, by: Sequence[str], order: Sequence[str], windows: float
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds ``_range``, which never falls as the sort key rises: odd at a cut point, even between two.
 
     It bisects cut points drawn from a sample. The sample decides only the balance, never the result, and because
     the cut points are constants, a task that is run again puts every row in the same range.
     """
+    bisections = min(math.ceil(math.log2(windows * _RANGES_PER_WINDOW)), _MAX_BISECTIONS)
     n_ranges = 2**bisections
+    # Groups may follow each other in any order, and a hash is quicker to compare than text.
+    sort_key = [f"xxhash64({', '.join(quoted(by))})", *order] if by else order
     key = "struct(" + ", ".join(f"{part} AS k{i}" for i, part in enumerate(sort_key)) + ") AS _key"
     evenly_spaced = f"transform(sequence(0L, {n_ranges - 1}), i -> get(keys, int(i * size(keys) DIV {n_ranges})))"
     cut_points = (
@@ -115,6 +137,7 @@ def _range_numbering(table: Staged, sort_key: Sequence[str], bisections: int) ->
             span = n_ranges >> done
             middles = constant(cuts[span // 2 :: span], cuts_type)
             rows = rows.withColumn("_range", *exprs(f"2 * _range + if(get({middles}, _range) < _key, 1, 0)"))
-        return rows.drop("_key")
+        at_cut = f"get({constant(cuts[1:], cuts_type)}, _range) <=> _key"
+        return rows.withColumn("_range", *exprs(f"2 * _range + int({at_cut})")).drop("_key")
 
     return with_range

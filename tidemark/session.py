@@ -18,9 +18,10 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Session settings at which an operator changes from its small-data plan to its large-data plan.
 WINDOW_ROWS = "spark.tidemark.windowRows"
+TASK_ROWS = "spark.tidemark.taskRows"
 BROADCAST_BYTES = "spark.tidemark.broadcastBytes"
 INLINE_CATEGORIES = "spark.tidemark.inlineCategories"
-DEFAULT_LIMITS = {WINDOW_ROWS: 250_000, BROADCAST_BYTES: 32 * 1024 * 1024, INLINE_CATEGORIES: 256}
+DEFAULT_LIMITS = {WINDOW_ROWS: 250_000, TASK_ROWS: 500_000, BROADCAST_BYTES: 32 * 1024 * 1024, INLINE_CATEGORIES: 256}
 
 MAX_CONCURRENT_ACTIONS = 8
 
