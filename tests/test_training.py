@@ -13,6 +13,7 @@ from tests.brute_force import DenseModel
 from tests.made_up import HIGH, LOW
 from tests.support import by_key, rows_of, run_sql, stored
 from tidemark.errors import TrainingError
+from tidemark.operators import classifier
 from tidemark.plans import evaluation, experiments, features, registry, serving, training
 from tidemark.sources.folders import Folder
 from tidemark.sources.models import ModelStore, load_preprocessor
@@ -153,6 +154,37 @@ def test_backtest_uses_only_labels_known_at_the_time(spark, awkward_dir):
         assert week["roc_auc"] == pytest.approx(expected, abs=0.005)
 
 
+def test_backtest_follows_corrections_without_a_join_per_week(spark, tmp_path, monkeypatch, capsys):
+    week = 7 * 24
+    log = [made_up.logged(i, week * i + 1, made_up.person(i, age=200 + i)) for i in range(4)]
+    reports = [(0, 2, LOW), (0, week, HIGH), (0, 2 * week + 1, HIGH), (0, 2 * week + 2, LOW), (1, 2 * week, HIGH)]
+    outcomes = [made_up.outcome(*report) for report in [*reports, (2, 1, LOW), (3, 4 * week, HIGH)]]
+    data_dir = made_up.write_tables(tmp_path, **made_up.labelled_tables(0), prediction_log=log, outcomes=outcomes)
+    known = []
+
+    def watched_set(rows, *arguments):
+        rows.explain()
+        known.append(sorted((row.age - 200, row.income) for row in rows.collect()))
+        return classifier.TrainingSet(rows, *arguments)
+
+    monkeypatch.setattr(experiments, "TrainingSet", watched_set)
+    assert [row.n_test for row in experiments.retrain_backtest(spark, data_dir).collect()] == [1] * 4
+    assert sorted(known) == sorted([[], [(0, LOW)], [(0, HIGH)], [(0, LOW), (1, HIGH), (2, LOW)]])
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_a_long_tail_of_categories_is_fitted_in_few_passes(spark, tmp_path, output):
+    tables = made_up.labelled_tables(1200)
+    for i, row in enumerate(tables["person_features"]):
+        row |= {"occupation": f"job {i % 500}", "relationship": row["marital_status"], "education": row["workclass"]}
+    optimum = DenseModel(tables["person_features"], brute_force.labelled(tables))
+    terms = experiments.logistic_coefficients(spark, made_up.write_tables(tmp_path, **tables), output)
+    found = by_key(terms, "feature", "category")
+    coefficients = np.array([found[column]["coefficient"] for column in optimum.columns])
+    assert optimum.objective(coefficients) <= optimum.objective(optimum.coefficients) * (1 + 1e-6)
+    assert json.loads((output / "solver_report.json").read_text())["iterations"] <= 20
+
+
 def test_drift_retrains_and_a_failure_keeps_the_earlier_version(spark, tmp_path, output):
     def status():
         return json.loads((output / "retrain_report.json").read_text())["status"]

@@ -1,20 +1,25 @@
-"""Fitting the class-balanced, L2-regularised logistic classifier."""
+"""Fitting the class-balanced, L2-regularised logistic classifier.
+
+Spark adds up the loss and its derivatives in one pass over the rows per step. One-hot columns are so correlated that
+Spark ML's solver, which sees gradients only, takes over a hundred passes; with their curvature about ten do.
+"""
 
 from dataclasses import dataclass
+from functools import cached_property, partial
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from tidemark.errors import TrainingError
-from tidemark.functions.sql import literal_rows
+from tidemark.functions.lbfgs import Evaluation, minimize
+from tidemark.functions.log_loss import BLOCK_SCHEMA, SUMS_SCHEMA, Layout, as_blocks, loss_sums, split_sums
+from tidemark.functions.sql import exprs, literal_rows
 from tidemark.operators.labels import is_positive
 from tidemark.operators.preprocess import MOST_FREQUENT, Preprocessor
 from tidemark.operators.scoring import INTERCEPT, Model, load_model
-from tidemark.session import materialize, scratch_path
+from tidemark.session import materialize
 from tidemark.spec import DatasetSpec
 
 MAX_ITERATIONS = 1000
@@ -22,8 +27,11 @@ MAX_ITERATIONS = 1000
 # The solver stops when its steps lower the objective by less than this share of it.
 TOLERANCE = 1e-7
 
-# The solver passes over the rows about a hundred times, so tasks that are smaller than this cost more than they save.
-_ROWS_PER_TASK = 50_000
+# The solver passes over the rows many times, so tasks that are smaller than this cost more than they save.
+_ROWS_PER_TASK = 500_000
+
+# The solver is told how this many of the most frequent categories interact. That decides its speed, not its result.
+_COMMON_CATEGORIES = 256
 
 
 @dataclass
@@ -46,18 +54,12 @@ class TrainingSet:
 
     def __init__(self, rows: DataFrame, preprocessor: Preprocessor, spec: DatasetSpec):
         self._preprocessor, self._spec = preprocessor, spec
-        spark, n_numeric = rows.sparkSession, len(preprocessor.scalings)
-        # Structs written in the storage layout of sparse ML vectors can be read back as vectors, without any UDF.
-        sparse_vector = f"""struct(
-            0Y AS type,
-            {preprocessor.width} AS size,
-            concat(slice(sequence(0, {n_numeric}), 1, {n_numeric}), hot_positions) AS indices,
-            concat(numeric_values, array_repeat(1D, size(hot_positions))) AS values) AS features"""
-        label, path = f"double({is_positive(spec)}) AS label", scratch_path(spark, "vectors")
-        preprocessor.assemble(rows).selectExpr(label, sparse_vector).write.parquet(path)
-        schema = StructType().add("label", "double").add("features", VectorUDT())
-        self._encoded = spark.read.schema(schema).parquet(path)
-        self.n_rows, self.n_positive = self._encoded.selectExpr("count(*)", "count_if(label = 1)").first()
+        self._layout = Layout(len(preprocessor.scalings), len(preprocessor.codings), preprocessor.width + 1)
+        encoded = preprocessor.assemble(rows).selectExpr(
+            f"{is_positive(spec)} AS positive", "numeric_values", "hot_positions"
+        )
+        self._blocks = materialize(encoded.mapInArrow(partial(as_blocks, layout=self._layout), BLOCK_SCHEMA))
+        self.n_rows, self.n_positive = self._blocks.selectExpr("nvl(sum(n_rows), 0)", "nvl(sum(n_positive), 0)").first()
 
     @property
     def has_both_classes(self) -> bool:
@@ -68,17 +70,8 @@ class TrainingSet:
         if not self.has_both_classes:
             absent = self._spec.negative if self.n_positive else self._spec.positive
             raise TrainingError(f"Cannot train: no training row has the class {absent}.")
-        class_rows = f"if(label = 1, {self.n_positive}L, {self.n_rows - self.n_positive}L)"
-        weighted = self._encoded.selectExpr("*", f"{self.n_rows} / (2 * {class_rows}) AS weight")
-        solution = LogisticRegression(
-            family="binomial",
-            weightCol="weight",
-            regParam=1 / (c * self.n_rows),
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
-        ).fit(weighted.coalesce(self.n_rows // _ROWS_PER_TASK + 1))
-        iterations = solution.summary.totalIterations
+        start = np.zeros(self._layout.size)
+        solution, iterations = minimize(partial(self._objective, c), start, TOLERANCE, MAX_ITERATIONS)
         facts = {
             "c": c,
             "n_train_samples": self.n_rows,
@@ -88,8 +81,39 @@ class TrainingSet:
         }
         return Classifier(model_id, materialize(self._as_terms(solution, model_id)), facts)
 
-    def _as_terms(self, solution: LogisticRegressionModel, model_id: int) -> DataFrame:
-        spark, coefficients = self._encoded.sparkSession, solution.coefficients.toArray()
+    @cached_property
+    def _common(self) -> np.ndarray:
+        """Where the intercept, the numeric features and the most frequent categories stand among the coefficients."""
+        frequent = self._preprocessor.categories.orderBy(*exprs("-n"), "slot").limit(_COMMON_CATEGORIES).select("slot")
+        first_slot = self._layout.n_numeric + 1
+        return np.array([*range(first_slot), *sorted(first_slot + slot for (slot,) in frequent.collect())])
+
+    def _objective(self, c: float, coefficients: np.ndarray) -> Evaluation:
+        layout, common = self._layout, self._common
+        weights = tuple(c * self.n_rows / (2 * n) for n in (self.n_rows - self.n_positive, self.n_positive))
+        of_task = partial(loss_sums, layout=layout, coefficients=coefficients, class_weights=weights, common=common)
+        sums = (
+            self._blocks.coalesce(self.n_rows // _ROWS_PER_TASK + 1)
+            .mapInArrow(of_task, SUMS_SCHEMA)
+            .groupBy("position")
+            .agg(*exprs("sum(value) AS value"))
+        )
+        loss, gradient, diagonal, mixed = split_sums(sums.toArrow(), layout, len(common))
+        if not np.isfinite(loss):
+            raise TrainingError("Cannot train: the loss is not a finite number.")
+        # The intercept has no penalty to keep its curvature above zero.
+        penalised = np.arange(layout.size) > 0
+        diagonal = np.maximum(diagonal + penalised, np.finfo(float).eps)
+
+        def precondition(vector: np.ndarray) -> np.ndarray:
+            divided = vector / diagonal
+            divided[common] = np.linalg.solve(mixed + np.diag(diagonal[common]), vector[common])
+            return divided
+
+        return Evaluation(loss + penalised @ coefficients**2 / 2, gradient + penalised * coefficients, precondition)
+
+    def _as_terms(self, solution: np.ndarray, model_id: int) -> DataFrame:
+        spark, intercept, coefficients = self._blocks.sparkSession, float(solution[0]), solution[1:]
         weights = pa.table({"position": range(len(coefficients)), "weight": coefficients})
         set_by_null = "is_mode" if self._preprocessor.null_policy == MOST_FREQUENT else "category IS NULL"
         terms = (
@@ -106,4 +130,4 @@ class TrainingSet:
             )
         )
         constant = {"model_id": model_id, "feature": INTERCEPT, "fill": 1, "center": 0, "scale": 1}
-        return terms.unionByName(literal_rows(spark, [constant | {"weight": solution.intercept}], terms.schema))
+        return terms.unionByName(literal_rows(spark, [constant | {"weight": intercept}], terms.schema))

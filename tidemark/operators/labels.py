@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tidemark.functions.sql import exprs, literal, literals, quote, quoted
+from tidemark.functions.times import utc_week
 from tidemark.spec import DatasetSpec
 
 
@@ -101,6 +102,19 @@ def with_current_labels(requests: DataFrame, outcomes: DataFrame, spec: DatasetS
     return requests.join(current_labels(outcomes, spec).select("request_id", quote(spec.target)), "request_id", how)
 
 
+def weekly_labels(outcomes: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Each request's class at the end of every week that it was ``reported_in``.
+
+    ``replaced_in`` is the next such week, and null for the current label.
+    """
+    return (
+        outcomes.where(has_class(spec))
+        .groupBy("request_id", *exprs(f"{utc_week('reported_at')} AS reported_in"))
+        .agg(*exprs(f"{latest_class(spec)} AS {quote(spec.target)}"))
+        .selectExpr("*", "lead(reported_in) OVER (PARTITION BY request_id ORDER BY reported_in) AS replaced_in")
+    )
+
+
 def as_training_rows(rows: DataFrame, origin: str, key: str, spec: DatasetSpec, *extra: str) -> DataFrame:
     """Labelled rows of any source in one shape: origin, source_id, the features, the target and ``extra``."""
     return rows.selectExpr(

@@ -178,9 +178,14 @@ def _counts_by_set(rows: DataFrame, conditions: Sequence[str], columns: Sequence
     """Each training set's value counts. A row is counted once, however many sets it is in; only counts are copied."""
     if len(conditions) == 1:
         return value_counts(rows.where(conditions[0]), columns, nulls=nulls).selectExpr(f"0 AS {_SET}", "*")
-    memberships = ", ".join(f"if({condition}, {i}, NULL)" for i, condition in enumerate(conditions))
-    members = rows.selectExpr(*quoted(columns), f"array_compact(array({memberships})) AS {_SET}")
-    counts = value_counts(members, columns, [_SET], nulls).withColumn(_SET, F.explode(_SET))
+    # One character per set: rows are grouped much faster by a text than by an array.
+    memberships = ", ".join(f"if({condition}, '1', '0')" for condition in conditions)
+    members = rows.selectExpr(*quoted(columns), f"concat({memberships}) AS _sets")
+    counts = (
+        value_counts(members, columns, ["_sets"], nulls)
+        .selectExpr("*", f"posexplode(split(_sets, '')) AS ({_SET}, _member)")
+        .where("_member = '1'")
+    )
     return counts.groupBy(_SET, "feature", "value").agg(*exprs("sum(n) AS n"))
 
 

@@ -7,7 +7,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.sql import exprs, literal, literal_rows
-from tidemark.functions.times import utc_day, utc_week
 from tidemark.operators import labels, logs, metrics, sampling
 from tidemark.operators.classifier import Classifier, TrainingSet
 from tidemark.operators.preprocess import fit_preprocessor, fit_preprocessors
@@ -128,26 +127,26 @@ def regularization_search(
 def retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the ROC AUC that retraining every Monday would have reached, with only the labels known by then."""
     columns = [*INCOME.features, INCOME.target]
-    outcomes = read_table(spark, data_dir, "outcomes").where(labels.has_class(INCOME))
-    reported = outcomes.groupBy("request_id").agg(
-        *exprs(f"{labels.latest_class(INCOME)} AS income", f"{utc_week('min(reported_at)')} AS first_reported")
-    )
+    reported = labels.weekly_labels(read_table(spark, data_dir, "outcomes"), INCOME)
     logged = logs.logged_requests(read_table(spark, data_dir, "prediction_log"), *INCOME.features, logs.WEEK)
     stored, requests = concurrently(
         spark,
         lambda: materialize(stored_labelled_rows(spark, data_dir).select(*columns)),
         lambda: materialize(logged.join(reported, "request_id")),
     )
-    n_test = dict(requests.groupBy("week_start").count().collect())
-    known_by = {week: f"nvl(greatest(week_start, first_reported) < {literal(week)}, true)" for week in n_test}
+    current = requests.where("replaced_in IS NULL")
+    n_test = dict(current.groupBy("week_start").count().collect())
+    # Stored rows have none of these weeks, and are always known.
+    known_by = {
+        week: f"(greatest(week_start, reported_in) < {literal(week)} AND replaced_in >= {literal(week)}) IS NOT FALSE"
+        for week in n_test
+    }
     all_rows = stored.unionByName(requests, allowMissingColumns=True)
     preprocessors = fit_preprocessors(all_rows, INCOME.features, known_by) if known_by else {}
 
     def replay(week: date) -> dict[str, object]:
-        reported_before = outcomes.where(f"{utc_day('reported_at')} < {literal(week)}")
-        known = labels.with_current_labels(requests.where(known_by[week]).drop(INCOME.target), reported_before, INCOME)
-        training_set = TrainingSet(stored.unionByName(known.select(*columns)), preprocessors[week], INCOME)
-        test_rows = requests.where(f"week_start = {literal(week)}")
+        training_set = TrainingSet(all_rows.where(known_by[week]).select(*columns), preprocessors[week], INCOME)
+        test_rows = current.where(f"week_start = {literal(week)}")
         roc_auc = _roc_auc(training_set.fit(), test_rows) if training_set.has_both_classes else None
         return {"week_start": week, "n_train": training_set.n_rows, "n_test": n_test[week], "roc_auc": roc_auc}
 
