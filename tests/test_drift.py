@@ -3,6 +3,7 @@
 import itertools
 import json
 from collections import defaultdict
+from datetime import date, timedelta
 from fractions import Fraction
 
 import pytest
@@ -16,6 +17,7 @@ from tidemark.functions.sql import literal_rows
 from tidemark.operators import drift
 from tidemark.operators.profile import value_counts
 from tidemark.plans import ingestion, monitoring
+from tidemark.session import WINDOW_ROWS
 from tidemark.spec import INCOME, hyphenated
 
 TABLES = made_up.awkward_tables()
@@ -159,3 +161,28 @@ def test_a_new_baseline_leaves_the_earlier_ones_intact(spark, tmp_path, output):
         data_dir = made_up.write_tables(tmp_path / str(n), **made_up.labelled_tables(n))
         monitoring.snapshot_baseline(spark, data_dir, output)
     assert [stored(spark, output / "baselines" / f"run-{i}" / "features").count() for i in (1, 2)] == [10, 25]
+
+
+@pytest.mark.parametrize("window_rows", [100, 10_000])
+def test_windows_are_compared_exactly_without_a_copy_of_each_day(spark, configure, capsys, window_rows):
+    configure({WINDOW_ROWS: window_rows})
+    features, starts = ["spread", "tied", "absent"], [date(2025, 3, 1) + timedelta(i) for i in range(-2, 9)]
+    baseline = spark.range(200).selectExpr("hash(id) % 90 AS spread", "int(id % 7 = 0) AS tied", "1 AS absent")
+    served = spark.range(400).selectExpr(
+        "date_add(DATE'2025-03-01', int(id % 9)) AS day",
+        "hash(-id) % 70 + 6 * int(id % 9 - 4) AS spread",
+        "nullif(int(id % 4), 3) AS tied",
+        "int(NULL) AS absent",
+    )
+    daily = drift.without_null_counts(value_counts(served, features, ["day"], nulls=True))
+    gaps = drift.gaps_of_windows(value_counts(baseline, features), daily, starts, 3)
+    gaps.explain()
+    assert "Generate" not in capsys.readouterr().out
+
+    found, stored_rows, served_rows = by_key(gaps, "window_start", "feature"), rows_of(baseline), rows_of(served)
+    assert set(found) == set(itertools.product(starts, features))
+    for (start, feature), gap in found.items():
+        first = values_of(stored_rows, feature)
+        second = values_of([row for row in served_rows if 0 <= (row["day"] - start).days < 3], feature)
+        assert (gap["n1"], gap["n2"]) == (len(first), len(second))
+        assert gap["ks_stat"] == (pytest.approx(float(brute_force.ks_stat(first, second))) if second else None)

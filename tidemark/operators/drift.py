@@ -6,10 +6,12 @@ is one for each way in which samples are compared, so that no sample is ever cop
 
 - ``gaps_between``: any number of groups, each with its own two samples;
 - ``gaps_to_baseline``: any number of groups against one shared sample;
+- ``gaps_of_windows``: overlapping windows of days against one shared sample;
 - ``gaps_of_pairs``: a few samples, which may overlap, paired in any way.
 """
 
-from collections.abc import Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import reduce
 from itertools import batched, chain
@@ -19,9 +21,10 @@ from pyspark.sql import DataFrame
 from tidemark.functions.exact_ks import exact_p_value
 from tidemark.functions.sql import constant, exprs, literal, literal_rows, quoted
 from tidemark.functions.stats import flush_to_zero, kolmogorov_tail
+from tidemark.functions.window_peaks import PEAKS_SCHEMA, window_peaks
 from tidemark.operators.lookups import Lookup
 from tidemark.operators.profile import with_shares
-from tidemark.operators.running import running_sums
+from tidemark.operators.running import in_bounded_tasks, running_sums, with_ranges
 from tidemark.session import concurrently, materialize, stage
 
 # A p-value below SIGNIFICANCE means drift. It can be computed exactly for samples of up to EXACT_LIMIT values.
@@ -85,6 +88,39 @@ def gaps_to_baseline(baseline: DataFrame, samples: DataFrame, by: Sequence[str])
     return running_sums(own_steps, key, ["value"], ["own"], onto=ranked).groupBy(*quoted(key)).agg(*exprs(*largest))
 
 
+def gaps_of_windows(baseline: DataFrame, daily: DataFrame, starts: Collection[date], n_days: int) -> DataFrame:
+    """Compare the ``n_days`` from each window_start with one baseline, given value counts by day.
+
+    A count is shuffled once, to its range of values, however many windows hold its day. Earlier ranges shift all
+    gaps in a range alike, so only the range's two peaks can be a window's largest gap.
+    """
+    both = daily.unionByName(baseline, allowMissingColumns=True)
+    counts = stage(both.selectExpr("feature", "value", "unix_date(day) AS day", "n"))
+    sizes = defaultdict(Counter)
+    for feature, day, n in counts.rows.groupBy("feature", "day").sum("n").collect():
+        sizes[feature][day] = n
+    spans = [range(first := (start - date(1970, 1, 1)).days, first + n_days) for start in starts]
+    windows = {
+        feature: [(days[0], days[-1], sum(by_day[day] for day in days) / (by_day[None] or 1)) for days in spans]
+        for feature, by_day in sizes.items()
+    }
+    peaks = (
+        in_bounded_tasks(with_ranges(counts, ["feature"], ["value"]), counts.size, ["_range", "feature"])
+        .groupBy("_range", "feature")
+        .applyInArrow(lambda part: window_peaks(part, windows[part["feature"][0].as_py()]), PEAKS_SCHEMA)
+    )
+    gaps = (_gap(f"before1 + {peak}1", "total1", f"before2 + {peak}2", "total2") for peak in ("high", "low"))
+    return (
+        peaks.selectExpr(
+            "*",
+            *(f"sum(n{i}) OVER (PARTITION BY first_day, feature ORDER BY _range) - n{i} AS before{i}" for i in (1, 2)),
+            *(f"sum(n{i}) OVER (PARTITION BY first_day, feature) AS total{i}" for i in (1, 2)),
+        )
+        .groupBy(*exprs("date_from_unix_date(int(first_day)) AS window_start"), "feature")
+        .agg(*exprs("sum(n1) AS n1", "sum(n2) AS n2", f"max(greatest({', '.join(gaps)})) AS ks_stat"))
+    )
+
+
 class Distributions:
     """The distribution functions of a few dozen samples at every value, one column each, from a single sort."""
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.functions.sql import exprs, literal, literals
+from tidemark.functions.sql import exprs, literal
 from tidemark.functions.stats import percent
 from tidemark.operators import drift, logs, profile
 from tidemark.operators.lookups import CategoryLookup
@@ -111,14 +111,8 @@ class WindowedDrift:
         """Count a batch, and test every window that holds one of its days against a baseline's value counts."""
         reach = DRIFT_WINDOW_DAYS - 1
         starts = shifted_days(self._counts.add(batch, batch_name), -reach, 0)
-        windows = (
-            self._counts.read(shifted_days(starts, 0, reach))
-            .selectExpr("*", f"explode(sequence(date_sub(day, {reach}), day)) AS window_start")
-            .where(f"window_start IN ({literals(sorted(starts) or [None])})")
-            .groupBy("window_start", "feature", "value")
-            .agg(*exprs("sum(n) AS n"))
-        )
-        tested = drift.with_verdicts(drift.gaps_to_baseline(baseline, windows, ["window_start"]))
+        daily = self._counts.read(shifted_days(starts, 0, reach))
+        tested = drift.with_verdicts(drift.gaps_of_windows(baseline, daily, starts, DRIFT_WINDOW_DAYS))
         return materialize(tested.select("window_start", "feature", *TEST_RESULT, "status"))
 
 
