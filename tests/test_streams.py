@@ -16,6 +16,7 @@ from tidemark.sources.folders import Folder
 from tidemark.sources.models import ModelStore
 from tidemark.sources.tables import Table
 from tidemark.streaming import feeds, monitors, retraining
+from tidemark.streaming.runner import each_request_once, run_stream
 
 TABLES = made_up.awkward_tables()
 FEEDS = ["feature_lines", "api_requests", "prediction_log", "outcomes"]
@@ -83,6 +84,18 @@ def test_a_batch_reads_no_stored_rows(spark, tmp_path, output, job):
     assert read.call_count == 1
 
 
+def test_state_stores_reserve_no_disk_in_advance(spark, tmp_path, output):
+    setting, in_force = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate", []
+    data_dir = made_up.write_tables(tmp_path, api_requests=[made_up.valid_request(1)])
+
+    def note_setting(batch, _):
+        in_force.append(batch.sparkSession.conf.get(setting, None))
+
+    requests = each_request_once(stream_table(spark, data_dir, "api_requests", 1))
+    run_stream(requests, note_setting, Folder(spark, output), "settings", None)
+    assert in_force == ["false"] and spark.conf.get(setting, None) is None
+
+
 def test_the_stream_and_the_batch_job_can_share_a_log(spark, tmp_path, output):
     made_up.write_tables(tmp_path, model_terms=made_up.model(1))
     stream, batch = feeds.stream_score_requests, serving.score_requests
