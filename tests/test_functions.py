@@ -49,6 +49,21 @@ def test_only_one_complete_json_value_is_accepted(spark):
     assert found == [1] * len(good) + [None] * len(bad)
 
 
+def test_a_document_cannot_bring_its_own_seal(spark):
+    good = ['{"a": 1, "#": null}', '{"a": 1, "b": "C#"}', r'{"a": 1, "\u0023": "\u0023"}']
+    # Made up for the test: documents that close the object around them with the name that it ends in.
+    bad = ['{"a": 1}, "#": null}}', r'{"a": 1}, "\u0023": null}}', '{"a": 1}, "#": null', '{"a": 1}, "#']
+    bad += ['{"a": 1}, "#": null}, "other": {"b": 1', '{"a": 1}}, "members": {"document": {"a": 1}, "#": null}}']
+    found = evaluate(spark, documents.complete_json("x", "STRUCT<a INT>") + ".a", good + bad)
+    assert found == [1] * len(good) + [None] * len(bad)
+
+
+def test_ordinary_documents_share_one_seal(spark):
+    parsed = documents.complete_json("x", "STRUCT<a INT>").replace("xxhash64(x)", "raise_error(x)")
+    texts = ['{"a": 1}', r'{"a": 2, "b": "caf\u00e9 #1"}', "", None]
+    assert evaluate(spark, parsed + ".a", texts) == [1, 2, None, None]
+
+
 def test_whole_numbers(spark):
     cases = {"37": 37, "-37.00": -37, "3.7e1": 37, "1.0E10": 10**10, str(2**63 - 1): 2**63 - 1}
     cases |= {"370e-1": 37, "-0.0e7": 0, "0.05E+3": 50, "-9.223372036854775808e18": -(2**63)}

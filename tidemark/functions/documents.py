@@ -16,15 +16,23 @@ _UP_TO_FRACTION = (
 
 _START_OF_NON_STRING = r"\A([-0-9\[{]|true|false)"
 
+# The only two ways in which a JSON string can end in "#".
+_SEAL_ENDINGS = '#"', r'\u0023"'
+
 
 def complete_json(text: str, data_type: str) -> str:
     """The text as ``data_type`` if it is exactly one JSON value of that shape, else null.
 
     ``from_json`` alone keeps the readable start of a cut-off document, ignores whatever follows the first value
     and takes an object for an array of one. So the text is parsed as a member of an outer object whose only other
-    member is named after the text's hash. Just those two are found only if the value was complete and stood alone.
+    member has a name that the text does not hold. Just those two are found only if the value was complete and stood
+    alone.
+
+    That name is ``#``, or the hash of a text that may hold that string. The parser interns every new name and copies
+    its table of names to do so, which for a name per row would cost more than the parsing itself.
     """
-    seal = f"string(xxhash64({text}))"
+    may_hold_seal = " OR ".join(f"contains({text}, {literal(ending)})" for ending in _SEAL_ENDINGS)
+    seal = f"if({may_hold_seal}, string(xxhash64({text})), '#')"
     sealed = f"""concat('{{"members":{{"document":', {text}, ',"', {seal}, '":null}}}}')"""
     schema = literal(f"members MAP<STRING, {data_type}>, corrupt STRING")
     intact = f"parsed.corrupt IS NULL AND map_keys(parsed.members) = array('document', {seal})"
