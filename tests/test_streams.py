@@ -96,6 +96,21 @@ def test_state_stores_reserve_no_disk_in_advance(spark, tmp_path, output):
     assert in_force == ["false"] and spark.conf.get(setting, None) is None
 
 
+def test_the_scoring_stream_drops_copies_without_a_second_shuffle(spark, tmp_path, output, capsys):
+    anonymous = made_up.valid_request(2) | {"caller_id": None}
+    queue = [made_up.valid_request(1), anonymous, made_up.request(3, None), made_up.request(4, "")]
+    queue += [made_up.valid_request(5) | {"request_id": None, "received_at": None}]
+    data_dir = made_up.write_tables(tmp_path, model_terms=made_up.model(1), api_requests=3 * queue)
+    with patch.object(Table, "append", autospec=True, side_effect=Table.append) as append:
+        answers = feeds.stream_score_requests(spark, data_dir, output)
+    assert by_key(answers, "request_id").keys() == {1, 2, None}
+    assert by_key(stored(spark, output / "quarantined_requests"), "request_id").keys() == {3, 4}
+    for call in append.call_args_list:
+        call.args[1].explain()
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") == 2 and "Exchange" not in plans
+
+
 def test_the_stream_and_the_batch_job_can_share_a_log(spark, tmp_path, output):
     made_up.write_tables(tmp_path, model_terms=made_up.model(1))
     stream, batch = feeds.stream_score_requests, serving.score_requests

@@ -63,14 +63,16 @@ def check_requests(requests: DataFrame, spec: DatasetSpec) -> DataFrame:
     )
 
 
-def accepted_rows(checked: DataFrame, spec: DatasetSpec) -> DataFrame:
+def accepted_rows(checked: DataFrame, spec: DatasetSpec, has_copies: bool = True) -> DataFrame:
     """Each valid request once, with its typed features."""
-    return checked.where("accepted").selectExpr(*ENVELOPE, *quoted(spec.features)).distinct()
+    rows = checked.where("accepted").selectExpr(*ENVELOPE, *quoted(spec.features))
+    return rows.distinct() if has_copies else rows
 
 
-def rejected_rows(checked: DataFrame) -> DataFrame:
+def rejected_rows(checked: DataFrame, has_copies: bool = True) -> DataFrame:
     """Each invalid request once, with its original body and its violations."""
-    return checked.where("NOT accepted").selectExpr(*ENVELOPE, "body", "violations").distinct()
+    rows = checked.where("NOT accepted").selectExpr(*ENVELOPE, "body", "violations")
+    return rows.distinct() if has_copies else rows
 
 
 def rejection_rates(checked: DataFrame) -> DataFrame:

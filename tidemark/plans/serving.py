@@ -27,11 +27,12 @@ class ScoringService:
 
     A request is stored once, however late or often it is delivered. A batch job looks the ids up in the tables. A
     stream remembers them in its own state and names its batches, so it need not read the tables at all, unless a
-    batch job has written to them too.
+    batch job has written to them too. Turn ``has_copies`` off if no batch holds a request twice, which saves the
+    shuffles that look for copies.
     """
 
-    def __init__(self, folder: Folder):
-        self._folder = folder
+    def __init__(self, folder: Folder, has_copies: bool = True):
+        self._folder, self._has_copies = folder, has_copies
         self.log = Table(folder / "served_predictions", ["day"])
         self.quarantine = Table(folder / "quarantined_requests", ["week"])
 
@@ -46,7 +47,8 @@ class ScoringService:
 
     def answer(self, batch: DataFrame, model: Model, batch_name: str | None = None) -> None:
         checked = materialize(requests.check_requests(spread(batch), INCOME))
-        records = requests.as_log_records(model.score(requests.accepted_rows(checked, INCOME)), INCOME)
+        accepted = requests.accepted_rows(checked, INCOME, self._has_copies)
+        records = requests.as_log_records(model.score(accepted), INCOME)
         concurrently(
             batch.sparkSession,
             lambda: self._store(self.log, records.selectExpr("*", _RECEIVED_DAY), batch_name),
@@ -54,7 +56,8 @@ class ScoringService:
         )
 
     def reject(self, checked: DataFrame, batch_name: str | None = None) -> None:
-        self._store(self.quarantine, requests.rejected_rows(checked).selectExpr("*", _RECEIVED_WEEK), batch_name)
+        rejected = requests.rejected_rows(checked, self._has_copies)
+        self._store(self.quarantine, rejected.selectExpr("*", _RECEIVED_WEEK), batch_name)
 
     def predictions(self) -> DataFrame:
         """The log in the shape of prediction_log, with received_at and model_id; empty before the first batch."""
