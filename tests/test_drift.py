@@ -2,6 +2,7 @@
 
 import itertools
 import json
+import random
 from collections import defaultdict
 from datetime import date, timedelta
 from fractions import Fraction
@@ -17,7 +18,7 @@ from tidemark.functions.sql import literal_rows
 from tidemark.operators import drift
 from tidemark.operators.profile import value_counts
 from tidemark.plans import ingestion, monitoring
-from tidemark.session import WINDOW_ROWS
+from tidemark.session import TASK_ROWS, WINDOW_ROWS, stage
 from tidemark.spec import INCOME, hyphenated
 
 TABLES = made_up.awkward_tables()
@@ -87,6 +88,30 @@ def test_the_statistic_is_symmetric_and_spans_zero_to_one(spark):
     assert verdict([1, 2, 2, 5, 9], [2, 6, 7]) == verdict([2, 6, 7], [1, 2, 2, 5, 9])
 
 
+def test_the_possible_peaks_give_the_very_same_gaps_as_all_values(spark):
+    rng = random.Random(0)
+    first = [rng.choice([0, rng.randint(-9000, 9000), rng.randint(-9000, 9000)]) for _ in range(9000)]
+    groups = [rng.sample(first, rng.choice([1, 2, 50, 800])) for _ in range(40)]
+    groups += [[x + 1 for x in first[:500]], [-(2**63)], [2**63 - 1, 0], sorted(first)[::9]]
+    rows = [{"g": g or None, "x": x, "y": x} for g, values in enumerate(groups) for x in values]
+    baseline = stage(value_counts(literal_rows(spark, ({"x": x} for x in first), "x LONG, y LONG"), ["x", "y"]))
+    samples = stage(value_counts(literal_rows(spark, rows, "g INT, x LONG, y LONG"), ["x", "y"], ["g"]))
+    peaks = stage(drift.possible_peaks(baseline, samples.rows, ["g"]))
+    from_peaks, from_all = (drift.gaps_to_baseline(baseline.rows, some.rows, ["g"]) for some in (peaks, samples))
+    assert by_key(from_peaks, "g", "feature") == by_key(from_all, "g", "feature")
+    assert peaks.size < samples.size / 5
+
+
+def test_small_and_large_callers_with_copies_and_nulls(spark, tmp_path, configure):
+    configure({WINDOW_ROWS: 300, TASK_ROWS: 600})
+    log = [made_up.logged(i, 0, made_up.awkward_person(i), caller_id=[1, None, 2 + i % 7][i % 3]) for i in range(360)]
+    log += [made_up.logged(400, 0, None, caller_id=20), made_up.logged(401, 0, made_up.person(age=None), caller_id=21)]
+    people = made_up.labelled_tables(60, lambda seed: made_up.person(seed, capital_loss=None))
+    data_dir = made_up.write_tables(tmp_path, **people, prediction_log=log + log[::4] + log[-1:] * 80)
+    job = monitoring.caller_drift
+    assert_same_rows(job(spark, data_dir), run_sql(STATED_RESULTS[job], data_dir))
+
+
 def test_more_loads_than_fit_in_one_pass(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(drift, "PERIODS_PER_PASS", 3)
     job = monitoring.load_drift

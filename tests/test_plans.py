@@ -8,9 +8,10 @@ from unittest.mock import patch
 import pytest
 
 from tests import made_up
-from tidemark.operators import deliveries, logs, requests, runs
+from tidemark.operators import deliveries, drift, logs, requests, runs
 from tidemark.operators.scoring import newest_model
-from tidemark.plans import labelling, profiling, registry, validation
+from tidemark.plans import labelling, monitoring, profiling, registry, validation
+from tidemark.session import TASK_ROWS, stage
 from tidemark.sources.catalog import read_table
 from tidemark.sources.folders import Folder
 from tidemark.sources.tables import Table
@@ -69,6 +70,19 @@ def test_a_small_batch_narrows_the_stored_ids_before_any_are_moved(spark, plan_o
     assert re.search(r"PartitionFilters: \[.*day", plan)
 
 
+def test_small_callers_are_counted_and_sorted_after_one_shuffle(spark, sample_dir, plan_of, configure):
+    configure({TASK_ROWS: 20_000})
+    with patch.object(drift, "stage", side_effect=stage) as staged:
+        monitoring.caller_drift(spark, sample_dir)
+    steps = staged.call_args.args[0].where("side = 0")
+    n_steps, n_tests = steps.selectExpr("count(*)", "count(DISTINCT caller_id, feature)").first()
+    assert n_steps < 2 * n_tests
+    plan = plan_of(steps.where("n_total IS NOT NULL"))
+    keys = [re.findall(r"(\w+)#", key) for key in re.findall(r"hashpartitioning\((.*?)\)", plan)]
+    assert [key for key in keys if "caller_id" in key and "request_id" not in key] == [["caller_id"]]
+    assert "native_country" not in "".join(re.findall("ReadSchema.*", plan))
+
+
 def test_a_busy_model_sends_two_runs_per_task(plan_of, table):
     assert "row_number(), 2, Partial" in plan_of(runs.serving_runs(table("run_artifacts")))
 

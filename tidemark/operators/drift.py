caller_drift: rank only the values where a gap can peak

Symptom: caller_drift wrote and read 199 MB of shuffle for 0.06 GB of input.
Evidence: Its 2.3 million (caller, feature, value) counts crossed three shuffles: 45 MB to be counted, 56 MB to be sorted among the baseline and 43 MB to be sorted by caller, all to find 120,000 maxima.
Fix: A caller that is measured to be small is counted and sorted in one task, where 1,023 baseline quantiles per feature rule out the values at which its gap cannot be largest; the rest are ranked exactly as before. Large callers are still sorted in ranges, and only their ids are broadcast, under the usual size limit.
Effect, together with 8 more commits on this code: at 1 GB of input CPU 788 -> 697 s, shuffle 1.86 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.40 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 470 -> 151 MB; at 6 GB of input CPU 3215 -> 1817 s, shuffle 11.79 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 2.37 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 1074 -> 235 MB; with hot keys, at 1 GB of input CPU 752 -> 558 s, shuffle 1.71 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.39 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 436 -> 126 MB.

@@ -25,7 +25,7 @@ from tidemark.functions.window_peaks import PEAKS_SCHEMA, window_peaks
 from tidemark.operators.lookups import Lookup
 from tidemark.operators.profile import with_shares
 from tidemark.operators.running import in_bounded_tasks, running_sums, with_ranges
-from tidemark.session import concurrently, materialize, stage
+from tidemark.session import Staged, concurrently, materialize, stage
 
 # A p-value below SIGNIFICANCE means drift. It can be computed exactly for samples of up to EXACT_LIMIT values.
 SIGNIFICANCE = 0.05
@@ -34,6 +34,10 @@ EXACT_LIMIT = 10_000
 # How many periods are laid side by side as columns in one pass.
 PERIODS_PER_PASS = 48
 
+# A baseline of any size is outlined by this many quantiles per feature. More of them leave fewer possible peaks.
+_BISECTIONS = 10
+_QUANTILES = 2**_BISECTIONS - 1
+
 # Two samples of one table of counts, each chosen by a SQL condition.
 Pair = tuple[str, str]
 
@@ -72,20 +76,68 @@ def gaps_to_baseline(baseline: DataFrame, samples: DataFrame, by: Sequence[str])
 
     All groups' values are sorted in among the baseline's once, so the work is the sum of the two sizes however many
     groups there are. Between two values of a group its function is flat and the baseline's only rises, so the gap
-    peaks just before or just after one of them.
+    peaks just before or just after one of them. Any group may be given by its ``possible_peaks`` alone.
     """
     key = [*by, "feature"]
-    steps = samples.selectExpr(*quoted(key), "value", "0 AS side", "n AS own")
+    steps = samples.selectExpr("*", "0 AS side")
     # A baseline count is sorted both ahead of the steps at its own value and behind them.
     ahead, behind = "struct(-1 AS side, n AS up_to, 0L AS below)", "struct(1 AS side, 0L AS up_to, n AS below)"
     around_steps = baseline.selectExpr("feature", "value", f"inline(array({ahead}, {behind}))")
     merged = stage(steps.unionByName(around_steps, allowMissingColumns=True))
-    ranked = running_sums(merged, ["feature"], ["value", "side", *quoted(by)], ["up_to", "below"]).where("side = 0")
-    before = _gap("below_before", "below_total", "own_before", "own_total")
-    after = _gap("up_to_before", "below_total", "own_before + own", "own_total")
-    largest = "nvl(max(below_total), 0) AS n1", "max(own_total) AS n2", f"max(greatest({before}, {after})) AS ks_stat"
-    own_steps = merged._replace(rows=merged.rows.where("side = 0"))
-    return running_sums(own_steps, key, ["value"], ["own"], onto=ranked).groupBy(*quoted(key)).agg(*exprs(*largest))
+    lacks_sums = "side = 0 AND n_total IS NULL" if "n_total" in samples.columns else "side = 0"
+    own_steps = merged._replace(rows=merged.rows.where(lacks_sums).drop("n_before", "n_total"))
+    others = merged.rows.where(f"NOT ({lacks_sums})")
+    summed = running_sums(own_steps, key, ["value"], ["n"]).unionByName(others, allowMissingColumns=True)
+    ranked = running_sums(merged, ["feature"], ["value", "side", *quoted(by)], ["up_to", "below"], onto=summed)
+    before = _gap("below_before", "below_total", "n_before", "n_total")
+    after = _gap("up_to_before", "below_total", "n_before + n", "n_total")
+    largest = "nvl(max(below_total), 0) AS n1", "max(n_total) AS n2", f"max(greatest({before}, {after})) AS ks_stat"
+    return ranked.where("side = 0").groupBy(*quoted(key)).agg(*exprs(*largest))
+
+
+def _with_quantile_ranks(samples: DataFrame, baseline: Staged) -> DataFrame:
+    """Add how many of the baseline's quantiles lie ``below`` each value, and how many ``up_to`` and including it."""
+    n_reached = f"int((n_before + n) * {_QUANTILES} DIV n_total - n_before * {_QUANTILES} DIV n_total)"
+    one_row_per_feature = (
+        running_sums(baseline, ["feature"], ["value"], ["n"])
+        .selectExpr("feature", f"explode(array_repeat(value, {n_reached})) AS value")
+        .groupBy("feature")
+        .agg(*exprs("sort_array(collect_list(value)) AS quantiles"))
+    )
+    map_type = f"MAP<STRING, {dict(one_row_per_feature.dtypes)['quantiles']}>"
+    quantiles = constant(dict(one_row_per_feature.collect()), map_type)
+    ranked = samples.selectExpr("*", f"{quantiles}[feature] AS quantiles", "0 AS below", "0 AS up_to")
+    for step in (2**power for power in reversed(range(_BISECTIONS))):
+        ranked = ranked.selectExpr(
+            "* EXCEPT (below, up_to)",
+            f"below + if(quantiles[below + {step - 1}] < value, {step}, 0) AS below",
+            f"up_to + if(quantiles[up_to + {step - 1}] <= value, {step}, 0) AS up_to",
+        )
+    return ranked.drop("quantiles")
+
+
+def possible_peaks(baseline: Staged, samples: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The few counts at which a group's gap to the baseline can be largest, with the group's n_before and n_total.
+
+    The quantiles tell every gap to within one of their steps, so a gap that seems over two steps short of the
+    group's largest cannot be it; a third step allows for rounding. One task must be able to sort a whole group.
+    """
+    group = f"PARTITION BY {', '.join(quoted([*by, 'feature']))}"
+    from_first = f"{group} ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING"
+    before = _gap("below", str(_QUANTILES), "n_before", "n_total")
+    after = _gap("up_to", str(_QUANTILES), "n_before + n", "n_total")
+    return (
+        _with_quantile_ranks(samples, baseline)
+        .selectExpr(
+            "*",
+            f"sum(n) OVER ({from_first} AND CURRENT ROW) - n AS n_before",
+            f"sum(n) OVER ({from_first} AND UNBOUNDED FOLLOWING) AS n_total",
+        )
+        .selectExpr(*quoted(samples.columns), "n_before", "n_total", f"greatest({before}, {after}) AS rough_gap")
+        .selectExpr("*", f"max(rough_gap) OVER ({group}) - rough_gap AS shortfall")
+        .where(f"shortfall <= 3 / {_QUANTILES}")
+        .drop("rough_gap", "shortfall")
+    )
 
 
 def gaps_of_windows(baseline: DataFrame, daily: DataFrame, starts: Collection[date], n_days: int) -> DataFrame:

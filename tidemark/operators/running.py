@@ -12,7 +12,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tidemark.functions.sql import constant, exprs, once, quoted
-from tidemark.session import TASK_ROWS, WINDOW_ROWS, Staged, size_limit
+from tidemark.operators.lookups import Lookup
+from tidemark.session import TASK_ROWS, WINDOW_ROWS, Staged, materialize, size_limit
 
 # Ranges are several times smaller than a task could sort, so that hashing spreads them evenly.
 _RANGES_PER_WINDOW = 8
@@ -62,6 +63,27 @@ def in_bounded_tasks(rows: DataFrame, size: int, key: Sequence[str]) -> DataFram
     return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *quoted(key)) if tasks > 1 else rows
 
 
+class SizedGroups:
+    """The rows of the ``small`` groups, which a plain window can sort, and of the few ``large`` ones that need ranges.
+
+    Each row stands for ``values_per_row`` rows to be sorted.
+    """
+
+    def __init__(self, rows: DataFrame, by: Sequence[str], values_per_row: int):
+        sizes = materialize(rows.groupBy(*quoted(by)).agg(*exprs(f"count(*) * {values_per_row} AS _size")))
+        is_small = f"_size <= {size_limit(rows.sparkSession, WINDOW_ROWS)}"
+        large_groups = Lookup(sizes.where(f"NOT {is_small}").drop("_size"), by)
+        self.small, self.large = large_groups.attach(rows, "anti"), large_groups.attach(rows, "semi")
+        self._by, self._small_size = by, sizes.where(is_small).selectExpr("nvl(sum(_size), 0)").first()[0]
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each small group into one task, where they are counted and sorted without a new shuffle.
+
+        Such a task holds its values twice over, so it is given half as many as one that only sorts.
+        """
+        return in_bounded_tasks(rows, 2 * self._small_size, self._by)
+
+
 def _over(by: Sequence[str], order: Sequence[str], end: str) -> str:
     partition = f"PARTITION BY {', '.join(quoted(by))}" if by else ""
     return f"OVER ({partition} ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"

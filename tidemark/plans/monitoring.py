@@ -1,6 +1,6 @@
 """Jobs that look for drift between the training data and what reaches the model in production."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from itertools import pairwise
 
@@ -13,7 +13,7 @@ from tidemark.operators import drift, logs
 from tidemark.operators.drift import SIGNIFICANCE
 from tidemark.operators.lookups import Lookup
 from tidemark.operators.profile import for_every_column, long_values, null_counts, value_counts
-from tidemark.operators.running import running_sums
+from tidemark.operators.running import SizedGroups, running_sums
 from tidemark.plans.ingestion import imported_predictions, readable_log_records
 from tidemark.plans.serving import ScoringService
 from tidemark.session import materialize, materialize_columns, stage
@@ -42,9 +42,13 @@ def _production_log(spark: SparkSession, data_dir: str, log_dir: str | None = No
     return served.unionByName(logs.as_prediction_log(imported.read(), INCOME), allowMissingColumns=True)
 
 
-def _logged_counts(log: DataFrame, *groups: str, nulls: bool = False) -> DataFrame:
+def _logged_counts(
+    log: DataFrame, *groups: str, nulls: bool = False, gather: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Value counts of the numeric inputs, each request once, within the groups that the expressions define."""
     requests = logs.logged_requests(log, *groups, *INCOME.numeric)
+    if gather:
+        requests = gather(requests)
     return value_counts(requests, INCOME.numeric, requests.columns[1 : 1 + len(groups)], nulls)
 
 
@@ -144,9 +148,17 @@ def daily_drift(
 
 
 def caller_drift(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Test each known caller's inputs against the baseline, to trace drift to its source."""
-    samples = _logged_counts(_production_log(spark, data_dir).where("caller_id IS NOT NULL"), "caller_id")
-    gaps = drift.gaps_to_baseline(_baseline_counts(spark, data_dir, model_dir), samples, ["caller_id"])
+    """Test each known caller's inputs against the baseline, to trace drift to its source.
+
+    A small caller is counted and sorted in one task, which passes on only the values at which its gap can peak.
+    """
+    log = _production_log(spark, data_dir).where("caller_id IS NOT NULL")
+    baseline = stage(_baseline_counts(spark, data_dir, model_dir))
+    callers = SizedGroups(log, ["caller_id"], len(INCOME.numeric))
+    small = _logged_counts(callers.small, "caller_id", gather=callers.gather)
+    large = _logged_counts(callers.large, "caller_id")
+    samples = drift.possible_peaks(baseline, small, ["caller_id"]).unionByName(large, allowMissingColumns=True)
+    gaps = drift.gaps_to_baseline(baseline.rows, samples, ["caller_id"])
     return drift.with_verdicts(gaps.where("n1 > 0")).select("caller_id", "feature", *TEST_RESULT, "drifted")
 
 
