@@ -111,6 +111,33 @@ def test_the_scoring_stream_drops_copies_without_a_second_shuffle(spark, tmp_pat
     assert plans.count("Physical Plan") == 2 and "Exchange" not in plans
 
 
+def test_the_scoring_stream_stores_a_batch_only_once_it_is_parsed(spark, tmp_path, output):
+    data_dir = made_up.write_tables(tmp_path, model_terms=made_up.model(1), api_requests=[made_up.valid_request(1)])
+    frame = type(spark.range(0))
+    with patch.object(frame, "checkpoint", autospec=True, side_effect=frame.checkpoint) as checkpoint:
+        feeds.stream_score_requests(spark, data_dir, output)
+    assert ["violations" in call.args[0].columns for call in checkpoint.call_args_list] == [True]
+
+
+@pytest.mark.parametrize("n_partitions", [1, 8])
+def test_a_batch_that_was_answered_before_a_stop_is_remembered(spark, tmp_path, output, configure, n_partitions):
+    configure({"spark.sql.shuffle.partitions": n_partitions})
+    queue, answer = [made_up.valid_request(1), made_up.request(2, None)], serving.ScoringService.answer
+    data_dir = made_up.write_tables(tmp_path, model_terms=made_up.model(1), api_requests=queue)
+
+    def answer_and_die(*arguments):
+        answer(*arguments)
+        raise RuntimeError("stopped on purpose")
+
+    with patch.object(serving.ScoringService, "answer", answer_and_die), pytest.raises(Exception, match="on purpose"):
+        feeds.stream_score_requests(spark, data_dir, output)
+    for later in ([], [*queue, made_up.valid_request(3)]):
+        made_up.write_tables(tmp_path, api_requests=later)
+    answers = feeds.stream_score_requests(spark, data_dir, output, files_per_batch=1)
+    assert by_key(answers, "request_id").keys() == {1, 3}
+    assert by_key(stored(spark, output / "quarantined_requests"), "request_id").keys() == {2}
+
+
 def test_the_stream_and_the_batch_job_can_share_a_log(spark, tmp_path, output):
     made_up.write_tables(tmp_path, model_terms=made_up.model(1))
     stream, batch = feeds.stream_score_requests, serving.score_requests

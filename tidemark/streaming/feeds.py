@@ -54,7 +54,9 @@ def stream_score_requests(
     folder = output_folder(spark, output_dir)
     service, model = ScoringService(folder, has_copies=False), model_in_force(spark, data_dir, model_dir, INCOME)
     requests = each_request_once(stream_table(spark, data_dir, "api_requests", files_per_batch))
-    run_stream(requests, lambda batch, name: service.answer(batch, model, name), folder, "scoring", interval)
+    run_stream(
+        requests, lambda batch, name: service.answer(batch, model, name), folder, "scoring", interval, reads_once=True
+    )
     return service.predictions().select("request_id", "received_at", "inputs.*", "prediction", "probability")
 
 

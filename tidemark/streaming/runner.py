@@ -25,20 +25,24 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
-# Takes a materialized micro-batch and its name, which is the same whenever that batch is handed over.
+# Takes a micro-batch and its name, which is the same whenever that batch is handed over.
 Handler = Callable[[DataFrame, str], None]
 
 
-def start_stream(source: DataFrame, handle: Handler, folder: Folder, name: str, interval: str | None) -> StreamingQuery:
+def start_stream(
+    source: DataFrame, handle: Handler, folder: Folder, name: str, interval: str | None, reads_once: bool = False
+) -> StreamingQuery:
     """Pass each micro-batch to ``handle``: every ``interval`` for ever, or without one until the input is drained.
 
-    After a stop, Spark hands over the unfinished batch again, so handlers must be safe to repeat.
+    After a stop, Spark hands over the unfinished batch again, so handlers must be safe to repeat. Reading a batch is
+    what commits the stream's state, so it is materialized first. ``reads_once`` spares that copy for a handler that
+    reads every batch whole and just once, even one that it has seen before.
     """
 
     def handle_named(batch: DataFrame, number: int) -> None:
         # The id belongs to the checkpoint, so a stream that is started afresh reuses no name.
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(materialize(batch), f"{name}-{stream_id}-{number}")
+        handle(batch if reads_once else materialize(batch), f"{name}-{stream_id}-{number}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = source.writeStream.option("checkpointLocation", (folder / "stream_checkpoints" / name).path)
@@ -46,9 +50,11 @@ def start_stream(source: DataFrame, handle: Handler, folder: Folder, name: str,
         return writer.trigger(**trigger).foreachBatch(handle_named).start()
 
 
-def run_stream(source: DataFrame, handle: Handler, folder: Folder, name: str, interval: str | None) -> None:
+def run_stream(
+    source: DataFrame, handle: Handler, folder: Folder, name: str, interval: str | None, reads_once: bool = False
+) -> None:
     """``start_stream``, and wait for it to end."""
-    await_streams(start_stream(source, handle, folder, name, interval))
+    await_streams(start_stream(source, handle, folder, name, interval, reads_once))
 
 
 def await_streams(*queries: StreamingQuery) -> None:
