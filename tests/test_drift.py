@@ -112,6 +112,22 @@ def test_small_and_large_callers_with_copies_and_nulls(spark, tmp_path, configur
     assert_same_rows(job(spark, data_dir), run_sql(STATED_RESULTS[job], data_dir))
 
 
+@pytest.mark.parametrize("nulls", [False, True])
+def test_counting_by_sorting_gives_the_same_counts(spark, nulls):
+    rows = spark.range(200).selectExpr("nullif(id % 3, 0) AS g", "nullif(id % 7, 2) AS x", "bigint(NULL) AS y")
+    for some in (rows, rows.limit(0)):
+        by_sorting = value_counts(some, ["x", "y"], ["g"], nulls, by_sorting=True)
+        assert_same_rows(by_sorting, value_counts(some, ["x", "y"], ["g"], nulls))
+
+
+def test_a_repeated_id_counts_again_only_with_other_inputs_or_another_caller(spark, tmp_path, configure):
+    configure({TASK_ROWS: 60})
+    sent = [(1, 30, 5), (1, 30, 5), (1, 31, 5), (1, 30, 6), (None, 30, 6), (None, 30, 6)]
+    log = [made_up.logged(1, 0, made_up.person(age=age), caller_id=who) | {"request_id": i} for i, age, who in sent]
+    data_dir = made_up.write_tables(tmp_path, **made_up.labelled_tables(20), prediction_log=log)
+    assert {(row.caller_id, row.n2) for row in monitoring.caller_drift(spark, data_dir).collect()} == {(5, 2), (6, 2)}
+
+
 def test_more_loads_than_fit_in_one_pass(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(drift, "PERIODS_PER_PASS", 3)
     job = monitoring.load_drift

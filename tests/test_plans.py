@@ -83,6 +83,15 @@ def test_small_callers_are_counted_and_sorted_after_one_shuffle(spark, sample_di
     assert "native_country" not in "".join(re.findall("ReadSchema.*", plan))
 
 
+def test_small_callers_lose_their_copies_in_the_shuffle_that_gathers_them(spark, sample_dir, plan_of, configure):
+    configure({TASK_ROWS: 20_000})
+    with patch.object(drift, "possible_peaks", side_effect=drift.possible_peaks) as peaks:
+        monitoring.caller_drift(spark, sample_dir)
+    plan = plan_of(drift.possible_peaks(*peaks.call_args.args))
+    keys = [re.findall(r"(\w+)#", key) for key in re.findall(r"hashpartitioning\((.*?)\)", plan)]
+    assert keys == [["caller_id"]] and operators(plan)["Sort"] == 1
+
+
 def test_a_busy_model_sends_two_runs_per_task(plan_of, table):
     assert "row_number(), 2, Partial" in plan_of(runs.serving_runs(table("run_artifacts")))
 

caller_drift: shuffle small callers' requests once

Symptom: caller_drift wrote and read 89 MB of shuffle for 0.06 GB of input.
Evidence: The 1.1 million requests of small callers crossed two shuffles in a row: 29.5 MB to drop copies, then 23.3 MB to be gathered by caller.
Fix: They are gathered first and lose their copies in that task. To keep its memory level, the task counts values in the sort that it runs anyway and is given fewer rows. Large callers take the same path as before.
Effect, together with 8 more commits on this code: at 1 GB of input CPU 788 -> 697 s, shuffle 1.86 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.40 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 470 -> 151 MB; at 6 GB of input CPU 3215 -> 1817 s, shuffle 11.79 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 2.37 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 1074 -> 235 MB; with hot keys, at 1 GB of input CPU 752 -> 558 s, shuffle 1.71 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.39 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 436 -> 126 MB.

@@ -1,5 +1,6 @@
 """Reading prediction logs: the nested table, in which a request may be repeated, and whole-file JSON."""
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -30,13 +31,15 @@ def with_inputs(log: DataFrame, *columns: str) -> DataFrame:
     return log.select("*", "inputs.*").selectExpr("request_id", *columns)
 
 
-def logged_requests(log: DataFrame, *columns: str) -> DataFrame:
+def logged_requests(log: DataFrame, *columns: str, gather: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Each request once, with the given expressions over the log's columns and input features.
 
     Rows with one request_id are exact copies, so only the wanted columns need to be shuffled, and the copies
-    within a task collapse before they are.
+    within a task collapse before they are. ``gather`` is a shuffle by some of those columns that is needed anyway;
+    copies meet in it too, so it takes the place of that one.
     """
-    return with_inputs(log, *columns).distinct()
+    rows = with_inputs(log, *columns)
+    return (gather(rows) if gather else rows).distinct()
 
 
 def scored_requests(log: DataFrame, spec: DatasetSpec, *columns: str) -> DataFrame:

@@ -48,11 +48,27 @@ def long_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
     return _with_feature_names(_numbered_values(rows, columns, keep), columns)
 
 
-def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), nulls: bool = False) -> DataFrame:
-    """(``by``..., feature, value, n) for every distinct value; with ``nulls``, also for the missing ones."""
+def _run_lengths(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The first of each run of equal values in a sorted group, with the run's length as n."""
+    in_order = f"OVER (PARTITION BY {', '.join(quoted(by))} ORDER BY value)"
+    places = f"row_number() {in_order} AS _place", f"rank() {in_order} AS _first", f"count(*) {in_order} AS _last"
+    firsts = values.selectExpr("*", *places).where("_place = _first")
+    return firsts.selectExpr(*quoted(values.columns), "_last - _first + 1 AS n")
+
+
+def value_counts(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), nulls: bool = False, by_sorting: bool = False
+) -> DataFrame:
+    """(``by``..., feature, value, n) for every distinct value; with ``nulls``, also for the missing ones.
+
+    ``by_sorting`` is for small groups that already lie in one task each and are sorted by value next. Their values
+    are counted in that sort, so the task needs no hash table of them.
+    """
     values = _numbered_values(rows, columns, by)
     if not nulls:
         values = values.where("value IS NOT NULL")
+    if by_sorting:
+        return _run_lengths(_with_feature_names(values, columns), [*by, "feature"])
     return _with_feature_names(values.groupBy(*quoted(by), "feature", "value").agg(*exprs("count(*) AS n")), columns)
 
 

@@ -79,9 +79,10 @@ class SizedGroups:
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring the rows of each small group into one task, where they are counted and sorted without a new shuffle.
 
-        Such a task holds its values twice over, so it is given half as many as one that only sorts.
+        Such a task holds its values three times over, twice to drop copies and once to sort, so it is given a third
+        as many as one that only sorts.
         """
-        return in_bounded_tasks(rows, 2 * self._small_size, self._by)
+        return in_bounded_tasks(rows, 3 * self._small_size, self._by)
 
 
 def _over(by: Sequence[str], order: Sequence[str], end: str) -> str:

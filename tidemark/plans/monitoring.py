@@ -45,11 +45,13 @@ def _production_log(spark: SparkSession, data_dir: str, log_dir: str | None = No
 def _logged_counts(
     log: DataFrame, *groups: str, nulls: bool = False, gather: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
-    """Value counts of the numeric inputs, each request once, within the groups that the expressions define."""
-    requests = logs.logged_requests(log, *groups, *INCOME.numeric)
-    if gather:
-        requests = gather(requests)
-    return value_counts(requests, INCOME.numeric, requests.columns[1 : 1 + len(groups)], nulls)
+    """Value counts of the numeric inputs, each request once, within the groups that the expressions define.
+
+    ``gather`` brings each group into one task, which then drops its copies and counts it without another shuffle.
+    """
+    requests = logs.logged_requests(log, *groups, *INCOME.numeric, gather=gather)
+    by = requests.columns[1 : 1 + len(groups)]
+    return value_counts(requests, INCOME.numeric, by, nulls, by_sorting=gather is not None)
 
 
 def _daily_counts(log: DataFrame) -> DataFrame:
