@@ -1,5 +1,7 @@
 """Strict reading of JSON text. Nothing here fails on bad input; what cannot be read is null."""
 
+import secrets
+
 from tidemark.functions.sql import literal
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
@@ -16,8 +18,8 @@ _UP_TO_FRACTION = (
 
 _START_OF_NON_STRING = r"\A([-0-9\[{]|true|false)"
 
-# The only two ways in which a JSON string can end in "#".
-_SEAL_ENDINGS = '#"', r'\u0023"'
+# A member name that no text holds, because no sender can guess it. It never shows in a result.
+_SEAL = secrets.token_urlsafe(16)
 
 
 def complete_json(text: str, data_type: str) -> str:
@@ -28,14 +30,12 @@ def complete_json(text: str, data_type: str) -> str:
     member has a name that the text does not hold. Just those two are found only if the value was complete and stood
     alone.
 
-    That name is ``#``, or the hash of a text that may hold that string. The parser interns every new name and copies
-    its table of names to do so, which for a name per row would cost more than the parsing itself.
+    That name is the same for all rows. The parser interns every new name and copies its table of names to do so,
+    which for a name per row would cost more than the parsing itself. Being random, it need not be searched for.
     """
-    may_hold_seal = " OR ".join(f"contains({text}, {literal(ending)})" for ending in _SEAL_ENDINGS)
-    seal = f"if({may_hold_seal}, string(xxhash64({text})), '#')"
-    sealed = f"""concat('{{"members":{{"document":', {text}, ',"', {seal}, '":null}}}}')"""
+    sealed = f"""concat('{{"members":{{"document":', {text}, ',"{_SEAL}":null}}}}')"""
     schema = literal(f"members MAP<STRING, {data_type}>, corrupt STRING")
-    intact = f"parsed.corrupt IS NULL AND map_keys(parsed.members) = array('document', {seal})"
+    intact = f"parsed.corrupt IS NULL AND map_keys(parsed.members) = array('document', '{_SEAL}')"
     return f"""
         transform(
             array(from_json({sealed}, {schema}, {_STRICT})), parsed -> if({intact}, parsed.members['document'], NULL)
