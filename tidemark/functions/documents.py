@@ -16,7 +16,8 @@ _UP_TO_FRACTION = (
     r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)(?=\s*+[,\]}])"
 )
 
-_START_OF_NON_STRING = r"\A([-0-9\[{]|true|false)"
+# A number too large for a double is read as the text "Infinity", quotes included.
+_START_OF_NON_STRING = r'\A([-0-9\[{]|true|false|"-?Infinity")'
 
 # A member name that no text holds, because no sender can guess it. It never shows in a result.
 _SEAL = secrets.token_urlsafe(16)

@@ -14,7 +14,8 @@ def check_requests(requests: DataFrame, spec: DatasetSpec) -> DataFrame:
 
     A violation is a (field, rule) pair. Only rejected requests keep their body. No body can fail the job.
 
-    Fields are read as text, which is quick but tells neither an absent key from a null nor 5 from "5". The few
+    Fields are read straight into their types. A body that does not fit them, say with 37.0 or "37" for a number, is
+    read again as text. Neither reading tells an absent key from a null, or 5 from "5" in a text feature; the few
     bodies for which that matters are read again as variants.
     """
     in_range = {name: f"{quote(name)} BETWEEN {low} AND {high}" for name, (low, high) in spec.ranges.items()}
@@ -27,7 +28,7 @@ def check_requests(requests: DataFrame, spec: DatasetSpec) -> DataFrame:
         field = quote(name)
         wrong_type = f"{field} IS NULL" if name in spec.numeric else f"schema_of_variant(sent.{field}) != 'STRING'"
         return f"""
-            CASE WHEN text.{field} IS NULL THEN if(sent.{field} IS NULL, 'missing', 'null')
+            CASE WHEN plain.{field} IS NULL AND text.{field} IS NULL THEN if(sent.{field} IS NULL, 'missing', 'null')
                  WHEN {wrong_type} THEN 'type'
                  WHEN NOT {in_range.get(name, "true")} THEN 'range' END"""
 
@@ -40,15 +41,18 @@ def check_requests(requests: DataFrame, spec: DatasetSpec) -> DataFrame:
             *in_range.values(),
         ]
     )
-    features = ", ".join(f"{typed[name]} AS {quote(name)}" for name in spec.features)
+    own_types = ", ".join(f"{quote(name)} {'BIGINT' if name in spec.numeric else 'STRING'}" for name in spec.features)
+    plain = documents.complete_json("body", f"STRUCT<{own_types}>")
+    text = f"if(plain IS NULL, {parsed_as('STRING', documents.with_exact_numbers('body'))}, NULL)"
+    features = ", ".join(f"nvl(plain.{quote(name)}, {typed[name]}) AS {quote(name)}" for name in spec.features)
     checks = ", ".join(f"struct({literal(name)} AS field, {broken_rule(name)} AS rule)" for name in spec.features)
     malformed = "array(struct('body' AS field, 'malformed' AS rule))"
     looked_closer = f"""
         transform(array({parsed_as("VARIANT")}), sent ->
             if(sent IS NULL, {malformed}, filter(array({checks}), check -> check.rule IS NOT NULL)))[0]"""
     return (
-        requests.selectExpr(*ENVELOPE, "body", f"{once(documents.with_exact_numbers('body'))} AS exact")
-        .selectExpr(*ENVELOPE, "body", f"{once(parsed_as('STRING', 'exact'))} AS text")
+        requests.selectExpr(*ENVELOPE, "body", f"{once(plain)} AS plain")
+        .selectExpr("*", f"{once(text)} AS text")
         .selectExpr("*", f"inline(array(struct({features})))")
         .selectExpr("*", f"{once(plainly_valid)} AS plainly_valid")
         .selectExpr("*", f"{once(f'if(plainly_valid, array(), {looked_closer})')} AS violations")
